@@ -16,13 +16,14 @@ from tellermart.mart import Mart
 from tellermart.sources import schemas
 from tellermart.sources.parquet import read_table
 from tellermart.sources.store import open_output
+from tellermart.sources.text_lines import read_extract_lines
 
 
 def transaction_extract_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the valid lines of the daily transaction files as rows, and quarantine the rest."""
-    lines = read_table(spark, data_dir, schemas.EXTRACT_LINES)
+    lines = read_extract_lines(spark, data_dir)
     return load_extract(open_output(spark, output_dir), lines)
 
 
@@ -30,7 +31,7 @@ def transaction_daily_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each new transaction of the daily files once, and account for all their lines."""
-    lines = read_table(spark, data_dir, schemas.EXTRACT_LINES)
+    lines = read_extract_lines(spark, data_dir)
     return merge_files(open_output(spark, output_dir), Mart.open(spark, data_dir), lines)
 
 

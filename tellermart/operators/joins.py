@@ -37,7 +37,8 @@ def prefilter(
     keys = wanted.select(key)
     if keys.count() > max_keys:
         return rows
-    return rows.join(F.broadcast(keys), key, "left_semi")
+    # Unlike a semi join, a condition is pushed below a deduplication by the same key.
+    return rows.where(F.col(key).isin(F.broadcast(keys.toDF("_wanted"))))
 
 
 def sparse_lookup(facts: DataFrame, large: DataFrame, key: str, how: str = "inner") -> DataFrame:

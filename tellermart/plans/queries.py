@@ -12,8 +12,9 @@ from tellermart.plans.kpi_batch import kpi_store, publish_kpis
 from tellermart.plans.nightly import CLEANED_MART, Feeds, run_nightly_refresh
 from tellermart.plans.quality_gate import SCORECARD_TABLE, run_quality_gate
 from tellermart.sources.parquet import read_table
-from tellermart.sources.schemas import FEED_TABLES
+from tellermart.sources.schemas import CUSTOMER_UPDATES, LOAN_UPDATES
 from tellermart.sources.store import open_output
+from tellermart.sources.text_lines import read_extract_lines
 
 
 def mart_csv_load(
@@ -71,6 +72,10 @@ def nightly_refresh_run(
     run_time: datetime = defaults.REFRESH_TIME,
 ) -> DataFrame:
     """Merge the feeds, clean the mart and publish the KPIs, resuming after a stop."""
-    feeds = Feeds(*(read_table(spark, data_dir, table) for table in FEED_TABLES))
+    feeds = Feeds(
+        read_extract_lines(spark, data_dir),
+        read_table(spark, data_dir, LOAN_UPDATES),
+        read_table(spark, data_dir, CUSTOMER_UPDATES),
+    )
     output = open_output(spark, output_dir)
     return run_nightly_refresh(output, Mart.open(spark, data_dir), feeds, run_time)

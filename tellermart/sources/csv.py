@@ -6,17 +6,27 @@ and an empty string is ``""``.
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "dateFormat": "yyyy-MM-dd",
 }
+_DAY = r"\d{4}-\d\d-\d\d"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -33,9 +43,9 @@ def read_csv(
 
     Fields may hold line breaks, so a file can't be split: deliver large tables as many files.
     """
-    return spark.read.options(**_DIALECT).csv(
+    texts = spark.read.options(**_DIALECT).csv(
         paths,
-        schema=schema,
+        schema=StructType([StructField(name, StringType()) for name in schema.names]),
         lineSep=line_end,
         multiLine=True,
         mode="FAILFAST",
@@ -44,3 +54,25 @@ def read_csv(
         # Spark reads "" as null too, unless its marker for null is a text that no field holds.
         nullValue=uuid4().hex,
     )
+    return texts.select(*(_typed(field).alias(field.name) for field in schema))
+
+
+def _typed(field: StructField) -> Column:
+    """Convert a field without losing a digit. Spark's own reader would round it, or drop commas."""
+    text, kind = F.col(field.name), field.dataType
+    match kind:
+        case StringType():
+            return text
+        case IntegralType():
+            spelling = r"(-?\d+)(?:\.0+)?"
+        case DecimalType():
+            spelling = rf"(-?\d+(?:\.\d{{0,{kind.scale}}}0*)?)"
+        case DateType():
+            spelling = f"({_DAY})"
+        case TimestampNTZType():
+            spelling = rf"({_DAY}[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}}0*)?)"
+        case _:
+            spelling = "(.+)"
+    value = F.regexp_extract(text, rf"\A{spelling}\z", 1).try_cast(kind)
+    complaint = F.concat(F.lit(f"{field.name} is not a valid {kind.simpleString()}: "), text)
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))

@@ -67,6 +67,10 @@ class TableStore:
         table = self.tables[name]
         return _read(self, name, table.with_parts(table.parts[skip_parts:]))
 
+    def paths(self, name: str) -> list[str]:
+        """The folders that now make up a table, for tools that read files directly."""
+        return [f"{self.location}/{name}/{part}" for part in self.tables[name].parts]
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Commit new content for one table and return it as written."""
         with self.commit() as commit:
