@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellermart.functions import rules
@@ -10,11 +10,22 @@ from tellermart.functions.aggregates import money_total
 from tellermart.functions.dates import month_label
 from tellermart.functions.ratio import Ratio
 from tellermart.kpis.operations import BRANCH_UNIT, branch_units
+from tellermart.mart import Mart
 from tellermart.operators import ordering
-from tellermart.operators.joins import lookup
+from tellermart.operators.joins import lookup, lookup_category
+from tellermart.operators.reshape import add_up
+from tellermart.sources.schemas import TRANSACTIONS
 from tellermart.sources.scratch import materialize
 
+# Branches count as equally large if their staff falls in the same band of this many.
+STAFF_BAND = 10
+
 _PEERS = ("branch_type", "report_month")
+_PEER_RATIOS = {
+    "attainment": ("actual_deposits", "deposit_target"),
+    "accounts_per_head": ("new_accounts_opened", "num_employees"),
+    "loans_per_head": ("loan_originations", "num_employees"),
+}
 
 
 def attainment_gaps(performance: DataFrame, as_of: date, months: int = 6) -> DataFrame:
@@ -40,12 +51,38 @@ def attainment_gaps(performance: DataFrame, as_of: date, months: int = 6) -> Dat
     )
 
 
-def transaction_benchmark(
-    transactions: DataFrame, branches: DataFrame, performance: DataFrame
+def peer_divergence(
+    performance: DataFrame, branches: DataFrame, as_of: date, months: int = 6
 ) -> DataFrame:
+    """Recent results of each active branch, beside those of branches of its type and size.
+
+    The figures per head show whether a gap in attainment comes with less selling or less lending.
+    """
+    peers = ["branch_type", "staff_band"]
+    band = (F.floor(F.col("num_employees") / STAFF_BAND) * STAFF_BAND).cast("int")
+    active = branches.where(rules.is_active()).withColumn("staff_band", band)
+    inputs = sorted({column for columns in _PEER_RATIOS.values() for column in columns})
+    recent = performance.where(rules.reported_since(as_of, months)).select("branch_id", *inputs)
+    own = add_up(recent, "branch_id").join(active.select("branch_id", *peers), "branch_id")
+
+    def ratios(prefix: str) -> list[Column]:
+        return [Ratio.of(*_PEER_RATIOS[name]).value().alias(prefix + name) for name in _PEER_RATIOS]
+
+    typical = own.groupBy(*peers).agg(
+        F.count("*").alias("peer_count"), *(F.sum(name).alias(name) for name in inputs)
+    )
+    compared = lookup_category(
+        own.select("branch_id", *peers, *ratios("")),
+        typical.select(*peers, "peer_count", *ratios("peer_")),
+        *peers,
+    )
+    return compared.select("branch_id", *(name for name in compared.columns if name != "branch_id"))
+
+
+def transaction_benchmark(mart: Mart) -> DataFrame:
     """Each branch's completed traffic per month, against the branches of its type."""
-    traffic = materialize(_monthly_traffic(transactions, branches))
-    reported = performance.groupBy("branch_id", "report_month").agg(
+    traffic = materialize(_monthly_traffic(mart))
+    reported = mart.performance.groupBy("branch_id", "report_month").agg(
         F.max_by("deposit_attainment", "perf_id").alias("deposit_attainment")
     )
     return (
@@ -55,16 +92,18 @@ def transaction_benchmark(
     )
 
 
-def _monthly_traffic(transactions: DataFrame, branches: DataFrame) -> DataFrame:
+def _monthly_traffic(mart: Mart) -> DataFrame:
+    columns = ["branch_id", "transaction_date", "amount", "customer_id"]
+    in_branch = rules.is_completed() & F.col("branch_id").isNotNull()
     return (
-        transactions.where(rules.is_completed())
+        mart.select(TRANSACTIONS, *columns, where=in_branch)
         .groupBy("branch_id", F.trunc("transaction_date", "month").alias("month"))
         .agg(
             F.count("*").alias("txn_count"),
             money_total("amount").alias("txn_volume"),
             F.count_distinct("customer_id").alias("customer_count"),
         )
-        .join(branches, "branch_id")
+        .join(mart.branches, "branch_id")
         .select(
             "branch_id",
             month_label("month").alias("report_month"),

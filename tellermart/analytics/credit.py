@@ -1,11 +1,12 @@
 """The make-up and health of the loan and card portfolios."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellermart import policy
 from tellermart.functions import rules
 from tellermart.functions.aggregates import money_total, share_within
+from tellermart.functions.dates import quarter_label
 from tellermart.functions.derivations import delinquency_bucket
 from tellermart.functions.ratio import Ratio
 from tellermart.operators.joins import lookup
@@ -84,6 +85,27 @@ def delinquency_heatmap(loans: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def delinquency_by_vintage(loans: DataFrame) -> DataFrame:
+    """Delinquency of the active loans made in each quarter, against that of their product."""
+    product = Window.partitionBy("loan_type")
+    rate = Ratio.of("delinquent_loans", "active_loans").percent()
+    usual = Ratio(F.sum("delinquent_loans").over(product), F.sum("active_loans").over(product))
+    return (
+        loans.where(rules.is_active_loan())
+        .groupBy("loan_type", quarter_label("origination_date").alias("vintage"))
+        .agg(
+            F.count("*").alias("active_loans"),
+            F.count_if(rules.is_delinquent()).alias("delinquent_loans"),
+            money_total("outstanding_balance", rules.is_delinquent()).alias("delinquent_balance"),
+        )
+        .select(
+            "*",
+            rate.alias("delinquency_rate_pct"),
+            (rate - usual.percent()).alias("excess_pct_points"),
+        )
+    )
+
+
 def npl_by_region(loans: DataFrame, customers: DataFrame) -> DataFrame:
     """Non-performing active loans by the borrower's region, against the regional limit."""
     return totals_by_customer_attributes(

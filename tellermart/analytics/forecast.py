@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from tellermart.functions.aggregates import whole_summary
 from tellermart.functions.dates import month_label
 from tellermart.kpis.financial import monthly_deposits
+from tellermart.mart import Mart
 
 HORIZON_MONTHS = 6
 BAND_DEVIATIONS = 1.5
 
 
-def trend_fit(transactions: DataFrame) -> DataFrame:
+def trend_fit(mart: Mart) -> DataFrame:
     """Each month's deposits beside the least-squares line through all months."""
     months = whole_summary()
     unexplained = F.try_divide(
         F.var_pop("residual").over(months), F.var_pop("observed").over(months)
     )
-    return _fitted_months(transactions).select(
+    return _fitted_months(mart).select(
         month_label("month").alias("report_month"),
         "month_idx",
         "total_deposits",
@@ -33,9 +34,9 @@ def trend_fit(transactions: DataFrame) -> DataFrame:
     )
 
 
-def linear_forecast(transactions: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+def linear_forecast(mart: Mart, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """The trend line carried on for ``horizon`` months, with an error band, in cents."""
-    months = _fitted_months(transactions).withColumn("adjustment", F.lit(0.0))
+    months = _fitted_months(mart).withColumn("adjustment", F.lit(0.0))
     figures = ["forecast_deposits", "lower_bound", "upper_bound"]
     return _outlook(months, horizon).select(
         "forecast_month",
@@ -44,23 +45,23 @@ def linear_forecast(transactions: DataFrame, horizon: int = HORIZON_MONTHS) -> D
     )
 
 
-def seasonal_forecast(transactions: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+def seasonal_forecast(mart: Mart, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """The trend line carried on, plus what each month of the year usually adds to it."""
     usual_residual = F.avg("residual").over(Window.partitionBy(F.month("month")))
-    return _outlook(_fitted_months(transactions).withColumn("adjustment", usual_residual), horizon)
+    return _outlook(_fitted_months(mart).withColumn("adjustment", usual_residual), horizon)
 
 
 def _line(month_idx: Column) -> Column:
     return F.col("intercept") + F.col("slope") * month_idx
 
 
-def _fitted_months(transactions: DataFrame) -> DataFrame:
+def _fitted_months(mart: Mart) -> DataFrame:
     """The months with deposits, numbered from 0, with the line and their residual from it."""
     months = whole_summary()
     slope = F.regr_slope("observed", "month_idx").over(months)
     intercept = F.regr_intercept("observed", "month_idx").over(months)
     return (
-        monthly_deposits(transactions)
+        monthly_deposits(mart)
         .withColumn("month_idx", F.row_number().over(months.orderBy("month")) - 1)
         .withColumn("observed", F.col("total_deposits").cast("double"))
         .withColumns(

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellermart.functions import rules
-from tellermart.functions.aggregates import total
+from tellermart.functions.aggregates import share_within, total
+from tellermart.functions.derivations import delinquency_bucket
 from tellermart.functions.ratio import Ratio
+from tellermart.operators.dedup import latest_versions
 from tellermart.operators.history import as_opening_versions, spells
 from tellermart.operators.reshape import stack
 from tellermart.operators.rollup import totals_by_customer_attributes
@@ -57,3 +59,47 @@ def weekly_delinquency(
         )
         .withColumn("delinquency_rate_pct", Ratio.of("delinquent_loans", "active_loans").percent())
     )
+
+
+def roll_rates(loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per product, where the loans of each delinquency bucket stand once the feed is applied."""
+    bucket = F.when(rules.is_open_loan(), delinquency_bucket()).otherwise(F.col("loan_status"))
+    opening = loans.where(rules.is_open_loan()).withColumn("from_bucket", bucket)
+    closing = latest_versions(updates, "loan_id").select("loan_id", bucket.alias("to_bucket"))
+    to_bucket = F.coalesce("to_bucket", "from_bucket").alias("to_bucket")
+    return (
+        opening.join(closing, "loan_id", "left")
+        .groupBy("loan_type", "from_bucket", to_bucket)
+        .agg(F.count("*").alias("loan_count"), F.sum("outstanding_balance").alias("from_balance"))
+        .withColumn("roll_rate_pct", share_within("loan_count", "loan_type", "from_bucket"))
+    )
+
+
+def npl_change_by_state(loans: DataFrame, updates: DataFrame, customers: DataFrame) -> DataFrame:
+    """The non-performing share of each state's active loans, before and after the feed."""
+    record = F.struct("customer_id", "loan_status", "is_npl")
+    opening = loans.select("loan_id", record.alias("opening"))
+    closing = latest_versions(updates, "loan_id").select("loan_id", record.alias("closing"))
+    both_moments = (
+        opening.join(closing, "loan_id", "full")
+        .select("opening", F.coalesce("closing", "opening").alias("closing"))
+        .unpivot([], None, "moment", "loan")
+        .select("moment", "loan.*")
+    )
+    before = F.col("moment") == "opening"
+    opening_share = Ratio.of("opening_npl", "opening_loans").percent()
+    closing_share = Ratio.of("closing_npl", "closing_loans").percent()
+    return totals_by_customer_attributes(
+        both_moments.where(rules.is_active_loan()),
+        customers,
+        by=["state"],
+        opening_loans=F.count_if(before),
+        opening_npl=F.count_if(before & rules.is_npl()),
+        closing_loans=F.count_if(~before),
+        closing_npl=F.count_if(~before & rules.is_npl()),
+    ).select(
+        "*",
+        opening_share.alias("opening_npl_pct"),
+        closing_share.alias("closing_npl_pct"),
+        (closing_share - opening_share).alias("change_pct_points"),
+    )

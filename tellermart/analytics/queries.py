@@ -22,6 +22,7 @@ from tellermart.analytics import (
     velocity,
 )
 from tellermart.cleaning.impute import impute_unrounded
+from tellermart.feeds.monthly_volume import monthly_volume
 from tellermart.mart import Mart
 from tellermart.sources.parquet import read_table
 from tellermart.sources.schemas import CUSTOMER_UPDATES, LOAN_UPDATES
@@ -114,6 +115,29 @@ def weekly_delinquency_trend(
     )
 
 
+def loan_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How loans moved between delinquency buckets over the loan feed."""
+    loans = Mart.open(spark, data_dir).corrected().loans
+    return loan_trends.roll_rates(loans, read_table(spark, data_dir, LOAN_UPDATES))
+
+
+def npl_change_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states in which non-performing loans grew or shrank over the loan feed."""
+    mart = Mart.open(spark, data_dir).deduplicated()
+    updates = read_table(spark, data_dir, LOAN_UPDATES)
+    return loan_trends.npl_change_by_state(mart.loans, updates, mart.customers)
+
+
+def loan_vintage_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delinquency by product and quarter of origination."""
+    return credit.delinquency_by_vintage(Mart.open(spark, data_dir).corrected().loans)
+
+
+def monthly_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and volume of completed transactions in each month, computed in one go."""
+    return monthly_volume(Mart.open(spark, data_dir).deduplicated().transactions)
+
+
 def fraud_monthly_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud flags, losses and outcomes by month and category."""
     return fraud.monthly_by_category(Mart.open(spark, data_dir).flags)
@@ -156,36 +180,41 @@ def branch_attainment_gaps(
     return branches.attainment_gaps(Mart.open(spark, data_dir).performance, as_of)
 
 
+def branch_peer_divergence(
+    spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF
+) -> DataFrame:
+    """Attainment, selling and lending of each branch against branches of its type and size."""
+    mart = Mart.open(spark, data_dir)
+    return branches.peer_divergence(mart.performance, mart.branches, as_of)
+
+
 def branch_transaction_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly traffic of each branch against branches of its type."""
-    mart = Mart.open(spark, data_dir).deduplicated()
-    return branches.transaction_benchmark(mart.transactions, mart.branches, mart.performance)
+    return branches.transaction_benchmark(Mart.open(spark, data_dir).deduplicated())
 
 
 def deposit_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly deposits with their linear trend and how well it fits."""
-    return forecast.trend_fit(Mart.open(spark, data_dir).deduplicated().transactions)
+    return forecast.trend_fit(Mart.open(spark, data_dir).deduplicated())
 
 
 def deposit_forecast(
     spark: SparkSession, data_dir: str, horizon: int = forecast.HORIZON_MONTHS
 ) -> DataFrame:
     """Deposits of the coming months by the linear trend, with an error band."""
-    transactions = Mart.open(spark, data_dir).deduplicated().transactions
-    return forecast.linear_forecast(transactions, horizon)
+    return forecast.linear_forecast(Mart.open(spark, data_dir).deduplicated(), horizon)
 
 
 def deposit_forecast_seasonal(
     spark: SparkSession, data_dir: str, horizon: int = forecast.HORIZON_MONTHS
 ) -> DataFrame:
     """Deposits of the coming months by trend and season, with an error band."""
-    transactions = Mart.open(spark, data_dir).deduplicated().transactions
-    return forecast.seasonal_forecast(transactions, horizon)
+    return forecast.seasonal_forecast(Mart.open(spark, data_dir).deduplicated(), horizon)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of transacting customers by month and channel."""
-    return sketches.active_customers(Mart.open(spark, data_dir).cleaned().transactions)
+    return sketches.active_customers(Mart.open(spark, data_dir).corrected())
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

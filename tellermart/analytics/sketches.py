@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tellermart import policy
 from tellermart.functions import rules
 from tellermart.functions.dates import month_label
+from tellermart.mart import Mart
+from tellermart.sources.schemas import TRANSACTIONS
 
 # 2^15 registers give a standard error of about 0.6 percent.
 HLL_REGISTER_BITS = 15
@@ -15,14 +17,15 @@ PERCENTILE_ACCURACY = 10_000
 AMOUNT_PERCENTILES = {"p50": 0.50, "p90": 0.90, "p97": 0.97, "p99": 0.99}
 
 
-def active_customers(transactions: DataFrame) -> DataFrame:
+def active_customers(mart: Mart) -> DataFrame:
     """Distinct customers with a completed transaction per month and channel, month, and overall.
 
     One sketch is built per month and channel, and the higher levels merge those sketches.
     """
+    month = F.trunc("transaction_date", "month")
     sketches = (
-        transactions.where(rules.is_completed())
-        .groupBy(F.trunc("transaction_date", "month").alias("month"), "channel")
+        mart.select(TRANSACTIONS, "customer_id", "channel", month=month, where=rules.is_completed())
+        .groupBy("month", "channel")
         .agg(
             F.count("*").alias("txn_count"),
             F.hll_sketch_agg("customer_id", HLL_REGISTER_BITS).alias("customers"),

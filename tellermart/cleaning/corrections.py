@@ -1,7 +1,7 @@
-"""The corrections that make a table with one row per record fit for reporting.
+"""The changes that make a table with one row per record fit for reporting.
 
-None of them drops a row, and applying one twice changes nothing. Where a correction takes a
-``run_time``, records that it changes get that time as their ``updated_at``.
+None of them drops a row, and applying one twice changes nothing. Given a ``run_time``, a changed
+record that has an ``updated_at`` gets that time.
 """
 
 from collections.abc import Mapping
@@ -17,58 +17,74 @@ from tellermart.cleaning.impute import with_segment_norms, with_type_rate
 from tellermart.functions import rules
 from tellermart.functions.dates import month_label, quarter_label, timestamp_literal
 from tellermart.functions.derivations import indicator
+from tellermart.sources.schemas import CARDS, CUSTOMERS, LOANS, TRANSACTIONS, Table
 
+FILLED_TABLES = (CUSTOMERS, LOANS)
 
-def correct_customers(customers: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Fill scores and incomes from the segment, name missing occupations and cap ages."""
+
+def correct(table: Table, rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Apply the corrections, and add the columns, that follow from a record itself."""
+    corrections = {
+        CUSTOMERS: _customer_corrections,
+        TRANSACTIONS: _transaction_corrections,
+        LOANS: _loan_corrections,
+        CARDS: _card_corrections,
+    }
+    return _amend(table, rows, corrections[table](), run_time)
+
+
+def fill_gaps(table: Table, rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Fill customers' scores and incomes from their segment, or loans' rates from their type."""
+    if table is CUSTOMERS:
+        with_norms = with_segment_norms(rows)
+        filled = {
+            "credit_score": F.coalesce("credit_score", F.col("median_score").cast("int")),
+            "annual_income": F.coalesce("annual_income", "mean_income_cents"),
+        }
+    else:
+        with_norms = with_type_rate(rows)
+        filled = {"interest_rate": F.coalesce("interest_rate", "mean_rate")}
+    return _amend(table, with_norms, filled, run_time).select(*rows.columns)
+
+
+def _customer_corrections() -> dict[str, Column]:
     youngest, oldest = policy.AGE_RANGE
     age = F.col("age")
-    corrected = {
-        "credit_score": F.coalesce("credit_score", F.col("median_score").cast("int")),
-        "annual_income": F.coalesce("annual_income", "mean_income_cents"),
+    return {
         "occupation": F.coalesce("occupation", F.lit(policy.UNKNOWN_OCCUPATION)),
         "age": F.when(age < youngest, youngest).when(age > oldest, oldest).otherwise(age),
     }
-    return _amend(with_segment_norms(customers), corrected, run_time).select(*customers.columns)
-
-
-def correct_transactions(transactions: DataFrame) -> DataFrame:
-    """Name missing channels, mark very large amounts and add the calendar columns."""
-    return transactions.withColumns(
-        {
-            "channel": F.coalesce("channel", F.lit(policy.UNKNOWN_CHANNEL)),
-            "is_outlier_amount": indicator(rules.is_outlier_amount()),
-            "txn_month": month_label("transaction_date"),
-            "txn_year": F.year("transaction_date"),
-            "txn_quarter": quarter_label("transaction_date"),
-        }
-    )
 
 
-def correct_loans(loans: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Fill rates from the loan type, make balances positive and add the origination month."""
-    corrected = {
-        "interest_rate": F.coalesce("interest_rate", "mean_rate"),
+def _transaction_corrections() -> dict[str, Column]:
+    return {
+        "channel": F.coalesce("channel", F.lit(policy.UNKNOWN_CHANNEL)),
+        "is_outlier_amount": indicator(rules.is_outlier_amount()),
+        "txn_month": month_label("transaction_date"),
+        "txn_year": F.year("transaction_date"),
+        "txn_quarter": quarter_label("transaction_date"),
+    }
+
+
+def _loan_corrections() -> dict[str, Column]:
+    return {
         "outstanding_balance": F.abs("outstanding_balance"),
+        "orig_month": month_label("origination_date"),
     }
-    return (
-        _amend(with_type_rate(loans), corrected, run_time)
-        .select(*loans.columns)
-        .withColumn("orig_month", month_label("origination_date"))
-    )
 
 
-def correct_cards(cards: DataFrame) -> DataFrame:
-    """Mark cards that are over their limit. Spending over the limit is real, so values stay."""
-    return cards.withColumn("is_over_limit", indicator(rules.is_over_limit()))
+def _card_corrections() -> dict[str, Column]:
+    """Spending over the limit does happen, so such cards are marked but keep their values."""
+    return {"is_over_limit": indicator(rules.is_over_limit())}
 
 
 def _amend(
-    rows: DataFrame, corrected: Mapping[str, Column], run_time: datetime | None
+    table: Table, rows: DataFrame, values: Mapping[str, Column], run_time: datetime | None
 ) -> DataFrame:
-    columns = dict(corrected)
-    if run_time is not None:
-        changed = reduce(or_, (~F.col(name).eqNullSafe(new) for name, new in corrected.items()))
+    columns = dict(values)
+    if run_time is not None and "updated_at" in table.columns:
+        stored = [name for name in values if name in table.columns]
+        changed = reduce(or_, (~F.col(name).eqNullSafe(values[name]) for name in stored))
         stamp = F.when(changed, timestamp_literal(run_time))
         columns["updated_at"] = F.coalesce(stamp, "updated_at")
     return rows.withColumns(columns)

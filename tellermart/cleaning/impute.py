@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tellermart.functions.aggregates import mean
 from tellermart.functions.ratio import Ratio
-from tellermart.operators.joins import lookup
+from tellermart.operators.joins import lookup_category
 from tellermart.sources.schemas import CUSTOMERS, LOANS, Table
 
 
@@ -25,7 +25,7 @@ def with_segment_norms(customers: DataFrame) -> DataFrame:
         income.rounded(12).cast("double").alias("mean_income"),
         income.rounded(2).cast(CUSTOMERS.columns["annual_income"]).alias("mean_income_cents"),
     )
-    return lookup(customers, norms, "customer_segment", how="left")
+    return lookup_category(customers, norms, "customer_segment")
 
 
 def with_type_rate(loans: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def with_type_rate(loans: DataFrame) -> DataFrame:
     rates = loans.groupBy("loan_type").agg(
         mean("interest_rate").rounded(4).cast(LOANS.columns["interest_rate"]).alias("mean_rate")
     )
-    return lookup(loans, rates, "loan_type", how="left")
+    return lookup_category(loans, rates, "loan_type")
 
 
 def impute_unrounded(customers: DataFrame) -> DataFrame:

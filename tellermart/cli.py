@@ -1,4 +1,4 @@
-"""The command line. Each named query is a command, and its parameters are that command's options."""
+"""The command line. Each named query is a command, with its parameters as options."""
 
 import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace

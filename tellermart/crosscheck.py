@@ -11,7 +11,7 @@ from string import Template
 from tellermart.catalog import PACKAGES
 
 # Common table expressions that every file may refer to.
-_SHARED = ("mart_stages.sql", "extract_lines.sql", "statistics.sql")
+_SHARED = ("mart_stages.sql", "extract_lines.sql", "statistics.sql", "account_reviews.sql")
 
 
 def equivalent_sql() -> dict[str, str]:

@@ -37,7 +37,7 @@ def dashboard_executive(
         "transaction_date": _range(start, end),
         "report_month": _range(first_month, last_month),
     }
-    page = pages.executive(Mart.open(spark, data_dir).cleaned(), slicers)
+    page = pages.executive(Mart.open(spark, data_dir), slicers)
     return open_output(spark, output_dir).replace("executive", page)
 
 
@@ -62,7 +62,7 @@ def dashboard_risk(
         "risk_tier": risk_tiers,
         "customer_region": regions,
     }
-    page = pages.risk(Mart.open(spark, data_dir).cleaned(), slicers, as_of)
+    page = pages.risk(Mart.open(spark, data_dir), slicers, as_of)
     return open_output(spark, output_dir).replace("risk", page)
 
 
@@ -83,7 +83,7 @@ def dashboard_branch_operations(
         "report_month": months,
         "transaction_month": months,
     }
-    page = pages.branch_operations(Mart.open(spark, data_dir).cleaned(), slicers)
+    page = pages.branch_operations(Mart.open(spark, data_dir), slicers)
     return open_output(spark, output_dir).replace("branch_operations", page)
 
 
@@ -103,7 +103,7 @@ def dashboard_customer_insights(
         "customer_region": regions,
         "is_digital_customer": digital,
     }
-    page = pages.customer_insights(Mart.open(spark, data_dir).cleaned(), slicers)
+    page = pages.customer_insights(Mart.open(spark, data_dir), slicers)
     return open_output(spark, output_dir).replace("customer_insights", page)
 
 
@@ -111,14 +111,14 @@ def drill_branch_months(
     spark: SparkSession, data_dir: str, branch_ids: Sequence[str] | None = None
 ) -> DataFrame:
     """Month-by-month detail of some or all branches."""
-    return drill_through.branch_months(Mart.open(spark, data_dir).cleaned(), branch_ids or KNOWN)
+    return drill_through.branch_months(Mart.open(spark, data_dir), branch_ids or KNOWN)
 
 
 def drill_segment_risk(
     spark: SparkSession, data_dir: str, segments: Sequence[str] | None = None
 ) -> DataFrame:
     """Risk detail by tier of some or all customer segments."""
-    return drill_through.segment_risk(Mart.open(spark, data_dir).cleaned(), segments or KNOWN)
+    return drill_through.segment_risk(Mart.open(spark, data_dir), segments or KNOWN)
 
 
 def _range(low: object | None, high: object | None) -> Between | None:

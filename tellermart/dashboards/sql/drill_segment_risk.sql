@@ -1,7 +1,8 @@
 WITH records AS (
     SELECT customer_id, is_active FROM first_customers
     UNION ALL BY NAME
-    SELECT customer_id, outstanding_balance, is_npl, days_past_due, loan_status <> 'Paid Off' AS owed
+    SELECT
+        customer_id, outstanding_balance, is_npl, days_past_due, loan_status <> 'Paid Off' AS owed
     FROM corrected_loans
     UNION ALL BY NAME
     SELECT customer_id, if(utilization_rate > 0.80, 1, 0) AS high

@@ -1,13 +1,14 @@
-"""Customer segments and card use."""
+"""Customer segments, relationships and card use."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellermart import policy
 from tellermart.functions import rules
-from tellermart.functions.aggregates import weighted_mean
+from tellermart.functions.aggregates import mean, weighted_mean
+from tellermart.functions.dates import month_label
 from tellermart.functions.ratio import Ratio
 from tellermart.kpis.weighting import Weighting
 from tellermart.operators.joins import lookup
@@ -77,3 +78,49 @@ def card_outreach_list(cards: DataFrame, customers: DataFrame, as_of: date) -> D
 def high_utilization_cards(cards: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """The outreach list of cards that use more than 80 percent of their limit."""
     return card_outreach_list(cards.where(rules.is_high_utilization()), customers, as_of)
+
+
+def cards_nearing_high_utilization(
+    cards: DataFrame, customers: DataFrame, as_of: date
+) -> DataFrame:
+    """The outreach list of cards above 70 percent of their limit that aren't yet high."""
+    watched = F.col("utilization_rate") > policy.WATCHED_UTILIZATION
+    return card_outreach_list(cards.where(watched & ~rules.is_high_utilization()), customers, as_of)
+
+
+def relationship_health(customers: DataFrame, loans: DataFrame) -> DataFrame:
+    """Cross-selling and defaults among active customers, by region and segment."""
+    defaulted = loans.where(F.col("loan_status") == "Default").groupBy("customer_id").count()
+    products = mean("num_products")
+    cross_sold = Ratio(F.count_if(F.col("num_products") > 1), F.count("*"))
+    in_default = Ratio(F.count("count"), F.count("*"))
+    return (
+        customers.where(rules.is_active())
+        .join(defaulted, "customer_id", "left")
+        .groupBy("region", "customer_segment")
+        .agg(
+            F.count("*").alias("active_customers"),
+            products.value().alias("avg_products"),
+            products.at_least(policy.PRODUCTS_PER_CUSTOMER_TARGET).alias("products_on_target"),
+            cross_sold.percent().alias("cross_sell_rate_pct"),
+            in_default.numerator.alias("defaulted_customers"),
+            in_default.percent().alias("default_rate_pct"),
+            in_default.at_most(policy.CUSTOMER_DEFAULT_LIMIT).alias("defaults_on_target"),
+        )
+    )
+
+
+def acquisition_by_month(customers: DataFrame) -> DataFrame:
+    """Accounts opened per region and month, against all that were opened there before."""
+    opened_so_far = F.sum("new_customers").over(Window.partitionBy("region").orderBy("open_month"))
+    growth = Ratio.of("new_customers", "earlier_customers")
+    return (
+        customers.groupBy("region", month_label("account_open_date").alias("open_month"))
+        .agg(F.count("*").alias("new_customers"))
+        .withColumn("earlier_customers", opened_so_far - F.col("new_customers"))
+        .select(
+            "*",
+            growth.percent().alias("acquisition_rate_pct"),
+            growth.at_least(policy.MONTHLY_ACQUISITION_TARGET).alias("on_target"),
+        )
+    )

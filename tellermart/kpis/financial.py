@@ -10,26 +10,28 @@ from tellermart.functions.aggregates import mean, share_of_summary
 from tellermart.functions.dates import month_label
 from tellermart.functions.derivations import estimated_revenue, yearly_interest
 from tellermart.functions.ratio import Ratio
+from tellermart.mart import Mart
+from tellermart.sources.schemas import LOANS, TRANSACTIONS
 
 
-def monthly_deposits(transactions: DataFrame) -> DataFrame:
+def monthly_deposits(mart: Mart) -> DataFrame:
     """``total_deposits`` of every ``month``, given by its first day, that has a deposit."""
     return (
-        transactions.where(rules.is_deposit())
+        mart.select(TRANSACTIONS, "transaction_date", "amount", where=rules.is_deposit())
         .groupBy(F.trunc("transaction_date", "month").alias("month"))
         .agg(F.sum("amount").alias("total_deposits"))
     )
 
 
-def loan_to_deposit_by_month(loans: DataFrame, transactions: DataFrame) -> DataFrame:
+def loan_to_deposit_by_month(mart: Mart) -> DataFrame:
     """What is still owed on the open loans made in a month, against that month's deposits."""
     lent = (
-        loans.where(rules.is_open_loan())
+        mart.select(LOANS, "origination_date", "outstanding_balance", where=rules.is_open_loan())
         .groupBy(F.trunc("origination_date", "month").alias("month"))
         .agg(F.sum("outstanding_balance").alias("total_outstanding_loans"))
     )
     ratio = Ratio.of("total_outstanding_loans", "total_deposits")
-    return lent.join(monthly_deposits(transactions), "month").select(
+    return lent.join(monthly_deposits(mart), "month").select(
         month_label("month").alias("report_month"),
         "total_outstanding_loans",
         "total_deposits",

@@ -10,8 +10,10 @@ from tellermart.functions import rules
 from tellermart.functions.aggregates import MONEY, mean, money_total
 from tellermart.functions.dates import month_label, months_before
 from tellermart.functions.ratio import Ratio
+from tellermart.mart import Mart
 from tellermart.operators import ordering
 from tellermart.operators.rollup import totals_by_customer_attributes
+from tellermart.sources.schemas import TRANSACTIONS
 
 # A branch that was reported under two regions or states is ranked once under each.
 BRANCH_UNIT = ("branch_id", "region", "state")
@@ -75,34 +77,49 @@ def branch_quartiles(performance: DataFrame, as_of: date, months: int = 6) -> Da
     )
 
 
-def digital_split_by_month(transactions: DataFrame, as_of: date, months: int = 12) -> DataFrame:
+def digital_split_by_month(mart: Mart, as_of: date, months: int = 12) -> DataFrame:
     """Recent completed transactions by month: digital ones against those in branches."""
     recent = F.col("transaction_date") >= months_before(as_of, months)
-    digital = F.count_if(rules.is_digital())
+    completed = mart.select(
+        TRANSACTIONS,
+        "amount",
+        report_month=F.trunc("transaction_date", "month"),
+        digital=rules.is_digital(),
+        in_branch=F.col("channel").isin(*policy.BRANCH_CHANNELS),
+        where=rules.is_completed() & recent,
+    )
+    digital = F.count_if("digital")
     return (
-        transactions.where(rules.is_completed() & recent)
-        .groupBy(month_label("transaction_date").alias("report_month"))
+        completed.groupBy("report_month")
         .agg(
             digital.alias("digital_txn_count"),
-            F.count_if(F.col("channel").isin(*policy.BRANCH_CHANNELS)).alias("branch_txn_count"),
+            F.count_if("in_branch").alias("branch_txn_count"),
             F.count("*").alias("total_txn_count"),
             Ratio(digital, F.count("*")).rounded_percent().alias("digital_adoption_pct"),
-            money_total("amount", rules.is_digital()).alias("digital_txn_volume"),
+            money_total("amount", F.col("digital")).alias("digital_txn_volume"),
             F.sum("amount").alias("total_txn_volume"),
         )
+        .withColumn("report_month", month_label("report_month"))
     )
 
 
-def rolling_volume_by_region(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+def rolling_volume_by_region(mart: Mart) -> DataFrame:
     """Completed volume by region and month, with its trend over the months that have any."""
-    completed = transactions.where(rules.is_completed())
+    completed = mart.select(
+        TRANSACTIONS,
+        "customer_id",
+        "amount",
+        month=F.trunc("transaction_date", "month"),
+        marked=rules.is_marked_fraud(),
+        where=rules.is_completed(),
+    )
     monthly = totals_by_customer_attributes(
-        completed.withColumn("month", F.trunc("transaction_date", "month")),
-        customers,
+        completed,
+        mart.customers,
         by=["region", "month"],
         txn_count=F.count("*"),
         txn_volume=F.sum("amount"),
-        fraud_flags=F.count_if(rules.is_marked_fraud()),
+        fraud_flags=F.count_if("marked"),
     )
     history = Window.partitionBy("region").orderBy("month")
     last_three = history.rowsBetween(-2, 0)

@@ -12,8 +12,7 @@ from tellermart.mart import Mart
 
 def kpi_ldr_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly loan-to-deposit ratio and whether it lies in the target range."""
-    mart = Mart.open(spark, data_dir).cleaned()
-    return financial.loan_to_deposit_by_month(mart.loans, mart.transactions)
+    return financial.loan_to_deposit_by_month(Mart.open(spark, data_dir).corrected())
 
 
 def kpi_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +27,13 @@ def kpi_cost_to_income_region(spark: SparkSession, data_dir: str, as_of: date =
 
 def kpi_delinquency_product_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delinquent loans and balances by product and borrower region."""
-    mart = Mart.open(spark, data_dir).cleaned()
+    mart = Mart.open(spark, data_dir).corrected()
     return risk.delinquency_by_product_and_region(mart.loans, mart.customers)
 
 
 def kpi_npl_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-performing ratio of each loan product, with an alert over the limit."""
-    return risk.npl_ratio_by_product(Mart.open(spark, data_dir).cleaned().loans)
+    return risk.npl_ratio_by_product(Mart.open(spark, data_dir).corrected().loans)
 
 
 def kpi_fraud_trend_12m(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -65,14 +64,12 @@ def kpi_branch_quartiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 def kpi_digital_split_monthly(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Twelve months of digital and branch transactions."""
-    mart = Mart.open(spark, data_dir).cleaned()
-    return operations.digital_split_by_month(mart.transactions, as_of)
+    return operations.digital_split_by_month(Mart.open(spark, data_dir).corrected(), as_of)
 
 
 def kpi_rolling_3m_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume per customer region, its three-month mean and its change."""
-    mart = Mart.open(spark, data_dir).cleaned()
-    return operations.rolling_volume_by_region(mart.transactions, mart.customers)
+    return operations.rolling_volume_by_region(Mart.open(spark, data_dir).corrected())
 
 
 def kpi_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +86,27 @@ def kpi_segment_summary_corrected(spark: SparkSession, data_dir: str) -> DataFra
 
 def kpi_high_util_cards(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Open cards above 80 percent of their limit, for outreach."""
-    mart = Mart.open(spark, data_dir).cleaned()
+    mart = Mart.open(spark, data_dir).corrected()
     return customers.high_utilization_cards(mart.cards, mart.customers, as_of)
 
 
+def kpi_card_watchlist(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Open cards that are creeping up on 80 percent of their limit."""
+    mart = Mart.open(spark, data_dir).corrected()
+    return customers.cards_nearing_high_utilization(mart.cards, mart.customers, as_of)
+
+
+def kpi_relationship_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per customer, cross-sell rate and customer default rate against their targets."""
+    mart = Mart.open(spark, data_dir).corrected()
+    return customers.relationship_health(mart.customers, mart.loans)
+
+
+def kpi_acquisition_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New customers per region and month, against the target of two percent growth."""
+    return customers.acquisition_by_month(Mart.open(spark, data_dir).corrected().customers)
+
+
 def kpi_state_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """State risk map weighted by loan and transaction pairs, to reconcile with earlier reports."""
     return geography.state_heatmap(Mart.open(spark, data_dir).cleaned(), Weighting.PAIRED)
@@ -105,4 +119,4 @@ def kpi_state_heatmap_corrected(spark: SparkSession, data_dir: str) -> DataFrame
 
 def kpi_target_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank's eleven headline figures and whether each meets its target."""
-    return targets.target_scorecard(Mart.open(spark, data_dir).cleaned())
+    return targets.target_scorecard(Mart.open(spark, data_dir))

@@ -1,13 +1,15 @@
-"""The reporting mart: seven tables, as loaded, deduplicated or cleaned."""
+"""The reporting mart: seven tables, at one of four stages of preparation."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from enum import IntEnum
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellermart.cleaning import corrections
 from tellermart.operators.dedup import first_loads
@@ -19,56 +21,101 @@ from tellermart.sources.store import TableStore
 
 
 class Stage(IntEnum):
-    """How far a mart's tables have been prepared."""
+    """How far a mart's tables have been prepared. Each stage includes the ones before it."""
 
     LOADED = 0
     DEDUPLICATED = 1
-    CLEANED = 2
+    CORRECTED = 2
+    CLEANED = 3
 
 
+@dataclass(frozen=True, eq=False)
 class Mart:
-    """The mart's tables as lazy DataFrames. A table is opened when it is first used.
+    """The mart's tables as DataFrames. A table is opened and prepared when it is first used.
 
-    Preparing a mart only extends its plans, and Spark prunes the steps whose columns a query
-    doesn't use. A mart that was stored cleaned knows so, and is not deduplicated again.
+    Steps that the stored tables have been through, up to ``stored_stage``, are not repeated. So
+    the same query runs on loaded tables and, without any deduplication, on a stored clean mart.
     """
 
-    def __init__(
-        self, readers: Mapping[Table, Callable[[], DataFrame]], stage: Stage = Stage.LOADED
-    ) -> None:
-        self._readers = {table: cache(read) for table, read in readers.items()}
-        self.stage = stage
+    spark: SparkSession
+    readers: Mapping[Table, Callable[[], DataFrame]]
+    stored_stage: Stage = Stage.LOADED
+    stage: Stage = Stage.LOADED
+    run_time: datetime | None = None
+    _prepared: dict[Table, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Mart:
         """The mart in a folder of ``<table>.parquet`` entries, or in a job's output folder."""
-        store = TableStore(spark, location)
-        if store.version:
-            stored = [table for table in schemas.MART_TABLES if table.name in store.tables]
-            stage = Stage[store.marks.get("stage", Stage.LOADED.name)]
-            return cls({table: partial(store.read, table.name) for table in stored}, stage)
-        folder = Folder(spark, location)
-        present = [table for table in schemas.MART_TABLES if folder.has(entry_name(table))]
-        if not present:
+        store, folder = TableStore(spark, location), Folder(spark, location)
+        readers = {}
+        for table in schemas.MART_TABLES:
+            if table.name in store.tables:
+                readers[table] = cache(partial(store.read, table.name))
+            elif folder.has(entry_name(table)):
+                readers[table] = cache(partial(read_table, spark, location, table))
+        if not readers:
             raise FileNotFoundError(f"no mart tables in {location}")
-        return cls({table: partial(read_table, spark, location, table) for table in present})
+        stage = Stage[store.marks.get("stage", Stage.LOADED.name)]
+        return cls(spark, readers, stage, stage)
 
     @classmethod
     def of(cls, frames: Mapping[Table, DataFrame], stage: Stage = Stage.LOADED) -> Mart:
         """A mart of DataFrames from any source, such as catalog tables."""
-        return cls({table: partial(frames.get, table) for table in frames}, stage)
+        spark = next(iter(frames.values())).sparkSession
+        return cls(spark, {table: partial(frames.get, table) for table in frames}, stage, stage)
+
+    def deduplicated(self) -> Mart:
+        """The mart with every record as it was first loaded."""
+        return replace(self, stage=max(self.stage, Stage.DEDUPLICATED))
+
+    def corrected(self) -> Mart:
+        """The deduplicated mart with the corrections that need nothing but the record itself.
+
+        It gives the same results as :meth:`cleaned`, for less, to a query that reads no credit
+        score, income or interest rate.
+        """
+        return replace(self, stage=max(self.stage, Stage.CORRECTED))
+
+    def cleaned(self, run_time: datetime | None = None) -> Mart:
+        """The corrected mart with gaps filled. Changed records are stamped with ``run_time``."""
+        return replace(self, stage=Stage.CLEANED, run_time=run_time)
+
+    def select(
+        self, table: Table, *names: str, where: Column | None = None, **derived: Column
+    ) -> DataFrame:
+        """Some columns, and expressions over them, of the records that meet a condition.
+
+        The result is that of filtering and projecting ``mart[table]``. But the expressions are
+        evaluated ahead of deduplication, so its shuffle carries them instead of their inputs.
+        """
+        wanted = {name: F.col(name) for name in names} | derived
+        where = F.lit(True) if where is None else where
+        steps = self._pending_steps(table)
+        if Stage.DEDUPLICATED not in steps or Stage.CLEANED in steps:
+            return self[table].where(where).withColumns(derived).select(*wanted)
+
+        loads = self.readers[table]()
+        if Stage.CORRECTED in steps:
+            loads = steps[Stage.CORRECTED](loads)
+        narrow = loads.select(
+            table.key,
+            F.col("created_at").alias("_loaded_at"),
+            where.alias("_wanted"),
+            *(F.when(where, wanted[name]).alias(name) for name in wanted if name != table.key),
+        )
+        return first_loads(narrow, table.key, "_loaded_at").where("_wanted").select(*wanted)
 
     def __contains__(self, table: Table) -> bool:
-        return table in self._readers
+        return table in self.readers
 
     def __getitem__(self, table: Table) -> DataFrame:
-        if table not in self:
-            raise KeyError(f"the mart has no table {table.name}")
-        return self._readers[table]()
-
-    @property
-    def spark(self) -> SparkSession:
-        return self[next(iter(self._readers))].sparkSession
+        if table not in self._prepared:
+            rows = self.readers[table]()
+            for step in self._pending_steps(table).values():
+                rows = step(rows)
+            self._prepared[table] = rows
+        return self._prepared[table]
 
     @property
     def customers(self) -> DataFrame:
@@ -98,31 +145,12 @@ class Mart:
     def flags(self) -> DataFrame:
         return self[schemas.FLAGS]
 
-    def deduplicated(self) -> Mart:
-        """The mart with every record as it was first loaded."""
-        if self.stage >= Stage.DEDUPLICATED:
-            return self
-        steps = {table: partial(first_loads, key=table.key) for table in schemas.RELOADED_TABLES}
-        return self.transformed(steps, Stage.DEDUPLICATED)
-
-    def cleaned(self, run_time: datetime | None = None) -> Mart:
-        """The deduplicated mart with gaps filled and values corrected at ``run_time``."""
-        if self.stage >= Stage.CLEANED:
-            return self
-        steps = {
-            schemas.CUSTOMERS: partial(corrections.correct_customers, run_time=run_time),
-            schemas.TRANSACTIONS: corrections.correct_transactions,
-            schemas.LOANS: partial(corrections.correct_loans, run_time=run_time),
-            schemas.CARDS: corrections.correct_cards,
-        }
-        return self.deduplicated().transformed(steps, Stage.CLEANED)
-
-    def transformed(
-        self, steps: Mapping[Table, Callable[[DataFrame], DataFrame]], stage: Stage
-    ) -> Mart:
-        """The mart with a step applied to some of its tables, after which it is at ``stage``."""
-
-        def read(table: Table) -> DataFrame:
-            return steps[table](self[table]) if table in steps else self[table]
-
-        return Mart({table: partial(read, table) for table in self._readers}, stage)
+    def _pending_steps(self, table: Table) -> dict[Stage, Callable[[DataFrame], DataFrame]]:
+        """What takes a table from its stored stage to the mart's, in order."""
+        steps = {}
+        if table in schemas.RELOADED_TABLES:
+            steps[Stage.DEDUPLICATED] = partial(first_loads, key=table.key)
+            steps[Stage.CORRECTED] = partial(corrections.correct, table, run_time=self.run_time)
+        if table in corrections.FILLED_TABLES:
+            steps[Stage.CLEANED] = partial(corrections.fill_gaps, table, run_time=self.run_time)
+        return {stage: steps[stage] for stage in steps if self.stored_stage < stage <= self.stage}

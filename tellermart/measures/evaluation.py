@@ -13,10 +13,10 @@ from tellermart.mart import Mart
 from tellermart.measures.calendar import CALENDAR, Period, calendar_days, period_days
 from tellermart.measures.definitions import MEASURES, Measure
 from tellermart.measures.model import ATTRIBUTES, LINKS, Slicers, selects
-from tellermart.measures.totals import Total
+from tellermart.measures.totals import FROM_FILLED_COLUMNS, Total
 from tellermart.operators.joins import lookup, sparse_lookup
 from tellermart.operators.reshape import stack
-from tellermart.sources.schemas import BRANCHES, FLAGS, TRANSACTIONS, Table
+from tellermart.sources.schemas import FLAGS, TRANSACTIONS, Table
 
 
 def evaluate(
@@ -26,7 +26,7 @@ def evaluate(
     slicers: Slicers | None = None,
     calendar_span: tuple[date, date] = policy.CALENDAR_SPAN,
 ) -> DataFrame:
-    """Measures of a cleaned mart, with a row per combination of the ``by`` attributes.
+    """Measures of the mart once it is cleaned, with a row per combination of the ``by`` attributes.
 
     ``measures`` lists names, or maps column names to names or to measures of the caller's own.
     ``slicers`` maps attributes to the values to keep; one that is None is not set.
@@ -66,36 +66,41 @@ class _Slice:
         """
         links = LINKS.get(table, {})
         shifted = any(total.period is not Period.CURRENT for total in totals)
-        dimensions = [other for other in links if other is not CALENDAR and self._uses(other)]
+        needed = [other for other in links if self._uses(other) or (shifted and other is CALENDAR)]
+        dimensions = [other for other in needed if other is not CALENDAR]
+        names = [total.name for total in totals]
 
-        rows, groups = self._facts(table, shifted)
-        keyed = [*dimensions, CALENDAR] if shifted else dimensions
-        keys = [F.col(links[other]).alias(_join_key(other)) for other in keyed]
-        sums = rows.groupBy(*groups, *keys).agg(*(total.aggregate() for total in totals))
+        rows = self._contributions(table, totals, {other: links[other] for other in needed})
+        if CALENDAR in needed and not shifted:
+            day = _join_key(CALENDAR)
+            days = F.broadcast(self._members(CALENDAR))
+            rows = rows.join(days, day, self._join_type(CALENDAR)).drop(day)
+        sums = _sum_by(rows, [name for name in rows.columns if name not in names], names)
         for dimension in dimensions:
             # A customer may occur with every branch, so totals by both can still be skewed.
             join = partial(lookup, sums) if len(dimensions) > 1 else sums.join
             members = self._members(dimension)
             sums = join(members, _join_key(dimension), how=self._join_type(dimension))
 
-        names = [total.name for total in totals]
         if shifted:
             return self._over_periods(self._regroup(sums, names, _join_key(CALENDAR)), totals)
         return self._regroup(sums, names)
 
-    def _facts(self, table: Table, shifted: bool) -> tuple[DataFrame, list[Column]]:
-        """The rows that pass the slicers, and their attributes short of customer and branch."""
-        rows, groups = self._sliced(self._read(table), table), self._groups(table)
-        if table is FLAGS and (shifted or self._uses(TRANSACTIONS, BRANCHES, CALENDAR)):
-            transactions = self.mart.transactions.drop("customer_id", "created_at")
-            rows = sparse_lookup(rows, transactions, TRANSACTIONS.key, how="left")
-            rows, groups = self._sliced(rows, TRANSACTIONS), groups + self._groups(TRANSACTIONS)
-        if CALENDAR in LINKS.get(table, {}) and self._uses(CALENDAR) and not shifted:
-            days = self._members(CALENDAR)
-            on_day = F.col(LINKS[table][CALENDAR]) == F.col(_join_key(CALENDAR))
-            rows = rows.join(F.broadcast(days), on_day, self._join_type(CALENDAR))
-            groups += [F.col(name) for name in days.columns[1:]]
-        return rows, groups
+    def _contributions(
+        self, table: Table, totals: Sequence[Total], links: Mapping[Table, str]
+    ) -> DataFrame:
+        """The rows that pass the table's slicers: their attributes, links and what they add."""
+        own = {total.name: total.contribution() for total in totals}
+        borrowed = {}
+        for dimension, column in links.items():
+            (own if column in table.columns else borrowed)[_join_key(dimension)] = F.col(column)
+        if table is not FLAGS or not (borrowed or self._uses(TRANSACTIONS)):
+            return self._select(table, own, filled=not FROM_FILLED_COLUMNS.isdisjoint(totals))
+
+        key = TRANSACTIONS.key
+        flags = self._select(FLAGS, {key: F.col(key)} | own)
+        transactions = self._select(TRANSACTIONS, {key: F.col(key)} | borrowed)
+        return sparse_lookup(flags, transactions, key, self._join_type(TRANSACTIONS)).drop(key)
 
     def _over_periods(self, daily: DataFrame, totals: Sequence[Total]) -> DataFrame:
         """Add daily totals up over the days that each total's period covers for each cell."""
@@ -119,26 +124,25 @@ class _Slice:
 
     def _members(self, dimension: Table) -> DataFrame:
         """The dimension's records that pass the slicers: their key, then their attributes."""
-        records = self._sliced(self._read(dimension), dimension)
-        key = F.col(dimension.key).alias(_join_key(dimension))
-        return records.select(key, *self._groups(dimension))
-
-    def _read(self, table: Table) -> DataFrame:
-        if table is CALENDAR:
-            return calendar_days(self.mart.spark, *self.calendar_span)
-        return self.mart[table]
+        key = F.col(dimension.key)
+        records = self._select(dimension, {dimension.key: key})
+        return records.select(key.alias(_join_key(dimension)), *_belonging_to(dimension, self.by))
 
-    def _sliced(self, rows: DataFrame, table: Table) -> DataFrame:
+    def _select(self, table: Table, columns: dict[str, Column], filled: bool = False) -> DataFrame:
+        """``columns`` and the table's attributes among ``by``, for rows that pass its slicers."""
+        passes = F.lit(True)
         for name in _belonging_to(table, self.slicers):
-            rows = rows.where(selects(self.slicers[name], F.expr(ATTRIBUTES[name].expression)))
-        return rows
-
-    def _groups(self, table: Table) -> list[Column]:
-        names = _belonging_to(table, self.by)
-        return [F.expr(ATTRIBUTES[name].expression).alias(name) for name in names]
+            passes &= selects(self.slicers[name], ATTRIBUTES[name].column())
+        attributes = {name: ATTRIBUTES[name].column() for name in _belonging_to(table, self.by)}
+        wanted = columns | attributes
+        if table is CALENDAR:
+            days = calendar_days(self.mart.spark, *self.calendar_span)
+            return days.where(passes).withColumns(wanted).select(*wanted)
+        mart = self.mart.cleaned() if filled else self.mart.corrected()
+        return mart.select(table, where=passes, **wanted)
 
-    def _uses(self, *tables: Table) -> bool:
-        return any(_belonging_to(table, [*self.by, *self.slicers]) for table in tables)
+    def _uses(self, table: Table) -> bool:
+        return bool(_belonging_to(table, [*self.by, *self.slicers]))
 
     def _join_type(self, dimension: Table) -> str:
         return "inner" if _belonging_to(dimension, self.slicers) else "left"

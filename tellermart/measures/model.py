@@ -26,6 +26,10 @@ class Attribute(NamedTuple):
     table: Table
     expression: str
 
+    def column(self) -> Column:
+        """The attribute's value for a row of its table."""
+        return F.expr(self.expression)
+
 
 ATTRIBUTES = {
     "customer_id": Attribute(CUSTOMERS, "customer_id"),

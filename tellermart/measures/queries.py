@@ -19,49 +19,49 @@ def measures_any_slice(
     slicers: Slicers | None = None,
 ) -> DataFrame:
     """Any measures, by default all of them, by any attributes and under any slicers."""
-    return evaluate(Mart.open(spark, data_dir).cleaned(), measures or list(MEASURES), by, slicers)
+    return evaluate(Mart.open(spark, data_dir), measures or list(MEASURES), by, slicers)
 
 
 def measures_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction measures by customer region."""
-    return tables.transactions_by_region(Mart.open(spark, data_dir).cleaned())
+    return tables.transactions_by_region(Mart.open(spark, data_dir))
 
 
 def measures_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan measures and their traffic lights by originating branch."""
-    return tables.loans_by_branch(Mart.open(spark, data_dir).cleaned())
+    return tables.loans_by_branch(Mart.open(spark, data_dir))
 
 
 def measures_fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud case measures by category and in total."""
-    return tables.flags_by_category(Mart.open(spark, data_dir).cleaned())
+    return tables.flags_by_category(Mart.open(spark, data_dir))
 
 
 def measures_customers_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and card measures by segment."""
-    return tables.customers_and_cards_by_segment(Mart.open(spark, data_dir).cleaned())
+    return tables.customers_and_cards_by_segment(Mart.open(spark, data_dir))
 
 
 def measures_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch measures and their traffic lights by region and branch type."""
-    return tables.branches_by_region_and_type(Mart.open(spark, data_dir).cleaned())
+    return tables.branches_by_region_and_type(Mart.open(spark, data_dir))
 
 
 def measures_cross_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan-to-deposit ratio and net interest margin by region and quarter."""
-    return tables.margin_by_region_and_quarter(Mart.open(spark, data_dir).cleaned())
+    return tables.margin_by_region_and_quarter(Mart.open(spark, data_dir))
 
 
 def calendar_daily_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar with daily deposits and their three-month daily mean."""
-    return tables.deposits_by_day(Mart.open(spark, data_dir).cleaned())
+    return tables.deposits_by_day(Mart.open(spark, data_dir))
 
 
 def deposit_time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly deposits against the month before, the year before and the year so far."""
-    return tables.deposits_by_month(Mart.open(spark, data_dir).cleaned())
+    return tables.deposits_by_month(Mart.open(spark, data_dir))
 
 
 def fraud_loss_ytd_by_transaction_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud losses by the month of their transaction, and for the year so far."""
-    return tables.fraud_loss_by_transaction_month(Mart.open(spark, data_dir).cleaned())
+    return tables.fraud_loss_by_transaction_month(Mart.open(spark, data_dir))

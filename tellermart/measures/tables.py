@@ -1,4 +1,4 @@
-"""Standard tables of measures, computed from a cleaned mart."""
+"""Standard tables of measures."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -47,12 +47,12 @@ class Total:
         name = f"{self.name}_{period.name.lower()}{'_days' if counts_days else ''}"
         return replace(self, name=name, period=period, counts_days=counts_days)
 
-    def aggregate(self) -> Column:
-        """The aggregate over the table's rows."""
+    def contribution(self) -> Column:
+        """What a row adds to the total; null if it doesn't count."""
         value = self.value()
         for condition in self.conditions:
             value = F.when(condition(), value)
-        return F.sum(value).alias(self.name)
+        return value
 
 
 def _sum(name: str, table: Table, column: str, *conditions: Expression) -> Total:
@@ -102,7 +102,7 @@ CARD_BALANCE = _mean(CARDS, "current_balance", rules.is_active)
 BRANCH_COUNT = _count("branches", BRANCHES)
 EXPENSES = _sum("expenses", PERFORMANCE, "operating_expenses")
 BRANCH_DEPOSITS = _sum("branch_deposits", PERFORMANCE, "actual_deposits")
-DEPOSIT_TARGET = _sum("deposit_target", PERFORMANCE, "deposit_target")
+DEPOSIT_TARGET = _sum("target", PERFORMANCE, "deposit_target")
 EMPLOYEE_MONTHS = _sum("employee_months", PERFORMANCE, "num_employees")
 NEW_ACCOUNTS = _sum("new_accounts", PERFORMANCE, "new_accounts_opened")
 ORIGINATIONS = _sum("originations", PERFORMANCE, "loan_originations")
@@ -110,3 +110,6 @@ CSAT = _mean(PERFORMANCE, "csat_score")
 SLA = _mean(PERFORMANCE, "sla_adherence_rate")
 
 DAY_COUNT = _count("days", CALENDAR)
+
+# The totals of columns whose gaps are filled from other records.
+FROM_FILLED_COLUMNS = frozenset({INTEREST, *CREDIT_SCORE})

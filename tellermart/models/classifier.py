@@ -4,18 +4,19 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellermart.functions.aggregates import total
 from tellermart.session import run_concurrently
+from tellermart.sources.scratch import cached
 
 # A light penalty keeps the weights of rare categories, and of tiny training sets, finite.
 REGULARIZATION = 1e-4
-MAX_ITERATIONS = 100
+TOLERANCE = 1e-3
 
 
 class Scoring(NamedTuple):
@@ -46,8 +47,12 @@ def fit_probability(training: DataFrame, features: Sequence[Column], label: str)
         return F.lit(rate)
     inputs = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     examples = training.select(label, array_to_vector(F.array(*inputs)).alias("features"))
-    learner = LogisticRegression(labelCol=label, regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
-    model = learner.fit(examples)
+    # With few features, Newton steps need a tenth of the passes that LogisticRegression takes.
+    learner = GeneralizedLinearRegression(
+        family="binomial", labelCol=label, regParam=REGULARIZATION, tol=TOLERANCE
+    )
+    with cached(examples):
+        model = learner.fit(examples)
     weighted = (float(weight) * value for weight, value in zip(model.coefficients, inputs))
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # Ids of a few dozen bytes each, so the broadcast stays at some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_CATEGORIES = 10_000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -26,6 +27,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner
     )
 
 
+def lookup_category(
+    facts: DataFrame, summary: DataFrame, *keys: str, max_rows: int = MAX_BROADCAST_CATEGORIES
+) -> DataFrame:
+    """Give every fact the figures of its category, without shuffling facts by so coarse a key.
+
+    The summary is computed right away and broadcast, unless it turns out to have many rows.
+    """
+    head = summary.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return lookup(facts, summary, *keys, how="left")
+    return facts.join(F.broadcast(facts.sparkSession.createDataFrame(head)), list(keys), "left")
+
+
 def prefilter(
     rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:

@@ -28,7 +28,7 @@ def run_analytics(store: TableStore, loaded: Mart, seed: int) -> DataFrame:
         "delinquency_summary": delinquency.orderBy("loan_type", "risk_tier"),
         "customer_cluster_profiles": segmentation.cluster_profiles(clustered).orderBy("cluster_id"),
         "customer_cluster_assignments": segmentation.cluster_assignments(clustered),
-        "deposit_forecast": forecast.linear_forecast(mart.transactions),
+        "deposit_forecast": forecast.linear_forecast(mart),
         "customer_correlations": correlation.correlations(
             impute_unrounded(customers), correlation.CUSTOMER_ATTRIBUTES
         ),

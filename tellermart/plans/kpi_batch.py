@@ -22,9 +22,7 @@ def kpi_store(output: TableStore, as_of: date) -> TableStore:
 def publish_kpis(store: TableStore, mart: Mart, as_of: date, **marks: Mark) -> DataFrame:
     """Replace all fifteen reports from a cleaned mart at once. Returns their row counts."""
     reports = {
-        "kpi_ldr_monthly": partial(
-            financial.loan_to_deposit_by_month, mart.loans, mart.transactions
-        ),
+        "kpi_ldr_monthly": partial(financial.loan_to_deposit_by_month, mart),
         "kpi_revenue_by_product": partial(financial.revenue_by_product, mart.loans),
         "kpi_cost_to_income_region": partial(
             financial.cost_to_income_by_region, mart.performance, as_of
@@ -38,18 +36,14 @@ def publish_kpis(store: TableStore, mart: Mart, as_of: date, **marks: Mark) -> D
         "kpi_branch_attainment_6m": partial(
             operations.branch_attainment, mart.performance, mart.branches, as_of
         ),
-        "kpi_digital_split_monthly": partial(
-            operations.digital_split_by_month, mart.transactions, as_of
-        ),
+        "kpi_digital_split_monthly": partial(operations.digital_split_by_month, mart, as_of),
         "kpi_segment_summary": partial(
             customers.segment_summary, mart.customers, mart.loans, mart.cards, Weighting.PAIRED
         ),
         "kpi_high_util_cards": partial(
             customers.high_utilization_cards, mart.cards, mart.customers, as_of
         ),
-        "kpi_rolling_3m_volume": partial(
-            operations.rolling_volume_by_region, mart.transactions, mart.customers
-        ),
+        "kpi_rolling_3m_volume": partial(operations.rolling_volume_by_region, mart),
         "kpi_fraud_ytd": partial(risk.fraud_loss_year_to_date, mart.flags),
         "kpi_branch_quartiles": partial(operations.branch_quartiles, mart.performance, as_of),
         "kpi_state_heatmap": partial(geography.state_heatmap, mart, Weighting.PAIRED),

@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tellermart.cleaning.corrections import correct_transactions
+from tellermart.cleaning.corrections import correct
 from tellermart.cleaning.layout import MONTH_COLUMN, by_month_and_customer
 from tellermart.mart import Mart, Stage
 from tellermart.quality import exceptions
 from tellermart.quality.keys import repeated_keys
 from tellermart.quality.scorecard import quality_scorecard
 from tellermart.session import run_concurrently
-from tellermart.sources.schemas import CUSTOMERS, MART_TABLES, TRANSACTIONS
+from tellermart.sources.schemas import CUSTOMERS, MART_TABLES, TRANSACTIONS, Table
 from tellermart.sources.store import Commit, Mark, TableStore
 
 SCORECARD_TABLE = "scorecard"
@@ -47,14 +47,16 @@ def run_quality_gate(
 
 def _write_tables(commit: Commit, cleaned: Mart, new_transactions: DataFrame | None) -> Mart:
     """Write every table, also those that need no cleaning, so that the store is a whole mart."""
+
+    def write(table: Table) -> None:
+        if table is not TRANSACTIONS:
+            commit.replace(table.name, cleaned[table])
+        elif new_transactions is None:
+            commit.replace(table.name, by_month_and_customer(cleaned[table]), MONTH_COLUMN)
+        else:
+            added = by_month_and_customer(correct(table, new_transactions))
+            commit.append(table.name, added, MONTH_COLUMN)
+
     tables = [table for table in MART_TABLES if table in cleaned]
-    if new_transactions is None:
-        write, transactions = commit.replace, cleaned.transactions
-    else:
-        write, transactions = commit.append, correct_transactions(new_transactions)
-    jobs = {table.name: partial(commit.replace, table.name, cleaned[table]) for table in tables}
-    jobs[TRANSACTIONS.name] = partial(
-        write, TRANSACTIONS.name, by_month_and_customer(transactions), MONTH_COLUMN
-    )
-    run_concurrently(cleaned.spark, jobs)
+    run_concurrently(cleaned.spark, {table.name: partial(write, table) for table in tables})
     return Mart.of({table: commit.read(table.name) for table in tables}, Stage.CLEANED)

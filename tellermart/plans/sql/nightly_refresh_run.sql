@@ -21,7 +21,8 @@ loans_now AS (
     ORDER BY source, updated_at DESC, created_at DESC
 ),
 transactions_now AS (
-    SELECT txn.* FROM merged_lines WHERE outcome = 'inserted' AND received_at < '2026-04-24 06:00:00'
+    SELECT txn.* FROM merged_lines
+    WHERE outcome = 'inserted' AND received_at < '2026-04-24 06:00:00'
     UNION ALL BY NAME
     FROM first_transactions
 )

@@ -87,6 +87,7 @@ DELINQUENT_DAYS = 30
 EARLY_WARNING_DAYS = 15
 HIGH_RISK_TIER = 4
 HIGH_UTILIZATION = Decimal("0.80")
+WATCHED_UTILIZATION = Decimal("0.70")
 
 # A burst is this many transactions within this many days, on an account at most this old.
 BURST_TRANSACTIONS = 5
@@ -108,6 +109,9 @@ FRAUD_RATE_LIMIT = Decimal("0.0008")
 NON_CONFIRMED_LIMIT = Decimal("0.22")
 DETECTION_DAYS_TARGET = 5
 HIGH_RISK_LIMIT = Decimal("0.08")
+CUSTOMER_DEFAULT_LIMIT = Decimal("0.01")
+MONTHLY_ACQUISITION_TARGET = Decimal("0.02")
+PRODUCTS_PER_CUSTOMER_TARGET = Decimal("2.5")
 ATTAINMENT_TARGET = Decimal("1")
 ATTAINMENT_ON_TRACK = (Decimal("0.90"), Decimal("1.05"))
 DIGITAL_ADOPTION_TARGET = Decimal("0.65")

@@ -33,9 +33,8 @@ def value_anomalies(mart: Mart) -> DataFrame:
 
 def loans_without_active_customer(mart: Mart) -> DataFrame:
     """Loans whose customer is unknown or inactive."""
-    loans = lookup(
-        mart.loans, mart.customers.select("customer_id", "is_active"), "customer_id", how="left"
-    )
+    customers = mart.select(schemas.CUSTOMERS, "customer_id", "is_active")
+    loans = lookup(mart.loans, customers, "customer_id", how="left")
     rule = F.when(F.col("is_active").isNull(), "loan_missing_customer").when(
         F.col("is_active") == 0, "loan_inactive_customer"
     )
@@ -44,7 +43,7 @@ def loans_without_active_customer(mart: Mart) -> DataFrame:
 
 def transactions_without_customer(mart: Mart) -> DataFrame:
     """Transactions whose customer is unknown."""
-    known = mart.customers.select("customer_id")
+    known = mart.select(schemas.CUSTOMERS, "customer_id")
     orphans = lookup(mart.transactions, known, "customer_id", how="left_anti")
     rule = F.lit("transaction_missing_customer")
     return _broken_links(orphans, rule, "transaction_id", "customer_id")
@@ -52,7 +51,7 @@ def transactions_without_customer(mart: Mart) -> DataFrame:
 
 def flags_without_transaction(mart: Mart) -> DataFrame:
     """Flags whose transaction is unknown."""
-    known = mart.transactions.select("transaction_id")
+    known = mart.select(schemas.TRANSACTIONS, "transaction_id")
     orphans = sparse_lookup(mart.flags, known, "transaction_id", how="left_anti")
     return _broken_links(orphans, F.lit("flag_missing_transaction"), "flag_id", "transaction_id")
 
@@ -81,11 +80,9 @@ def derived_column_mismatches(mart: Mart) -> DataFrame:
 
 
 def _offenders(mart: Mart, table: Table, column: str, offends: Column) -> DataFrame:
-    offending = mart[table].where(offends)
-    return offending.select(
-        F.col(table.key).alias("record_id"),
-        F.col(column).cast("decimal(20,4)").alias("found_value"),
-    )
+    found = F.col(column).cast("decimal(20,4)")
+    offending = mart.select(table, table.key, found_value=found, where=offends)
+    return offending.withColumnRenamed(table.key, "record_id")
 
 
 def _broken_links(rows: DataFrame, rule: Column, key: str, link: str) -> DataFrame:

@@ -53,10 +53,9 @@ def recent_activity(transactions: DataFrame, count: int = RECENT_TRANSACTIONS) -
 def account_review(mart: Mart, chosen: str | DataFrame, as_of: date) -> dict[str, DataFrame]:
     """The five sections of a review, for one customer id or a DataFrame of ``customer_id``.
 
-    Pass the mart as it is stored. If it isn't deduplicated yet, only records that name a chosen
-    customer in some load are shuffled, provided that they are few enough.
+    Pass the mart as it is stored. For one customer, only the records that name them in some load
+    are then deduplicated, provided that those are few enough to broadcast their ids.
     """
-    cleaned = mart.cleaned()
 
     def theirs(rows: DataFrame) -> DataFrame:
         if isinstance(chosen, str):
@@ -65,20 +64,20 @@ def account_review(mart: Mart, chosen: str | DataFrame, as_of: date) -> dict[str
         return found.select(*rows.columns)
 
     def records(table: Table) -> DataFrame:
-        rows = cleaned[table]
-        if mart.stage is Stage.LOADED:
+        rows = mart.corrected()[table]
+        if isinstance(chosen, str) and mart.stage is Stage.LOADED:
             rows = prefilter(rows, theirs(mart[table]), table.key)
         return theirs(rows)
 
     tenure = month_boundaries("account_open_date", F.lit(as_of))
-    customers = theirs(cleaned.customers).drop(*NAME_COLUMNS)
+    customers = theirs(mart.cleaned().customers).drop(*NAME_COLUMNS)
     cards = records(schemas.CARDS).where(rules.is_active())
     return {
         "customer": customers.withColumn("tenure_months", tenure),
         "loan": records(schemas.LOANS),
         "card": cards.withColumn("utilization_pct", F.col("utilization_rate") * 100),
         "transaction": latest_transactions(records(schemas.TRANSACTIONS)),
-        "flag": theirs(cleaned.flags),
+        "flag": theirs(mart.flags),
     }
 
 
@@ -86,8 +85,8 @@ def review_overview(sections: Mapping[str, DataFrame]) -> DataFrame:
     """The records of all sections of a review in one list."""
 
     def listed(section: str) -> DataFrame:
-        entries = sections[section].select(*_OVERVIEW_COLUMNS[section])
-        named = entries.toDF("record_id", "record_date", "kind", "amount", "detail")
+        entries = sections[section].select("customer_id", *_OVERVIEW_COLUMNS[section])
+        named = entries.toDF("customer_id", "record_id", "record_date", "kind", "amount", "detail")
         return named.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
 
     return stack_named({section: listed(section) for section in sections}, "section")

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tellermart import defaults
+from tellermart.functions import rules
 from tellermart.mart import Mart
 from tellermart.reports import branches, customers, fraud, loans
+from tellermart.sources.schemas import CUSTOMERS
 from tellermart.sources.store import TableStore, open_output
 
 
@@ -28,7 +30,7 @@ def report_loan_risk(
     spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF, loan_type: str | None = None
 ) -> DataFrame:
     """Loan exposure by type, region, risk tier and days past due."""
-    mart = Mart.open(spark, data_dir).cleaned()
+    mart = Mart.open(spark, data_dir).corrected()
     return loans.loan_risk(mart.loans, mart.customers, as_of, loan_type)
 
 
@@ -36,7 +38,7 @@ def loan_early_warning_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loan_type: str | None = None
 ) -> DataFrame:
     """Write the list of loans that collections should call before they turn delinquent."""
-    mart = Mart.open(spark, data_dir).cleaned()
+    mart = Mart.open(spark, data_dir).corrected()
     warnings = loans.early_warnings(mart.loans, mart.customers, loan_type)
     return open_output(spark, output_dir).replace("loan_early_warnings", warnings)
 
@@ -64,18 +66,28 @@ def report_customer_profile(
     if output_dir:
         with TableStore(spark, output_dir).commit() as commit:
             sections = commit.replace_all(sections)
-    return customers.review_overview(sections)
+    return customers.review_overview(sections).drop("customer_id")
+
+
+def report_high_risk_reviews(
+    spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF
+) -> DataFrame:
+    """The account reviews of all active customers in the high risk tiers, in one list."""
+    mart = Mart.open(spark, data_dir)
+    at_risk = rules.is_active() & rules.is_high_risk()
+    chosen = mart.deduplicated().select(CUSTOMERS, "customer_id", where=at_risk)
+    return customers.review_overview(customers.account_review(mart, chosen, as_of))
 
 
 def customer_profiles_all(
     spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF
 ) -> DataFrame:
     """Tenure, loans, cards, activity and fraud history of every customer."""
-    return customers.risk_profiles(Mart.open(spark, data_dir).cleaned(), as_of)
+    return customers.risk_profiles(Mart.open(spark, data_dir).corrected(), as_of)
 
 
 def customer_recent_transactions(
     spark: SparkSession, data_dir: str, count: int = customers.RECENT_TRANSACTIONS
 ) -> DataFrame:
     """The latest transactions of every customer."""
-    return customers.recent_activity(Mart.open(spark, data_dir).cleaned().transactions, count)
+    return customers.recent_activity(Mart.open(spark, data_dir).corrected().transactions, count)

@@ -1,32 +1 @@
-SELECT * EXCLUDE (owner)
-FROM (
-    SELECT
-        customer_id AS owner,
-        'customer' AS section,
-        customer_id AS record_id,
-        account_open_date AS record_date,
-        customer_segment AS kind,
-        annual_income::DECIMAL(18, 2) AS amount,
-        region AS detail
-    FROM filled_customers
-    UNION ALL
-    SELECT
-        customer_id, 'loan', loan_id, origination_date, loan_type, outstanding_balance, loan_status
-    FROM corrected_loans
-    UNION ALL
-    SELECT customer_id, 'card', card_id, open_date, card_type, current_balance, payment_status
-    FROM first_cards
-    WHERE is_active = 1
-    UNION ALL
-    SELECT
-        customer_id, 'transaction', transaction_id, transaction_date, transaction_type, amount,
-        status
-    FROM first_transactions
-    QUALIFY row_number() OVER (
-        PARTITION BY customer_id ORDER BY transaction_date DESC, transaction_id
-    ) <= 10
-    UNION ALL
-    SELECT customer_id, 'flag', flag_id, flag_date, flag_category, loss_amount, investigation_status
-    FROM risk_fraud_flags
-)
-WHERE owner = 'CU0000000001'
+SELECT * EXCLUDE (customer_id) FROM review_records WHERE customer_id = 'CU0000000001'

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellermart.cleaning.corrections import correct_transactions
+from tellermart.cleaning.corrections import correct
 from tellermart.feeds.running_totals import accumulate
 from tellermart.functions import rules
 from tellermart.functions.aggregates import money_total
@@ -24,7 +24,7 @@ def start_ingest(
 
     def on_batch(batch: DataFrame, commit: Commit) -> None:
         arrivals = first_arrivals(batch, key).select(*TRANSACTIONS.columns)
-        written = commit.append(TRANSACTIONS.name, correct_transactions(arrivals))
+        written = commit.append(TRANSACTIONS.name, correct(TRANSACTIONS, arrivals))
         accumulate(commit, TOTALS_TABLE, _channel_totals(written), "transaction_date", "channel")
 
     content = [name for name in TRANSACTIONS.columns if name not in (key, "created_at")]

@@ -37,6 +37,7 @@ DAYS = (
     "2027-01-01",
 )
 MONTHS = ("2025-02", "2025-03", "2025-08", "2025-09", "2025-10", "2026-03", "2026-04")
+UTILIZATIONS = ("-0.0001", "0", "0.0001", "0.7", "0.7001", "0.8", "0.8001", "1", "1.25")
 DAMAGE: tuple[Callable[[str], str], ...] = (
     lambda line: "",
     lambda line: line[:25],
@@ -184,7 +185,7 @@ class _Bank:
             card_type=pick("Standard", "Secured", "Gold"),
             credit_limit=pick(0, 1_000, 3_000, 20_000),
             current_balance=pick(-1, 0, 1, 800, 1_000),
-            utilization_rate=pick(None, "-0.0001", 0, "0.0001", "0.7", "0.8", "0.8001", 1, "1.25"),
+            utilization_rate=pick(None, *UTILIZATIONS),
             open_date=pick(*DAYS),
             payment_status=pick(*policy.CARD_STATUSES, "Current", "closed"),
             is_active=pick(0, 1, 1, 1),

@@ -26,13 +26,16 @@ def test_every_query_is_listed_and_has_help(capsys):
 def test_options_become_typed_parameters(spark, awkward_dir, output_dir):
     options = ["--start", "2026-01-01", "--detection-method", "ML Model", "--save-csv", output_dir]
     main(["report_fraud_summary", awkward_dir, *options])
-    expected = report_fraud_summary(spark, awkward_dir, date(2026, 1, 1), detection_method="ML Model")
+    expected = report_fraud_summary(
+        spark, awkward_dir, start=date(2026, 1, 1), detection_method="ML Model"
+    )
     assert_same_rows(read_csv(spark, output_dir, expected.schema), expected)
 
 
 def test_slicers_take_lists_and_ranges(spark, awkward_dir, output_dir):
-    options = "--measures total_txns --by channel --slicers risk_tier=3,4 calendar_date=2026-01-01.."
-    main(["measures_any_slice", awkward_dir, *options.split(), "--save-parquet", output_dir])
+    options = "--measures total_txns --by channel".split()
+    options += ["--slicers", "risk_tier=3,4", "calendar_date=2026-01-01.."]
+    main(["measures_any_slice", awkward_dir, *options, "--save-parquet", output_dir])
     slicers = {"risk_tier": [3, 4], "calendar_date": Between(date(2026, 1, 1))}
     expected = measures_any_slice(spark, awkward_dir, ["total_txns"], ["channel"], slicers)
     assert not expected.isEmpty()

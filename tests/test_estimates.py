@@ -109,6 +109,6 @@ def test_equal_incomes_fall_in_the_middle_of_a_widened_range(spark):
 )
 def test_the_trend_runs_over_the_months_that_occur(spark, history, outlook):
     deposits = [rows.transaction(day, transaction_date=day, amount=history[day]) for day in history]
-    result = records(forecast.linear_forecast(rows.frame(spark, TRANSACTIONS, deposits), horizon=2))
+    result = records(forecast.linear_forecast(rows.mart(spark, {TRANSACTIONS: deposits}), 2))
     for column in ("forecast_deposits", "lower_bound", "upper_bound"):
         assert values(result, "forecast_month", column) == outlook

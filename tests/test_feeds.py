@@ -94,7 +94,10 @@ def test_a_file_that_is_offered_again_inserts_nothing(spark, store):
     merge_files(store, mart, lines_of(spark, first))
     ledger = merge_files(store, mart, lines_of(spark, first, ("again.csv", "2026-04-03", lines)))
 
-    assert sorted(ledger.collect()) == [("a.csv", 5, 1, 1, 2, 1, 2), ("again.csv", 5, 1, 1, 3, 0, 0)]
+    assert sorted(ledger.collect()) == [
+        ("a.csv", 5, 1, 1, 2, 1, 2),
+        ("again.csv", 5, 1, 1, 3, 0, 0),
+    ]
     stored = store.read(schemas.TRANSACTIONS.name)
     assert values(stored, "transaction_id", "amount") == {"old": 100, "new": 2}
     assert store.read(extract_lines.QUARANTINE_TABLE).count() == 4

@@ -1,4 +1,4 @@
-"""Figures worked out by hand, and the parameters that the SQL comparison leaves at their defaults."""
+"""Figures worked out by hand, and parameters other than the defaults."""
 
 from datetime import date
 from decimal import Decimal
@@ -32,7 +32,8 @@ from tests.support.comparison import assert_same_rows, values
 )
 def test_ratings_change_exactly_at_their_cuts(spark, rating, first_words):
     per_mille = F.explode(F.array(*map(F.lit, first_words))).alias("per_mille")
-    rated = spark.range(1).select(per_mille).select("*", rating(Ratio(F.col("per_mille"), F.lit(1000))))
+    ratio = Ratio(F.col("per_mille"), F.lit(1000))
+    rated = spark.range(1).select(per_mille).withColumn("rating", rating(ratio))
     assert {value: text.split()[0] for value, text in rated.collect()} == first_words
 
 
@@ -57,7 +58,7 @@ def test_look_back_periods_follow_the_as_of_date(spark):
     days = ["2025-02-27", "2025-02-28", "2025-09-01"]
     transactions = [rows.transaction(day, transaction_date=day) for day in days]
     split = operations.digital_split_by_month(
-        rows.frame(spark, TRANSACTIONS, transactions), date(2025, 8, 31), months=6
+        rows.mart(spark, {TRANSACTIONS: transactions}), date(2025, 8, 31), months=6
     )
     assert values(split, "report_month", "total_txn_count") == {"2025-02": 1, "2025-09": 1}
 

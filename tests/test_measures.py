@@ -9,7 +9,7 @@ from tellermart.crosscheck import equivalent_sql, with_shared_tables
 from tellermart.dashboards import queries as dashboards
 from tellermart.measures.definitions import MEASURES
 from tellermart.measures.evaluation import evaluate
-from tellermart.measures.model import ATTRIBUTES, Between
+from tellermart.measures.model import ATTRIBUTES, LINKS, Between
 from tellermart.measures.queries import measures_any_slice
 from tellermart.sources import schemas
 from tests.support import rows
@@ -173,9 +173,9 @@ def test_every_attribute_splits_a_total_without_changing_it(cleaned):
         "active_loans": [schemas.LOANS],
         "active_cards": [schemas.CARDS],
         "total_new_accounts": [schemas.PERFORMANCE],
+        "total_flags": [schemas.FLAGS, schemas.TRANSACTIONS, *LINKS[schemas.FLAGS]],
     }
-    elsewhere = {attribute.table for attribute in ATTRIBUTES.values()}.difference(*counted_by.values())
-    for measure, tables in (counted_by | {"total_flags": elsewhere}).items():
+    for measure, tables in counted_by.items():
         by = [name for name, attribute in ATTRIBUTES.items() if attribute.table in tables]
         cells = evaluate(cleaned, [measure], by)
         assert cells.groupBy().sum(measure).first() == evaluate(cleaned, [measure]).first()
@@ -216,7 +216,7 @@ def test_requests_without_an_answer_are_refused(cleaned, measures, by, message):
 
 
 def test_a_sliced_page_equals_the_page_of_the_chosen_records(spark, awkward_dir, cleaned, tmp_path):
-    tables = {table: records(cleaned[table].select(*table.columns)) for table in schemas.MART_TABLES}
+    tables = {table: records(cleaned[table][list(table.columns)]) for table in schemas.MART_TABLES}
     chosen = {row["customer_id"] for row in tables[schemas.CUSTOMERS] if row["region"] == "South"}
     for table in (schemas.CUSTOMERS, schemas.LOANS, schemas.CARDS, schemas.FLAGS):
         tables[table] = [row for row in tables[table] if row["customer_id"] in chosen]

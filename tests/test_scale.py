@@ -86,7 +86,7 @@ def test_a_lookup_in_a_deduplicated_table_splits_a_hot_key(spark, configure, how
     owner = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1_100)
     facts = spark.range(60_000, numPartitions=8).select("id", owner.alias("owner"))
     loads = spark.range(2_000).select((F.col("id") % 1_000).alias("owner"), F.col("id"))
-    owners = first_loads(loads.toDF("owner", "created_at"), "owner")
+    owners = first_loads(loads.toDF("owner", "created_at").withColumn("name", F.lit("")), "owner")
 
     joined = lookup(facts, owners, "owner", how=how)
     assert sorted(joined.collect()) == sorted(facts.join(owners, "owner", how).collect())

@@ -78,7 +78,8 @@ def test_fraud_scores_ignore_marks_later_flags_and_later_days(awkward_mart, awkw
     scores = score_transactions(mart.transactions, mart.flags, mart.customers, score_from).scores
     labels = """
         SELECT transaction_id, transaction_type, (transaction_id IN (
-            SELECT transaction_id FROM risk_fraud_flags WHERE investigation_status = 'Confirmed Fraud'
+            SELECT transaction_id FROM risk_fraud_flags
+            WHERE investigation_status = 'Confirmed Fraud'
         ))::INT AS is_confirmed
         FROM first_transactions
         WHERE transaction_date >= '2025-10-01'
@@ -89,7 +90,7 @@ def test_fraud_scores_ignore_marks_later_flags_and_later_days(awkward_mart, awkw
     shorter = mart.transactions.where(day < date(2026, 1, 1)).withColumn("is_fraud_flag", F.lit(1))
     earlier_flags = mart.flags.join(shorter.where(day < score_from), "transaction_id", "left_semi")
     again = score_transactions(shorter, earlier_flags, mart.customers, score_from).scores
-    expected = values(scores.join(shorter, "transaction_id", "left_semi"), "transaction_id", "score")
+    expected = values(scores.join(shorter, "transaction_id", "semi"), "transaction_id", "score")
     assert values(again, "transaction_id", "score") == pytest.approx(expected)
 
 
