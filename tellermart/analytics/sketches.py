@@ -9,8 +9,8 @@ from tellermart.functions.dates import month_label
 from tellermart.mart import Mart
 from tellermart.sources.schemas import TRANSACTIONS
 
-# 2^15 registers give a standard error of about 0.6 percent.
-HLL_REGISTER_BITS = 15
+# 2^14 registers give a standard error of about 0.8 percent.
+HLL_REGISTER_BITS = 14
 # A percentile's rank is off by at most the number of values divided by this.
 PERCENTILE_ACCURACY = 10_000
 

@@ -23,8 +23,8 @@ LOAN_TERMS = ("loan_type", "origination_date", "loan_amount", "interest_rate", "
 BORROWER_TRAITS = ("risk_tier", "credit_score", "annual_income", "customer_segment")
 
 
-def score_loans(loans: DataFrame, customers: DataFrame, test_from: date) -> Scoring:
-    """Score all active loans that have a customer.
+def score_loans(loans: DataFrame, customers: DataFrame, as_of: date, test_from: date) -> Scoring:
+    """Score all active loans that have a customer, as they stood on ``as_of``.
 
     The model learns from loans made before ``test_from`` and is judged on the others.
     """
@@ -40,7 +40,7 @@ def score_loans(loans: DataFrame, customers: DataFrame, test_from: date) -> Scor
     examples = materialize(lookup(active, borrowers, "customer_id"))
 
     in_training = F.col("data_split") == "train"
-    probability = fit_probability(examples.where(in_training), _features(test_from), "is_bad")
+    probability = fit_probability(examples.where(in_training), _features(as_of), "is_bad")
     scored = examples.withColumn("probability", probability)
     return Scoring(
         scored.select("loan_id", "data_split", "is_bad", "probability"),
@@ -48,9 +48,10 @@ def score_loans(loans: DataFrame, customers: DataFrame, test_from: date) -> Scor
     )
 
 
-def _features(test_from: date) -> list[Column]:
+def _features(as_of: date) -> list[Column]:
     score = F.col("credit_score")
     valid_score = F.when(score.between(*policy.CREDIT_SCORE_RANGE), score)
+    days_at_risk = F.greatest(F.datediff(F.lit(as_of), "origination_date"), F.lit(1))
     # Centred on ordinary values, so that a missing one, which counts as 0, is unremarkable.
     return [
         F.col("risk_tier"),
@@ -59,7 +60,7 @@ def _features(test_from: date) -> list[Column]:
         F.log(F.col("term_months") / 60),
         F.log(F.col("annual_income") / 60_000),
         log_amount("loan_amount"),
-        F.datediff(F.lit(test_from), "origination_date"),
+        F.log(days_at_risk),
         *one_hot("loan_type", policy.LOAN_TYPES),
         *one_hot("customer_segment", policy.SEGMENTS),
     ]

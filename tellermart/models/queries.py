@@ -52,11 +52,12 @@ def loan_default_scoring(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    as_of: date = defaults.AS_OF,
     test_from: date = defaults.LOAN_TEST_FROM,
 ) -> DataFrame:
     """Write each active loan's chance of going bad, and how well the model ranks later loans."""
     mart = Mart.open(spark, data_dir).deduplicated()
-    results = score_loans(mart.loans, mart.customers, test_from)
+    results = score_loans(mart.loans, mart.customers, as_of, test_from)
     with open_output(spark, output_dir).commit() as commit:
         commit.replace("loan_model_quality", results.quality)
         return commit.replace("loan_scores", results.scores)

@@ -6,7 +6,7 @@ A job that ends in a summary aggregates its facts per key first and can use a pl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Ids of a few dozen bytes each, so the broadcast stays at some tens of megabytes.
+# Ids of a few dozen bytes each, so the broadcast stays around a hundred megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_CATEGORIES = 10_000
 

@@ -64,8 +64,11 @@ def best_clusterings(
         for start in range(starts)
         if k <= len(weights)
     ]
+    # Starts that settled on the same centres in the sample would go on alike.
+    different = {np.unique(centres, axis=0).tobytes(): centres for centres in seeds}
+    runs = refine(points, list(different.values()))
     best: dict[int, Clustering] = {}
-    for run in sorted(refine(points, seeds), key=lambda run: (not run.sizes.all(), run.inertia)):
+    for run in sorted(runs, key=lambda run: (not run.sizes.all(), run.inertia)):
         best.setdefault(len(run.centres), run)
     return dict(sorted(best.items()))
 
@@ -150,10 +153,11 @@ def _seeding_sample(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray
     drawn = (
         points.groupBy(*features)
         .count()
-        .select((F.col("count") * remoteness / draw).alias("priority"), remoteness, "*")
+        .withColumns({"remote": remoteness, "priority": F.col("count") * remoteness / draw})
         .orderBy(F.desc("priority"), *features)
-        .take(size + 1)
+        .limit(size + 1)
+        .toArrow()
     )
-    cutoff = drawn.pop().priority if len(drawn) > size else 0.0
-    _, remote, *sample, copies = np.array(drawn, float).reshape(-1, len(features) + 3).T
+    cutoff = drawn["priority"][size].as_py() if drawn.num_rows > size else 0.0
+    *sample, copies, remote, _ = (column.to_numpy()[:size] for column in drawn.columns)
     return np.array(sample), np.maximum(copies, cutoff / remote)

@@ -82,14 +82,12 @@ def _clean(
         tables[table] = source.read(table.name).select(*table.columns)
 
     source = merged[TRANSACTIONS]
+    parts, last_cleaned = source.tables[TRANSACTIONS.name].parts, store.marks.get("last_part")
     new_transactions = None
-    if "transaction_parts" in store.marks:
-        added = source.read(TRANSACTIONS.name, skip_parts=store.marks["transaction_parts"])
+    if last_cleaned in parts:
+        added = source.read(TRANSACTIONS.name, after_part=last_cleaned)
         new_transactions = added.select(*TRANSACTIONS.columns)
-    progress = {
-        "run_time": run_time.isoformat(),
-        "transaction_parts": len(source.tables[TRANSACTIONS.name].parts),
-    }
+    progress = {"run_time": run_time.isoformat(), "last_part": parts[-1]}
     mart = Mart.of(tables, Stage.DEDUPLICATED)
     run_quality_gate(store, mart, run_time, new_transactions, progress)
 

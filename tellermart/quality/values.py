@@ -101,22 +101,19 @@ def null_profile(mart: Mart) -> DataFrame:
     """Null and blank values of every column, and whether the required columns are filled."""
 
     def figures(table: Table, name: str) -> list[Column]:
-        nulls = F.count("*") - F.count(name)
-        is_text = isinstance(table.columns[name], StringType)
-        blanks = F.count_if(F.trim(name) == "") if is_text else F.lit(0).cast("bigint")
-        required = F.lit(name not in table.optional)
+        blank = f"trim({name}) = ''" if isinstance(table.columns[name], StringType) else "false"
         return [
-            nulls.alias("null_count"),
-            blanks.alias("blank_count"),
-            required.alias("is_required"),
-            (~required | (nulls == 0)).alias("passed"),
+            F.expr(f"count_if({name} IS NULL) AS null_count"),
+            F.expr(f"count_if({blank}) AS blank_count"),
         ]
 
-    reports = {
-        table.name: _per_column(mart[table], {name: figures(table, name) for name in table.columns})
-        for table in schemas.MART_TABLES
-    }
-    return stack_named(reports, "table_name")
+    def profile(table: Table) -> DataFrame:
+        counts = _per_column(mart[table], {name: figures(table, name) for name in table.columns})
+        return counts.withColumn("is_required", ~F.col("column_name").isin(*table.optional))
+
+    reports = {table.name: profile(table) for table in schemas.MART_TABLES}
+    passed = ~F.col("is_required") | (F.col("null_count") == 0)
+    return stack_named(reports, "table_name").withColumn("passed", passed)
 
 
 def _per_column(rows: DataFrame, figures: Mapping[str, list[Column]]) -> DataFrame:

@@ -12,9 +12,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import dropwhile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tellermart.session import run_concurrently
@@ -60,12 +61,13 @@ class TableStore:
         """An independent store in a subfolder."""
         return TableStore(self.spark, f"{self.location}/{name}")
 
-    def read(self, name: str, skip_parts: int = 0) -> DataFrame:
-        """A table's rows, or only those appended after its first ``skip_parts`` writes."""
+    def read(self, name: str, after_part: str | None = None) -> DataFrame:
+        """A table's rows, or only those that were appended after one of its parts."""
         if name not in self.tables:
             raise KeyError(f"{self.location} holds no table {name}")
         table = self.tables[name]
-        return _read(self, name, table.with_parts(table.parts[skip_parts:]))
+        skipped = table.parts.index(after_part) + 1 if after_part else 0
+        return _read(self, name, table.with_parts(table.parts[skipped:]))
 
     def paths(self, name: str) -> list[str]:
         """The folders that now make up a table, for tools that read files directly."""
@@ -142,6 +144,15 @@ class Commit:
         self.tables[name] = earlier.with_parts(earlier.parts + self.tables[name].parts)
         return written
 
+    def expire(self, name: str, needed: Column) -> None:
+        """Take a table's oldest parts off the manifest, up to the first with a ``needed`` row."""
+        table = self.tables[name]
+
+        def is_spent(part: str) -> bool:
+            return _read(self.store, name, table.with_parts([part])).where(needed).isEmpty()
+
+        self.tables[name] = table.with_parts(list(dropwhile(is_spent, table.parts)))
+
     def retire(self, name: str) -> None:
         """Take a table off the manifest. Its files stay."""
         del self.tables[name]

@@ -19,7 +19,7 @@ def with_tallies(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFra
     """
     rows = stream.select(key, F.struct("created_at", *columns).alias("record"), F.lit(-1))
     tallies = stream.groupBy(key).count().select(key, F.lit(None), "count")
-    return rows.union(tallies).toDF(key, "record", "weight")
+    return tallies.union(rows).toDF(key, "record", "weight")
 
 
 def first_arrivals(batch: DataFrame, key: str) -> DataFrame:

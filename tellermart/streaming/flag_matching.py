@@ -2,17 +2,17 @@
 
 A stream-stream join can't tell a transaction's first load from a reload that comes after the
 watermark has passed. So first loads are picked by :mod:`first_arrivals`, and each batch is joined
-with the stored rows of the other side that are recent enough to match.
+with the stored rows of the other side. Rows are let go once the other stream has moved past them.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellermart.functions.dates import timestamp_literal
-from tellermart.operators.joins import lookup
+from tellermart.operators.joins import sparse_lookup
 from tellermart.sources.schemas import TRANSACTIONS
 from tellermart.sources.scratch import cached
 from tellermart.sources.store import Commit, TableStore
@@ -47,10 +47,13 @@ def start_flag_matching(
             arrivals = first_arrivals(batch.where(~is_flag), key)
             new_transactions = commit.append(TRANSACTIONS_TABLE, arrivals)
             new_flags = commit.append(FLAGS_TABLE, batch.where(is_flag).select("flag.*"))
-        candidates = _in_reach(commit.read(TRANSACTIONS_TABLE), new_flags, days)
-        matches = _match(new_flags, candidates, days)
+        in_reach = _in_reach(new_flags, days)
+        commit.expire(TRANSACTIONS_TABLE, in_reach)
+        matches = _match(new_flags, commit.read(TRANSACTIONS_TABLE).where(in_reach), days)
         if FLAGS_TABLE in store.tables:
-            waiting = _in_reach(store.read(FLAGS_TABLE), new_transactions, days)
+            in_reach = _in_reach(new_transactions, days)
+            commit.expire(FLAGS_TABLE, in_reach)
+            waiting = store.read(FLAGS_TABLE).where(in_reach)
             matches = matches.unionByName(_match(waiting, new_transactions, days))
         commit.append(MATCHES_TABLE, matches)
 
@@ -61,19 +64,19 @@ def start_flag_matching(
     return runner.start(both, store, on_batch, interval)
 
 
-def _in_reach(stored: DataFrame, new: DataFrame, days: int) -> DataFrame:
-    """Stored rows that aren't too old for any new row. Older files are skipped, not read."""
+def _in_reach(new: DataFrame, days: int) -> Column:
+    """Whether a row of the other stream is recent enough for one of these rows or a later one."""
     earliest = new.agg(F.min("created_at")).first()[0]
     if earliest is None:
-        return stored.limit(0)
-    return stored.where(F.col("created_at") >= timestamp_literal(earliest - timedelta(days)))
+        return F.lit(True)
+    return F.col("created_at") >= timestamp_literal(earliest - timedelta(days))
 
 
 def _match(flags: DataFrame, transactions: DataFrame, days: int) -> DataFrame:
     named = flags.withColumnsRenamed({"customer_id": "named_customer", "created_at": "flagged_at"})
     gap = F.abs(F.col("flagged_at") - F.col("created_at"))
     return (
-        lookup(named, transactions, TRANSACTIONS.key)
+        sparse_lookup(named, transactions, TRANSACTIONS.key)
         .where(gap <= F.make_dt_interval(F.lit(days)))
         .select(
             "flag_id",

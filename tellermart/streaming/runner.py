@@ -1,6 +1,8 @@
 """Reading a landing folder as a stream, and committing each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,16 @@ from tellermart.sources.store import Commit, TableStore
 
 _LAST_BATCH = "last_batch"
 
+# The state has an entry per record ever seen, so it belongs on disk and not on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = Lock()
+
 
 def read_landing(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
     """The Parquet files under ``<landing_dir>/<table>`` as a stream with the table's schema.
@@ -41,10 +53,24 @@ def start(
             on_batch(batch, commit)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.location}/_checkpoint")
         .trigger(**trigger)
         .foreachBatch(commit_once)
-        .start()
     )
+    with _STARTING, _default_state_settings(stream.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def _default_state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session lacks. A query copies them when it starts."""
+    missing = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

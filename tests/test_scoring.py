@@ -55,7 +55,7 @@ def test_fraud_scores_beat_the_amount(spark, large_dir, output_dir):
 
 def test_loan_scores_ignore_balances_and_later_outcomes(awkward_mart, awkward_dir):
     mart, test_from = awkward_mart.deduplicated(), defaults.LOAN_TEST_FROM
-    scores = score_loans(mart.loans, mart.customers, test_from).scores
+    scores = score_loans(mart.loans, mart.customers, defaults.AS_OF, test_from).scores
     labels = """
         SELECT
             loan_id,
@@ -68,7 +68,7 @@ def test_loan_scores_ignore_balances_and_later_outcomes(awkward_mart, awkward_di
 
     soured = F.when(F.col("origination_date") >= test_from, 1).otherwise(F.col("is_npl"))
     altered = mart.loans.withColumns({"is_npl": soured, "outstanding_balance": F.lit(1)})
-    again = score_loans(altered, mart.customers, test_from).scores
+    again = score_loans(altered, mart.customers, defaults.AS_OF, test_from).scores
     expected = values(scores, "loan_id", "probability")
     assert values(again, "loan_id", "probability") == pytest.approx(expected)
 
@@ -101,7 +101,7 @@ def test_without_both_outcomes_every_loan_gets_the_known_rate(spark, earlier_day
         for at, days in enumerate(earlier_days)
     ]
     mart = rows.mart(spark, {CUSTOMERS: [rows.customer()], LOANS: [*loans, rows.loan("new")]})
-    scoring = score_loans(mart.loans, mart.customers, defaults.LOAN_TEST_FROM)
+    scoring = score_loans(mart.loans, mart.customers, defaults.AS_OF, defaults.LOAN_TEST_FROM)
     assert values(scoring.scores, "loan_id", "probability")["new"] == probability
     assert scoring.quality.first().auc is None
 

@@ -53,8 +53,17 @@ def test_appends_to_a_partitioned_table_keep_column_order_and_types(spark, store
         with store.commit() as commit:
             commit.append("a", numbers.select(F.lit("007").alias("part"), "id"), "part")
     assert store.read("a").orderBy("id").collect() == [("007", number) for number in range(4)]
-    assert ids(store.read("a", skip_parts=1)) == [2, 3]
-    assert ids(store.read("a", skip_parts=3)) == []
+    first, _, last = store.tables["a"].parts
+    assert ids(store.read("a", after_part=first)) == [2, 3]
+    assert ids(store.read("a", after_part=last)) == []
+
+
+def test_only_the_oldest_parts_without_a_needed_row_expire(spark, store):
+    with store.commit() as commit:
+        for start in (0, 10, 2):
+            commit.append("a", spark.range(start, start + 2))
+        commit.expire("a", needed=F.col("id") > 10)
+    assert ids(store.read("a")) == [2, 3, 10, 11]
 
 
 def test_rows_of_another_shape_are_not_appended(spark, store):
