@@ -24,11 +24,12 @@ def correlations(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
     ``r`` is null if either attribute is constant.
     """
-    pairs = list(combinations_with_replacement(sorted(attributes), 2))
+    # The variance of a constant can come out a hair above zero, so it can't be the test.
+    varies = {name: F.min(name) < F.max(name) for name in attributes}
+    pairs = [list(pair) for pair in combinations_with_replacement(sorted(attributes), 2)]
+    of_pairs = [F.when(varies[a] & varies[b], F.covar_pop(a, b)) for a, b in pairs]
     covariances = rows.dropna(subset=list(attributes)).agg(
-        F.map_from_arrays(
-            F.lit([list(pair) for pair in pairs]), F.array(*(F.covar_pop(*pair) for pair in pairs))
-        ).alias("covariances")
+        F.map_from_arrays(F.lit(pairs), F.array(*of_pairs)).alias("covariances")
     )
 
     def covariance(one: str, other: str) -> Column:

@@ -31,17 +31,18 @@ def scaled_features(customers: DataFrame) -> DataFrame:
     """Customers who have all features once gaps are filled, with the z-score of each."""
     points = impute_unrounded(customers).select("customer_id", "customer_segment", *FEATURES)
     points = points.dropna(subset=FEATURES)
-    moments = [
-        F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")).alias(name)
-        for name in FEATURES
-    ]
+
+    def moments(name: str) -> Column:
+        # The deviation of a constant can come out a hair above zero.
+        deviation = F.when(F.min(name) < F.max(name), F.stddev_pop(name))
+        return F.struct(F.avg(name).alias("mean"), deviation.alias("deviation")).alias(name)
 
     def z_score(name: str) -> Column:
         moment = F.col("moments")[name]
         return F.coalesce(F.try_divide(F.col(name) - moment.mean, moment.deviation), F.lit(0.0))
 
     return (
-        points.withColumn("moments", points.agg(F.struct(*moments)).scalar())
+        points.withColumn("moments", points.agg(F.struct(*map(moments, FEATURES))).scalar())
         .withColumns({scaled: z_score(name) for scaled, name in zip(SCALED, FEATURES)})
         .drop("moments")
     )

@@ -15,7 +15,7 @@ from tellermart.operators.ordering import with_position
 from tellermart.operators.reshape import stack_named
 from tellermart.session import run_concurrently
 from tellermart.sources import schemas
-from tellermart.sources.csv import read_csv, write_csv
+from tellermart.sources.csv import AS_WRITTEN, Lines, read_csv, write_csv
 from tellermart.sources.schemas import Table
 from tellermart.sources.store import TableStore
 
@@ -45,7 +45,7 @@ def read_extract(
     path: str,
     table: Table,
     loaded_at: datetime | None = None,
-    line_end: str = "\n",
+    lines: Lines = AS_WRITTEN,
 ) -> DataFrame:
     """A table from CSV. Reading fails on a wrong header, a bad value or a missing required one.
 
@@ -53,10 +53,10 @@ def read_extract(
     straight from a source system: the audit columns are added and declared defaults applied.
     """
     if loaded_at is None:
-        rows = read_csv(spark, path, table.schema, line_end)
+        rows = read_csv(spark, path, table.schema, lines)
     else:
         sent = [field for field in table.schema if field.name not in schemas.AUDIT_COLUMNS]
-        rows = apply_defaults(read_csv(spark, path, StructType(sent), line_end), table)
+        rows = apply_defaults(read_csv(spark, path, StructType(sent), lines), table)
         rows = _with_audit_columns(rows, table, loaded_at)
     required = {
         name: F.coalesce(name, F.raise_error(f"{table.name}.{name} is required but empty"))
@@ -67,11 +67,11 @@ def read_extract(
 
 
 def load_extracts(
-    store: TableStore, csv_dir: str, loaded_at: datetime | None = None, line_end: str = "\n"
+    store: TableStore, csv_dir: str, loaded_at: datetime | None = None, lines: Lines = AS_WRITTEN
 ) -> DataFrame:
     """Replace all seven tables of the store, or on any error none. Returns control figures."""
     extracts = {
-        table.name: read_extract(store.spark, _path(csv_dir, table), table, loaded_at, line_end)
+        table.name: read_extract(store.spark, _path(csv_dir, table), table, loaded_at, lines)
         for table in schemas.MART_TABLES
     }
     with store.commit(stage=Stage.LOADED.name) as commit:

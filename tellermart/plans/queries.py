@@ -11,6 +11,7 @@ from tellermart.plans.csv_load import load_extracts
 from tellermart.plans.kpi_batch import kpi_store, publish_kpis
 from tellermart.plans.nightly import CLEANED_MART, Feeds, run_nightly_refresh
 from tellermart.plans.quality_gate import SCORECARD_TABLE, run_quality_gate
+from tellermart.sources.csv import Lines
 from tellermart.sources.parquet import read_table
 from tellermart.sources.schemas import CUSTOMER_UPDATES, LOAN_UPDATES
 from tellermart.sources.store import open_output
@@ -23,13 +24,16 @@ def mart_csv_load(
     output_dir: str | None = None,
     loaded_at: datetime | None = None,
     crlf: bool = False,
+    splittable: bool = False,
 ) -> DataFrame:
-    """Load a folder of ``<table>.csv`` extracts into a typed mart, and return control figures.
+    """Load the seven CSV extracts into a typed mart, and return control figures.
 
-    Give ``loaded_at`` for extracts without audit columns, and ``crlf`` for Windows line ends.
+    Each is a file or folder ``<table>.csv``. Give ``loaded_at`` for extracts without audit columns,
+    and ``crlf`` for Windows line ends. If no field holds a line break, ``splittable`` lets many
+    tasks share a large file.
     """
-    line_end = "\r\n" if crlf else "\n"
-    return load_extracts(open_output(spark, output_dir), data_dir, loaded_at, line_end)
+    lines = Lines("\r\n" if crlf else "\n", break_in_fields=not splittable)
+    return load_extracts(open_output(spark, output_dir), data_dir, loaded_at, lines)
 
 
 def mart_clean_run(

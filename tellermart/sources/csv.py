@@ -4,6 +4,7 @@ Files are UTF-8 with a header. Quotes are doubled inside quoted fields. A null i
 and an empty string is ``""``.
 """
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,19 @@ _DIALECT = {
 _DAY = r"\d{4}-\d\d-\d\d"
 
 
+class Lines(NamedTuple):
+    """How the lines of a file end, and whether a quoted field may hold a line break.
+
+    If one may, a file can't be split between tasks, so a large table should come as many files.
+    """
+
+    end: str = "\n"
+    break_in_fields: bool = True
+
+
+AS_WRITTEN = Lines()
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of CSV files."""
     rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
@@ -37,17 +51,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType, line_end: str = "\n"
+    spark: SparkSession, paths: str | list[str], schema: StructType, lines: Lines = AS_WRITTEN
 ) -> DataFrame:
-    """Read CSV files. The job fails on a header or a value that doesn't fit the schema.
-
-    Fields may hold line breaks, so a file can't be split: deliver large tables as many files.
-    """
+    """Read CSV files. The job fails on a header or a value that doesn't fit the schema."""
     texts = spark.read.options(**_DIALECT).csv(
         paths,
         schema=StructType([StructField(name, StringType()) for name in schema.names]),
-        lineSep=line_end,
-        multiLine=True,
+        lineSep=lines.end,
+        multiLine=lines.break_in_fields,
         mode="FAILFAST",
         enforceSchema=False,
         unescapedQuoteHandling="RAISE_ERROR",

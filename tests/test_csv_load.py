@@ -7,7 +7,7 @@ import pytest
 from tellermart import Mart
 from tellermart.plans.csv_load import export_extracts, load_extracts, read_extract
 from tellermart.plans.queries import mart_csv_load
-from tellermart.sources.csv import read_csv, write_csv
+from tellermart.sources.csv import Lines, read_csv, write_csv
 from tellermart.sources.schemas import BRANCHES, MART_TABLES, PERFORMANCE
 from tests.support.comparison import assert_same_rows, values
 
@@ -74,7 +74,7 @@ def test_a_source_extract_gets_audit_columns_and_defaults(spark, tmp_path):
     path, loaded_at = tmp_path / "branches.csv", datetime(2026, 4, 1, 5)
     header = BRANCH_HEADER.removesuffix(",created_at")
     path.write_bytes(f"{header}\r\nB1,Main,Testville,TX,South,In-Store,4,2010,10.5,\r\n".encode())
-    branch = read_extract(spark, str(path), BRANCHES, loaded_at, line_end="\r\n").first()
+    branch = read_extract(spark, str(path), BRANCHES, loaded_at, Lines("\r\n")).first()
     assert (branch.is_active, branch.created_at) == (1, loaded_at)
 
 
@@ -90,3 +90,12 @@ def test_whole_numbers_may_be_written_with_a_point(spark, tmp_path):
     path = tmp_path / "branches.csv"
     path.write_text(f"{BRANCH_HEADER}\n{BRANCH_LINE.replace('2010', '2010.0')}\n")
     assert read_extract(spark, str(path), BRANCHES).first().open_year == 2010
+
+
+def test_a_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    path = tmp_path / "branches.csv"
+    path.write_text("\n".join([BRANCH_HEADER, *[BRANCH_LINE] * 100]))
+    branches = read_extract(spark, str(path), BRANCHES, lines=Lines(break_in_fields=False))
+    assert branches.rdd.getNumPartitions() > 5
+    assert_same_rows(branches, read_extract(spark, str(path), BRANCHES))

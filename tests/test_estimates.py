@@ -1,4 +1,4 @@
-"""Sketches and samples keep their error bounds, and the forecast copes with little history."""
+"""Sketches and samples keep their error bounds, and statistics cope with degenerate input."""
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tellermart import Mart
 from tellermart.analytics import forecast, queries
+from tellermart.analytics.correlation import CUSTOMER_ATTRIBUTES, correlations
 from tellermart.analytics.customers import income_score_sample
 from tellermart.analytics.income import income_histogram
 from tellermart.analytics.sketches import AMOUNT_PERCENTILES
+from tellermart.models.segmentation import scaled_features
 from tellermart.sources.schemas import CUSTOMERS, TRANSACTIONS
 from tests.support import rows
 from tests.support.comparison import assert_same_rows, records, values
@@ -112,3 +114,14 @@ def test_the_trend_runs_over_the_months_that_occur(spark, history, outlook):
     result = records(forecast.linear_forecast(rows.mart(spark, {TRANSACTIONS: deposits}), 2))
     for column in ("forecast_deposits", "lower_bound", "upper_bound"):
         assert values(result, "forecast_month", column) == outlook
+
+
+def test_a_constant_has_no_correlation_and_no_z_score_however_it_is_split(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    alike = [rows.customer(f"C{n}", annual_income="0.10", age=n, risk_tier=n) for n in range(343)]
+    customers = rows.frame(spark, CUSTOMERS, alike).repartition(7)
+
+    pairs = correlations(customers, CUSTOMER_ATTRIBUTES).dropna(subset="r").collect()
+    assert {row.col_a for row in pairs} == {"age", "risk_tier"}
+    scaled = scaled_features(customers).select("z_annual_income", "z_is_digital_customer")
+    assert scaled.distinct().collect() == [(0, 0)]
