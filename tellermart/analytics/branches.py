@@ -81,7 +81,7 @@ def peer_divergence(
 
 def transaction_benchmark(mart: Mart) -> DataFrame:
     """Each branch's completed traffic per month, against the branches of its type."""
-    traffic = materialize(_monthly_traffic(mart))
+    traffic = materialize(_monthly_traffic(mart.deduplicated()))
     reported = mart.performance.groupBy("branch_id", "report_month").agg(
         F.max_by("deposit_attainment", "perf_id").alias("deposit_attainment")
     )

@@ -190,31 +190,31 @@ def branch_peer_divergence(
 
 def branch_transaction_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly traffic of each branch against branches of its type."""
-    return branches.transaction_benchmark(Mart.open(spark, data_dir).deduplicated())
+    return branches.transaction_benchmark(Mart.open(spark, data_dir))
 
 
 def deposit_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly deposits with their linear trend and how well it fits."""
-    return forecast.trend_fit(Mart.open(spark, data_dir).deduplicated())
+    return forecast.trend_fit(Mart.open(spark, data_dir))
 
 
 def deposit_forecast(
     spark: SparkSession, data_dir: str, horizon: int = forecast.HORIZON_MONTHS
 ) -> DataFrame:
     """Deposits of the coming months by the linear trend, with an error band."""
-    return forecast.linear_forecast(Mart.open(spark, data_dir).deduplicated(), horizon)
+    return forecast.linear_forecast(Mart.open(spark, data_dir), horizon)
 
 
 def deposit_forecast_seasonal(
     spark: SparkSession, data_dir: str, horizon: int = forecast.HORIZON_MONTHS
 ) -> DataFrame:
     """Deposits of the coming months by trend and season, with an error band."""
-    return forecast.seasonal_forecast(Mart.open(spark, data_dir).deduplicated(), horizon)
+    return forecast.seasonal_forecast(Mart.open(spark, data_dir), horizon)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of transacting customers by month and channel."""
-    return sketches.active_customers(Mart.open(spark, data_dir).corrected())
+    return sketches.active_customers(Mart.open(spark, data_dir))
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

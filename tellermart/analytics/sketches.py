@@ -24,7 +24,8 @@ def active_customers(mart: Mart) -> DataFrame:
     """
     month = F.trunc("transaction_date", "month")
     sketches = (
-        mart.select(TRANSACTIONS, "customer_id", "channel", month=month, where=rules.is_completed())
+        mart.corrected()
+        .select(TRANSACTIONS, "customer_id", "channel", month=month, where=rules.is_completed())
         .groupBy("month", "channel")
         .agg(
             F.count("*").alias("txn_count"),

@@ -48,6 +48,12 @@ def build_parser() -> ArgumentParser:
     export.add_argument("csv_dir")
     export.set_defaults(run=_export_csv)
 
+    sql = commands.add_parser("sql", help="run a Spark SQL query over the cleaned tables")
+    sql.add_argument("data_dir")
+    sql.add_argument("statement")
+    _add_result_options(sql)
+    sql.set_defaults(run=_run_sql)
+
     for name, query in named_queries().items():
         command = commands.add_parser(name, description=inspect.getdoc(query))
         command.add_argument("data_dir", help="folder with the input tables")
@@ -80,6 +86,12 @@ def _export_csv(arguments: Namespace) -> None:
     export_extracts(Mart.open(build_session(), arguments.data_dir), arguments.csv_dir)
 
 
+def _run_sql(arguments: Namespace) -> None:
+    spark = build_session()
+    Mart.open(spark, arguments.data_dir).cleaned().create_views()
+    _deliver(spark.sql(arguments.statement), arguments)
+
+
 def _run_query(arguments: Namespace) -> None:
     given = {
         parameter.name: _option_value(parameter, getattr(arguments, parameter.name))

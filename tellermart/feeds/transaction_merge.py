@@ -18,7 +18,7 @@ from tellermart.mart import Mart
 from tellermart.operators.dedup import first_per_key
 from tellermart.operators.joins import lookup, prefilter
 from tellermart.operators.reshape import add_up, stack
-from tellermart.sources.schemas import TRANSACTIONS
+from tellermart.sources.schemas import BRANCHES, CUSTOMERS, TRANSACTIONS
 from tellermart.sources.scratch import materialize
 from tellermart.sources.store import TableStore
 
@@ -54,10 +54,12 @@ def merge_files(store: TableStore, mart: Mart, lines: DataFrame) -> DataFrame:
 
 def _with_orphans(judged: DataFrame, mart: Mart) -> DataFrame:
     """Change the verdict of accepted lines that name an unknown customer or branch."""
-    customers = mart.customers.select("customer_id", F.lit(True).alias("has_customer"))
-    branches = mart.branches.select("branch_id", F.lit(True).alias("has_branch"))
+    customers = mart.select(CUSTOMERS, "customer_id", has_customer=F.lit(True))
+    branches = mart.select(BRANCHES, branch_key=F.col("branch_id"), has_branch=F.lit(True))
+    # Most lines have no branch. A stand-in key spreads them; what it matches is ignored.
+    branch_key = F.coalesce("branch_id", F.col("line_no").cast("string"))
     linked = lookup(judged, customers, "customer_id", how="left")
-    linked = lookup(linked, branches, "branch_id", how="left")
+    linked = lookup(linked.withColumn("branch_key", branch_key), branches, "branch_key", how="left")
     unknown = F.col("has_customer").isNull() | (
         F.col("branch_id").isNotNull() & F.col("has_branch").isNull()
     )

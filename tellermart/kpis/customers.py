@@ -11,20 +11,21 @@ from tellermart.functions.aggregates import mean, weighted_mean
 from tellermart.functions.dates import month_label
 from tellermart.functions.ratio import Ratio
 from tellermart.kpis.weighting import Weighting
+from tellermart.mart import Mart
 from tellermart.operators.joins import lookup
 
 
-def segment_summary(
-    customers: DataFrame, loans: DataFrame, cards: DataFrame, weighting: Weighting
-) -> DataFrame:
+def segment_summary(mart: Mart, weighting: Weighting) -> DataFrame:
     """Active customers, their open loans and their active cards, by segment and risk tier."""
+    mart = mart.corrected()
+    active = mart.cleaned().customers.where(rules.is_active())
     borrowing = (
-        loans.where(rules.is_open_loan())
+        mart.loans.where(rules.is_open_loan())
         .groupBy("customer_id")
         .agg(F.count("*").alias("loans"), F.sum("outstanding_balance").alias("balance"))
     )
     card_use = (
-        cards.where(rules.is_active())
+        mart.cards.where(rules.is_active())
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("cards"),
@@ -40,8 +41,7 @@ def segment_summary(
     )
     digital = weighted_mean("is_digital_customer", per_customer)
     return (
-        customers.where(rules.is_active())
-        .join(borrowing, "customer_id", "left")
+        active.join(borrowing, "customer_id", "left")
         .join(card_use, "customer_id", "left")
         .groupBy("customer_segment", "risk_tier")
         .agg(

@@ -17,7 +17,8 @@ from tellermart.sources.schemas import LOANS, TRANSACTIONS
 def monthly_deposits(mart: Mart) -> DataFrame:
     """``total_deposits`` of every ``month``, given by its first day, that has a deposit."""
     return (
-        mart.select(TRANSACTIONS, "transaction_date", "amount", where=rules.is_deposit())
+        mart.deduplicated()
+        .select(TRANSACTIONS, "transaction_date", "amount", where=rules.is_deposit())
         .groupBy(F.trunc("transaction_date", "month").alias("month"))
         .agg(F.sum("amount").alias("total_deposits"))
     )
@@ -26,7 +27,8 @@ def monthly_deposits(mart: Mart) -> DataFrame:
 def loan_to_deposit_by_month(mart: Mart) -> DataFrame:
     """What is still owed on the open loans made in a month, against that month's deposits."""
     lent = (
-        mart.select(LOANS, "origination_date", "outstanding_balance", where=rules.is_open_loan())
+        mart.corrected()
+        .select(LOANS, "origination_date", "outstanding_balance", where=rules.is_open_loan())
         .groupBy(F.trunc("origination_date", "month").alias("month"))
         .agg(F.sum("outstanding_balance").alias("total_outstanding_loans"))
     )

@@ -15,6 +15,8 @@ _WIDE_MONEY = "decimal(38,2)"
 
 def state_heatmap(mart: Mart, weighting: Weighting) -> DataFrame:
     """Active customers, their loans and the flags on their transactions, by state and region."""
+    mart = mart.corrected()
+    active = mart.cleaned().customers.where(rules.is_active())
     borrowing = mart.loans.groupBy("customer_id").agg(
         F.count("*").alias("loans"),
         F.sum("outstanding_balance").alias("balance"),
@@ -28,8 +30,7 @@ def state_heatmap(mart: Mart, weighting: Weighting) -> DataFrame:
     per_customer = per_loan * per_flag
     npl = Ratio(total(F.col("non_performing") * per_loan), F.sum(F.col("balance") * per_loan))
     return (
-        mart.customers.where(rules.is_active())
-        .join(borrowing, "customer_id", "left")
+        active.join(borrowing, "customer_id", "left")
         .join(_activity(transactions, mart.flags), "customer_id", "left")
         .groupBy("state", "region")
         .agg(

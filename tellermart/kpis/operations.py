@@ -80,7 +80,7 @@ def branch_quartiles(performance: DataFrame, as_of: date, months: int = 6) -> Da
 def digital_split_by_month(mart: Mart, as_of: date, months: int = 12) -> DataFrame:
     """Recent completed transactions by month: digital ones against those in branches."""
     recent = F.col("transaction_date") >= months_before(as_of, months)
-    completed = mart.select(
+    completed = mart.deduplicated().select(
         TRANSACTIONS,
         "amount",
         report_month=F.trunc("transaction_date", "month"),
@@ -105,7 +105,7 @@ def digital_split_by_month(mart: Mart, as_of: date, months: int = 12) -> DataFra
 
 def rolling_volume_by_region(mart: Mart) -> DataFrame:
     """Completed volume by region and month, with its trend over the months that have any."""
-    completed = mart.select(
+    completed = mart.deduplicated().select(
         TRANSACTIONS,
         "customer_id",
         "amount",
@@ -115,7 +115,7 @@ def rolling_volume_by_region(mart: Mart) -> DataFrame:
     )
     monthly = totals_by_customer_attributes(
         completed,
-        mart.customers,
+        mart.deduplicated().customers,
         by=["region", "month"],
         txn_count=F.count("*"),
         txn_volume=F.sum("amount"),

@@ -12,7 +12,7 @@ from tellermart.mart import Mart
 
 def kpi_ldr_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly loan-to-deposit ratio and whether it lies in the target range."""
-    return financial.loan_to_deposit_by_month(Mart.open(spark, data_dir).corrected())
+    return financial.loan_to_deposit_by_month(Mart.open(spark, data_dir))
 
 
 def kpi_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,24 +64,22 @@ def kpi_branch_quartiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 def kpi_digital_split_monthly(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Twelve months of digital and branch transactions."""
-    return operations.digital_split_by_month(Mart.open(spark, data_dir).corrected(), as_of)
+    return operations.digital_split_by_month(Mart.open(spark, data_dir), as_of)
 
 
 def kpi_rolling_3m_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume per customer region, its three-month mean and its change."""
-    return operations.rolling_volume_by_region(Mart.open(spark, data_dir).corrected())
+    return operations.rolling_volume_by_region(Mart.open(spark, data_dir))
 
 
 def kpi_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment summary weighted by loan and card pairs, to reconcile with earlier reports."""
-    mart = Mart.open(spark, data_dir).cleaned()
-    return customers.segment_summary(mart.customers, mart.loans, mart.cards, Weighting.PAIRED)
+    return customers.segment_summary(Mart.open(spark, data_dir), Weighting.PAIRED)
 
 
 def kpi_segment_summary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment summary in which every customer, loan and card counts once."""
-    mart = Mart.open(spark, data_dir).cleaned()
-    return customers.segment_summary(mart.customers, mart.loans, mart.cards, Weighting.ONCE)
+    return customers.segment_summary(Mart.open(spark, data_dir), Weighting.ONCE)
 
 
 def kpi_high_util_cards(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -109,12 +107,12 @@ def kpi_acquisition_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_state_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """State risk map weighted by loan and transaction pairs, to reconcile with earlier reports."""
-    return geography.state_heatmap(Mart.open(spark, data_dir).cleaned(), Weighting.PAIRED)
+    return geography.state_heatmap(Mart.open(spark, data_dir), Weighting.PAIRED)
 
 
 def kpi_state_heatmap_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """State risk map in which every customer, loan and flag counts once."""
-    return geography.state_heatmap(Mart.open(spark, data_dir).cleaned(), Weighting.ONCE)
+    return geography.state_heatmap(Mart.open(spark, data_dir), Weighting.ONCE)
 
 
 def kpi_target_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ class Mart:
 
     Steps that the stored tables have been through, up to ``stored_stage``, are not repeated. So
     the same query runs on loaded tables and, without any deduplication, on a stored clean mart.
+    A report that takes a mart prepares it as far as it needs.
     """
 
     spark: SparkSession
@@ -65,6 +66,10 @@ class Mart:
         spark = next(iter(frames.values())).sparkSession
         return cls(spark, {table: partial(frames.get, table) for table in frames}, stage, stage)
 
+    def as_stored(self) -> Mart:
+        """The mart without any preparation beyond what its stored tables have had."""
+        return replace(self, stage=self.stored_stage)
+
     def deduplicated(self) -> Mart:
         """The mart with every record as it was first loaded."""
         return replace(self, stage=max(self.stage, Stage.DEDUPLICATED))
@@ -106,6 +111,11 @@ class Mart:
         )
         return first_loads(narrow, table.key, "_loaded_at").where("_wanted").select(*wanted)
 
+    def create_views(self) -> None:
+        """Make each table a temporary view of its name, for Spark SQL."""
+        for table in self.readers:
+            self[table].createOrReplaceTempView(table.name)
+
     def __contains__(self, table: Table) -> bool:
         return table in self.readers
 

@@ -20,7 +20,8 @@ def kpi_store(output: TableStore, as_of: date) -> TableStore:
 
 
 def publish_kpis(store: TableStore, mart: Mart, as_of: date, **marks: Mark) -> DataFrame:
-    """Replace all fifteen reports from a cleaned mart at once. Returns their row counts."""
+    """Replace all fifteen reports at once, best from a stored clean mart. Returns row counts."""
+    mart = mart.cleaned()
     reports = {
         "kpi_ldr_monthly": partial(financial.loan_to_deposit_by_month, mart),
         "kpi_revenue_by_product": partial(financial.revenue_by_product, mart.loans),
@@ -37,9 +38,7 @@ def publish_kpis(store: TableStore, mart: Mart, as_of: date, **marks: Mark) -> D
             operations.branch_attainment, mart.performance, mart.branches, as_of
         ),
         "kpi_digital_split_monthly": partial(operations.digital_split_by_month, mart, as_of),
-        "kpi_segment_summary": partial(
-            customers.segment_summary, mart.customers, mart.loans, mart.cards, Weighting.PAIRED
-        ),
+        "kpi_segment_summary": partial(customers.segment_summary, mart, Weighting.PAIRED),
         "kpi_high_util_cards": partial(
             customers.high_utilization_cards, mart.cards, mart.customers, as_of
         ),

@@ -36,7 +36,7 @@ def run_quality_gate(
         commit.replace_all(
             {
                 "repeated_customers": repeated_keys(mart.customers, CUSTOMERS),
-                "account_anomalies": exceptions.account_anomalies(mart.deduplicated()),
+                "account_anomalies": exceptions.account_anomalies(mart),
                 "loans_without_active_customer": exceptions.loans_without_active_customer(cleaned),
                 "flags_without_transaction": exceptions.flags_without_transaction(cleaned),
                 SCORECARD_TABLE: quality_scorecard(mart, cleaned),

@@ -1,4 +1,4 @@
-"""Lists of single records for a data steward to look at. They expect a deduplicated mart."""
+"""Lists of single records for a data steward to look at."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ def value_anomalies(mart: Mart) -> DataFrame:
 
 def loans_without_active_customer(mart: Mart) -> DataFrame:
     """Loans whose customer is unknown or inactive."""
+    mart = mart.deduplicated()
     customers = mart.select(schemas.CUSTOMERS, "customer_id", "is_active")
     loans = lookup(mart.loans, customers, "customer_id", how="left")
     rule = F.when(F.col("is_active").isNull(), "loan_missing_customer").when(
@@ -43,6 +44,7 @@ def loans_without_active_customer(mart: Mart) -> DataFrame:
 
 def transactions_without_customer(mart: Mart) -> DataFrame:
     """Transactions whose customer is unknown."""
+    mart = mart.deduplicated()
     known = mart.select(schemas.CUSTOMERS, "customer_id")
     orphans = lookup(mart.transactions, known, "customer_id", how="left_anti")
     rule = F.lit("transaction_missing_customer")
@@ -51,6 +53,7 @@ def transactions_without_customer(mart: Mart) -> DataFrame:
 
 def flags_without_transaction(mart: Mart) -> DataFrame:
     """Flags whose transaction is unknown."""
+    mart = mart.deduplicated()
     known = mart.select(schemas.TRANSACTIONS, "transaction_id")
     orphans = sparse_lookup(mart.flags, known, "transaction_id", how="left_anti")
     return _broken_links(orphans, F.lit("flag_missing_transaction"), "flag_id", "transaction_id")
@@ -81,7 +84,7 @@ def derived_column_mismatches(mart: Mart) -> DataFrame:
 
 def _offenders(mart: Mart, table: Table, column: str, offends: Column) -> DataFrame:
     found = F.col(column).cast("decimal(20,4)")
-    offending = mart.select(table, table.key, found_value=found, where=offends)
+    offending = mart.deduplicated().select(table, table.key, found_value=found, where=offends)
     return offending.withColumnRenamed(table.key, "record_id")
 
 
@@ -96,7 +99,7 @@ def _mismatches(mart: Mart, table: Table, column: str, expected: Column) -> Data
         shown = expected.alias("expected_text")
     else:
         shown = expected.cast("decimal(28,4)").alias("expected_number")
-    differing = mart[table].where(F.col(column) != expected)
+    differing = mart.deduplicated()[table].where(F.col(column) != expected)
     return differing.select(
         F.lit(column).alias("column_name"),
         F.col(table.key).cast("string").alias("record_id"),

@@ -32,6 +32,11 @@ def dq_domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.stray_values(Mart.open(spark, data_dir))
 
 
+def dq_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that are too long for the systems that the tables are passed on to."""
+    return values.text_lengths(Mart.open(spark, data_dir))
+
+
 def dq_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and blanks in every column."""
     return values.null_profile(Mart.open(spark, data_dir))
@@ -39,17 +44,17 @@ def dq_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with an implausible amount, age, balance or utilization."""
-    return exceptions.value_anomalies(Mart.open(spark, data_dir).deduplicated())
+    return exceptions.value_anomalies(Mart.open(spark, data_dir))
 
 
 def dq_referential_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans, transactions and flags that point to a missing or inactive record."""
-    return exceptions.referential_exceptions(Mart.open(spark, data_dir).deduplicated())
+    return exceptions.referential_exceptions(Mart.open(spark, data_dir))
 
 
 def dq_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose derived columns disagree with the columns that they derive from."""
-    return exceptions.derived_column_mismatches(Mart.open(spark, data_dir).deduplicated())
+    return exceptions.derived_column_mismatches(Mart.open(spark, data_dir))
 
 
 def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

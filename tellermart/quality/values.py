@@ -61,6 +61,38 @@ DOMAINS: Mapping[Table, Mapping[str, tuple[str, ...]]] = {
     },
 }
 
+# The most characters that the data dictionary allows in each text column.
+MAX_LENGTHS = {
+    "customer_id": 15,
+    "first_name": 50,
+    "last_name": 50,
+    "state": 2,
+    "region": 20,
+    "occupation": 50,
+    "customer_segment": 25,
+    "branch_id": 12,
+    "branch_name": 100,
+    "city": 50,
+    "branch_type": 20,
+    "transaction_id": 18,
+    "transaction_type": 25,
+    "channel": 20,
+    "status": 15,
+    "currency": 3,
+    "loan_id": 15,
+    "loan_type": 25,
+    "loan_status": 20,
+    "branch_originated": 12,
+    "card_id": 15,
+    "card_type": 15,
+    "payment_status": 15,
+    "report_month": 7,
+    "flag_id": 15,
+    "flag_category": 35,
+    "investigation_status": 20,
+    "detection_method": 20,
+}
+
 
 def broken_checks(table: Table) -> Column:
     """An array with the columns whose check a row of the table breaks."""
@@ -97,6 +129,24 @@ def stray_values(mart: Mart) -> DataFrame:
     return found.groupBy(*found.columns).agg(F.count("*").alias("row_count"))
 
 
+def text_lengths(mart: Mart) -> DataFrame:
+    """The longest value of every text column, and how many are longer than allowed."""
+
+    def figures(name: str) -> list[Column]:
+        length, limit = F.char_length(name), MAX_LENGTHS[name]
+        return [
+            F.lit(limit).alias("max_length"),
+            F.max(length).alias("longest"),
+            F.count_if(length > limit).alias("violations"),
+        ]
+
+    def lengths(table: Table) -> DataFrame:
+        texts = [name for name in table.columns if name in MAX_LENGTHS]
+        return _per_column(mart[table], {name: figures(name) for name in texts})
+
+    return stack_named({table.name: lengths(table) for table in schemas.MART_TABLES}, "table_name")
+
+
 def null_profile(mart: Mart) -> DataFrame:
     """Null and blank values of every column, and whether the required columns are filled."""
 

@@ -1,6 +1,6 @@
 """Account reviews: what the bank knows about a customer."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -50,34 +50,30 @@ def recent_activity(transactions: DataFrame, count: int = RECENT_TRANSACTIONS) -
     )
 
 
-def account_review(mart: Mart, chosen: str | DataFrame, as_of: date) -> dict[str, DataFrame]:
-    """The five sections of a review, for one customer id or a DataFrame of ``customer_id``.
+def account_review(mart: Mart, customer_id: str, as_of: date) -> dict[str, DataFrame]:
+    """The five sections of one customer's review.
 
-    Pass the mart as it is stored. For one customer, only the records that name them in some load
-    are then deduplicated, provided that those are few enough to broadcast their ids.
+    Only the records that name the customer in some load are deduplicated, provided that they are
+    few enough to broadcast their ids.
     """
-
-    def theirs(rows: DataFrame) -> DataFrame:
-        if isinstance(chosen, str):
-            return rows.where(F.col("customer_id") == chosen)
-        found = lookup(rows, chosen.select("customer_id"), "customer_id", how="left_semi")
-        return found.select(*rows.columns)
+    is_theirs = F.col("customer_id") == customer_id
 
     def records(table: Table) -> DataFrame:
         rows = mart.corrected()[table]
-        if isinstance(chosen, str) and mart.stage is Stage.LOADED:
-            rows = prefilter(rows, theirs(mart[table]), table.key)
-        return theirs(rows)
+        if mart.stored_stage is Stage.LOADED and table in schemas.RELOADED_TABLES:
+            rows = prefilter(rows, mart.as_stored()[table].where(is_theirs), table.key)
+        return rows.where(is_theirs)
 
-    tenure = month_boundaries("account_open_date", F.lit(as_of))
-    customers = theirs(mart.cleaned().customers).drop(*NAME_COLUMNS)
-    cards = records(schemas.CARDS).where(rules.is_active())
+    return _sections(mart.cleaned().customers.where(is_theirs), records, as_of)
+
+
+def account_reviews(mart: Mart, chosen: DataFrame, as_of: date) -> dict[str, DataFrame]:
+    """The five sections for all customers whose ``customer_id`` is in ``chosen``."""
+    ids, corrected = chosen.select("customer_id"), mart.corrected()
+    sections = _sections(mart.cleaned().customers, lambda table: corrected[table], as_of)
     return {
-        "customer": customers.withColumn("tenure_months", tenure),
-        "loan": records(schemas.LOANS),
-        "card": cards.withColumn("utilization_pct", F.col("utilization_rate") * 100),
-        "transaction": latest_transactions(records(schemas.TRANSACTIONS)),
-        "flag": theirs(mart.flags),
+        name: lookup(rows, ids, "customer_id", how="left_semi").select(*rows.columns)
+        for name, rows in sections.items()
     }
 
 
@@ -97,6 +93,7 @@ def risk_profiles(mart: Mart, as_of: date) -> DataFrame:
 
     Every table is reduced to one row per customer first, so the joins add no shuffle or skew.
     """
+    mart = mart.corrected()
     loans = mart.loans.groupBy("customer_id").agg(
         F.count("*").alias("loan_count"),
         F.sum("outstanding_balance").alias("loan_balance"),
@@ -126,3 +123,17 @@ def risk_profiles(mart: Mart, as_of: date) -> DataFrame:
     for totals in (loans, cards, transactions, flags):
         profiles = profiles.join(totals, "customer_id", "left")
     return profiles.fillna(0, [name for name in profiles.columns if name != "max_days_past_due"])
+
+
+def _sections(
+    customers: DataFrame, records: Callable[[Table], DataFrame], as_of: date
+) -> dict[str, DataFrame]:
+    tenure = month_boundaries("account_open_date", F.lit(as_of))
+    cards = records(schemas.CARDS).where(rules.is_active())
+    return {
+        "customer": customers.drop(*NAME_COLUMNS).withColumn("tenure_months", tenure),
+        "loan": records(schemas.LOANS),
+        "card": cards.withColumn("utilization_pct", F.col("utilization_rate") * 100),
+        "transaction": latest_transactions(records(schemas.TRANSACTIONS)),
+        "flag": records(schemas.FLAGS),
+    }

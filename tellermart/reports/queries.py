@@ -76,14 +76,14 @@ def report_high_risk_reviews(
     mart = Mart.open(spark, data_dir)
     at_risk = rules.is_active() & rules.is_high_risk()
     chosen = mart.deduplicated().select(CUSTOMERS, "customer_id", where=at_risk)
-    return customers.review_overview(customers.account_review(mart, chosen, as_of))
+    return customers.review_overview(customers.account_reviews(mart, chosen, as_of))
 
 
 def customer_profiles_all(
     spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF
 ) -> DataFrame:
     """Tenure, loans, cards, activity and fraud history of every customer."""
-    return customers.risk_profiles(Mart.open(spark, data_dir).corrected(), as_of)
+    return customers.risk_profiles(Mart.open(spark, data_dir), as_of)
 
 
 def customer_recent_transactions(

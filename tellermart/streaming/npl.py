@@ -16,6 +16,7 @@ from tellermart.feeds.running_totals import accumulate
 from tellermart.functions import rules
 from tellermart.functions.aggregates import MONEY, whole_summary
 from tellermart.functions.ratio import Ratio
+from tellermart.operators.dedup import latest_versions
 from tellermart.operators.history import as_opening_versions, spells
 from tellermart.operators.joins import lookup
 from tellermart.sources.store import Commit, TableStore
@@ -37,11 +38,12 @@ def start_npl_alerts(
     if VERSIONS_TABLE not in store.tables:
         with store.commit() as opening:
             versions = opening.append(VERSIONS_TABLE, _versions(as_opening_versions(loans)))
-            balances = versions.select(F.lit(_OPENING_DAY).alias("day"), "loan_type", *_BALANCES)
+            balances = versions.select(F.col("since").alias("day"), "loan_type", *_BALANCES)
             accumulate(opening, CHANGES_TABLE, balances, "day", "loan_type")
 
     def on_batch(batch: DataFrame, commit: Commit) -> None:
-        added = commit.append(VERSIONS_TABLE, _versions(batch))
+        last_of_day = latest_versions(_versions(batch), "loan_id", "since")
+        added = commit.append(VERSIONS_TABLE, last_of_day)
         touched = added.select("loan_id").distinct()
         before = lookup(store.read(VERSIONS_TABLE), touched, "loan_id", how="left_semi")
         corrections = _changes(before.unionByName(added)).unionByName(_changes(before, sign=-1))
@@ -57,6 +59,7 @@ def _versions(loans: DataFrame) -> DataFrame:
 
     return loans.select(
         "loan_id",
+        F.coalesce(F.col("updated_at").cast("date"), F.lit(_OPENING_DAY)).alias("since"),
         "updated_at",
         "created_at",
         "loan_type",
@@ -72,9 +75,8 @@ def _changes(versions: DataFrame, sign: int = 1) -> DataFrame:
         amounts = ((F.col(name) * direction).cast(MONEY).alias(name) for name in _BALANCES)
         return F.struct(F.col(day).alias("day"), *amounts)
 
-    since = F.coalesce(F.col("updated_at").cast("date"), F.lit(_OPENING_DAY))
     return (
-        spells(versions.withColumn("since", since), "loan_id")
+        spells(versions, "loan_id")
         .select("loan_type", F.inline(F.array(booking("since", sign), booking("until", -sign))))
         .where(F.col("day").isNotNull())
     )

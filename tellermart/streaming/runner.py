@@ -7,10 +7,12 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tellermart.sources.files import Folder
 from tellermart.sources.schemas import Table
 from tellermart.sources.store import Commit, TableStore
 
 _LAST_BATCH = "last_batch"
+_CHECKPOINT = "_checkpoint"
 
 # The state has an entry per record ever seen, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -43,6 +45,9 @@ def start(
     The batch's number is committed along with its writes. A batch that Spark repeats after a stop
     is recognized by it and writes nothing.
     """
+    folder = Folder(store.spark, store.location)
+    if _LAST_BATCH in store.marks and not folder.has(_CHECKPOINT):
+        raise FileNotFoundError(f"{folder.path(_CHECKPOINT)} is gone; start over in a new folder")
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.marks.get(_LAST_BATCH, -1):
@@ -55,7 +60,7 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.location}/_checkpoint")
+        .option("checkpointLocation", folder.path(_CHECKPOINT))
         .trigger(**trigger)
         .foreachBatch(commit_once)
     )

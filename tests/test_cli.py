@@ -48,3 +48,9 @@ def test_a_job_output_can_be_listed_and_shown_in_order(awkward_dir, output_dir,
     assert f"{output_dir}/credit_cards/version=1-" in capsys.readouterr().out
     main(["show", output_dir, "credit_cards", "--order-by", "card_id:desc", "--show", "1"])
     assert "|K99 " in capsys.readouterr().out
+
+
+def test_sql_sees_the_cleaned_tables(spark, awkward_dir, output_dir):
+    statement = "SELECT count(*) - count(DISTINCT loan_id), min(outstanding_balance) FROM loans"
+    main(["sql", awkward_dir, statement, "--save-parquet", output_dir])
+    assert spark.read.parquet(output_dir).collect() == [(0, 0)]

@@ -12,7 +12,7 @@ from tellermart.functions.ratio import Ratio
 from tellermart.kpis import financial, geography, operations
 from tellermart.kpis.weighting import Weighting
 from tellermart.reports import queries as reports
-from tellermart.reports.customers import account_review
+from tellermart.reports.customers import account_review, account_reviews
 from tellermart.sources.schemas import CUSTOMERS, FLAGS, LOANS, PERFORMANCE, TRANSACTIONS
 from tests.support import rows
 from tests.support.comparison import assert_same_rows, values
@@ -106,7 +106,7 @@ def test_a_review_of_several_customers_is_their_reviews_together(spark, awkward_
     ids = [defaults.PROFILE_CUSTOMER, "C7"]
     chosen = spark.createDataFrame([[key] for key in ids], "customer_id string")
     first, second = (account_review(awkward_mart, key, defaults.AS_OF) for key in ids)
-    for name, section in account_review(awkward_mart, chosen, defaults.AS_OF).items():
+    for name, section in account_reviews(awkward_mart, chosen, defaults.AS_OF).items():
         assert_same_rows(section, first[name].unionByName(second[name]))
 
 

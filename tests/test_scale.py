@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tellermart import Mart
 from tellermart.catalog import named_queries, package_queries
-from tellermart.kpis import customers as customer_kpis
+from tellermart.kpis.customers import segment_summary
 from tellermart.kpis.weighting import Weighting
 from tellermart.mart import Stage
 from tellermart.operators.dedup import first_loads
-from tellermart.operators.joins import lookup, prefilter
+from tellermart.operators.joins import lookup, lookup_category, prefilter
 from tellermart.session import run_concurrently
 from tellermart.sources.schemas import CARDS, CUSTOMERS, LOANS, TRANSACTIONS
 from tests.support import rows
@@ -105,17 +105,37 @@ def test_prefilter_broadcasts_only_keys_that_it_has_counted(awkward_mart, config
     assert_same_rows(few, many.join(flags, "transaction_id", "left_semi"))
 
 
+def test_categories_are_broadcast_only_if_they_are_few(awkward_mart, configure):
+    configure(NO_BROADCAST)
+    loans = awkward_mart.loans
+    sizes = loans.groupBy("loan_type").count()
+    few = lookup_category(loans, sizes, "loan_type", max_rows=sizes.count())
+    many = lookup_category(loans, sizes, "loan_type", max_rows=sizes.count() - 1)
+
+    assert "hashpartitioning" not in plan_of(few)
+    assert "Broadcast" not in plan_of(many)
+    assert_same_rows(few, many)
+
+
+@pytest.mark.parametrize(("column", "sorts"), [("amount", False), ("channel", True)])
+def test_selecting_ahead_of_deduplication_changes_no_result(awkward_mart, column, sorts):
+    mart, pending = awkward_mart.corrected(), F.col("status") == "Pending"
+    selected = mart.select(TRANSACTIONS, "transaction_id", column, where=pending)
+    assert ("Sort" in plan_of(selected)) == sorts
+    assert_same_rows(selected, mart.transactions.where(pending).select("transaction_id", column))
+
+
 def test_ten_billion_pairs_of_one_customer_are_weighted_not_built(spark):
     def repeated(table, row):
-        copy = F.explode(F.sequence(F.lit(1), F.lit(100_000)))
-        return rows.frame(spark, table, [row]).withColumn("copy", copy)
-
-    summary = customer_kpis.segment_summary(
-        rows.frame(spark, CUSTOMERS, [rows.customer()]),
-        repeated(LOANS, rows.loan(outstanding_balance=7)),
-        repeated(CARDS, rows.card()),
-        Weighting.PAIRED,
-    ).first()
+        ids = F.explode(F.sequence(F.lit(1), F.lit(100_000)))
+        return rows.frame(spark, table, [row]).withColumn(table.key, ids)
+
+    tables = {
+        CUSTOMERS: rows.frame(spark, CUSTOMERS, [rows.customer()]),
+        LOANS: repeated(LOANS, rows.loan(outstanding_balance=7)),
+        CARDS: repeated(CARDS, rows.card()),
+    }
+    summary = segment_summary(Mart.of(tables), Weighting.PAIRED).first()
     assert (summary.total_loan_exposure, summary.avg_loan_balance) == (7 * 10**10, 7)
 
 

@@ -64,6 +64,12 @@ def test_a_batch_that_was_written_but_not_stored_is_not_lost(
     assert_same_rows(stored, awkward_mart.cleaned().transactions)
 
 
+def test_a_job_that_has_lost_its_checkpoint_does_not_start(landing, store):
+    store.record(last_batch=3)
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        fraud_rate.start_fraud_rate_alerts(landing.stream(TRANSACTIONS), store)
+
+
 def test_late_rows_withdraw_a_fraud_alert_but_copies_change_nothing(landing, store):
     query = fraud_rate.start_fraud_rate_alerts(landing.stream(TRANSACTIONS), store, INTERVAL)
 
