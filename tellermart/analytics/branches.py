@@ -59,7 +59,7 @@ def peer_divergence(
     The figures per head show whether a gap in attainment comes with less selling or less lending.
     """
     peers = ["branch_type", "staff_band"]
-    band = (F.floor(F.col("num_employees") / STAFF_BAND) * STAFF_BAND).cast("int")
+    band = F.floor(F.col("num_employees") / STAFF_BAND) * STAFF_BAND
     active = branches.where(rules.is_active()).withColumn("staff_band", band)
     inputs = sorted({column for columns in _PEER_RATIOS.values() for column in columns})
     recent = performance.where(rules.reported_since(as_of, months)).select("branch_id", *inputs)

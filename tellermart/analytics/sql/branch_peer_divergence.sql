@@ -2,7 +2,7 @@ WITH own AS (
     SELECT
         branch_id,
         branch_type,
-        (10 * floor(branches.num_employees / 10))::INT AS staff_band,
+        (10 * floor(branches.num_employees / 10))::BIGINT AS staff_band,
         sum(actual_deposits) AS actual,
         nullif(sum(deposit_target), 0) AS target,
         sum(new_accounts_opened) AS accounts,

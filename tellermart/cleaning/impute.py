@@ -22,7 +22,7 @@ def with_segment_norms(customers: DataFrame) -> DataFrame:
     income = Ratio(F.sum("income"), F.sum("earners"))
     norms = per_score.groupBy("customer_segment").agg(
         F.percentile("credit_score", 0.5, F.col("holders")).alias("median_score"),
-        income.rounded(12).cast("double").alias("mean_income"),
+        income.rounded(10).cast("double").alias("mean_income"),
         income.rounded(2).cast(CUSTOMERS.columns["annual_income"]).alias("mean_income_cents"),
     )
     return lookup_category(customers, norms, "customer_segment")

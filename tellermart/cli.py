@@ -1,6 +1,7 @@
 """The command line. Each named query is a command, with its parameters as options."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
@@ -8,11 +9,11 @@ from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tellermart.catalog import PACKAGES, Query, named_queries, package_queries
 from tellermart.mart import Mart
 from tellermart.measures.model import Between, Selection
+from tellermart.operators.reshape import sorted_by
 from tellermart.plans.csv_load import export_extracts
 from tellermart.session import build_session
 from tellermart.sources.csv import write_csv
@@ -24,6 +25,8 @@ _READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fro
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tellermart").setLevel(logging.INFO)
     arguments.run(arguments)
 
 
@@ -102,8 +105,7 @@ def _run_query(arguments: Namespace) -> None:
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.order_by:
-        keys = [key.partition(":") for key in arguments.order_by]
-        result = result.orderBy(*(F.desc(name) if way == "desc" else name for name, _, way in keys))
+        result = sorted_by(result, arguments.order_by)
     if arguments.save_csv:
         write_csv(result, arguments.save_csv)
     elif arguments.save_parquet:

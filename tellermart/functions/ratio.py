@@ -7,6 +7,10 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+# A product that could need more digits than this loses decimal places.
+_MAX_PRECISION = 38
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,9 +48,11 @@ class Ratio:
     def rounded(self, places: int) -> Column:
         """The quotient as a decimal, halves rounded away from zero."""
         # Cutting the quotient off one digit further keeps all that rounding depends on.
-        scaled = self._times(10 ** (places + 1)).numerator
+        kept = places + 1
+        scaled = self._times(10**kept).numerator
         digits = F.try_divide(scaled - F.try_mod(scaled, self.denominator), self.denominator)
-        return F.round(digits.cast("decimal(30,0)") * Decimal(1).scaleb(-places - 1), places)
+        whole = digits.cast(DecimalType(_MAX_PRECISION - kept - 1, 0))
+        return F.round(whole * Decimal(1).scaleb(-kept), places)
 
     def rounded_percent(self, places: int = 2) -> Column:
         """The percentage as a decimal, halves rounded away from zero."""

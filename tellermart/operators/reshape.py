@@ -1,4 +1,4 @@
-"""Stacking results and turning columns into rows."""
+"""Stacking, summing and sorting results."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -39,3 +39,10 @@ def with_total_row(summary: DataFrame, key: str, breakdown: str) -> DataFrame:
     """
     grand_total = add_up(summary.drop(key)).withColumn(key, F.lit(policy.ALL))
     return stack_named({breakdown: summary, "total": grand_total}, "breakdown")
+
+
+def sorted_by(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Sort by columns. One that is written ``name:desc`` falls, with its nulls last."""
+    return rows.orderBy(
+        *(F.desc(key.removesuffix(":desc")) if key.endswith(":desc") else key for key in keys)
+    )

@@ -2,16 +2,35 @@
 
 from datetime import date
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellermart.kpis import customers, financial, geography, operations, risk
-from tellermart.kpis.weighting import Weighting
-from tellermart.mart import Mart
-from tellermart.operators.reshape import row_counts
+from tellermart.catalog import Query
+from tellermart.kpis import queries as kpis
+from tellermart.operators.reshape import row_counts, sorted_by
 from tellermart.session import run_concurrently
-from tellermart.sources.store import Mark, TableStore
+from tellermart.sources.store import Commit, Mark, TableStore
+
+# The published reports, and the order in which each presents its rows.
+REPORTS = {
+    kpis.kpi_ldr_monthly: ["report_month:desc"],
+    kpis.kpi_revenue_by_product: ["est_annual_interest_income:desc"],
+    kpis.kpi_cost_to_income_region: ["cost_to_income_ratio_pct:desc"],
+    kpis.kpi_delinquency_product_region: ["delinquency_rate_pct:desc"],
+    kpis.kpi_npl_ratio: ["npl_ratio_pct:desc"],
+    kpis.kpi_fraud_trend_12m: ["flag_month:desc", "total_confirmed_loss:desc"],
+    kpis.kpi_high_risk_concentration: ["risk_tier:desc", "customer_count:desc"],
+    kpis.kpi_branch_attainment_6m: ["avg_attainment_pct:desc", "branch_id"],
+    kpis.kpi_digital_split_monthly: ["report_month:desc"],
+    kpis.kpi_segment_summary: ["customer_segment", "risk_tier"],
+    kpis.kpi_high_util_cards: ["utilization_pct:desc", "card_id"],
+    kpis.kpi_rolling_3m_volume: ["region", "report_month:desc"],
+    kpis.kpi_fraud_ytd: ["flag_month:desc"],
+    kpis.kpi_branch_quartiles: ["avg_attainment:desc", "branch_id"],
+    kpis.kpi_state_heatmap: ["npl_ratio_pct:desc"],
+}
 
 
 def kpi_store(output: TableStore, as_of: date) -> TableStore:
@@ -19,38 +38,15 @@ def kpi_store(output: TableStore, as_of: date) -> TableStore:
     return output.child(f"kpis/{as_of}")
 
 
-def publish_kpis(store: TableStore, mart: Mart, as_of: date, **marks: Mark) -> DataFrame:
-    """Replace all fifteen reports at once, best from a stored clean mart. Returns row counts."""
-    mart = mart.cleaned()
-    reports = {
-        "kpi_ldr_monthly": partial(financial.loan_to_deposit_by_month, mart),
-        "kpi_revenue_by_product": partial(financial.revenue_by_product, mart.loans),
-        "kpi_cost_to_income_region": partial(
-            financial.cost_to_income_by_region, mart.performance, as_of
-        ),
-        "kpi_delinquency_product_region": partial(
-            risk.delinquency_by_product_and_region, mart.loans, mart.customers
-        ),
-        "kpi_npl_ratio": partial(risk.npl_ratio_by_product, mart.loans),
-        "kpi_fraud_trend_12m": partial(risk.fraud_trend, mart.flags, as_of),
-        "kpi_high_risk_concentration": partial(risk.risk_concentration, mart.customers),
-        "kpi_branch_attainment_6m": partial(
-            operations.branch_attainment, mart.performance, mart.branches, as_of
-        ),
-        "kpi_digital_split_monthly": partial(operations.digital_split_by_month, mart, as_of),
-        "kpi_segment_summary": partial(customers.segment_summary, mart, Weighting.PAIRED),
-        "kpi_high_util_cards": partial(
-            customers.high_utilization_cards, mart.cards, mart.customers, as_of
-        ),
-        "kpi_rolling_3m_volume": partial(operations.rolling_volume_by_region, mart),
-        "kpi_fraud_ytd": partial(risk.fraud_loss_year_to_date, mart.flags),
-        "kpi_branch_quartiles": partial(operations.branch_quartiles, mart.performance, as_of),
-        "kpi_state_heatmap": partial(geography.state_heatmap, mart, Weighting.PAIRED),
-    }
-    with store.commit(**marks) as commit:
+def publish_kpis(store: TableStore, cleaned_dir: str, as_of: date, **marks: Mark) -> DataFrame:
+    """Replace all reports at once, from a stored clean mart. Returns their row counts."""
 
-        def publish(name: str) -> DataFrame:
-            return commit.replace(name, reports[name]())
+    def publish(commit: Commit, report: Query) -> DataFrame:
+        dated = {"as_of": as_of} if "as_of" in signature(report).parameters else {}
+        rows = report(store.spark, cleaned_dir, **dated)
+        return commit.replace(report.__name__, sorted_by(rows, REPORTS[report]))
 
-        written = run_concurrently(store.spark, {name: partial(publish, name) for name in reports})
+    with store.commit(**marks) as commit:
+        jobs = {report.__name__: partial(publish, commit, report) for report in REPORTS}
+        written = run_concurrently(store.spark, jobs)
     return row_counts(written, "kpi").select("kpi", F.lit(as_of).alias("as_of"), "row_count")

@@ -46,11 +46,10 @@ def run_nightly_refresh(
     if stamp != last_run:
         merged = _merge_feeds(output, loaded, feeds, run_time)
         _clean(cleaned_store, loaded, merged, run_time)
-    cleaned = Mart.open(output.spark, cleaned_store.location)
     published = kpi_store(output, as_of)
     if published.marks.get("run_time") != stamp:
-        publish_kpis(published, cleaned, as_of, run_time=stamp)
-    return _key_figures(cleaned, as_of)
+        publish_kpis(published, cleaned_store.location, as_of, run_time=stamp)
+    return _key_figures(Mart.open(output.spark, cleaned_store.location), as_of)
 
 
 def _merge_feeds(

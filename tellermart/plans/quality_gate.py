@@ -25,8 +25,8 @@ def run_quality_gate(
     run_time: datetime,
     new_transactions: DataFrame | None = None,
     marks: Mapping[str, Mark] | None = None,
-) -> Mart:
-    """Commit the cleaned mart, its exception lists and its scorecard. Returns the stored mart.
+) -> None:
+    """Commit the cleaned mart, its exception lists and its scorecard.
 
     Cleaning a transaction doesn't depend on any other. So if the store already holds all of the
     mart's transactions but ``new_transactions``, pass those, and only they are written.
@@ -42,7 +42,6 @@ def run_quality_gate(
                 SCORECARD_TABLE: quality_scorecard(mart, cleaned),
             }
         )
-    return cleaned
 
 
 def _write_tables(commit: Commit, cleaned: Mart, new_transactions: DataFrame | None) -> Mart:

@@ -58,8 +58,10 @@ def kpi_batch_run(
     """Publish the fifteen KPI reports for a date, after cleaning the mart unless that is done."""
     mart, output = Mart.open(spark, data_dir), open_output(spark, output_dir)
     if mart.stage is not Stage.CLEANED:
-        mart = run_quality_gate(output.child(CLEANED_MART), mart, run_time)
-    return publish_kpis(kpi_store(output, as_of), mart, as_of)
+        cleaned = output.child(CLEANED_MART)
+        run_quality_gate(cleaned, mart, run_time)
+        data_dir = cleaned.location
+    return publish_kpis(kpi_store(output, as_of), data_dir, as_of)
 
 
 def analytics_report_run(

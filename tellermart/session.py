@@ -21,6 +21,8 @@ SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,7 +31,15 @@ def build_session(
     builder = SparkSession.builder.appName("tellermart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if runs_on_one_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, without executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -8,6 +8,7 @@ state untouched, and nothing is ever overwritten or removed. A store has one wri
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -23,7 +24,9 @@ from tellermart.sources.csv import read_csv, write_csv
 from tellermart.sources.files import Folder
 from tellermart.sources.scratch import scratch_folder
 
-Mark = str | int | bool
+logger = logging.getLogger(__name__)
+
+Mark = str | int
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,8 @@ class TableStore:
         entries = {name: asdict(table) for name, table in tables.items()}
         manifest = json.dumps({"marks": marks, "tables": entries})
         self._log.create_text(_manifest_name(self.version + 1), manifest)
+        changed = sorted(name for name in tables if tables[name] != self.tables.get(name))
+        logger.info("committed %s to %s with marks %s", changed, self.location, dict(new_marks))
         self.version, self.marks, self.tables = self.version + 1, marks, tables
 
 
