@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellermart.functions import rules
+from tellermart.mart import Mart
 from tellermart.operators.ordering import with_position
-from tellermart.sources.schemas import FLAGS
+from tellermart.sources.schemas import FLAGS, TRANSACTIONS
 from tellermart.sources.store import TableStore
 
 CASES_TABLE = "fraud_cases"
@@ -15,14 +16,12 @@ _PREFIX = "FC"
 _DIGITS = 13
 
 
-def new_cases(transactions: DataFrame, flags: DataFrame) -> DataFrame:
+def new_cases(marked: DataFrame, flags: DataFrame) -> DataFrame:
     """A pending case per marked transaction without a flag, numbered on from the last case."""
     serial = F.regexp_extract("flag_id", rf"\A{_PREFIX}([0-9]{{{_DIGITS}}})\z", 1)
     last_serial = flags.agg(F.coalesce(F.max(serial.try_cast("bigint")), F.lit(0))).scalar()
-    unflagged = (
-        transactions.where(rules.is_marked_fraud())
-        .join(flags.select("transaction_id").distinct(), "transaction_id", "left_anti")
-        .select("transaction_id", "customer_id", "transaction_date", "amount")
+    unflagged = marked.select("transaction_id", "customer_id", "transaction_date", "amount").join(
+        flags.select("transaction_id").distinct(), "transaction_id", "left_anti"
     )
     number = last_serial + F.col("rows_before") + 1
     flag_id = F.when(number < 10**_DIGITS, F.format_string(f"{_PREFIX}%0{_DIGITS}d", number))
@@ -39,10 +38,11 @@ def new_cases(transactions: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
-def open_cases(store: TableStore, transactions: DataFrame, flags: DataFrame) -> DataFrame:
-    """Add the cases that neither ``flags`` nor the store has to the store, and return them."""
-    existing = flags.select("flag_id", "transaction_id")
+def open_cases(store: TableStore, mart: Mart) -> DataFrame:
+    """Add the cases that neither the mart nor the store has to the store, and return them."""
+    marked = mart.deduplicated().find(TRANSACTIONS, rules.is_marked_fraud())
+    existing = mart.flags.select("flag_id", "transaction_id")
     if CASES_TABLE in store.tables:
         existing = existing.union(store.read(CASES_TABLE).select(*existing.columns))
     with store.commit() as commit:
-        return commit.append(CASES_TABLE, new_cases(transactions, existing))
+        return commit.append(CASES_TABLE, new_cases(marked, existing))

@@ -78,5 +78,4 @@ def fraud_case_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Open and store a pending case for each marked transaction that has none."""
-    mart = Mart.open(spark, data_dir).deduplicated()
-    return open_cases(open_output(spark, output_dir), mart.transactions, mart.flags)
+    return open_cases(open_output(spark, output_dir), Mart.open(spark, data_dir))

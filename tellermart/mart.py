@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tellermart.cleaning import corrections
 from tellermart.operators.dedup import first_loads
+from tellermart.operators.joins import prefilter
 from tellermart.sources import schemas
 from tellermart.sources.files import Folder
 from tellermart.sources.parquet import entry_name, read_table
@@ -111,6 +112,16 @@ class Mart:
         )
         return first_loads(narrow, table.key, "_loaded_at").where("_wanted").select(*wanted)
 
+    def find(self, table: Table, condition: Column) -> DataFrame:
+        """The records that meet a rare condition on columns that preparation doesn't change.
+
+        Only records that meet it in some load are deduplicated, if their ids can be broadcast.
+        """
+        rows = self[table]
+        if Stage.DEDUPLICATED in self._pending_steps(table):
+            rows = prefilter(rows, self.readers[table]().where(condition), table.key)
+        return rows.where(condition)
+
     def create_views(self) -> None:
         """Make each table a temporary view of its name, for Spark SQL."""
         for table in self.readers:

@@ -32,17 +32,12 @@ def with_position(
     size = F.col(weight) if weight else F.lit(1)
     cell = [*within, "_range"]
 
-    ranges_of_group = Window.partitionBy(*within)
+    group = Window.partitionBy(*within)
+    offset = F.sum("_size").over(group.orderBy("_range")) - F.col("_size")
     offsets = (
         ranged.groupBy(*cell)
         .agg(F.sum(size).alias("_size"))
-        .select(
-            *cell,
-            (F.sum("_size").over(ranges_of_group.orderBy("_range")) - F.col("_size")).alias(
-                "_offset"
-            ),
-            F.sum("_size").over(ranges_of_group).alias("group_rows"),
-        )
+        .select(*cell, offset.alias("_offset"), F.sum("_size").over(group).alias("group_rows"))
     )
     so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     rows_before = F.col("_offset") + F.sum(size).over(so_far) - size

@@ -7,10 +7,11 @@ from pyspark.sql.types import StringType
 from tellermart import policy
 from tellermart.functions import derivations, rules
 from tellermart.mart import Mart
-from tellermart.operators.joins import lookup, sparse_lookup
+from tellermart.operators.joins import lookup, prefilter, sparse_lookup
 from tellermart.operators.reshape import stack, stack_named
 from tellermart.sources import schemas
 from tellermart.sources.schemas import Table
+from tellermart.sources.scratch import materialize
 
 
 def account_anomalies(mart: Mart) -> DataFrame:
@@ -43,10 +44,16 @@ def loans_without_active_customer(mart: Mart) -> DataFrame:
 
 
 def transactions_without_customer(mart: Mart) -> DataFrame:
-    """Transactions whose customer is unknown."""
+    """Transactions whose customer is unknown.
+
+    The unknown ids are found first, and unless they are very many, no other row reaches the join.
+    """
     mart = mart.deduplicated()
     known = mart.select(schemas.CUSTOMERS, "customer_id")
-    orphans = lookup(mart.transactions, known, "customer_id", how="left_anti")
+    named = mart.as_stored().transactions.select("customer_id").distinct()
+    unknown = materialize(named.join(known, "customer_id", "left_anti"))
+    suspects = prefilter(mart.transactions, unknown, "customer_id")
+    orphans = lookup(suspects, unknown, "customer_id", how="left_semi")
     rule = F.lit("transaction_missing_customer")
     return _broken_links(orphans, rule, "transaction_id", "customer_id")
 
@@ -83,9 +90,11 @@ def derived_column_mismatches(mart: Mart) -> DataFrame:
 
 
 def _offenders(mart: Mart, table: Table, column: str, offends: Column) -> DataFrame:
-    found = F.col(column).cast("decimal(20,4)")
-    offending = mart.deduplicated().select(table, table.key, found_value=found, where=offends)
-    return offending.withColumnRenamed(table.key, "record_id")
+    offending = mart.as_stored().deduplicated().find(table, offends)
+    return offending.select(
+        F.col(table.key).alias("record_id"),
+        F.col(column).cast("decimal(20,4)").alias("found_value"),
+    )
 
 
 def _broken_links(rows: DataFrame, rule: Column, key: str, link: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from tellermart.cleaning.masking import NAME_COLUMNS
 from tellermart.functions import rules
 from tellermart.functions.aggregates import money_total
 from tellermart.functions.dates import month_boundaries
-from tellermart.mart import Mart, Stage
+from tellermart.mart import Mart
 from tellermart.operators.dedup import top_per_key
-from tellermart.operators.joins import lookup, prefilter
+from tellermart.operators.joins import lookup
 from tellermart.operators.reshape import stack_named
 from tellermart.sources import schemas
 from tellermart.sources.schemas import Table
@@ -51,19 +52,9 @@ def recent_activity(transactions: DataFrame, count: int = RECENT_TRANSACTIONS) -
 
 
 def account_review(mart: Mart, customer_id: str, as_of: date) -> dict[str, DataFrame]:
-    """The five sections of one customer's review.
-
-    Only the records that name the customer in some load are deduplicated, provided that they are
-    few enough to broadcast their ids.
-    """
+    """The five sections of one customer's review."""
     is_theirs = F.col("customer_id") == customer_id
-
-    def records(table: Table) -> DataFrame:
-        rows = mart.corrected()[table]
-        if mart.stored_stage is Stage.LOADED and table in schemas.RELOADED_TABLES:
-            rows = prefilter(rows, mart.as_stored()[table].where(is_theirs), table.key)
-        return rows.where(is_theirs)
-
+    records = partial(mart.corrected().find, condition=is_theirs)
     return _sections(mart.cleaned().customers.where(is_theirs), records, as_of)
 
 

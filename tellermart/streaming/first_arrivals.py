@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 
 
 def with_tallies(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The stream's rows, each weighing -1, and for each id in a batch its count so far.
+    """The stream's rows, each weighing -1, and for each repeated id in a batch its count so far.
 
     ``columns`` are those that :func:`first_arrivals` is to return besides the key and load time.
     """
     rows = stream.select(key, F.struct("created_at", *columns).alias("record"), F.lit(-1))
-    tallies = stream.groupBy(key).count().select(key, F.lit(None), "count")
+    repeated = stream.groupBy(key).count().where(F.col("count") > 1)
+    tallies = repeated.select(key, F.lit(None), "count")
     return tallies.union(rows).toDF(key, "record", "weight")
 
 
 def first_arrivals(batch: DataFrame, key: str) -> DataFrame:
-    """From a micro-batch of :func:`with_tallies`, the earliest row of each id that is new."""
+    """From a micro-batch of :func:`with_tallies`, the earliest row of each id that is new.
+
+    An id's weights add up to more than zero only if some of its rows came in an earlier batch.
+    """
     return (
         batch.groupBy(key)
-        .agg(F.min("record").alias("record"), F.sum("weight").alias("earlier_rows"))
-        .where(F.col("earlier_rows") == 0)
+        .agg(F.min("record").alias("record"), F.sum("weight").alias("balance"))
+        .where(F.col("balance") <= 0)
         .select(key, "record.*")
     )
