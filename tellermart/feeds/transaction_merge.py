@@ -18,7 +18,7 @@ from tellermart.mart import Mart
 from tellermart.operators.dedup import first_per_key
 from tellermart.operators.joins import lookup, prefilter
 from tellermart.operators.reshape import add_up, stack
-from tellermart.sources.schemas import BRANCHES, CUSTOMERS, TRANSACTIONS
+from tellermart.sources.schemas import CUSTOMERS, TRANSACTIONS
 from tellermart.sources.scratch import materialize
 from tellermart.sources.store import TableStore
 
@@ -28,13 +28,18 @@ ORPHAN = "orphan"
 _DELIVERY = ("file_name", "received_at")
 
 
-def merge_files(store: TableStore, mart: Mart, lines: DataFrame) -> DataFrame:
+def merge_files(
+    store: TableStore, mart: Mart, lines: DataFrame, customers: DataFrame | None = None
+) -> DataFrame:
     """Merge all files that aren't in the ledger yet, and return the ledger by file.
 
     The first merge starts the table from the mart's transactions. New rows, quarantined lines and
-    ledger entries are committed together, so a stopped merge is simply run again.
+    ledger entries are committed together, so a stopped merge is simply run again. Lines are checked
+    against the mart's customers unless ``customers`` gives others, one row each.
     """
     mart = mart.deduplicated()
+    if customers is None:
+        customers = mart.select(CUSTOMERS, "customer_id")
     if TRANSACTIONS.name not in store.tables:
         no_file = F.lit(None).cast("string").alias("file_name")
         store.replace(TRANSACTIONS.name, mart.transactions.select(*TRANSACTIONS.columns, no_file))
@@ -42,7 +47,7 @@ def merge_files(store: TableStore, mart: Mart, lines: DataFrame) -> DataFrame:
         done = store.read(LEDGER_TABLE).select(*_DELIVERY)
         lines = lookup(lines, done, *_DELIVERY, how="left_anti").select(*lines.columns)
 
-    judged = materialize(_with_orphans(judge_lines(lines), mart))
+    judged = materialize(_with_orphans(judge_lines(lines), customers, mart.branches))
     if LEDGER_TABLE not in store.tables or not judged.isEmpty():
         with store.commit() as commit:
             new_rows = _new_transactions(judged, store.read(TRANSACTIONS.name))
@@ -52,10 +57,10 @@ def merge_files(store: TableStore, mart: Mart, lines: DataFrame) -> DataFrame:
     return add_up(store.read(LEDGER_TABLE).drop("received_at"), "file_name")
 
 
-def _with_orphans(judged: DataFrame, mart: Mart) -> DataFrame:
+def _with_orphans(judged: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Change the verdict of accepted lines that name an unknown customer or branch."""
-    customers = mart.select(CUSTOMERS, "customer_id", has_customer=F.lit(True))
-    branches = mart.select(BRANCHES, branch_key=F.col("branch_id"), has_branch=F.lit(True))
+    customers = customers.select("customer_id", F.lit(True).alias("has_customer"))
+    branches = branches.select("branch_id", F.lit(True)).toDF("branch_key", "has_branch")
     # Most lines have no branch. A stand-in key spreads them; what it matches is ignored.
     branch_key = F.coalesce("branch_id", F.col("line_no").cast("string"))
     linked = lookup(judged, customers, "customer_id", how="left")

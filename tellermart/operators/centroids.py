@@ -2,6 +2,7 @@
 
 import numpy as np
 
+_CANDIDATES = 4
 _LOCAL_ITERATIONS = 100
 
 
@@ -48,12 +49,17 @@ def silhouette_sum(
 def starting_centres(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    """``k`` centres for weighted points: a k-means++ draw, moved until they settle."""
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(points[:, random.choice(len(odds), p=odds / odds.sum())])
-        odds = weights * squared_distances(points, np.array(chosen)).min(axis=0)
-    centres = np.array(chosen)
+    """``k`` centres for weighted points: a greedy k-means++ draw, moved until they settle."""
+
+    def draw(odds: np.ndarray, count: int) -> np.ndarray:
+        return points.T[random.choice(len(odds), count, p=odds / odds.sum())]
+
+    centres = draw(weights, 1)
+    while len(centres) < k:
+        gaps = squared_distances(points, centres).min(axis=0)
+        candidates = draw(weights * gaps, _CANDIDATES)
+        errors = (np.minimum(gaps, squared_distances(points, candidates)) * weights).sum(axis=1)
+        centres = np.vstack([centres, candidates[errors.argmin()]])
     for _ in range(_LOCAL_ITERATIONS):
         moved = cluster_means(cluster_sums(points, centres, weights), centres)
         if np.array_equal(moved, centres):

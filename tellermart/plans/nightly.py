@@ -34,9 +34,17 @@ class Feeds(NamedTuple):
 
 
 def run_nightly_refresh(
-    output: TableStore, loaded: Mart, feeds: Feeds, run_time: datetime
+    output: TableStore,
+    loaded: Mart,
+    feeds: Feeds,
+    run_time: datetime,
+    accept_new_customers: bool = False,
 ) -> DataFrame:
-    """Refresh with what arrived before ``run_time``, as of the day before. Returns key figures."""
+    """Refresh with what arrived before ``run_time``, as of the day before. Returns key figures.
+
+    A transaction must name a customer of the loaded mart or, with ``accept_new_customers``, one
+    that the customer feed has added.
+    """
     as_of, stamp = run_time.date() - timedelta(days=1), run_time.isoformat()
     cleaned_store = output.child(CLEANED_MART)
     last_run = cleaned_store.marks.get("run_time", "")
@@ -44,7 +52,7 @@ def run_nightly_refresh(
         raise ValueError(f"the mart was refreshed at {last_run} and can't go back to {stamp}")
 
     if stamp != last_run:
-        merged = _merge_feeds(output, loaded, feeds, run_time)
+        merged = _merge_feeds(output, loaded, feeds, run_time, accept_new_customers)
         _clean(cleaned_store, loaded, merged, run_time)
     published = kpi_store(output, as_of)
     if published.marks.get("run_time") != stamp:
@@ -53,7 +61,7 @@ def run_nightly_refresh(
 
 
 def _merge_feeds(
-    output: TableStore, loaded: Mart, feeds: Feeds, run_time: datetime
+    output: TableStore, loaded: Mart, feeds: Feeds, run_time: datetime, accept_new_customers: bool
 ) -> dict[Table, TableStore]:
     """Merge each feed into a store of its own, side by side."""
     stores = {
@@ -64,10 +72,11 @@ def _merge_feeds(
     loans = UpsertJob(stores[LOANS], LOANS)
     customers = UpsertJob(stores[CUSTOMERS], CUSTOMERS, checked=True)
     jobs = {
-        "transactions": partial(merge_files, stores[TRANSACTIONS], opening, lines),
         "loans": partial(loans.run, opening.loans, feeds.loan_updates, [run_time]),
         "customers": partial(customers.run, opening.customers, feeds.customer_updates, [run_time]),
     }
+    known = jobs.pop("customers")() if accept_new_customers else None
+    jobs["transactions"] = partial(merge_files, stores[TRANSACTIONS], opening, lines, known)
     run_concurrently(output.spark, jobs)
     return stores
 

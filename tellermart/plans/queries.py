@@ -76,12 +76,16 @@ def nightly_refresh_run(
     data_dir: str,
     output_dir: str | None = None,
     run_time: datetime = defaults.REFRESH_TIME,
+    accept_new_customers: bool = False,
 ) -> DataFrame:
-    """Merge the feeds, clean the mart and publish the KPIs, resuming after a stop."""
+    """Merge the feeds, clean the mart and publish the KPIs, resuming after a stop.
+
+    Transactions of customers who came by the feed are quarantined, unless ``accept_new_customers``.
+    """
     feeds = Feeds(
         read_extract_lines(spark, data_dir),
         read_table(spark, data_dir, LOAN_UPDATES),
         read_table(spark, data_dir, CUSTOMER_UPDATES),
     )
-    output = open_output(spark, output_dir)
-    return run_nightly_refresh(output, Mart.open(spark, data_dir), feeds, run_time)
+    mart, output = Mart.open(spark, data_dir), open_output(spark, output_dir)
+    return run_nightly_refresh(output, mart, feeds, run_time, accept_new_customers)

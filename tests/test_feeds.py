@@ -3,6 +3,7 @@
 import os
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,19 @@ def test_fields_are_unquoted_typed_and_defaulted(spark, store):
     assert loaded.select(*extract_lines.FIELDS).collect() == [expected]
 
 
+def test_quoting_is_accepted_exactly_where_it_can_be_written_back(spark):
+    texts = ["".join(signs) for size in range(7) for signs in product('a",', repeat=size)]
+    meanings = {'"' + text.replace('"', '""') + '"': text for text in texts}
+    meanings |= {text: text for text in texts if set(text) <= {"a"}}
+
+    lines = lines_of(spark, ("a.csv", "2026-04-02", [rows.csv_line(channel=t) for t in texts]))
+    judged = extract_lines.judge_lines(lines).orderBy("line_no").collect()[1:]
+    assert [(row.verdict, row.channel) for row in judged] == [
+        ("accepted", meanings[text] or None) if text in meanings else ("malformed", None)
+        for text in texts
+    ]
+
+
 def test_text_files_are_numbered_across_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     files = {"a.csv": [f"line {number}" for number in range(400)], "b.csv": ["head", "", "tail"]}
