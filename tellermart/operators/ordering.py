@@ -46,6 +46,14 @@ def with_position(
     )
 
 
+def with_file_position(rows: DataFrame, *within: str) -> DataFrame:
+    """:func:`with_position` in the order of the files that the rows were just read from."""
+    origin = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    return with_position(rows.withColumn("_origin", origin), ["_origin"], within).drop("_origin")
+
+
 def with_standing(
     rows: DataFrame, score: str, tie_break: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:

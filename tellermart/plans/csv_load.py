@@ -11,7 +11,7 @@ from tellermart.cleaning.impute import apply_defaults
 from tellermart.functions.aggregates import money_total, total
 from tellermart.functions.dates import timestamp_literal
 from tellermart.mart import Mart, Stage
-from tellermart.operators.ordering import with_position
+from tellermart.operators.ordering import with_file_position, with_position
 from tellermart.operators.reshape import stack_named
 from tellermart.session import run_concurrently
 from tellermart.sources import schemas
@@ -99,7 +99,12 @@ def _path(csv_dir: str, table: Table) -> str:
 
 
 def _with_audit_columns(rows: DataFrame, table: Table, loaded_at: datetime) -> DataFrame:
-    if table.key not in rows.columns:
+    created_at = timestamp_literal(loaded_at)
+    if table in schemas.RELOADED_TABLES:
+        # Each repeat of an id is a microsecond later, so the first in the files is the first load.
+        rows = with_file_position(rows, table.key)
+        created_at = F.timestamp_add("MICROSECOND", "rows_before", created_at)
+    elif table.key not in rows.columns:
         rows = with_position(rows, rows.columns).withColumn(table.key, F.col("rows_before") + 1)
     never = F.lit(None).cast("timestamp_ntz")
-    return rows.withColumns({"created_at": timestamp_literal(loaded_at), "updated_at": never})
+    return rows.withColumns({"created_at": created_at, "updated_at": never})

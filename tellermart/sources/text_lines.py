@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellermart.operators.ordering import with_position
+from tellermart.operators.ordering import with_file_position
 from tellermart.sources.files import Folder
 from tellermart.sources.parquet import read_table
 from tellermart.sources.schemas import EXTRACT_LINES
@@ -20,17 +20,12 @@ def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files in a folder, which count as received when they were last changed.
-
-    A large file is read and numbered by many tasks.
-    """
+    """Every line of the files in a folder, which count as received when they were last changed."""
     lines = spark.read.text(folder).select(
         "_metadata.file_name",
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("raw_line"),
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
     )
-    numbered = with_position(lines, ["file_block_start", "read_order"], within=["file_name"])
     line_no = (F.col("rows_before") + 1).cast("int")
-    return numbered.withColumn("line_no", line_no).select(*EXTRACT_LINES.columns)
+    numbered = with_file_position(lines, "file_name").withColumn("line_no", line_no)
+    return numbered.select(*EXTRACT_LINES.columns)

@@ -8,7 +8,7 @@ from tellermart import Mart
 from tellermart.plans.csv_load import export_extracts, load_extracts, read_extract
 from tellermart.plans.queries import mart_csv_load
 from tellermart.sources.csv import Lines, read_csv, write_csv
-from tellermart.sources.schemas import BRANCHES, MART_TABLES, PERFORMANCE
+from tellermart.sources.schemas import BRANCHES, CARDS, MART_TABLES, PERFORMANCE
 from tests.support.comparison import assert_same_rows, values
 
 # Made-up extract lines, some of them broken on purpose.
@@ -78,6 +78,16 @@ def test_a_source_extract_gets_audit_columns_and_defaults(spark, tmp_path):
     assert (branch.is_active, branch.created_at) == (1, loaded_at)
 
 
+def test_the_first_of_repeated_ids_in_a_source_extract_counts(spark, tmp_path):
+    header = ",".join(list(CARDS.columns)[:-1])
+    for name, points in {"a.csv": [7, 3, 9], "b.csv": [1] * 50}.items():
+        lines = [f"K1,C1,Standard,10,5,0.5,2025-01-01,Current,{n},1,0" for n in points]
+        (tmp_path / name).write_text("\n".join([header, *lines]))
+    cards = read_extract(spark, str(tmp_path), CARDS, datetime(2026, 4, 1))
+    [card] = Mart.of({CARDS: cards}).deduplicated().cards.collect()
+    assert (cards.count(), card.reward_points, card.created_at) == (53, 7, datetime(2026, 4, 1))
+
+
 def test_branch_figures_without_row_ids_are_numbered(spark, tmp_path):
     path = tmp_path / "figures.csv"
     lines = [f"B1,2026-0{month},9,10,0.9,,,5,3,,,,TX,South" for month in (3, 1, 2)]
