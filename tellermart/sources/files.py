@@ -17,6 +17,11 @@ class Folder:
         self._root = self._path_type(self.location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, for readers that don't know Spark's default file system."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def path(self, name: str) -> str:
         """The location of an entry."""
         return f"{self.location}/{name}"

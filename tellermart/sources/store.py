@@ -88,9 +88,9 @@ class TableStore:
     @contextmanager
     def commit(self, **marks: Mark) -> Iterator[Commit]:
         """Publish the block's writes and ``marks`` together, unless the block raises."""
-        commit = Commit(self)
+        commit = Commit(self, marks)
         yield commit
-        self._publish(commit.tables, marks)
+        self._publish(commit.tables, commit.marks)
 
     def _publish(self, tables: dict[str, StoredTable], new_marks: Mapping[str, Mark]) -> None:
         marks = {**self.marks, **new_marks}
@@ -105,8 +105,9 @@ class TableStore:
 class Commit:
     """Writes that wait to be published. Each returns the rows that it wrote, read back."""
 
-    def __init__(self, store: TableStore) -> None:
+    def __init__(self, store: TableStore, marks: Mapping[str, Mark]) -> None:
         self.store = store
+        self.marks = dict(marks)
         self.tables = dict(store.tables)
 
     def read(self, name: str) -> DataFrame:
