@@ -1,8 +1,8 @@
 """Toxicity as the likelihood ratio of two interpolated Kneser-Ney models, toxic and ordinary.
 
 Both models are built on the Kneser-Ney counts of the two classes together. An expression's count is
-divided between them as its documents are, if that differs significantly from how its shorter
-suffix is divided. Rare and neutral expressions share the division of that backoff instead, so
+divided between them as its documents are, if that differs significantly from what its context and
+its shorter suffix predict. Rare and neutral expressions back off to that shared prediction, so
 chance differences between the classes don't add up to a score.
 
 Tokens are pieces of words, so that inflected and compounded insults share their first token.
@@ -189,15 +189,18 @@ def _estimate(
     overall = pieces[["ordinary", "toxic"]].to_numpy().sum(axis=0) + 1
     shares = np.repeat(overall[:, None] / overall.sum(), len(index), axis=1)
     probabilities, backoffs = np.full_like(shares, unknown), np.ones_like(shares)
+    contexts = np.zeros(len(index), int)
 
     for _, level in counts.groupby("size"):
         gram, suffix, context = (index.get_indexer(level[x]) for x in ("gram", "suffix", "context"))
         holders = level[["ordinary", "toxic"]].to_numpy().T
-        shares[:, gram] = _division(holders, shares[:, suffix], settings.min_evidence)
+        contexts[gram] = context
+        expected = shares[:, context] * shares[:, suffix] / shares[:, contexts[suffix]]
+        shares[:, gram] = _division(holders, expected / expected.sum(axis=0), settings.min_evidence)
         discounted = level["count"].to_numpy() - settings.discount
         handed_down = level["total"].to_numpy() - np.bincount(context, discounted)[context]
         for share, probability, backoff in zip(shares, probabilities, backoffs):
-            own, rest = discounted * share[gram], handed_down * share[0]
+            own, rest = discounted * share[gram], handed_down * share[context]
             total = np.bincount(context, own)[context] + rest
             probability[gram] = (own + rest * probability[suffix]) / total
             backoff[context] = rest / total
