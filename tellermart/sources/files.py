@@ -30,6 +30,10 @@ class Folder:
         """Whether an entry exists."""
         return self._files.exists(self._entry(name))
 
+    def names(self) -> list[str]:
+        """The names of the folder's entries, in order."""
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+
     def count_numbered(self, name_of: Callable[[int], str]) -> int:
         """How many entries of a gapless series from 1 exist, found without listing them all."""
         missing = 1

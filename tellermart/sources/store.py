@@ -1,15 +1,18 @@
 """An output folder whose tables change together or not at all.
 
-Every write goes to a new subfolder, ``<table>/version=<n>-<token>``. It becomes visible when a
-small manifest, ``_commits/<n>.json``, lists it. A run that stops before that leaves the earlier
+Every write goes to a new subfolder, ``<table>/_parts/version=<n>-<token>``. It becomes visible when
+a small manifest, ``_commits/<n>.json``, lists it. A run that stops before that leaves the earlier
 state untouched, and nothing is ever overwritten or removed. A store has one writer at a time.
+
+Readers skip folders that begin with an underscore, so a plain read of ``<table>`` can't mix old,
+unfinished and current rows. Use :meth:`TableStore.read`, ``create_views`` or ``paths``.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -76,6 +79,11 @@ class TableStore:
         """The folders that now make up a table, for tools that read files directly."""
         return [f"{self.location}/{name}/{part}" for part in self.tables[name].parts]
 
+    def create_views(self) -> None:
+        """Make each table, as it is now, a temporary view of its name, for Spark SQL."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Commit new content for one table and return it as written."""
         with self.commit() as commit:
@@ -122,7 +130,7 @@ class Commit:
         file_format: str = "parquet",
     ) -> DataFrame:
         """Make ``rows`` the whole table."""
-        part = f"version={self.store.version + 1}-{uuid4().hex[:8]}"
+        part = f"_parts/version={self.store.version + 1}-{uuid4().hex[:8]}"
         path = f"{self.store.location}/{name}/{part}"
         if file_format == "csv":
             write_csv(rows, path)
@@ -150,6 +158,20 @@ class Commit:
         self.tables[name] = earlier.with_parts(earlier.parts + self.tables[name].parts)
         return written
 
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Iterable[object]
+    ) -> DataFrame:
+        """Make ``rows`` all that the table holds for some days or months, the ``values``."""
+        earlier = self.tables[name].parts if name in self.tables else []
+        written = self.replace(name, rows.hint("rebalance", column), column)
+        [part] = self.tables[name].parts
+        entries = Folder(self.store.spark, f"{self.store.location}/{name}/{part}").names()
+        replaced = {f"{column}={value}" for value in values}.union(entries)
+        kept = [old for old in earlier if old.rpartition("/")[2] not in replaced]
+        added = [f"{part}/{entry}" for entry in entries if entry.startswith(f"{column}=")]
+        self.tables[name] = self.tables[name].with_parts(kept + added)
+        return written
+
     def expire(self, name: str, needed: Column) -> None:
         """Take a table's oldest parts off the manifest, up to the first with a ``needed`` row."""
         table = self.tables[name]

@@ -45,7 +45,7 @@ def test_slicers_take_lists_and_ranges(spark, awkward_dir, output_dir):
 def test_a_job_output_can_be_listed_and_shown_in_order(awkward_dir, output_dir, capsys):
     main(["clean_credit_cards", awkward_dir, "--output-dir", output_dir, "--show", "0"])
     main(["show", output_dir])
-    assert f"{output_dir}/credit_cards/version=1-" in capsys.readouterr().out
+    assert f"{output_dir}/credit_cards/_parts/version=1-" in capsys.readouterr().out
     main(["show", output_dir, "credit_cards", "--order-by", "card_id:desc", "--show", "1"])
     assert "|K99 " in capsys.readouterr().out
 

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tellermart import Mart, TableStore
@@ -48,6 +49,22 @@ def test_replacing_a_table_leaves_running_readers_their_files(spark, store):
     assert ids(spark.read.parquet(*store.paths("a"))) == [10, 11]
 
 
+def test_a_plain_read_cannot_mix_versions_and_views_show_the_current_one(spark, store):
+    store.replace("stored_ids", spark.range(2))
+    store.replace("stored_ids", spark.range(3))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(f"{store.location}/stored_ids")
+    store.create_views()
+    assert ids(spark.table("stored_ids")) == [0, 1, 2]
+
+
+def test_only_the_named_partitions_are_replaced_even_by_nothing(spark, store):
+    with store.commit() as commit:
+        commit.replace_partitions("a", spark.range(3).withColumn("day", F.col("id")), "day", [])
+        commit.replace_partitions("a", spark.range(7, 8).withColumn("day", F.lit(1)), "day", [1, 2])
+    assert sorted(store.read("a").collect()) == [(0, 0), (7, 1)]
+
+
 def test_appends_to_a_partitioned_table_keep_column_order_and_types(spark, store):
     for numbers in (spark.range(2), spark.range(0), spark.range(2, 4)):
         with store.commit() as commit:
