@@ -1,9 +1,11 @@
 """The arithmetic of k-means on one block of points, held as a row per feature."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
-_CANDIDATES = 4
-_LOCAL_ITERATIONS = 100
+# The multipliers of the SplitMix64 generator.
+_MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -11,13 +13,14 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([np.square(points - centre[:, None]).sum(axis=0) for centre in centres])
 
 
-def cluster_sums(
-    points: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0
-) -> np.ndarray:
-    """Per centre, over the points nearest to it: their number, squared norms and features."""
-    nearest = squared_distances(points, centres).argmin(axis=0)
-    terms = [np.ones(points.shape[1]), np.square(points).sum(axis=0), *points]
-    return np.column_stack([np.bincount(nearest, term * weights, len(centres)) for term in terms])
+def cluster_sums(points: np.ndarray, runs: Sequence[np.ndarray]) -> np.ndarray:
+    """Per centre of each run, the number, squared norms and features of its nearest points."""
+    terms = np.column_stack([np.ones(points.shape[1]), np.square(points).sum(axis=0), *points])
+    sums = []
+    for centres in runs:
+        nearest = squared_distances(points, centres).argmin(axis=0)
+        sums.append((nearest == np.arange(len(centres))[:, None]).astype(float) @ terms)
+    return np.vstack(sums)
 
 
 def cluster_means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -46,23 +49,30 @@ def silhouette_sum(
     return float(((between - within) / np.maximum(between, within))[sizes[own] > 1].sum())
 
 
-def starting_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """``k`` centres for weighted points: a greedy k-means++ draw, moved until they settle."""
-
-    def draw(odds: np.ndarray, count: int) -> np.ndarray:
-        return points.T[random.choice(len(odds), count, p=odds / odds.sum())]
-
-    centres = draw(weights, 1)
-    while len(centres) < k:
-        gaps = squared_distances(points, centres).min(axis=0)
-        candidates = draw(weights * gaps, _CANDIDATES)
-        errors = (np.minimum(gaps, squared_distances(points, candidates)) * weights).sum(axis=1)
-        centres = np.vstack([centres, candidates[errors.argmin()]])
-    for _ in range(_LOCAL_ITERATIONS):
-        moved = cluster_means(cluster_sums(points, centres, weights), centres)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+def gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each point's squared distance to its nearest centre, or 1 while there is none."""
+    if not len(centres):
+        return np.ones(points.shape[1])
+    return squared_distances(points, centres).min(axis=0)
+
+
+def race(
+    points: np.ndarray, centres: np.ndarray, tickets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each ticket, the winning speed and point of a race that the gaps to the centres weight.
+
+    A point's luck depends only on the ticket and its coordinates. The fastest point of all blocks
+    is thus a draw in proportion to the gaps, however the points are stored.
+    """
+    bits = np.uint64(0)
+    for ingredient in [*points.astype(np.float32).view(np.uint32), tickets[:, None]]:
+        bits = bits ^ ingredient
+        for mixer in _MIXERS:
+            bits = (bits ^ (bits >> 31)) * mixer
+    speeds = gaps(points, centres) / -np.log(((bits >> 12) + 0.5) / 2**52)
+    return speeds.max(axis=1), points.T[speeds.argmax(axis=1)]
+
+
+def errors_with(points: np.ndarray, centres: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """For each candidate, the summed gaps that are left if it joins the centres."""
+    return np.minimum(gaps(points, centres), squared_distances(points, candidates)).sum(axis=1)

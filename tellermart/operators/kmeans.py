@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellermart.operators import centroids
-from tellermart.operators.sampling import uniform
 
 # Tasks get the module's code along with their work, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(centroids)
 
-SEEDING_POINTS = 3_000
+# How many points are drawn for each further starting centre, of which the best is taken.
+CANDIDATES = 4
 MAX_ITERATIONS = 300
 # A run has settled when moving its centres would lower its inertia by less than this share.
 TOLERANCE = 2e-5
@@ -53,26 +53,36 @@ def best_clusterings(
 ) -> dict[int, Clustering]:
     """For each k that doesn't exceed the distinct points, the best of ``starts`` runs.
 
-    ``points`` holds one standardized feature per column and should be cheap to read again. Only
-    the starting centres come from a sample; every run is then fitted to all points.
+    ``points`` holds one standardized feature per column and should be cheap to read again. Every
+    run is seeded from all points and fitted to all points.
     """
     ks = sorted(ks)
-    sample, weights = _seeding_sample(points, max(SEEDING_POINTS, *ks), seed)
-    seeds = [
-        centroids.starting_centres(sample, weights, k, np.random.default_rng([seed, k, start]))
-        for k in ks
-        for start in range(starts)
-        if k <= len(weights)
-    ]
-    # Starts that settled on the same centres in the sample would go on alike.
-    different = {np.unique(centres, axis=0).tobytes(): centres for centres in seeds}
-    runs = refine(points, list(different.values()))
+    seeds = starting_centres(points, ks[-1], starts, seed)
+    runs = refine(points, [centres[:k] for k in ks for centres in seeds if k <= len(centres)])
     best: dict[int, Clustering] = {}
     for run in sorted(runs, key=lambda run: (not run.sizes.all(), run.inertia)):
         best.setdefault(len(run.centres), run)
     return dict(sorted(best.items()))
 
 
+def starting_centres(points: DataFrame, k: int, starts: int, seed: int) -> np.ndarray:
+    """For each start, ``k`` centres by greedy k-means++, or as many as there are distinct points.
+
+    The first few centres of a start are a start for a smaller k. All starts share two passes per
+    centre: one draws candidates, and one finds which of them lowers the error most.
+    """
+    random = np.random.default_rng(seed)
+    seeds = np.empty((starts, 0, len(points.columns)))
+    for number in range(k):
+        tickets = random.integers(2**64, (starts, CANDIDATES if number else 1), np.uint64)
+        candidates = _draw(points, seeds, tickets)
+        if not candidates.size:
+            break
+        best = _errors_with(points, seeds, candidates).argmin(axis=1) if number else 0
+        seeds = np.concatenate([seeds, candidates[np.arange(starts), best, None]], axis=1)
+    return seeds
+
+
 def refine(
     points: DataFrame,
     starts: Sequence[np.ndarray],
@@ -116,9 +126,7 @@ def nearest_centre(features: Sequence[str], centres: Iterable[tuple[int, np.ndar
 
 
 def _assign(points: DataFrame, runs: Sequence[np.ndarray]) -> list[Clustering]:
-    flat = _sum_over_blocks(
-        points, lambda block: np.vstack([centroids.cluster_sums(block, run) for run in runs])
-    )
+    flat = _sum_over_blocks(points, lambda block: centroids.cluster_sums(block, runs))
     ends = np.cumsum([len(centres) for centres in runs])
     clusterings = []
     for centres, sums in zip(runs, np.split(flat.reshape(ends[-1], -1), ends[:-1])):
@@ -132,8 +140,7 @@ def _sum_over_blocks(points: DataFrame, measure: Callable[[np.ndarray], np.ndarr
     """The flattened sum of a fixed-size array that ``measure`` gives for each block of points."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
-        sums = np.ravel(sum(map(measure, blocks), 0.0))
+        sums = np.ravel(sum((measure(np.stack(batch.columns)) for batch in batches), 0.0))
         yield pa.record_batch({"slot": np.arange(sums.size), "value": sums})
 
     partial_sums = points.mapInArrow(sum_partition, "slot bigint, value double")
@@ -141,23 +148,24 @@ def _sum_over_blocks(points: DataFrame, measure: Callable[[np.ndarray], np.ndarr
     return np.array([value for _, value in sorted(slots)])
 
 
-def _seeding_sample(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct points, and how many points each stands for.
+def _draw(points: DataFrame, seeds: np.ndarray, tickets: np.ndarray) -> np.ndarray:
+    """For each start and ticket, a point drawn in proportion to its gap to the start's centres."""
 
-    This is a priority sample (Duffield, Lund and Thorup 2007) that favours points far from the
-    mean (Bachem, Lucic and Krause 2018), so that a small, remote cluster is not missed.
-    """
-    features = points.columns
-    remoteness = len(features) + sum(F.col(name) * F.col(name) for name in features)
-    draw = uniform(seed, *(F.col(name).cast("float") for name in features))
-    drawn = (
-        points.groupBy(*features)
-        .count()
-        .withColumns({"remote": remoteness, "priority": F.col("count") * remoteness / draw})
-        .orderBy(F.desc("priority"), *features)
-        .limit(size + 1)
-        .toArrow()
-    )
-    cutoff = drawn["priority"][size].as_py() if drawn.num_rows > size else 0.0
-    *sample, copies, remote, _ = (column.to_numpy()[:size] for column in drawn.columns)
-    return np.array(sample), np.maximum(copies, cutoff / remote)
+    def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (np.stack(batch.columns) for batch in batches):
+            heats = [centroids.race(block, *start) for start in zip(seeds, tickets)]
+            speeds, fastest = map(np.concatenate, zip(*heats))
+            columns = {"slot": np.arange(tickets.size), "speed": speeds, "point": fastest.tolist()}
+            yield pa.record_batch(columns)
+
+    finalists = points.mapInArrow(winners, "slot bigint, speed double, point array<double>")
+    drawn = finalists.where(F.col("speed") > 0).groupBy("slot").agg(F.max_by("point", "speed"))
+    coordinates = [point for _, point in sorted(drawn.collect())]
+    return np.reshape(coordinates, (len(seeds), -1, len(points.columns)))
+
+
+def _errors_with(points: DataFrame, seeds: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    def errors(block: np.ndarray) -> np.ndarray:
+        return np.array([centroids.errors_with(block, *start) for start in zip(seeds, candidates)])
+
+    return _sum_over_blocks(points, errors).reshape(len(seeds), -1)

@@ -1,5 +1,7 @@
 """Customer clusters against plain single-machine k-means."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -71,6 +73,36 @@ def test_the_sweep_is_as_good_as_independent_runs(spark, sample_dir):
         assert row.inertia == pytest.approx(best_inertia(points, row.k, 10), rel=0.02)
 
 
+@pytest.mark.parametrize(
+    ("query", "starts"),
+    [
+        (queries.customer_cluster_assignments, {4: 15}),
+        (queries.customer_cluster_sweep, dict.fromkeys(range(2, 9), 10)),
+    ],
+)
+def test_every_start_is_fitted_to_all_points(spark, sample_dir, monkeypatch, query, starts):
+    refine, seeds, runs = kmeans.refine, [], []
+
+    def watched(points, centres):
+        seeds.extend(centres)
+        runs.extend(refine(points, centres))
+        return runs
+
+    monkeypatch.setattr(kmeans, "refine", watched)
+    query(spark, sample_dir)
+    _, points = customer_points(spark, sample_dir)
+    assert Counter(len(run.centres) for run in runs) == starts
+    assert {run.sizes.sum() for run in runs} == {len(points)}
+    assert distances(points, np.vstack(seeds)).min(axis=0) == pytest.approx(0)
+
+
+def test_starting_centres_do_not_depend_on_the_partitions(spark):
+    points = np.random.default_rng(3).normal(size=(500, 2))
+    frame = spark.createDataFrame(points.tolist(), "x double, y double")
+    one, many = (kmeans.starting_centres(frame.repartition(n), 3, 5, seed=1) for n in (1, 7))
+    assert np.array_equal(one, many) and len(np.unique(one, axis=0)) == 5
+
+
 def test_the_silhouette_equals_that_from_all_pairs(spark):
     points = np.vstack([np.random.default_rng(1).normal(size=(60, 2)), [[40.0, 40.0]]])
     frame = spark.createDataFrame(points.tolist(), "x double, y double")
