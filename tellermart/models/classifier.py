@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellermart.functions.aggregates import total
+from tellermart.operators.sampling import uniform
 from tellermart.session import run_concurrently
 from tellermart.sources.scratch import cached
 
 # A light penalty keeps the weights of rare categories, and of tiny training sets, finite.
 REGULARIZATION = 1e-4
 TOLERANCE = 1e-3
+ROWS_PER_OUTCOME = 1_000_000
 
 
 class Scoring(NamedTuple):
@@ -36,25 +38,37 @@ def log_amount(value: Column | str) -> Column:
     return F.log1p(F.greatest(value, F.lit(0)))
 
 
-def fit_probability(training: DataFrame, features: Sequence[Column], label: str) -> Column:
+def fit_probability(
+    training: DataFrame,
+    features: Sequence[Column],
+    label: str,
+    key: str,
+    rows_per_outcome: int = ROWS_PER_OUTCOME,
+) -> Column:
     """Learn the chance that ``label`` is 1, and return it as an expression over the features.
 
-    A null feature counts as 0. If the training rows don't show both outcomes there is nothing to
-    learn, and every record gets their rate.
+    An outcome with more than ``rows_per_outcome`` rows is sampled down to about that many by a hash
+    of ``key``, and weighted up again, so the chances stay true. A null feature counts as 0. If the
+    rows don't show both outcomes there is nothing to learn, and every record gets their rate.
     """
-    rate = training.agg(F.avg(label)).first()[0] or 0.0
-    if rate in (0.0, 1.0):
-        return F.lit(rate)
+    counts = dict(training.groupBy(label).count().collect())
+    if len(counts) < 2:
+        return F.lit(float(1 in counts))
+    weight = F.lit([max(counts[outcome] / rows_per_outcome, 1.0) for outcome in (0, 1)])
     inputs = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    examples = training.select(label, array_to_vector(F.array(*inputs)).alias("features"))
+    examples = (
+        training.withColumn("weight", weight[F.col(label)])
+        .where(uniform(0, key) * F.col("weight") <= 1)
+        .select(label, "weight", array_to_vector(F.array(*inputs)).alias("features"))
+    )
     # With few features, Newton steps need a tenth of the passes that LogisticRegression takes.
     learner = GeneralizedLinearRegression(
         family="binomial", labelCol=label, regParam=REGULARIZATION, tol=TOLERANCE
     )
     with cached(examples):
-        model = learner.fit(examples)
-    weighted = (float(weight) * value for weight, value in zip(model.coefficients, inputs))
-    return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+        model = learner.setWeightCol("weight").fit(examples)
+    terms = (float(factor) * value for factor, value in zip(model.coefficients, inputs))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def ranking_quality(scored: DataFrame, label: str, score: str, baseline: str) -> DataFrame:
@@ -64,7 +78,9 @@ def ranking_quality(scored: DataFrame, label: str, score: str, baseline: str) ->
     """
 
     def area_under_curve(column: str) -> float:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=column, labelCol=label)
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol=column, labelCol=label, numBins=0
+        )
         return evaluator.evaluate(scored.select(label, F.col(column).cast("double")))
 
     rankings = {"auc": score, "baseline_auc": baseline}

@@ -40,7 +40,8 @@ def score_loans(loans: DataFrame, customers: DataFrame, as_of: date, test_from:
     examples = materialize(lookup(active, borrowers, "customer_id"))
 
     in_training = F.col("data_split") == "train"
-    probability = fit_probability(examples.where(in_training), _features(as_of), "is_bad")
+    training = examples.where(in_training)
+    probability = fit_probability(training, _features(as_of), "is_bad", "loan_id")
     scored = examples.withColumn("probability", probability)
     return Scoring(
         scored.select("loan_id", "data_split", "is_bad", "probability"),

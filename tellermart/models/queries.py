@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellermart import defaults
 from tellermart.mart import Mart
 from tellermart.models import segmentation
+from tellermart.models.classifier import ROWS_PER_OUTCOME
 from tellermart.models.loan_default import score_loans
 from tellermart.models.transaction_fraud import score_transactions
 from tellermart.sources.store import open_output
@@ -68,10 +69,16 @@ def transaction_fraud_scoring(
     data_dir: str,
     output_dir: str | None = None,
     score_from: date = defaults.FRAUD_SCORE_FROM,
+    rows_per_outcome: int = ROWS_PER_OUTCOME,
 ) -> DataFrame:
-    """Write a fraud score for every recent transaction, and how well the scores rank them."""
+    """Write a fraud score for every recent transaction, and how well the scores rank them.
+
+    The model is fitted to a weighted sample if an outcome has more than ``rows_per_outcome`` rows.
+    """
     mart = Mart.open(spark, data_dir).deduplicated()
-    results = score_transactions(mart.transactions, mart.flags, mart.customers, score_from)
+    results = score_transactions(
+        mart.transactions, mart.flags, mart.customers, score_from, rows_per_outcome
+    )
     with open_output(spark, output_dir).commit() as commit:
         commit.replace("fraud_model_quality", results.quality)
         return commit.replace("fraud_scores", results.scores)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tellermart import policy
 from tellermart.functions import rules
 from tellermart.models.classifier import (
+    ROWS_PER_OUTCOME,
     Scoring,
     fit_probability,
     log_amount,
@@ -22,11 +23,19 @@ TRANSACTION_FACTS = ("customer_id", "transaction_date", "transaction_type", "cha
 
 
 def score_transactions(
-    transactions: DataFrame, flags: DataFrame, customers: DataFrame, score_from: date
+    transactions: DataFrame,
+    flags: DataFrame,
+    customers: DataFrame,
+    score_from: date,
+    rows_per_outcome: int = ROWS_PER_OUTCOME,
 ) -> Scoring:
-    """Score the transactions from ``score_from`` on, with a model learned from all earlier ones."""
+    """Score every transaction from ``score_from`` on, with a model learned from the earlier ones.
+
+    Features come from all transactions. The fit sees about ``rows_per_outcome`` of each outcome at
+    most, which in practice means every confirmed fraud and a weighted sample of the rest.
+    """
     confirmed = flags.where(rules.is_confirmed()).select("transaction_id").distinct()
-    labelled = materialize(
+    labelled = (
         transactions.select("transaction_id", *TRANSACTION_FACTS)
         .join(confirmed.withColumn("is_confirmed", F.lit(1)), "transaction_id", "left")
         .fillna({"is_confirmed": 0})
@@ -35,7 +44,9 @@ def score_transactions(
     examples = materialize(lookup(labelled, context, "customer_id", "transaction_date"))
 
     in_training = F.col("transaction_date") < score_from
-    probability = fit_probability(examples.where(in_training), _features(), "is_confirmed")
+    probability = fit_probability(
+        examples.where(in_training), _features(), "is_confirmed", "transaction_id", rows_per_outcome
+    )
     scored = examples.where(~in_training).withColumn("score", probability)
     return Scoring(
         scored.select("transaction_id", "transaction_type", "is_confirmed", "score"),

@@ -38,7 +38,7 @@ def test_loan_scores_are_calibrated_and_beat_the_risk_tier(spark, large_dir, out
     area = area_under_curve(test.probability, test.is_bad)
     assert area > area_under_curve(test.risk_tier, test.is_bad) + 0.03
     reported = TableStore(spark, output_dir).read("loan_model_quality").first()
-    assert (reported.records, reported.auc) == (len(test), pytest.approx(area, abs=0.005))
+    assert (reported.records, reported.auc) == (len(test), pytest.approx(area, abs=1e-9))
 
 
 def test_fraud_scores_beat_the_amount(spark, large_dir, output_dir):
@@ -50,7 +50,18 @@ def test_fraud_scores_beat_the_amount(spark, large_dir, output_dir):
     area = area_under_curve(table.score, table.is_confirmed)
     assert area > area_under_curve(table.amount, table.is_confirmed) + 0.03
     reported = TableStore(spark, output_dir).read("fraud_model_quality").first()
-    assert (reported.records, reported.auc) == (len(table), pytest.approx(area, abs=0.005))
+    assert (reported.records, reported.auc) == (len(table), pytest.approx(area, abs=1e-9))
+
+
+def test_a_weighted_sample_keeps_fraud_scores_ranked_and_calibrated(spark, large_dir):
+    whole, sampled = (
+        queries.transaction_fraud_scoring(spark, large_dir, rows_per_outcome=bound).toPandas()
+        for bound in (10**9, 20_000)
+    )
+    assert set(sampled.transaction_id) == set(whole.transaction_id)
+    assert sampled.score.mean() == pytest.approx(whole.score.mean(), rel=0.2)
+    areas = [area_under_curve(table.score, table.is_confirmed) for table in (whole, sampled)]
+    assert areas[1] == pytest.approx(areas[0], abs=0.01) and areas[0] != areas[1]
 
 
 def test_loan_scores_ignore_balances_and_later_outcomes(awkward_mart, awkward_dir):
