@@ -3,12 +3,20 @@
 A job that ends in a summary aggregates its facts per key first and can use a plain join.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Ids of a few dozen bytes each, so the broadcast stays around a hundred megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_CATEGORIES = 10_000
+# Blocks of eight 64-bit words. This many let one stranger in a thousand through with 64 million
+# keys and one in ten with 180 million.
+MAX_BLOOM_BLOCKS = 2_000_000
+
+_BLOCK_WORDS = 8
+_KEYS_PER_BLOCK = 32
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -45,12 +53,13 @@ def prefilter(
 ) -> DataFrame:
     """Drop, while scanning, rows that a later join with ``wanted`` on ``key`` would not match.
 
-    This counts ``wanted`` right away, so it should be cheap to read. If it is too large to
-    broadcast, ``rows`` come back whole and the later join does all the work.
+    This counts ``wanted`` right away, so it should be cheap to read. If its keys are too many to
+    broadcast, a Bloom filter of them is sent instead, which lets a few other rows through.
     """
     keys = wanted.select(key)
-    if keys.count() > max_keys:
-        return rows
+    count = keys.count()
+    if count > max_keys:
+        return rows.where(_passes_bloom_filter(key, keys, count))
     # Unlike a semi join, a condition is pushed below a deduplication by the same key.
     return rows.where(F.col(key).isin(F.broadcast(keys.toDF("_wanted"))))
 
@@ -58,3 +67,25 @@ def prefilter(
 def sparse_lookup(facts: DataFrame, large: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """:func:`lookup` in a table much larger than the facts, such as flags in transactions."""
     return lookup(facts, prefilter(large, facts, key), key, how=how)
+
+
+def _passes_bloom_filter(key: str, keys: DataFrame, count: int) -> Column:
+    """A split-block Bloom filter: a key picks a block, and sets one bit in each of its words."""
+    blocks = min(ceil(count / _KEYS_PER_BLOCK), MAX_BLOOM_BLOCKS)
+
+    def place(value: Column) -> tuple[Column, dict[str, Column]]:
+        bits = {
+            f"_word_{word}": F.call_function(
+                "shiftleft", F.lit(1).cast("long"), F.hash(F.xxhash64(value), F.lit(word))
+            )
+            for word in range(_BLOCK_WORDS)
+        }
+        return F.pmod(F.xxhash64(value), F.lit(blocks)), bits
+
+    block, bits = place(F.col(key))
+    words = keys.groupBy(block.alias("_block")).agg(*(F.bit_or(bits[x]).alias(x) for x in bits))
+    block, bits = place(F.col(key).outer())
+    matching = F.broadcast(words).where(F.col("_block") == block)
+    for word, bit in bits.items():
+        matching = matching.where(F.col(word).bitwiseAND(bit) != 0)
+    return matching.exists()
