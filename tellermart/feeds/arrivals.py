@@ -1,5 +1,6 @@
-"""Cutting a feed into batches by when its rows arrived, and remembering how far a job got."""
+"""Cutting a feed into batches by when its rows arrived, and remembering what a job took in."""
 
+import json
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tellermart.functions.dates import timestamp_literal
 from tellermart.sources.store import Mark, TableStore
 
-_PROGRESS = "arrived_before"
+_TAKEN_IN = "deliveries"
+_STAMPS = ("created_at", "updated_at")
 _BEFORE_ANY_ARRIVAL = datetime(1900, 1, 1)
 
 
@@ -31,12 +33,27 @@ def arrived_between(feed: DataFrame, start: datetime | None, end: datetime) -> D
 
 
 def pending_batches(
-    store: TableStore, feed: DataFrame, cutoffs: Iterable[datetime]
+    store: TableStore, feed: DataFrame, key: str, cutoffs: Iterable[datetime]
 ) -> Iterator[tuple[DataFrame, dict[str, Mark]]]:
-    """The batches that the store hasn't taken in yet, each with the marks to commit it with."""
-    done = store.marks.get(_PROGRESS)
-    start = datetime.fromisoformat(done) if done else None
-    for end in sorted(cutoffs):
-        if start is None or end > start:
-            yield arrived_between(feed, start, end), {_PROGRESS: end.isoformat()}
-            start = end
+    """What the store hasn't taken in before each cutoff, with the marks to commit each batch with.
+
+    The store remembers a checksum of each day's delivery. A day that has gained rows since, however
+    old their stamps, is offered again as a whole, so taking a row in must be safe to repeat.
+    A store's first batch is offered even if it is empty.
+    """
+    cutoffs = sorted(cutoffs)
+    arrived = arrived_between(feed, None, cutoffs[-1])
+    day = F.col("created_at").cast("date").cast("string")
+    identity = F.xxhash64(key, *(name for name in feed.columns if name in _STAMPS))
+    checksum = F.xxhash64(F.count("*"), F.sum(identity.cast("decimal(38,0)")))
+    deliveries = arrived.groupBy(day).agg(checksum, F.max("created_at")).collect()
+
+    taken = json.loads(store.marks.get(_TAKEN_IN, "{}"))
+    for end in cutoffs:
+        complete = {name: content for name, content, latest in deliveries if latest < end}
+        due = dict(complete.items() - taken.items())
+        if due or _TAKEN_IN not in store.marks:
+            taken |= due
+            start = datetime.fromisoformat(min(due)) if due else None
+            batch = arrived_between(arrived, start, end).where(day.isin(list(due)))
+            yield batch, {_TAKEN_IN: json.dumps(taken)}

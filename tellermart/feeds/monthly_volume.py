@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellermart.feeds.arrivals import pending_batches
-from tellermart.feeds.running_totals import accumulate
 from tellermart.functions import rules
 from tellermart.functions.dates import month_label
 from tellermart.operators.dedup import first_loads
 from tellermart.operators.joins import prefilter
+from tellermart.operators.reshape import add_up, stack
 from tellermart.sources.schemas import TRANSACTIONS
 from tellermart.sources.store import Mark, TableStore
 
@@ -35,19 +35,31 @@ def monthly_volume(transactions: DataFrame) -> DataFrame:
 
 
 def apply_load(store: TableStore, load: DataFrame, **marks: Mark) -> None:
-    """Add a load's transactions to their months, except those that an earlier load delivered."""
+    """Add a load's transactions to their months, except those that an earlier load delivered.
+
+    If a load lands after one with later stamps, it takes back what that one had counted for them.
+    """
     key = TRANSACTIONS.key
-    new = first_loads(load, key).select(key, "transaction_date", "amount", "status", "created_at")
+    load = load.select(key, "transaction_date", "amount", "status", "created_at")
+    counted = load.limit(0)
     if COUNTED_TABLE in store.tables:
-        counted = prefilter(store.read(COUNTED_TABLE).select(key), load, key)
-        new = new.join(counted, key, "left_anti")
+        counted = first_loads(prefilter(store.read(COUNTED_TABLE), load, key), key)
+    before = counted.select(key, F.struct(*load.columns).alias("replaces"))
+    stands = F.col("replaces.created_at") <= F.col("created_at")
+    new = first_loads(load, key).join(before, key, "left").where(~stands.eqNullSafe(True))
     with store.commit(**marks) as commit:
-        increments = monthly_volume(commit.append(COUNTED_TABLE, new))
-        accumulate(commit, VOLUME_TABLE, increments, "txn_month")
+        added = commit.append(COUNTED_TABLE, new)
+        replaced = monthly_volume(added.select("replaces.*"))
+        taken_back = replaced.withColumns({name: -F.col(name) for name in replaced.columns[1:]})
+        changes = [monthly_volume(added), taken_back]
+        if VOLUME_TABLE in store.tables:
+            changes.append(store.read(VOLUME_TABLE))
+        volume = add_up(stack(changes), "txn_month")
+        commit.replace(VOLUME_TABLE, volume.where(F.col("txn_count") > 0))
 
 
 def refresh(store: TableStore, transactions: DataFrame, cutoffs: Iterable[datetime]) -> DataFrame:
     """Apply the loads that end at ``cutoffs`` and aren't applied yet. Returns the stored table."""
-    for load, marks in pending_batches(store, transactions, cutoffs):
+    for load, marks in pending_batches(store, transactions, TRANSACTIONS.key, cutoffs):
         apply_load(store, load, **marks)
     return store.read(VOLUME_TABLE)

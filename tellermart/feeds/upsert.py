@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tellermart.feeds.arrivals import pending_batches
 from tellermart.operators.dedup import latest_versions
+from tellermart.operators.joins import prefilter
 from tellermart.quality.values import broken_checks
 from tellermart.sources.schemas import Table
 from tellermart.sources.store import Mark, TableStore
@@ -57,7 +58,7 @@ class UpsertJob:
     def run(self, records: DataFrame, feed: DataFrame, cutoffs: Iterable[datetime]) -> DataFrame:
         """Apply what arrived before each cutoff and isn't applied yet. Returns the stored table."""
         self.start_from(records)
-        for batch, marks in pending_batches(self.store, feed, cutoffs):
+        for batch, marks in pending_batches(self.store, feed, self.table.key, cutoffs):
             self.take_in(batch, **marks)
         return self.fold()
 
@@ -68,12 +69,12 @@ class UpsertJob:
             self.store.replace(self.table.name, opening)
 
     def take_in(self, updates: DataFrame, **marks: Mark) -> None:
-        """Add a batch to the pending changes, and refused updates to the quarantine."""
+        """Add a batch to the pending changes, and refused updates, once each, to the quarantine."""
         with self.store.commit(**marks) as commit:
             if self.checked:
                 judged = updates.withColumn("broken_checks", broken_checks(self.table))
                 passes = F.size("broken_checks") == 0
-                commit.append(REFUSED_TABLE, judged.where(~passes))
+                commit.append(REFUSED_TABLE, self._not_yet_refused(judged.where(~passes)))
                 updates = judged.where(passes)
             commit.append(CHANGES_TABLE, updates.select(*self.table.columns))
 
@@ -85,3 +86,8 @@ class UpsertJob:
                 commit.replace(self.table.name, upsert(records, changes, self.table))
                 commit.retire(CHANGES_TABLE)
         return self.store.read(self.table.name)
+
+    def _not_yet_refused(self, refused: DataFrame) -> DataFrame:
+        if REFUSED_TABLE not in self.store.tables:
+            return refused.distinct()
+        return refused.subtract(prefilter(self.store.read(REFUSED_TABLE), refused, self.table.key))

@@ -1,7 +1,8 @@
 """The nightly refresh: merge the feeds, pass the quality gate, publish the KPIs.
 
 Each stage commits its tables together with how far it got. A run that is started again skips
-what is committed, and a stage that fails keeps all later ones from publishing.
+what is committed, unless the feeds have delivered more for it, and a stage that fails keeps all
+later ones from publishing.
 """
 
 from datetime import date, datetime, timedelta
@@ -20,7 +21,7 @@ from tellermart.plans.kpi_batch import kpi_store, publish_kpis
 from tellermart.plans.quality_gate import run_quality_gate
 from tellermart.session import run_concurrently
 from tellermart.sources.schemas import CUSTOMERS, LOANS, MART_TABLES, TRANSACTIONS, Table
-from tellermart.sources.store import TableStore
+from tellermart.sources.store import Mark, TableStore
 
 CLEANED_MART = "mart"
 
@@ -51,12 +52,14 @@ def run_nightly_refresh(
     if stamp < last_run:
         raise ValueError(f"the mart was refreshed at {last_run} and can't go back to {stamp}")
 
-    if stamp != last_run:
-        merged = _merge_feeds(output, loaded, feeds, run_time, accept_new_customers)
-        _clean(cleaned_store, loaded, merged, run_time)
+    merged = _merge_feeds(output, loaded, feeds, run_time, accept_new_customers)
+    versions = " ".join(str(store.version) for store in merged.values())
+    state = {"run_time": stamp, "merged_versions": versions}
+    if not state.items() <= cleaned_store.marks.items():
+        _clean(cleaned_store, loaded, merged, run_time, state)
     published = kpi_store(output, as_of)
-    if published.marks.get("run_time") != stamp:
-        publish_kpis(published, cleaned_store.location, as_of, run_time=stamp)
+    if not state.items() <= published.marks.items():
+        publish_kpis(published, cleaned_store.location, as_of, **state)
     return _key_figures(Mart.open(output.spark, cleaned_store.location), as_of)
 
 
@@ -82,7 +85,11 @@ def _merge_feeds(
 
 
 def _clean(
-    store: TableStore, loaded: Mart, merged: dict[Table, TableStore], run_time: datetime
+    store: TableStore,
+    loaded: Mart,
+    merged: dict[Table, TableStore],
+    run_time: datetime,
+    state: dict[str, Mark],
 ) -> None:
     """Pass the merged tables through the quality gate, writing only transactions that are new."""
     tables = {table: loaded[table] for table in MART_TABLES}
@@ -95,7 +102,7 @@ def _clean(
     if last_cleaned in parts:
         added = source.read(TRANSACTIONS.name, after_part=last_cleaned)
         new_transactions = added.select(*TRANSACTIONS.columns)
-    progress = {"run_time": run_time.isoformat(), "last_part": parts[-1]}
+    progress = state | {"last_part": parts[-1]}
     mart = Mart.of(tables, Stage.DEDUPLICATED)
     run_quality_gate(store, mart, run_time, new_transactions, progress)
 

@@ -18,6 +18,7 @@ from tellermart.sources import schemas
 from tellermart.sources.parquet import read_table
 from tellermart.sources.text_lines import EXTRACT_FILES, read_extract_lines
 from tests.support import rows
+from tests.support.awkward import awkward_bank
 from tests.support.comparison import assert_same_rows, run_sql, values
 from tests.support.failures import stop_at_commit
 
@@ -139,6 +140,32 @@ def test_a_stopped_job_resumes_and_a_finished_one_does_nothing(
     assert TableStore(spark, output_dir).version == finished
 
 
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        (queries.loan_daily_upsert, schemas.LOAN_UPDATES),
+        (queries.customer_daily_upsert, schemas.CUSTOMER_UPDATES),
+        (queries.monthly_volume_refresh, schemas.TRANSACTIONS),
+    ],
+)
+def test_half_a_feed_and_then_all_of_it_ends_like_one_run(
+    spark, awkward_dir, tmp_path, output_dir, job, feed
+):
+    tables = awkward_bank(seed=1)
+    job(spark, rows.write_tables(tmp_path, tables | {feed: tables[feed][::2]}), output_dir)
+    expected = run_sql(awkward_dir, equivalent_sql()[job.__name__])
+    assert_same_rows(job(spark, awkward_dir, output_dir), expected)
+
+    if feed is schemas.CUSTOMER_UPDATES:
+        breaking = """
+            SELECT DISTINCT * FROM customer_updates
+            WHERE NOT (risk_tier BETWEEN 1 AND 5 AND credit_score BETWEEN 300 AND 850
+                       AND age BETWEEN 18 AND 100)
+        """
+        refused = TableStore(spark, output_dir).read(REFUSED_TABLE)
+        assert_same_rows(refused.drop("broken_checks"), run_sql(awkward_dir, breaking))
+
+
 def test_updates_may_come_in_any_order_and_more_than_once(spark, awkward_dir, awkward_mart, store):
     feed = read_table(spark, awkward_dir, schemas.LOAN_UPDATES)
     job = UpsertJob(store, schemas.LOANS)
@@ -179,6 +206,13 @@ def test_a_late_transaction_restates_its_month_but_a_reload_does_not(spark, stor
     assert store.read(monthly_volume.VOLUME_TABLE).collect() == [("2026-02", 2, 105, 1)]
 
 
+def test_a_first_load_that_lands_after_its_reload_takes_its_place(spark, store):
+    reload = rows.transaction(transaction_date="2026-03-03", amount=999, created_at="2026-03-05")
+    for load in (reload, rows.transaction(), reload):
+        monthly_volume.apply_load(store, rows.frame(spark, schemas.TRANSACTIONS, [load]))
+    assert store.read(monthly_volume.VOLUME_TABLE).collect() == [("2026-02", 1, 100, 0)]
+
+
 def test_cases_are_opened_once_and_numbered_on(spark, tmp_path, output_dir):
     def intake(*marked):
         transactions = [rows.transaction(key, is_fraud_flag=1) for key in marked]
