@@ -29,3 +29,8 @@ def months_before(as_of: date, months: int) -> Column:
 def month_boundaries(start: Column | str, end: Column | str) -> Column:
     """How often the month changes between two dates: 31 January to 1 February gives 1."""
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+
+
+def months_from(first: Column | str, last: Column | str) -> Column:
+    """The first days of the months from ``first``, which is such a day, up to ``last``."""
+    return F.sequence(first, last, F.make_ym_interval(months=F.lit(1)))

@@ -18,34 +18,51 @@ from tellermart.functions.aggregates import MONEY, whole_summary
 from tellermart.functions.ratio import Ratio
 from tellermart.operators.dedup import latest_versions
 from tellermart.operators.history import as_opening_versions, spells
-from tellermart.operators.joins import lookup
+from tellermart.operators.joins import lookup, prefilter
 from tellermart.sources.store import Commit, TableStore
 from tellermart.streaming import runner
 
 VERSIONS_TABLE = "loan_versions"
 CHANGES_TABLE = "daily_balance_changes"
 ALERTS_TABLE = "npl_alerts"
+LOANS_PER_BUCKET = 1_000_000
 
+_BUCKET = "bucket"
 _BALANCES = ("loan_balance", "npl_balance")
 # The day on which the opening balances are booked: before any update, and never reported.
 _OPENING_DAY = date(1900, 1, 1)
 
 
 def start_npl_alerts(
-    updates: DataFrame, loans: DataFrame, store: TableStore, interval: str | None = None
+    updates: DataFrame,
+    loans: DataFrame,
+    store: TableStore,
+    interval: str | None = None,
+    loans_per_bucket: int = LOANS_PER_BUCKET,
 ) -> StreamingQuery:
-    """Keep a table of alerts. ``loans`` is the static opening state, with one row per loan."""
+    """Keep a table of alerts. ``loans`` is the static opening state, with one row per loan.
+
+    Versions are stored in buckets of loans, whose number is fixed at the first start. A batch scans
+    only the buckets of its own loans, and shuffles only these loans' versions.
+    """
+    buckets = store.marks.get("buckets") or loans.count() // loans_per_bucket + 1
+
+    def add_versions(commit: Commit, versions: DataFrame) -> DataFrame:
+        placed = versions.withColumn(_BUCKET, F.pmod(F.xxhash64("loan_id"), F.lit(buckets)))
+        return commit.append(VERSIONS_TABLE, placed.hint("rebalance", _BUCKET), _BUCKET)
+
     if VERSIONS_TABLE not in store.tables:
-        with store.commit() as opening:
-            versions = opening.append(VERSIONS_TABLE, _versions(as_opening_versions(loans)))
+        with store.commit(buckets=buckets) as opening:
+            versions = add_versions(opening, _versions(as_opening_versions(loans)))
             balances = versions.select(F.col("since").alias("day"), "loan_type", *_BALANCES)
             accumulate(opening, CHANGES_TABLE, balances, "day", "loan_type")
 
     def on_batch(batch: DataFrame, commit: Commit) -> None:
-        last_of_day = latest_versions(_versions(batch), "loan_id", "since")
-        added = commit.append(VERSIONS_TABLE, last_of_day)
-        touched = added.select("loan_id").distinct()
-        before = lookup(store.read(VERSIONS_TABLE), touched, "loan_id", how="left_semi")
+        added = add_versions(commit, latest_versions(_versions(batch), "loan_id", "since"))
+        touched = [bucket for [bucket] in added.select(_BUCKET).distinct().collect()]
+        nearby = store.read(VERSIONS_TABLE).where(F.col(_BUCKET).isin(touched))
+        ids = added.select("loan_id")
+        before = lookup(prefilter(nearby, ids, "loan_id"), ids, "loan_id", how="left_semi")
         corrections = _changes(before.unionByName(added)).unionByName(_changes(before, sign=-1))
         changes = accumulate(commit, CHANGES_TABLE, corrections, "day", "loan_type")
         commit.replace(ALERTS_TABLE, _alerts(changes))
@@ -89,16 +106,18 @@ def _alerts(changes: DataFrame) -> DataFrame:
         F.date_sub(F.lead("day").over(history), 1), F.max("day").over(whole_summary())
     )
     ratio = Ratio.of("npl_balance", "loan_balance").or_zero()
-    update_days = changes.where(F.col("day") > _OPENING_DAY).select("day").toDF("alert_date")
+    has_update = F.col("day") > _OPENING_DAY
+    first_day = F.greatest("day", F.min(F.when(has_update, F.col("day"))).over(whole_summary()))
+    update_days = changes.where(has_update).select("day").toDF("alert_date")
     return (
         changes.select(
             "loan_type",
-            "day",
+            first_day.alias("first_day"),
             last_day.alias("last_day"),
             *(F.sum(name).over(history).cast(MONEY).alias(name) for name in _BALANCES),
         )
-        .where(~ratio.at_most(policy.NPL_LIMIT))
-        .withColumn("alert_date", F.explode(F.sequence("day", "last_day")))
+        .where(~ratio.at_most(policy.NPL_LIMIT) & (F.col("first_day") <= F.col("last_day")))
+        .withColumn("alert_date", F.explode(F.sequence("first_day", "last_day")))
         .join(update_days, "alert_date", "left_semi")
         .select("alert_date", "loan_type", *_BALANCES, ratio.value().alias("npl_ratio"))
     )

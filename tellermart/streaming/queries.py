@@ -49,12 +49,12 @@ def stream_velocity_alerts(
 ) -> DataFrame:
     """Stream transactions, and return the bursts on accounts in their first 90 days."""
     mart, store = Mart.open(spark, data_dir), open_output(spark, output_dir)
-    customers = mart.deduplicated().customers
+    openings = velocity.store_openings(store, mart.deduplicated().customers)
     job = partial(
-        velocity.start_velocity_alerts, customers=customers, store=store, threshold=threshold
+        velocity.start_velocity_alerts, openings=openings, store=store, threshold=threshold
     )
     backfill(store.child(LANDING), {TRANSACTIONS: mart.transactions}, job, batches)
-    return store.read(velocity.ALERTS_TABLE)
+    return store.read(velocity.ALERTS_TABLE).drop(velocity.COHORT)
 
 
 def stream_npl_alerts(

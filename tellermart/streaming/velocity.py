@@ -1,11 +1,12 @@
 """Alerts for bursts of transactions on new accounts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellermart import policy
 from tellermart.analytics.velocity import bursts, daily_activity, on_new_accounts
-from tellermart.operators.joins import prefilter
+from tellermart.functions.dates import month_label, months_from
 from tellermart.operators.reshape import add_up
 from tellermart.sources.schemas import TRANSACTIONS
 from tellermart.sources.scratch import cached
@@ -13,36 +14,57 @@ from tellermart.sources.store import Commit, TableStore
 from tellermart.streaming import runner
 from tellermart.streaming.first_arrivals import first_arrivals, with_tallies
 
+OPENINGS_TABLE = "account_openings"
 ACTIVITY_TABLE = "new_account_activity"
 ALERTS_TABLE = "velocity_alerts"
+COHORT = "open_month"
+
+
+def store_openings(store: TableStore, customers: DataFrame) -> DataFrame:
+    """Store the opening dates of customers, one row each, by month, and return them as stored."""
+    openings = customers.select(
+        "customer_id", "account_open_date", month_label("account_open_date").alias(COHORT)
+    )
+    return store.replace(OPENINGS_TABLE, openings.hint("rebalance", COHORT), COHORT)
 
 
 def start_velocity_alerts(
     transactions: DataFrame,
-    customers: DataFrame,
+    openings: DataFrame,
     store: TableStore,
     threshold: int = policy.BURST_TRANSACTIONS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table of bursts. ``customers`` is a static table with one row per customer.
+    """Keep a table of bursts. ``openings`` is a static table from :func:`store_openings`.
 
-    Only daily counts from the first days of an account are kept, and a batch restates the alerts
-    of only those accounts that it adds to.
+    Only daily counts from the first days of an account are kept. Openings, counts and alerts are
+    stored by the month in which the account was opened, so a batch of one day's transactions reads
+    and rewrites only the four months whose accounts were new on that day.
     """
     key = TRANSACTIONS.key
 
     def on_batch(batch: DataFrame, commit: Commit) -> None:
         with cached(daily_activity(first_arrivals(batch, key))) as activity:
-            holders = prefilter(customers, activity, "customer_id")
-            added = commit.append(ACTIVITY_TABLE, on_new_accounts(activity, holders))
-        touched = added.select("customer_id").distinct()
-        history = commit.read(ACTIVITY_TABLE).join(touched, "customer_id", "left_semi")
+            cohorts = _cohorts_new_during(activity)
+            is_touched = F.col(COHORT).isin(cohorts)
+            early = on_new_accounts(activity, openings.where(is_touched))
+            added = _with_cohort(early, "transaction_date").hint("rebalance", COHORT)
+            commit.append(ACTIVITY_TABLE, added, COHORT)
+        history = commit.read(ACTIVITY_TABLE).where(is_touched).drop(COHORT)
         days = add_up(history, "customer_id", "transaction_date", "account_age_days")
-        alerts = bursts(days, threshold)
-        if ALERTS_TABLE in store.tables:
-            untouched = store.read(ALERTS_TABLE).join(touched, "customer_id", "left_anti")
-            alerts = alerts.unionByName(untouched)
-        commit.replace(ALERTS_TABLE, alerts)
+        alerts = _with_cohort(bursts(days, threshold), "alert_date")
+        commit.replace_partitions(ALERTS_TABLE, alerts, COHORT, cohorts)
 
     tallied = with_tallies(transactions, key, ["customer_id", "transaction_date", "amount"])
     return runner.start(tallied, store, on_batch, interval)
+
+
+def _cohorts_new_during(activity: DataFrame) -> list[str]:
+    """The opening months of the accounts that were new on any day of the activity."""
+    oldest = F.trunc(F.date_sub("transaction_date", policy.NEW_ACCOUNT_DAYS), "month")
+    months = activity.select(F.explode(months_from(oldest, "transaction_date")).alias("month"))
+    return [month for [month] in months.distinct().select(month_label("month")).collect()]
+
+
+def _with_cohort(rows: DataFrame, day: str) -> DataFrame:
+    return rows.withColumn(COHORT, month_label(F.date_sub(day, F.col("account_age_days"))))

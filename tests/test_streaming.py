@@ -9,8 +9,8 @@ import pytest
 from tellermart import TableStore
 from tellermart.catalog import package_queries
 from tellermart.crosscheck import equivalent_sql
-from tellermart.sources.schemas import FLAGS, LOAN_UPDATES, LOANS, TRANSACTIONS
-from tellermart.streaming import flag_matching, fraud_rate, npl
+from tellermart.sources.schemas import CUSTOMERS, FLAGS, LOAN_UPDATES, LOANS, TRANSACTIONS
+from tellermart.streaming import flag_matching, fraud_rate, npl, velocity
 from tellermart.streaming.queries import stream_transaction_ingest
 from tellermart.streaming.runner import read_landing
 from tests.support import rows
@@ -84,9 +84,31 @@ def test_late_rows_withdraw_a_fraud_alert_but_copies_change_nothing(landing, sto
     assert alerts_after(rows.transaction("late", created_at="2036-01-02")) == {}
 
 
-def test_a_late_loan_update_restates_earlier_days(spark, landing, store):
+def test_a_batch_rewrites_only_the_alerts_of_accounts_that_were_new(spark, landing, store):
+    opened = {"C1": "2025-01-20", "C2": "2026-01-20"}
+    customers = [rows.customer(key, account_open_date=day) for key, day in opened.items()]
+    openings = velocity.store_openings(store, rows.frame(spark, CUSTOMERS, customers))
+    arrivals = landing.stream(TRANSACTIONS)
+    query = velocity.start_velocity_alerts(arrivals, openings, store, 2, INTERVAL)
+
+    def alerts_after(customer_id, *days):
+        own = {"customer_id": customer_id}
+        burst = [rows.transaction(uuid4().hex, transaction_date=day, **own) for day in days]
+        landing.deliver(TRANSACTIONS, *burst)
+        query.processAllAvailable()
+        return values(store.read(velocity.ALERTS_TABLE), "customer_id", "txn_count")
+
+    assert alerts_after("C1", "2025-04-18", "2025-04-20", "2025-04-21") == {"C1": 2}
+    [old_cohort] = store.paths(velocity.ALERTS_TABLE)
+    assert alerts_after("C2", "2026-02-01", "2026-02-01") == {"C1": 2, "C2": 2}
+    assert old_cohort in store.paths(velocity.ALERTS_TABLE)
+    assert alerts_after("C1", "2025-04-20") == {"C1": 3, "C2": 2}
+
+
+@pytest.mark.parametrize("per_bucket", [1, npl.LOANS_PER_BUCKET])
+def test_a_late_loan_update_restates_earlier_days(spark, landing, store, per_bucket):
     loans = rows.frame(spark, LOANS, [rows.loan("L1"), rows.loan("L2", loan_type="Mortgage")])
-    query = npl.start_npl_alerts(landing.stream(LOAN_UPDATES), loans, store, INTERVAL)
+    query = npl.start_npl_alerts(landing.stream(LOAN_UPDATES), loans, store, INTERVAL, per_bucket)
 
     def alerts_after(*updates):
         landing.deliver(LOAN_UPDATES, *updates)
