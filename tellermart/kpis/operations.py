@@ -79,7 +79,7 @@ def branch_quartiles(performance: DataFrame, as_of: date, months: int = 6) -> Da
 
 def digital_split_by_month(mart: Mart, as_of: date, months: int = 12) -> DataFrame:
     """Recent completed transactions by month: digital ones against those in branches."""
-    recent = F.col("transaction_date") >= months_before(as_of, months)
+    recent = mart.dated(months_before(as_of, months))
     completed = mart.deduplicated().select(
         TRANSACTIONS,
         "amount",

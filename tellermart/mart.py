@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime
 from enum import IntEnum
 from functools import cache, partial
 
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellermart.cleaning import corrections
+from tellermart.cleaning.layout import MONTH_COLUMN
+from tellermart.functions.dates import month_label
 from tellermart.operators.dedup import first_loads
 from tellermart.operators.joins import prefilter
 from tellermart.sources import schemas
@@ -115,13 +117,27 @@ class Mart:
     def find(self, table: Table, condition: Column) -> DataFrame:
         """The records that meet a rare condition on columns that preparation doesn't change.
 
-        Only records that meet it in some load are deduplicated, if their ids can be broadcast.
+        Only records that meet it in some load are deduplicated.
         """
         rows = self[table]
         if Stage.DEDUPLICATED in self._pending_steps(table):
             rows = prefilter(rows, self.readers[table]().where(condition), table.key)
         return rows.where(condition)
 
+    @property
+    def is_stored_by_month(self) -> bool:
+        """Whether the stored transactions have the month that a clean mart partitions them by."""
+        return MONTH_COLUMN in self.readers[schemas.TRANSACTIONS]().columns
+
+    def dated(self, first: Column | date, last: Column | date | None = None) -> Column:
+        """Whether a transaction's date lies in a range, put so that a scan skips other months."""
+        day, month = F.col("transaction_date"), F.col(MONTH_COLUMN)
+        in_days, in_months = day >= first, month >= month_label(F.lit(first))
+        if last is not None:
+            in_days &= day <= last
+            in_months &= month <= month_label(F.lit(last))
+        return in_days & in_months if self.is_stored_by_month else in_days
+
     def create_views(self) -> None:
         """Make each table a temporary view of its name, for Spark SQL."""
         for table in self.readers:

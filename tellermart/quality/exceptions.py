@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from tellermart import policy
 from tellermart.functions import derivations, rules
-from tellermart.mart import Mart
+from tellermart.mart import Mart, Stage
 from tellermart.operators.joins import lookup, prefilter, sparse_lookup
 from tellermart.operators.reshape import stack, stack_named
 from tellermart.sources import schemas
@@ -46,13 +46,16 @@ def loans_without_active_customer(mart: Mart) -> DataFrame:
 def transactions_without_customer(mart: Mart) -> DataFrame:
     """Transactions whose customer is unknown.
 
-    The unknown ids are found first, and unless they are very many, no other row reaches the join.
+    Only transactions that name an unknown customer in some load are deduplicated.
     """
     mart = mart.deduplicated()
     known = mart.select(schemas.CUSTOMERS, "customer_id")
-    named = mart.as_stored().transactions.select("customer_id").distinct()
+    loads = mart.as_stored().transactions.select("transaction_id", "customer_id")
+    named = loads.select("customer_id").distinct()
     unknown = materialize(named.join(known, "customer_id", "left_anti"))
-    suspects = prefilter(mart.transactions, unknown, "customer_id")
+    suspects = prefilter(loads, unknown, "customer_id")
+    if mart.stored_stage < Stage.DEDUPLICATED:
+        suspects = prefilter(mart.transactions, materialize(suspects), "transaction_id")
     orphans = lookup(suspects, unknown, "customer_id", how="left_semi")
     rule = F.lit("transaction_missing_customer")
     return _broken_links(orphans, rule, "transaction_id", "customer_id")
