@@ -13,8 +13,10 @@ from tellermart.sources.schemas import Table
 
 CALENDAR = Table("calendar", {"calendar_date": DateType()})
 
-# Twenty years. Calendar tables are broadcast, and this is what bounds them.
-MAX_CALENDAR_DAYS = 7_305
+# Twenty years. Tables made from a calendar of no more days are broadcast.
+MAX_BROADCAST_DAYS = 7_305
+
+Span = tuple[date, date]
 
 
 class Period(Enum):
@@ -27,13 +29,20 @@ class Period(Enum):
     TRAILING_QUARTER = auto()
 
 
-def calendar_days(spark: SparkSession, first: date, last: date) -> DataFrame:
-    """One row per ``calendar_date`` from ``first`` through ``last``."""
-    days = (last - first).days + 1
-    if not 0 < days <= MAX_CALENDAR_DAYS:
-        raise ValueError(f"a calendar has 1 to {MAX_CALENDAR_DAYS} days, not {days}")
-    return spark.range(days, numPartitions=1).select(
-        F.date_add(F.lit(first), F.col("id").cast("int")).alias(CALENDAR.key)
+def years_of(rows: DataFrame, day: str) -> list[Span]:
+    """The whole years that have a row, and the first year of each gap, which looks back at one."""
+    years = {year for [year] in rows.select(F.year(day)).dropna().distinct().collect()}
+    years |= {year + 1 for year in years if year < max(years)}
+    return [(date(year, 1, 1), date(year, 12, 31)) for year in sorted(years)]
+
+
+def calendar_days(spark: SparkSession, spans: Collection[Span]) -> DataFrame:
+    """One row per ``calendar_date`` in the spans, which must not overlap."""
+    if any(last < first for first, last in spans):
+        raise ValueError("a calendar can't end before it begins")
+    days = F.array(*(F.sequence(F.lit(first), F.lit(last)) for first, last in spans))
+    return spark.range(1, numPartitions=1).select(
+        F.explode(F.flatten(days.cast("array<array<date>>"))).alias(CALENDAR.key)
     )
 
 

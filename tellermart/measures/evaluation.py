@@ -1,22 +1,23 @@
 """Computing measures for all cells of a slice, with one scan per table."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellermart import policy
 from tellermart.mart import Mart
-from tellermart.measures.calendar import CALENDAR, Period, calendar_days, period_days
+from tellermart.measures.calendar import Period, Span
 from tellermart.measures.definitions import MEASURES, Measure
-from tellermart.measures.model import ATTRIBUTES, LINKS, Slicers, selects
-from tellermart.measures.totals import FROM_FILLED_COLUMNS, Total
-from tellermart.operators.joins import lookup, sparse_lookup
+from tellermart.measures.model import ATTRIBUTES, Slicers
+from tellermart.measures.slices import Slice, sum_by
+from tellermart.measures.totals import Total
+from tellermart.operators.joins import lookup
 from tellermart.operators.reshape import stack
-from tellermart.sources.schemas import FLAGS, TRANSACTIONS, Table
+from tellermart.sources.schemas import Table
+
+# The most values that each row of a result can be repeated for.
+MAX_REPEATS = 100_000
 
 
 def evaluate(
@@ -24,7 +25,7 @@ def evaluate(
     measures: Sequence[str] | Mapping[str, str | Measure],
     by: Sequence[str] = (),
     slicers: Slicers | None = None,
-    calendar_span: tuple[date, date] = policy.CALENDAR_SPAN,
+    calendar_span: Span | None = None,
 ) -> DataFrame:
     """Measures of the mart once it is cleaned, with a row per combination of the ``by`` attributes.
 
@@ -34,7 +35,8 @@ def evaluate(
     An attribute groups and filters only the tables that are related to it. Loans have no date, for
     instance, so their measures repeat in every month. A slicer narrows a measure's own conditions
     and never replaces them. Facts whose customer, branch or date is unknown go under ``(Blank)``,
-    or under null for an attribute that isn't text.
+    or under null for an attribute that isn't text. The calendar has the years of the transactions,
+    unless ``calendar_span`` gives its first and last day.
     """
     named = measures if isinstance(measures, Mapping) else {name: name for name in measures}
     chosen = {name: value for name, value in (slicers or {}).items() if value is not None}
@@ -42,126 +44,53 @@ def evaluate(
     _require_known([*by, *chosen], ATTRIBUTES)
     wanted = {name: MEASURES.get(value, value) for name, value in named.items()}
 
+    totals = totals_by_table(wanted.values())
+    periods = {total.period for measure in wanted.values() for total in measure.totals}
+    view = Slice(mart, by, chosen, calendar_span, dates_on_calendar=periods != {Period.CURRENT})
+    cells = _combine([view.totals_of(table, needed) for table, needed in totals.items()], view)
+    return cells.select(*by, *(measure.column().alias(name) for name, measure in wanted.items()))
+
+
+def totals_by_table(measures: Iterable[Measure]) -> dict[Table, list[Total]]:
+    """The totals that some measures are made of, each once, by their table."""
     totals: dict[Table, list[Total]] = {}
-    for total in dict.fromkeys(total for measure in wanted.values() for total in measure.totals):
+    for total in dict.fromkeys(total for measure in measures for total in measure.totals):
         totals.setdefault(total.table, []).append(total)
-    view = _Slice(mart, by, chosen, calendar_span)
-    cells = _combine([view.totals_of(table, needed) for table, needed in totals.items()], by)
-    return cells.select(*by, *(measure.column().alias(name) for name, measure in wanted.items()))
+    return totals
 
 
-@dataclass(frozen=True)
-class _Slice:
-    """A mart under given slicers, to be grouped by given attributes."""
-
-    mart: Mart
-    by: Sequence[str]
-    slicers: Slicers
-    calendar_span: tuple[date, date]
-
-    def totals_of(self, table: Table, totals: Sequence[Total]) -> DataFrame:
-        """A table's totals, by those of the attributes that it is related to.
-
-        Rows are added up per customer or branch before they are joined with either.
-        """
-        links = LINKS.get(table, {})
-        shifted = any(total.period is not Period.CURRENT for total in totals)
-        needed = [other for other in links if self._uses(other) or (shifted and other is CALENDAR)]
-        dimensions = [other for other in needed if other is not CALENDAR]
-        names = [total.name for total in totals]
-
-        rows = self._contributions(table, totals, {other: links[other] for other in needed})
-        if CALENDAR in needed and not shifted:
-            day = _join_key(CALENDAR)
-            days = F.broadcast(self._members(CALENDAR))
-            rows = rows.join(days, day, self._join_type(CALENDAR)).drop(day)
-        sums = _sum_by(rows, [name for name in rows.columns if name not in names], names)
-        for dimension in dimensions:
-            # A customer may occur with every branch, so totals by both can still be skewed.
-            join = partial(lookup, sums) if len(dimensions) > 1 else sums.join
-            members = self._members(dimension)
-            sums = join(members, _join_key(dimension), how=self._join_type(dimension))
-
-        if shifted:
-            return self._over_periods(self._regroup(sums, names, _join_key(CALENDAR)), totals)
-        return self._regroup(sums, names)
-
-    def _contributions(
-        self, table: Table, totals: Sequence[Total], links: Mapping[Table, str]
-    ) -> DataFrame:
-        """The rows that pass the table's slicers: their attributes, links and what they add."""
-        own = {total.name: total.contribution() for total in totals}
-        borrowed = {}
-        for dimension, column in links.items():
-            (own if column in table.columns else borrowed)[_join_key(dimension)] = F.col(column)
-        if table is not FLAGS or not (borrowed or self._uses(TRANSACTIONS)):
-            return self._select(table, own, filled=not FROM_FILLED_COLUMNS.isdisjoint(totals))
-
-        key = TRANSACTIONS.key
-        flags = self._select(FLAGS, {key: F.col(key)} | own)
-        transactions = self._select(TRANSACTIONS, {key: F.col(key)} | borrowed)
-        return sparse_lookup(flags, transactions, key, self._join_type(TRANSACTIONS)).drop(key)
-
-    def _over_periods(self, daily: DataFrame, totals: Sequence[Total]) -> DataFrame:
-        """Add daily totals up over the days that each total's period covers for each cell."""
-        day = _join_key(CALENDAR)
-        periods = {Period.CURRENT, *(total.period for total in totals)}
-        days = period_days(self._members(CALENDAR), day, periods)
-        days = days.where(F.col(day).between(*self.calendar_span))
-        period = F.coalesce("period", F.lit(Period.CURRENT.name))
-
-        def over_period(total: Total) -> Column:
-            value = F.when(period == total.period.name, F.col(total.name))
-            return (F.count(value) if total.counts_days else F.sum(value)).alias(total.name)
-
-        placed = daily.join(F.broadcast(days), day, self._join_type(CALENDAR))
-        groups = [name for name in self.by if name in placed.columns]
-        return placed.fillna(policy.BLANK, groups).groupBy(*groups).agg(*map(over_period, totals))
-
-    def _regroup(self, sums: DataFrame, totals: Sequence[str], *also_by: str) -> DataFrame:
-        groups = [name for name in self.by if name in sums.columns]
-        return _sum_by(sums.fillna(policy.BLANK, groups), [*groups, *also_by], totals)
-
-    def _members(self, dimension: Table) -> DataFrame:
-        """The dimension's records that pass the slicers: their key, then their attributes."""
-        key = F.col(dimension.key)
-        records = self._select(dimension, {dimension.key: key})
-        return records.select(key.alias(_join_key(dimension)), *_belonging_to(dimension, self.by))
-
-    def _select(self, table: Table, columns: dict[str, Column], filled: bool = False) -> DataFrame:
-        """``columns`` and the table's attributes among ``by``, for rows that pass its slicers."""
-        passes = F.lit(True)
-        for name in _belonging_to(table, self.slicers):
-            passes &= selects(self.slicers[name], ATTRIBUTES[name].column())
-        attributes = {name: ATTRIBUTES[name].column() for name in _belonging_to(table, self.by)}
-        wanted = columns | attributes
-        if table is CALENDAR:
-            days = calendar_days(self.mart.spark, *self.calendar_span)
-            return days.where(passes).withColumns(wanted).select(*wanted)
-        mart = self.mart.cleaned() if filled else self.mart.corrected()
-        return mart.select(table, where=passes, **wanted)
-
-    def _uses(self, table: Table) -> bool:
-        return bool(_belonging_to(table, [*self.by, *self.slicers]))
-
-    def _join_type(self, dimension: Table) -> str:
-        return "inner" if _belonging_to(dimension, self.slicers) else "left"
-
-
-def _combine(tables: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+def _combine(tables: Sequence[DataFrame], view: Slice) -> DataFrame:
     """Line up the totals of several tables. Those that have all attributes decide the rows."""
+    by = view.by
     complete = [totals for totals in tables if set(by) <= set(totals.columns)]
     coarser = [totals for totals in tables if not set(by) <= set(totals.columns)]
-    if not complete:
-        raise ValueError(f"none of the measures is related to all of: {', '.join(by)}")
-    cells = stack(complete)
+    cells = stack(complete) if complete else _cells_from_members(coarser, view)
     if len(complete) > 1:
-        cells = _sum_by(cells, by, [name for name in cells.columns if name not in by])
+        cells = sum_by(cells, by, [name for name in cells.columns if name not in by])
     for totals in coarser:
         cells = _repeat_over(cells, totals, [name for name in by if name in totals.columns])
     return cells
 
 
+def _cells_from_members(tables: Sequence[DataFrame], view: Slice) -> DataFrame:
+    """The cells of the totals with the most attributes, for every value of those that they lack."""
+    related = max(([name for name in view.by if name in x.columns] for x in tables), key=len)
+    unrelated = [view.attributes[name].table for name in view.by if name not in related]
+    factors = [view.values_of(table) for table in dict.fromkeys(unrelated)]
+    if related:
+        finest = [totals.select(*related) for totals in tables if {*related} <= {*totals.columns}]
+        factors.insert(0, stack(finest).distinct())
+    return reduce(_each_with_each, factors)
+
+
+def _each_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:
+    for many, few in (rows, others), (others, rows):
+        if few.count() <= MAX_REPEATS:
+            values = few.agg(F.collect_list(F.struct(*few.columns))).scalar()
+            return many.withColumn("_all", values).select(*many.columns, F.inline("_all"))
+    raise ValueError(f"{rows.columns} and {others.columns} are unrelated and have too many values")
+
+
 def _repeat_over(cells: DataFrame, totals: DataFrame, shared: Sequence[str]) -> DataFrame:
     """Give each cell the coarser totals for its values of the ``shared`` attributes."""
     if not shared:
@@ -173,18 +102,6 @@ def _repeat_over(cells: DataFrame, totals: DataFrame, shared: Sequence[str]) ->
     return lookup(cells.withColumn("_cell", cell), keyed, "_cell", how="left").drop("_cell")
 
 
-def _sum_by(rows: DataFrame, groups: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in totals))
-
-
-def _belonging_to(table: Table, attributes: Iterable[str]) -> list[str]:
-    return [name for name in attributes if ATTRIBUTES[name].table is table]
-
-
-def _join_key(dimension: Table) -> str:
-    return f"_{dimension.key}"
-
-
 def _require_known(names: Iterable[str], known: Mapping[str, object]) -> None:
     unknown = [name for name in names if name not in known]
     if unknown:

@@ -78,6 +78,14 @@ ATTRIBUTES = {
     "investigation_status": Attribute(FLAGS, "investigation_status"),
 }
 
+# A transaction's dates as days of the calendar. Measures over other periods need them this way, as
+# they must see the transactions outside a cell too.
+DATES_ON_CALENDAR = {
+    "transaction_date": ATTRIBUTES["calendar_date"],
+    "transaction_month": ATTRIBUTES["year_month"],
+    "transaction_quarter": ATTRIBUTES["year_quarter"],
+}
+
 # For each fact table, its dimensions and the column that points to each. A flag also has all
 # attributes of its transaction, and takes its branch and date from there.
 LINKS: Mapping[Table, Mapping[Table, str]] = {
@@ -113,3 +121,14 @@ def selects(selection: Selection, value: Column) -> Column:
     if isinstance(selection, Collection) and not isinstance(selection, str):
         return value.isin(list(selection))
     return value == selection
+
+
+def passes_slicers(
+    table: Table, slicers: Slicers, attributes: Mapping[str, Attribute] = ATTRIBUTES
+) -> Column:
+    """Whether a row of a table passes all slicers that are set on the table's own attributes."""
+    passes = F.lit(True)
+    for name, selection in slicers.items():
+        if selection is not None and attributes[name].table is table:
+            passes &= selects(selection, attributes[name].column())
+    return passes

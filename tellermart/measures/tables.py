@@ -168,5 +168,6 @@ def _amount_or_null(total: Total) -> Measure:
 
 def _on_whole_calendar(mart: Mart, measures: dict[str, str | Measure], by: list[str]) -> DataFrame:
     """Counting the calendar's own days too gives a row to cells without any fact."""
-    cells = evaluate(mart, measures | _plain(totals.DAY_COUNT), by, {"calendar_date": KNOWN})
+    with_days = measures | _plain(totals.DAY_COUNT)
+    cells = evaluate(mart, with_days, by, {"calendar_date": KNOWN}, policy.CALENDAR_SPAN)
     return cells.drop(totals.DAY_COUNT.name)

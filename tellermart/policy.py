@@ -94,6 +94,9 @@ BURST_TRANSACTIONS = 5
 BURST_DAYS = 3
 NEW_ACCOUNT_DAYS = 90
 
+# Fraud flags count as recent for this many days, their own included.
+RECENT_FLAG_DAYS = 30
+
 # Revenue is not booked per branch; it is estimated as this share of deposits.
 DEPOSIT_MARGIN = Decimal("0.032")
 
@@ -110,16 +113,18 @@ NON_CONFIRMED_LIMIT = Decimal("0.22")
 DETECTION_DAYS_TARGET = 5
 HIGH_RISK_LIMIT = Decimal("0.08")
 CUSTOMER_DEFAULT_LIMIT = Decimal("0.01")
+MONTHLY_CHURN_LIMIT = Decimal("0.015")
 MONTHLY_ACQUISITION_TARGET = Decimal("0.02")
 PRODUCTS_PER_CUSTOMER_TARGET = Decimal("2.5")
 ATTAINMENT_TARGET = Decimal("1")
 ATTAINMENT_ON_TRACK = (Decimal("0.90"), Decimal("1.05"))
 DIGITAL_ADOPTION_TARGET = Decimal("0.65")
+DIGITAL_CAMPAIGN_GOAL = Decimal("0.68")
 SLA_TARGET = Decimal("0.92")
 CSAT_TARGET = Decimal("4.0")
 CSAT_EXCELLENT = Decimal("4.3")
 CSAT_GOOD = Decimal("3.8")
 CSAT_POOR = Decimal("3.0")
 
-# First and last day of the reporting calendar.
+# First and last day of the calendar that the standard daily and monthly tables show.
 CALENDAR_SPAN = (date(2023, 1, 1), date(2026, 12, 31))

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tellermart import TableStore
+from tellermart import TableStore, policy
 from tellermart.crosscheck import equivalent_sql, with_shared_tables
 from tellermart.dashboards import queries as dashboards
 from tellermart.measures.definitions import MEASURES
@@ -21,6 +21,21 @@ def cleaned(awkward_mart):
     return awkward_mart.cleaned()
 
 
+@pytest.fixture(scope="module")
+def two_of_each(spark):
+    other = rows.transaction("T2", customer_id="C2", branch_id="B2", transaction_date="2026-03-01")
+    tables = {
+        schemas.CUSTOMERS: [rows.customer(), rows.customer("C2", region="West")],
+        schemas.BRANCHES: [rows.branch(), rows.branch("B2")],
+        schemas.TRANSACTIONS: [rows.transaction(), other],
+        schemas.LOANS: [rows.loan()],
+        schemas.CARDS: [rows.card()],
+        schemas.PERFORMANCE: [rows.branch_month()],
+        schemas.FLAGS: [rows.flag()],
+    }
+    return rows.mart(spark, tables)
+
+
 def deposits_on(spark, amounts):
     deposits = [rows.transaction(day, transaction_date=day, amount=amounts[day]) for day in amounts]
     return rows.mart(spark, {schemas.TRANSACTIONS: deposits}).cleaned()
@@ -163,7 +178,7 @@ def test_facts_with_an_unknown_customer_branch_or_date_are_kept(cleaned, awkward
     """
     by = ["risk_tier", "branch_type", "cal_year"]
     assert_same_rows(
-        evaluate(cleaned, ["total_txns", "active_cards"], by),
+        evaluate(cleaned, ["total_txns", "active_cards"], by, calendar_span=policy.CALENDAR_SPAN),
         run_sql(awkward_dir, with_shared_tables(expected)),
     )
 
@@ -195,6 +210,64 @@ def test_the_year_to_date_reaches_behind_a_date_slicer(spark):
     assert evaluate(mart, ["total_deposits", "ytd_deposits"], slicers=slicers).first() == (20, 30)
 
 
+def test_the_calendar_has_every_year_with_a_transaction(spark):
+    mart = deposits_on(spark, {"1901-05-05": 1, "2026-01-05": 30, "2027-01-05": 70})
+    both = ["total_deposits", "py_deposits"]
+    assert evaluate(mart, both, slicers={"cal_year": 2027}).first() == (70, 30)
+    by_month = evaluate(mart, ["total_deposits"], ["year_month"])
+    assert dict(by_month.collect()) == {"1901-05": 1, "2026-01": 30, "2027-01": 70}
+
+
+@pytest.mark.parametrize(
+    ("own", "on_calendar", "value"),
+    [
+        ("transaction_date", "calendar_date", date(2026, 2, 10)),
+        ("transaction_month", "year_month", "2026-02"),
+        ("transaction_quarter", "year_quarter", "2026Q1"),
+    ],
+)
+def test_a_transaction_s_dates_shift_like_the_calendar(spark, own, on_calendar, value):
+    mart = deposits_on(spark, {"2025-02-10": 5, "2026-01-10": 10, "2026-02-10": 20})
+    measures = ["py_deposits", "ytd_deposits", "mom_growth", "total_deposits"]
+    grouped = sorted(evaluate(mart, measures, [own]).collect())
+    assert grouped == sorted(evaluate(mart, measures, [on_calendar]).collect())
+    sliced = evaluate(mart, measures, slicers={own: value}).first()
+    assert sliced[:2] == (5, 30) and (value, *sliced) in grouped
+
+
+@pytest.mark.parametrize(
+    ("measure", "by_customer", "by_branch", "by_month"),
+    [
+        ("total_deposits", (100, 100), (100, 100), (100, 100)),
+        ("loan_balance", (1_000,), (1_000,), (1_000, 1_000)),
+        ("active_cards", (1,), (1, 1), (1, 1)),
+        ("cost_to_income", (0.5, 0.5), (0.5,), (0.5, 0.5)),
+        ("total_fraud_loss", (40,), (40,), (40,)),
+        ("total_customers", (1, 1), (2, 2), (2, 2)),
+        ("total_branches", (2, 2), (1, 1), (2, 2)),
+    ],
+)
+def test_a_measure_alone_repeats_over_what_it_is_not_related_to(
+    two_of_each, measure, by_customer, by_branch, by_month
+):
+    expected = {
+        "customer_region": zip(["South", "West"], by_customer),
+        "branch_id": zip(["B1", "B2"], by_branch),
+        "year_month": zip(["2026-02", "2026-03"], by_month),
+    }
+    for attribute, cells in expected.items():
+        result = evaluate(two_of_each, [measure], [attribute], {"cal_month": [2, 3]})
+        assert sorted(result.collect()) == list(cells)
+
+
+def test_related_cells_repeat_for_each_unrelated_value(two_of_each):
+    by = ["customer_region", "branch_id", "cal_year"]
+    assert sorted(evaluate(two_of_each, ["active_cards"], by).collect()) == [
+        ("South", "B1", 2026, 1),
+        ("South", "B2", 2026, 1),
+    ]
+
+
 def test_the_calendar_can_be_moved(spark):
     mart = deposits_on(spark, {"2030-06-01": 10})
     span = (date(2030, 1, 1), date(2031, 12, 31))
@@ -207,7 +280,6 @@ def test_the_calendar_can_be_moved(spark):
     [
         (["profit"], [], "unknown: profit"),
         (["loan_balance"], ["planet"], "unknown: planet"),
-        (["loan_balance"], ["year_month"], "related to all"),
     ],
 )
 def test_requests_without_an_answer_are_refused(cleaned, measures, by, message):
