@@ -1,120 +1,103 @@
 """One long table per dashboard page, with a row for every number that the page shows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellermart import policy
+from tellermart.dashboards.tiles import Tile, evaluate_page
 from tellermart.mart import Mart
-from tellermart.measures.evaluation import evaluate
 from tellermart.measures.model import KNOWN, Between, Slicers
-from tellermart.operators.reshape import stack, stack_named
 
-RECENT_FLAG_DAYS = 30
+_UNPAID = {"is_active_loan": 1}
+_WITH_CUSTOMER = {"is_active_customer": KNOWN}
 
 
 def executive(mart: Mart, slicers: Slicers) -> DataFrame:
     """Headline cards, deposits against target, the loan mix, attainment and risk tiers."""
-    cards = {
-        "total_deposits": "total_deposits",
-        "loan_balance": "loan_balance",
-        "npl_ratio": "npl_ratio",
-        "fraud_loss": "total_fraud_loss",
-        "csat": "avg_csat",
-    }
-    unpaid = {**slicers, "is_active_loan": 1}
-    tiles = {
-        "cards": _cards(mart, cards, slicers),
-        "monthly_actual": _chart(mart, "total_actual_deposits", ["report_month"], slicers),
-        "monthly_target": _chart(mart, "total_deposit_target", ["report_month"], slicers),
-        "loans_by_type": _chart(mart, "loan_balance", ["loan_type"], unpaid),
-        "attainment_by_region": _chart(mart, "attainment", ["reported_region"], slicers),
-        "risk_tiers": _chart(mart, "total_customers", ["risk_tier"], slicers),
-    }
-    return stack_named(tiles, "tile")
+    tiles = [
+        _cards("total_deposits"),
+        _cards("loan_balance", "npl_ratio"),
+        _cards(fraud_loss="total_fraud_loss"),
+        _cards(csat="avg_csat"),
+        _chart("monthly_actual", "total_actual_deposits", "report_month"),
+        _chart("monthly_target", "total_deposit_target", "report_month"),
+        _chart("loans_by_type", "loan_balance", "loan_type", where=_UNPAID),
+        _chart("attainment_by_region", "attainment", "reported_region"),
+        _chart("risk_tiers", "total_customers", "risk_tier"),
+    ]
+    return _labelled(mart, tiles, slicers)
 
 
 def risk(mart: Mart, slicers: Slicers, as_of: date) -> DataFrame:
     """Credit and fraud cards with their breakdowns.
 
-    The cards for recent flags and for the year's losses take their dates from ``as_of``.
+    The cards for recent flags and for the year's losses have periods that end at ``as_of``. A date
+    slicer narrows both of them, as it does every other figure of the flags.
     """
-    ratios = {name: name for name in ("npl_ratio", "delinquency_rate", "high_risk_share")}
-    recent = {**slicers, "flag_date": Between(as_of - timedelta(RECENT_FLAG_DAYS - 1), as_of)}
-    this_year = {**slicers, "transaction_date": Between(date(as_of.year, 1, 1), as_of)}
-    unpaid = {**slicers, "is_active_loan": 1}
-    with_customer = {"customer_id": KNOWN, **slicers}
-    cards = [
-        _cards(mart, ratios, slicers),
-        _cards(mart, {"flags_30d": "total_flags"}, recent),
-        _cards(mart, {"fraud_loss_ytd": "total_fraud_loss"}, this_year),
+    recent = {"flag_date": Between(as_of - timedelta(policy.RECENT_FLAG_DAYS - 1), as_of)}
+    this_year = {"transaction_date": Between(date(as_of.year, 1, 1), as_of)}
+    tiles = [
+        _cards("npl_ratio", "delinquency_rate"),
+        _cards("high_risk_share"),
+        Tile("cards", {"flags_30d": "total_flags"}, where=recent),
+        Tile("cards", {"fraud_loss_ytd": "total_fraud_loss"}, where=this_year),
+        _chart("delinquency_by_type", "delinquency_rate", "loan_type", where=_UNPAID),
+        _chart("loss_by_category", "total_fraud_loss", "flag_category"),
+        _chart("fraud_trend", "total_flags", "flag_month", "flag_category"),
+        _chart("state_npl", "npl_ratio", "customer_state", where=_WITH_CUSTOMER),
+        _counts("high_util_by_segment", "high_util_cards", "customer_segment", _WITH_CUSTOMER),
     ]
-    high_utilization = _chart(mart, "high_util_cards", ["customer_segment"], with_customer)
-    tiles = {
-        "cards": stack(cards),
-        "delinquency_by_type": _chart(mart, "delinquency_rate", ["loan_type"], unpaid),
-        "loss_by_category": _chart(mart, "total_fraud_loss", ["flag_category"], slicers),
-        "fraud_trend": _chart(mart, "total_flags", ["flag_month", "flag_category"], slicers),
-        "state_npl": _chart(mart, "npl_ratio", ["customer_state"], with_customer),
-        "high_util_by_segment": high_utilization.where(F.col("value") > 0),
-    }
-    return stack_named(tiles, "tile")
+    return _labelled(mart, tiles, slicers)
 
 
 def branch_operations(mart: Mart, slicers: Slicers) -> DataFrame:
     """Service cards, the branch ranking, new accounts by region, and cost against revenue."""
     service = {"csat": "avg_csat", "sla": "avg_sla"}
-    cards = {
-        "new_accounts": "total_new_accounts",
-        "loan_originations": "total_loan_originations",
-        "digital_adoption": "digital_adoption_rate",
-        **service,
-    }
+    sales = {"new_accounts": "total_new_accounts", "loan_originations": "total_loan_originations"}
     ranking = {"attainment": "attainment", "revenue_per_employee": "revenue_per_employee"}
-    cost = {"opex": "total_opex", "revenue": "est_revenue"}
-    openings = evaluate(mart, ["total_new_accounts"], ["report_month", "branch_region"], slicers)
-    tiles = {
-        "cards": _series(mart, cards, [], slicers),
-        "ranking": _series(mart, ranking | service, ["branch_id"], slicers),
-        "new_accounts": openings.toDF("label", "series", "value"),
-        "cost": _series(mart, cost, ["branch_type"], slicers),
-    }
-    return stack_named(tiles, "tile")
+    tiles = [
+        _cards(**sales, **service),
+        _cards(digital_adoption="digital_adoption_rate"),
+        Tile("ranking", ranking | service, ["branch_id"]),
+        _chart("new_accounts", "total_new_accounts", "report_month", "branch_region"),
+        Tile("cost", {"opex": "total_opex", "revenue": "est_revenue"}, ["branch_type"]),
+    ]
+    return evaluate_page(mart, tiles, slicers).select(
+        "tile",
+        F.coalesce(F.get("labels", 0), F.lit("all")).alias("label"),
+        F.coalesce(F.get("labels", 1), "series").alias("series"),
+        "value",
+    )
 
 
 def customer_insights(mart: Mart, slicers: Slicers) -> DataFrame:
     """Customer cards, the mix of segments and a histogram of card utilization."""
-    cards = {
-        "customers": "total_customers",
-        "avg_credit_score": "avg_credit_score",
-        "avg_products": "avg_products",
-        "high_util_rate": "high_util_rate",
-        "digital_adoption": "digital_adoption_rate",
-    }
-    with_rate = {"utilization_band": KNOWN, **slicers}
-    bands = _chart(mart, "active_cards", ["utilization_band"], with_rate)
-    tiles = {
-        "cards": _cards(mart, cards, slicers),
-        "segments": _chart(mart, "total_customers", ["customer_segment"], slicers),
-        "utilization": bands.where(F.col("value") > 0),
-    }
-    return stack_named(tiles, "tile")
-
-
-def _series(
-    mart: Mart, measures: Mapping[str, str], by: Sequence[str], slicers: Slicers
-) -> DataFrame:
-    """A ``value`` per ``label``, made of the attributes' values, and per ``series``."""
-    label = F.concat_ws("/", *(F.col(name).cast("string") for name in by)) if by else F.lit("all")
-    values = [F.col(name).cast("double") for name in measures]
-    wide = evaluate(mart, measures, by, slicers).select(label.alias("label"), *values)
-    return wide.unpivot("label", None, "series", "value")
-
-
-def _cards(mart: Mart, measures: Mapping[str, str], slicers: Slicers) -> DataFrame:
-    return _series(mart, measures, [], slicers).select(F.col("series").alias("label"), "value")
-
-
-def _chart(mart: Mart, measure: str, by: Sequence[str], slicers: Slicers) -> DataFrame:
-    return _series(mart, {measure: measure}, by, slicers).drop("series")
+    tiles = [
+        _cards("avg_credit_score", "avg_products", customers="total_customers"),
+        _cards("high_util_rate"),
+        _cards(digital_adoption="digital_adoption_rate"),
+        _chart("segments", "total_customers", "customer_segment"),
+        _counts("utilization", "active_cards", "utilization_band", {"utilization_band": KNOWN}),
+    ]
+    return _labelled(mart, tiles, slicers)
+
+
+def _labelled(mart: Mart, tiles: Sequence[Tile], slicers: Slicers) -> DataFrame:
+    """A page on which a card is labelled by its series, and a bar by its attributes' values."""
+    label = F.when(F.size("labels") > 0, F.concat_ws("/", "labels")).otherwise(F.col("series"))
+    return evaluate_page(mart, tiles, slicers).select("tile", label.alias("label"), "value")
+
+
+def _cards(*measures: str, **renamed: str) -> Tile:
+    return Tile("cards", {name: name for name in measures} | renamed)
+
+
+def _chart(name: str, measure: str, *by: str, where: Slicers | None = None) -> Tile:
+    return Tile(name, {measure: measure}, by, where or {})
+
+
+def _counts(name: str, measure: str, by: str, where: Slicers) -> Tile:
+    return Tile(name, {measure: measure}, [by], where, shows_zeros=False)

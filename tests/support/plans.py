@@ -11,3 +11,11 @@ def plan_of(query: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         query.explain()
     return text.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
+def is_cut_before_shuffle(query: DataFrame, scan: str) -> bool:
+    """Whether the one scan that mentions ``scan`` meets a broadcast join before any exchange."""
+    steps = plan_of(query).splitlines()
+    [place] = [at for at, step in enumerate(steps) if "FileScan" in step and scan in step]
+    above = [step for step in steps[:place] if "Exchange" in step or "BroadcastHashJoin" in step]
+    return "BroadcastHashJoin" in above[-1]

@@ -1,20 +1,31 @@
 """The plans keep the properties that large and skewed tables need."""
 
+import re
+from collections import Counter
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from tellermart import Mart
+from tellermart import Mart, defaults
 from tellermart.catalog import named_queries, package_queries
+from tellermart.dashboards import pages
+from tellermart.feeds import transaction_merge
+from tellermart.feeds.extract_lines import judge_lines
 from tellermart.kpis.customers import segment_summary
 from tellermart.kpis.weighting import Weighting
 from tellermart.mart import Stage
+from tellermart.measures.model import Between
 from tellermart.operators.dedup import first_loads
 from tellermart.operators.joins import lookup, lookup_category, prefilter
+from tellermart.quality.exceptions import transactions_without_customer
 from tellermart.session import run_concurrently
-from tellermart.sources.schemas import CARDS, CUSTOMERS, LOANS, TRANSACTIONS
+from tellermart.sources.schemas import CARDS, CUSTOMERS, FLAGS, LOANS, TRANSACTIONS
+from tellermart.sources.scratch import materialize
+from tellermart.sources.text_lines import read_extract_lines
 from tests.support import rows
 from tests.support.comparison import assert_same_rows
-from tests.support.plans import plan_of
+from tests.support.plans import is_cut_before_shuffle, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -93,16 +104,80 @@ def test_a_lookup_in_a_deduplicated_table_splits_a_hot_key(spark, configure, how
     assert "skew=true" in plan_of(joined)
 
 
-def test_prefilter_broadcasts_only_keys_that_it_has_counted(awkward_mart, configure):
+@pytest.mark.parametrize("over_limit", [0, 1])
+def test_prefilter_sends_the_keys_or_beyond_its_limit_a_bloom_filter(
+    awkward_mart, configure, over_limit
+):
     configure(NO_BROADCAST)
     transactions, flags = awkward_mart.deduplicated().transactions, awkward_mart.flags
-    few = prefilter(transactions, flags, "transaction_id", max_keys=flags.count())
-    many = prefilter(transactions, flags, "transaction_id", max_keys=flags.count() - 1)
+    passing = prefilter(transactions, flags, "transaction_id", flags.count() - over_limit)
 
-    plan = plan_of(few)
+    plan = plan_of(passing)
     assert plan.index("BroadcastHashJoin") > plan.index("Exchange hashpartitioning")
-    assert "Broadcast" not in plan_of(many)
-    assert_same_rows(few, many.join(flags, "transaction_id", "left_semi"))
+    assert ("bit_or" in plan) == over_limit
+    assert_same_rows(passing, transactions.join(flags, "transaction_id", "left_semi"))
+
+
+def test_a_bloom_filter_loses_no_key_and_stops_nearly_all_others(spark):
+    stored = spark.range(1_000_000).select(F.col("id").cast("string"))
+    passing = prefilter(stored, stored.where(F.col("id") < 50_000), "id", max_keys=10)
+    assert passing.where(F.col("id") < 50_000).count() == 50_000
+    assert passing.count() < 52_000
+
+
+def test_stored_ids_are_cut_before_any_shuffle_even_by_a_large_batch(
+    spark, awkward_dir, awkward_mart, configure, monkeypatch
+):
+    configure(NO_BROADCAST)
+    monkeypatch.setattr(transaction_merge, "prefilter", partial(prefilter, max_keys=1))
+    judged = materialize(judge_lines(read_extract_lines(spark, awkward_dir)))
+    stored = materialize(awkward_mart.transactions.select("transaction_id"))
+    new = transaction_merge._new_transactions(judged, stored)
+    assert is_cut_before_shuffle(new, "ReadSchema: struct<transaction_id:string>")
+
+
+def test_only_suspects_are_deduplicated_to_find_orphans(awkward_mart, configure):
+    configure(NO_BROADCAST)
+    assert is_cut_before_shuffle(transactions_without_customer(awkward_mart), "created_at")
+
+
+def test_dates_prune_the_months_of_a_clean_mart(spark, awkward_dir, output_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    queries = named_queries()
+    queries["mart_clean_run"](spark, awkward_dir, output_dir)
+
+    def any_slice(measure, **slicers):
+        return partial(queries["measures_any_slice"], measures=[measure], slicers=slicers)
+
+    first_months = [
+        (queries["kpi_digital_split_monthly"], "2025-03"),
+        (any_slice("total_txns", year_month="2026-03"), "2026-03"),
+        (any_slice("py_deposits", cal_year=2026), "2025-01"),
+        (any_slice("total_flags", transaction_quarter="2026Q1"), "2026-01"),
+    ]
+    for query, month in first_months:
+        pruned = query(spark, output_dir)
+        assert re.search(rf"PartitionFilters: [^]]*txn_month#\d+ >= {month}", plan_of(pruned))
+        assert_same_rows(pruned, query(spark, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    ("page", "twice"),
+    [
+        # Once for all deposits, and once for the dates of the flagged ones.
+        (pages.executive, {TRANSACTIONS.name: 2}),
+        (partial(pages.risk, as_of=defaults.AS_OF), {}),
+        (pages.branch_operations, {}),
+        (pages.customer_insights, {}),
+    ],
+)
+def test_the_tiles_of_a_sliced_page_share_their_scans(awkward_mart, configure, page, twice):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    slicers = {"customer_region": "South", "transaction_date": Between("2025-01-01")}
+    scans = re.findall(r"/(\w+)\.parquet].*ReadSchema: (.*)", plan_of(page(awkward_mart, slicers)))
+    flagged_ids = (FLAGS.name, "struct<transaction_id:string>")
+    counts = Counter(scan[0] for scan in scans if scan != flagged_ids)
+    assert len(counts) > 1 and {table: n for table, n in counts.items() if n > 1} == twice
 
 
 def test_categories_are_broadcast_only_if_they_are_few(awkward_mart, configure):
