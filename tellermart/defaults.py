@@ -17,6 +17,10 @@ FIRST_WEEK_END = date(2026, 4, 5)
 TREND_WEEKS = 13
 PROFILE_CUSTOMER = "CU0000000001"
 OPERATIONS_REGIONS = ("South", "Southeast")
+DRILL_REGIONS = ("Southeast",)
+DRILL_RISK_TIERS = (3, 4, 5)
+SCHEDULE_START = date(2026, 1, 1)
+CAMPAIGN_START = date(2025, 4, 1)
 
 LOAN_TEST_FROM = date(2025, 1, 1)
 FRAUD_SCORE_FROM = date(2025, 10, 1)

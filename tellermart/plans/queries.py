@@ -11,6 +11,7 @@ from tellermart.plans.csv_load import load_extracts
 from tellermart.plans.kpi_batch import kpi_store, publish_kpis
 from tellermart.plans.nightly import CLEANED_MART, Feeds, run_nightly_refresh
 from tellermart.plans.quality_gate import SCORECARD_TABLE, run_quality_gate
+from tellermart.plans.scheduled_reports import publish_due_reports
 from tellermart.sources.csv import Lines
 from tellermart.sources.parquet import read_table
 from tellermart.sources.schemas import CUSTOMER_UPDATES, LOAN_UPDATES
@@ -71,6 +72,18 @@ def analytics_report_run(
     return run_analytics(open_output(spark, output_dir), Mart.open(spark, data_dir), seed)
 
 
+def scheduled_reports_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = defaults.SCHEDULE_START,
+    end: date = defaults.AS_OF,
+) -> DataFrame:
+    """Publish every daily fraud, weekly loan and monthly branch report due in a range of dates."""
+    mart, output = Mart.open(spark, data_dir), open_output(spark, output_dir)
+    return publish_due_reports(output, mart, start, end)
+
+
 def nightly_refresh_run(
     spark: SparkSession,
     data_dir: str,

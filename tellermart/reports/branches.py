@@ -1,6 +1,7 @@
 """The branch performance report."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,12 @@ def branch_performance(
     start_month: str,
     end_month: str,
     region: str | None = None,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """Each active branch's figures over a range of months, flagged by total attainment."""
+    """Each active branch's figures over a range of months, flagged by total attainment.
+
+    With ``per``, there is a separate report for each value of those columns.
+    """
     for month in (start_month, end_month):
         if not _MONTH.fullmatch(month):
             raise ValueError(f"expected a month like 2026-03, got {month!r}")
@@ -41,10 +46,11 @@ def branch_performance(
     return (
         performance.where(F.col("report_month").between(start_month, end_month))
         .where(rules.matches("region", region))
-        .groupBy("branch_id", "region")
+        .groupBy(*per, "branch_id", "region")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .join(branches.where(rules.is_active()).drop("region"), "branch_id")
         .select(
+            *per,
             "branch_id",
             "branch_name",
             "city",

@@ -68,6 +68,16 @@ def account_reviews(mart: Mart, chosen: DataFrame, as_of: date) -> dict[str, Dat
     }
 
 
+def in_reading_order(sections: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The sections of reviews as they are written: customer by customer, newest record first."""
+
+    def ordered(section: str) -> DataFrame:
+        record_id, record_date, *_ = _OVERVIEW_COLUMNS[section]
+        return sections[section].orderBy("customer_id", F.desc(record_date), record_id)
+
+    return {section: ordered(section) for section in sections}
+
+
 def review_overview(sections: Mapping[str, DataFrame]) -> DataFrame:
     """The records of all sections of a review in one list."""
 

@@ -1,5 +1,6 @@
 """The daily report for fraud operations."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,14 +14,19 @@ from tellermart.functions.ratio import Ratio
 
 
 def fraud_summary(
-    flags: DataFrame, start: date, end: date, detection_method: str | None = None
+    flags: DataFrame,
+    start: date,
+    end: date,
+    detection_method: str | None = None,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Flags of a date range by month, category, method and investigation status.
 
     A row has a single status, so its own two rates are 0 or 100. The ``group_`` rates cover all
     statuses of its month, category and method, and are the ones to judge a method by.
+    With ``per``, there is a separate report for each value of those columns.
     """
-    group = Window.partitionBy("period_month", "flag_category", "detection_method")
+    group = Window.partitionBy(*per, "period_month", "flag_category", "detection_method")
     count = F.col("flag_count")
 
     def own_rate(outcome: Column) -> Column:
@@ -34,6 +40,7 @@ def fraud_summary(
         flags.where(F.col("flag_date").between(start, end))
         .where(rules.matches("detection_method", detection_method))
         .groupBy(
+            *per,
             month_label("flag_date").alias("period_month"),
             "flag_category",
             "detection_method",

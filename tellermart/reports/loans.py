@@ -11,36 +11,33 @@ from tellermart.functions.aggregates import money_total
 from tellermart.functions.derivations import delinquency_bucket
 from tellermart.functions.ratio import Ratio
 from tellermart.operators.joins import lookup
+from tellermart.operators.reshape import add_up
 from tellermart.operators.rollup import totals_by_customer_attributes
 
+_GROUPS = ("loan_type", "region", "risk_tier", "delinquency_bucket")
+
 
 def loan_risk(
     loans: DataFrame, customers: DataFrame, as_of: date, loan_type: str | None = None
 ) -> DataFrame:
     """Exposure on active loans made by ``as_of``, by type, region, tier and days past due."""
-    groups = ["loan_type", "region", "risk_tier", "delinquency_bucket"]
     reported = loans.where(
-        rules.is_active_loan()
-        & (F.col("origination_date") <= as_of)
-        & rules.matches("loan_type", loan_type)
-    )
-    return totals_by_customer_attributes(
-        reported.withColumn("delinquency_bucket", delinquency_bucket()),
-        customers,
-        by=groups,
-        loan_count=F.count("*"),
-        total_outstanding=F.sum("outstanding_balance"),
-        total_days=F.sum("days_past_due"),
-        npl_exposure=money_total("outstanding_balance", rules.is_npl()),
-    ).select(
-        *groups,
-        "loan_count",
-        "total_outstanding",
-        Ratio.of("total_outstanding", "loan_count").value().alias("avg_balance"),
-        Ratio.of("total_days", "loan_count").value().alias("avg_dpd"),
-        "npl_exposure",
-        Ratio.of("npl_exposure", "total_outstanding").rounded_percent().alias("npl_ratio_pct"),
+        (F.col("origination_date") <= as_of) & rules.matches("loan_type", loan_type)
     )
+    return _with_rates(_exposure(reported, customers))
+
+
+def weekly_loan_risk(loans: DataFrame, customers: DataFrame, first: date, last: date) -> DataFrame:
+    """:func:`loan_risk` as of every seventh ``due_date`` from ``first`` up to ``last``.
+
+    Loans are totalled once, by the first week that has them; only totals go on to later weeks.
+    """
+    weeks = F.greatest(F.ceil(F.datediff("origination_date", F.lit(first)) / 7), F.lit(0))
+    dated = loans.withColumn("due_date", F.date_add(F.lit(first), 7 * weeks.cast("int")))
+    from_then_on = F.sequence("due_date", F.lit(last), F.make_dt_interval(F.lit(7)))
+    entering = _exposure(dated.where(F.col("due_date") <= last), customers, "due_date")
+    weekly = entering.withColumn("due_date", F.explode(from_then_on))
+    return _with_rates(add_up(weekly, "due_date", *_GROUPS), "due_date")
 
 
 def early_warnings(
@@ -66,3 +63,28 @@ def early_warnings(
         "region",
         "risk_tier",
     )
+
+
+def _exposure(loans: DataFrame, customers: DataFrame, *per: str) -> DataFrame:
+    return totals_by_customer_attributes(
+        loans.where(rules.is_active_loan()).withColumn("delinquency_bucket", delinquency_bucket()),
+        customers,
+        by=[*per, *_GROUPS],
+        loan_count=F.count("*"),
+        total_outstanding=F.sum("outstanding_balance"),
+        total_days=F.sum("days_past_due"),
+        npl_exposure=money_total("outstanding_balance", rules.is_npl()),
+    )
+
+
+def _with_rates(exposure: DataFrame, *per: str) -> DataFrame:
+    return exposure.select(
+        *per,
+        *_GROUPS,
+        "loan_count",
+        "total_outstanding",
+        Ratio.of("total_outstanding", "loan_count").value().alias("avg_balance"),
+        Ratio.of("total_days", "loan_count").value().alias("avg_dpd"),
+        "npl_exposure",
+        Ratio.of("npl_exposure", "total_outstanding").rounded_percent().alias("npl_ratio_pct"),
+    )

@@ -65,7 +65,7 @@ def report_customer_profile(
     sections = customers.account_review(Mart.open(spark, data_dir), customer_id, as_of)
     if output_dir:
         with TableStore(spark, output_dir).commit() as commit:
-            sections = commit.replace_all(sections)
+            sections = commit.replace_all(customers.in_reading_order(sections))
     return customers.review_overview(sections).drop("customer_id")
 
 
