@@ -1,10 +1,44 @@
-"""The detail pages that open from a branch or a customer segment."""
+"""The detail pages that open from a branch, a customer segment or a bar of the risk page."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tellermart.functions import rules
 from tellermart.mart import Mart
 from tellermart.measures.evaluation import evaluate
-from tellermart.measures.model import KNOWN, Selection
+from tellermart.measures.model import KNOWN, Selection, Slicers, passes_slicers
+from tellermart.operators.joins import lookup, sparse_lookup
+from tellermart.operators.reshape import stack
+from tellermart.sources.schemas import CARDS, CUSTOMERS, FLAGS, LOANS, TRANSACTIONS, Table
+
+
+class Bars(NamedTuple):
+    """A bar chart of the risk page: its table, which records it counts, and what labels a bar."""
+
+    table: Table
+    counts: Callable[[], Column]
+    label: str
+
+
+RISK_TILES = {
+    "delinquency_by_type": Bars(
+        LOANS, lambda: rules.is_active_loan() & rules.is_delinquent(), "loan_type"
+    ),
+    "state_npl": Bars(LOANS, rules.is_npl, "state"),
+    "loss_by_category": Bars(FLAGS, lambda: F.lit(True), "flag_category"),
+    "high_util_by_segment": Bars(
+        CARDS, lambda: rules.is_active() & rules.is_high_utilization(), "customer_segment"
+    ),
+}
+_AMOUNT_AND_STATUS = {
+    LOANS: ("outstanding_balance", "loan_status"),
+    FLAGS: ("loss_amount", "investigation_status"),
+    CARDS: ("current_balance", "payment_status"),
+}
+_HOLDER = ("customer_id", "customer_segment", "risk_tier", "state")
 
 
 def branch_months(mart: Mart, branch_ids: Selection = KNOWN) -> DataFrame:
@@ -40,3 +74,41 @@ def segment_risk(mart: Mart, segments: Selection = KNOWN) -> DataFrame:
     ]
     by = ["customer_segment", "risk_tier"]
     return evaluate(mart, measures, by, {"customer_segment": segments})
+
+
+def risk_records(
+    mart: Mart, slicers: Slicers, tile: str | None = None, label: str | None = None
+) -> DataFrame:
+    """The loans, flags and cards of known customers behind all bars, or one chart or bar."""
+    if tile is not None and tile not in RISK_TILES:
+        raise ValueError(f"unknown tile {tile}; choose from {', '.join(RISK_TILES)}")
+    mart, tiles = mart.corrected(), [tile] if tile else list(RISK_TILES)
+    tables = dict.fromkeys(RISK_TILES[name].table for name in tiles)
+    records = stack(_records_behind(mart, table, slicers) for table in tables)
+    holders = mart.select(CUSTOMERS, *_HOLDER, where=passes_slicers(CUSTOMERS, slicers))
+    bar = F.coalesce(*(F.when(F.col("tile") == x, F.col(RISK_TILES[x].label)) for x in tiles))
+    return (
+        lookup(records.where(F.col("tile").isin(tiles)), holders, "customer_id")
+        .select("tile", bar.alias("label"), "record_id", "amount", "status", *_HOLDER)
+        .where(rules.matches("label", label))
+    )
+
+
+def _records_behind(mart: Mart, table: Table, slicers: Slicers) -> DataFrame:
+    """A table's records that pass its slicers, once for each ``tile`` that counts them."""
+    own = {name: bars for name, bars in RISK_TILES.items() if bars.table is table}
+    tiles = F.array_compact(F.array(*(F.when(bars.counts(), name) for name, bars in own.items())))
+    amount, status = _AMOUNT_AND_STATUS[table]
+    records = mart[table].where(passes_slicers(table, slicers))
+    if table is FLAGS and slicers.get("transaction_date") is not None:
+        dated = passes_slicers(TRANSACTIONS, slicers)
+        chosen = mart.select(TRANSACTIONS, TRANSACTIONS.key, where=dated)
+        records = sparse_lookup(records, chosen, TRANSACTIONS.key, "left_semi")
+    return records.select(
+        F.explode(tiles).alias("tile"),
+        F.col(table.key).alias("record_id"),
+        F.col(amount).cast("decimal(18,2)").alias("amount"),
+        F.col(status).alias("status"),
+        "customer_id",
+        *(bars.label for bars in own.values() if bars.label in table.columns),
+    )

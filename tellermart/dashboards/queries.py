@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tellermart import defaults
 from tellermart.dashboards import drill_through, pages
 from tellermart.mart import Mart
-from tellermart.measures.model import KNOWN, Between
+from tellermart.measures.model import KNOWN, Between, Slicers
+from tellermart.reports.customers import account_reviews, in_reading_order
 from tellermart.sources.store import open_output
 
 
@@ -56,12 +57,7 @@ def dashboard_risk(
 
     The range of dates selects flags by the date of their transaction.
     """
-    slicers = {
-        "transaction_date": _range(start, end),
-        "loan_type": loan_types,
-        "risk_tier": risk_tiers,
-        "customer_region": regions,
-    }
+    slicers = _risk_slicers(start, end, loan_types, risk_tiers, regions)
     page = pages.risk(Mart.open(spark, data_dir), slicers, as_of)
     return open_output(spark, output_dir).replace("risk", page)
 
@@ -121,5 +117,43 @@ def drill_segment_risk(
     return drill_through.segment_risk(Mart.open(spark, data_dir), segments or KNOWN)
 
 
+def drill_risk_records(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = defaults.AS_OF,
+    start: date | None = defaults.FRAUD_REPORT_START,
+    end: date | None = defaults.AS_OF,
+    loan_types: Sequence[str] | None = None,
+    risk_tiers: Sequence[int] | None = defaults.DRILL_RISK_TIERS,
+    regions: Sequence[str] | None = defaults.DRILL_REGIONS,
+    tile: str | None = None,
+    label: str | None = None,
+) -> DataFrame:
+    """Write the records behind the risk page's bars, and their customers' account reviews."""
+    mart = Mart.open(spark, data_dir)
+    slicers = _risk_slicers(start, end, loan_types, risk_tiers, regions)
+    behind_bars = drill_through.risk_records(mart, slicers, tile, label)
+    with open_output(spark, output_dir).commit() as commit:
+        records = commit.replace("risk_records", behind_bars)
+        commit.replace_all(in_reading_order(account_reviews(mart, records, as_of)))
+    return records
+
+
+def _risk_slicers(
+    start: date | None,
+    end: date | None,
+    loan_types: Sequence[str] | None,
+    risk_tiers: Sequence[int] | None,
+    regions: Sequence[str] | None,
+) -> Slicers:
+    return {
+        "transaction_date": _range(start, end),
+        "loan_type": loan_types,
+        "risk_tier": risk_tiers,
+        "customer_region": regions,
+    }
+
+
 def _range(low: object | None, high: object | None) -> Between | None:
     return None if low is None and high is None else Between(low, high)
