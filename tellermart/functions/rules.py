@@ -74,6 +74,11 @@ def is_npl() -> Column:
     return F.col("is_npl") == 1
 
 
+def is_open_card() -> Column:
+    """A card that is marked active and is neither closed nor charged off."""
+    return is_active() & ~F.col("payment_status").isin(*policy.CLOSED_CARD_STATUSES)
+
+
 def is_high_utilization() -> Column:
     """A card that uses more than 80 percent of its limit."""
     return F.col("utilization_rate") > policy.HIGH_UTILIZATION

@@ -13,6 +13,7 @@ from tellermart.functions.ratio import Ratio
 from tellermart.kpis.weighting import Weighting
 from tellermart.mart import Mart
 from tellermart.operators.joins import lookup
+from tellermart.operators.reshape import with_empty_months
 
 
 def segment_summary(mart: Mart, weighting: Weighting) -> DataFrame:
@@ -59,11 +60,10 @@ def segment_summary(mart: Mart, weighting: Weighting) -> DataFrame:
 
 def card_outreach_list(cards: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """Those of the given cards that are open and whose holder is active, with the holder."""
-    is_open = rules.is_active() & ~F.col("payment_status").isin(*policy.CLOSED_CARD_STATUSES)
     holders = customers.where(rules.is_active()).select(
         "customer_id", "customer_segment", "risk_tier", "region"
     )
-    return lookup(cards.where(is_open), holders, "customer_id").select(
+    return lookup(cards.where(rules.is_open_card()), holders, "customer_id").select(
         "card_id",
         *holders.columns,
         "card_type",
@@ -111,12 +111,17 @@ def relationship_health(customers: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def acquisition_by_month(customers: DataFrame) -> DataFrame:
-    """Accounts opened per region and month, against all that were opened there before."""
+    """Accounts opened per region and month, against all that were opened there before.
+
+    A region has a row for every month from its first account on, so a month without any is a miss.
+    """
     opened_so_far = F.sum("new_customers").over(Window.partitionBy("region").orderBy("open_month"))
     growth = Ratio.of("new_customers", "earlier_customers")
+    month = F.trunc("account_open_date", "month").alias("open_month")
+    opened = customers.groupBy("region", month).agg(F.count("*").alias("new_customers"))
     return (
-        customers.groupBy("region", month_label("account_open_date").alias("open_month"))
-        .agg(F.count("*").alias("new_customers"))
+        with_empty_months(opened, "open_month", "region")
+        .withColumn("open_month", month_label("open_month"))
         .withColumn("earlier_customers", opened_so_far - F.col("new_customers"))
         .select(
             "*",

@@ -2,17 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tellermart import policy
 from tellermart.functions import ratings, rules
-from tellermart.functions.aggregates import mean, share_of_summary
-from tellermart.functions.dates import month_label
+from tellermart.functions.aggregates import MONEY, mean, share_of_summary, total, whole_summary
+from tellermart.functions.dates import month_label, months_before
 from tellermart.functions.derivations import estimated_revenue, yearly_interest
 from tellermart.functions.ratio import Ratio
 from tellermart.mart import Mart
+from tellermart.operators.reshape import add_up, stack, stack_named, with_empty_months
 from tellermart.sources.schemas import LOANS, TRANSACTIONS
 
+REVENUE = "decimal(38,6)"
+
 
 def monthly_deposits(mart: Mart) -> DataFrame:
     """``total_deposits`` of every ``month``, given by its first day, that has a deposit."""
@@ -52,7 +56,7 @@ def revenue_by_product(loans: DataFrame) -> DataFrame:
             F.sum("loan_amount").alias("total_originated"),
             F.sum("outstanding_balance").alias("total_outstanding"),
             mean("interest_rate").value().alias("avg_interest_rate"),
-            F.sum(yearly_interest()).cast("decimal(38,6)").alias("est_annual_interest_income"),
+            F.sum(yearly_interest()).cast(REVENUE).alias("est_annual_interest_income"),
         )
         .withColumn("portfolio_share_pct", share_of_summary("total_outstanding"))
     )
@@ -74,3 +78,69 @@ def cost_to_income_by_region(performance: DataFrame, as_of: date, months: int =
             ratings.efficiency_status(ratio).alias("efficiency_status"),
         )
     )
+
+
+def interest_margin_by_month(mart: Mart) -> DataFrame:
+    """Yearly interest of the loans made so far, over their balance plus the month's deposits."""
+    deposits = with_empty_months(monthly_deposits(mart), "month").withColumn("shown", F.lit(1))
+    lent = (
+        mart.cleaned()
+        .loans.where(rules.is_active_loan())
+        .groupBy(F.trunc("origination_date", "month").alias("month"))
+        .agg(F.sum("outstanding_balance").alias("lent"), total(yearly_interest()).alias("interest"))
+    )
+    history = whole_summary().orderBy("month")
+
+    def margin(loans: WindowSpec) -> Ratio:
+        assets = F.sum("lent").over(loans) + F.col("total_deposits")
+        return Ratio(F.sum("interest").over(loans), assets).or_zero()
+
+    months = add_up(stack([deposits, lent]), "month").select(
+        "month",
+        "shown",
+        "total_deposits",
+        F.sum("lent").over(history).cast(MONEY).alias("loan_balance"),
+        F.sum("interest").over(history).cast(REVENUE).alias("interest_income"),
+        margin(history).value().alias("est_nim"),
+        margin(history).at_least(policy.NET_INTEREST_MARGIN_TARGET).alias("on_target"),
+        margin(whole_summary()).value().alias("whole_book_nim"),
+    )
+    return months.where(F.col("shown") > 0).select(
+        month_label("month").alias("report_month"),
+        "total_deposits",
+        "loan_balance",
+        "interest_income",
+        "est_nim",
+        "on_target",
+        F.lag("est_nim").over(history).alias("prior_month_nim"),
+        "whole_book_nim",
+    )
+
+
+def revenue_by_business_line(mart: Mart, as_of: date) -> DataFrame:
+    """Yearly loan interest, card fees and the margin on twelve months' deposits, by product."""
+
+    def line(rows: DataFrame, product: Column, volume: str, revenue: Column) -> DataFrame:
+        return rows.groupBy(product.alias("product")).agg(
+            F.sum(volume).cast(MONEY).alias("volume"), revenue.cast(REVENUE).alias("est_revenue")
+        )
+
+    mart = mart.cleaned()
+    loans = mart.loans.where(rules.is_open_loan() & F.isnotnull("interest_rate"))
+    cards = mart.cards.where(rules.is_open_card())
+    last_year = month_label(months_before(as_of, 11)), month_label(F.lit(as_of))
+    reported = mart.performance.where(F.col("report_month").between(*last_year))
+    margin = estimated_revenue(F.sum("actual_deposits"))
+    lines = {
+        "loans": line(loans, F.col("loan_type"), "outstanding_balance", F.sum(yearly_interest())),
+        "cards": line(cards, F.col("card_type"), "current_balance", F.sum("annual_fee")),
+        "deposits": line(reported, F.lit(policy.ALL), "actual_deposits", margin),
+    }
+    of_line = F.sum("est_revenue").over(Window.partitionBy("business_line"))
+    return stack_named(lines, "business_line").withColumns(
+        {
+            "line_revenue": of_line,
+            "product_share_pct": share_of_summary("est_revenue"),
+            "line_share_pct": Ratio(of_line, F.sum("est_revenue").over(whole_summary())).percent(),
+        }
+    )

@@ -5,9 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tellermart.defaults import AS_OF
-from tellermart.kpis import customers, financial, geography, operations, risk, targets
+from tellermart.kpis import (
+    churn,
+    customers,
+    efficiency,
+    financial,
+    geography,
+    operations,
+    risk,
+    targets,
+)
 from tellermart.kpis.weighting import Weighting
 from tellermart.mart import Mart
+from tellermart.sources.parquet import read_table
+from tellermart.sources.schemas import CUSTOMER_UPDATES
 
 
 def kpi_ldr_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +36,29 @@ def kpi_cost_to_income_region(spark: SparkSession, data_dir: str, as_of: date =
     return financial.cost_to_income_by_region(Mart.open(spark, data_dir).performance, as_of)
 
 
+def kpi_nim_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly estimated net interest margin, against the target of 3.2 percent."""
+    return financial.interest_margin_by_month(Mart.open(spark, data_dir))
+
+
+def kpi_revenue_by_business_line(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
+    """What loans, cards and deposits each add to the estimated yearly revenue."""
+    return financial.revenue_by_business_line(Mart.open(spark, data_dir), as_of)
+
+
+def kpi_regional_efficiency_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and cost per employee, service level and digital adoption by region."""
+    return efficiency.regional_efficiency(Mart.open(spark, data_dir))
+
+
+def branch_cost_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch months over the cost-to-income limit, by how much and for how long."""
+    mart = Mart.open(spark, data_dir)
+    return efficiency.cost_overruns(mart.performance, mart.branches)
+
+
 def kpi_delinquency_product_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delinquent loans and balances by product and borrower region."""
     mart = Mart.open(spark, data_dir).corrected()
@@ -105,6 +139,12 @@ def kpi_acquisition_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.acquisition_by_month(Mart.open(spark, data_dir).corrected().customers)
 
 
+def kpi_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers lost per region and month, against the limit of 1.5 percent."""
+    master = Mart.open(spark, data_dir).deduplicated().customers
+    return churn.churn_by_month(master, read_table(spark, data_dir, CUSTOMER_UPDATES))
+
+
 def kpi_state_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """State risk map weighted by loan and transaction pairs, to reconcile with earlier reports."""
     return geography.state_heatmap(Mart.open(spark, data_dir), Weighting.PAIRED)

@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellermart import policy
-from tellermart.functions.aggregates import total
+from tellermart.functions.aggregates import total, whole_summary
+from tellermart.functions.dates import months_from
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,6 +42,24 @@ def with_total_row(summary: DataFrame, key: str, breakdown: str) -> DataFrame:
     return stack_named({breakdown: summary, "total": grand_total}, "breakdown")
 
 
+def with_empty_months(summary: DataFrame, month: str, *groups: str) -> DataFrame:
+    """A monthly summary with zeros for the months that a group lacks, from its first to the last.
+
+    ``month`` holds first days. The last month is that of the whole summary.
+    """
+    following = F.lead(month).over(Window.partitionBy(*groups).orderBy(month))
+    until = F.coalesce(F.date_sub(following, 1), F.max(month).over(whole_summary()))
+    spread = summary.withColumn("_until", until).withColumn(
+        "_month", F.explode(months_from(month, "_until"))
+    )
+    figures = (
+        F.when(F.col("_month") == F.col(month), F.col(name)).otherwise(0).alias(name)
+        for name in summary.columns
+        if name not in (month, *groups)
+    )
+    return spread.select(*groups, F.col("_month").alias(month), *figures)
+
+
 def sorted_by(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Sort by columns. One that is written ``name:desc`` falls, with its nulls last."""
     return rows.orderBy(
