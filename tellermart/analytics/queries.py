@@ -5,6 +5,7 @@ and odd ages left in, since an analyst wants to see those.
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,10 @@ from tellermart.analytics import (
     branches,
     correlation,
     credit,
+    customer_value,
     customers,
+    digital_campaign,
+    flagged_accounts,
     forecast,
     fraud,
     income,
@@ -26,6 +30,7 @@ from tellermart.feeds.monthly_volume import monthly_volume
 from tellermart.mart import Mart
 from tellermart.sources.parquet import read_table
 from tellermart.sources.schemas import CUSTOMER_UPDATES, LOAN_UPDATES
+from tellermart.sources.store import open_output
 
 
 def customer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,3 +230,34 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_segment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated medians and income cap of each customer segment."""
     return sketches.segment_percentiles(Mart.open(spark, data_dir).deduplicated().customers)
+
+
+def fraud_flagged_accounts_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts flagged in the thirty days up to each day, and whether their number is rising."""
+    return flagged_accounts.recently_flagged(Mart.open(spark, data_dir).flags)
+
+
+def customer_value_tiers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = defaults.AS_OF
+) -> DataFrame:
+    """Write each active customer's revenue and value tier, and a summary by value and risk."""
+    tiers = customer_value.value_tiers(Mart.open(spark, data_dir), as_of)
+    with open_output(spark, output_dir).commit() as commit:
+        written = commit.replace("customer_value_tiers", tiers)
+        commit.replace("value_by_risk", customer_value.value_by_risk(written))
+    return written
+
+
+def digital_onboarding_targets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = defaults.CAMPAIGN_START,
+    end: date = defaults.AS_OF,
+    target: Decimal = policy.DIGITAL_ADOPTION_TARGET,
+    goal: Decimal = policy.DIGITAL_CAMPAIGN_GOAL,
+) -> DataFrame:
+    """Write the campaign list for the regions that miss the digital adoption target."""
+    mart = Mart.open(spark, data_dir)
+    campaign = digital_campaign.onboarding_targets(mart, start, end, target, goal)
+    return open_output(spark, output_dir).replace("digital_onboarding_targets", campaign)

@@ -5,6 +5,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from decimal import Decimal
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -19,7 +20,13 @@ from tellermart.session import build_session
 from tellermart.sources.csv import write_csv
 from tellermart.sources.store import TableStore
 
-_READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {
+    str: str,
+    int: int,
+    Decimal: Decimal,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
