@@ -5,11 +5,12 @@ from datetime import datetime
 import pytest
 
 from tellermart import Mart
-from tellermart.plans.csv_load import export_extracts, load_extracts, read_extract
+from tellermart.plans.csv_load import control_figures, export_extracts, load_extracts, read_extract
 from tellermart.plans.queries import mart_csv_load
 from tellermart.sources.csv import Lines, read_csv, write_csv
 from tellermart.sources.schemas import BRANCHES, CARDS, MART_TABLES, PERFORMANCE
 from tests.support.comparison import assert_same_rows, values
+from tests.support.rows import card, frame
 
 # Made-up extract lines, some of them broken on purpose.
 BRANCH_HEADER = ",".join(BRANCHES.columns)
@@ -24,6 +25,11 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "texts"), original.schema), original)
 
 
+def test_control_figures_count_nulls_characters_and_money(spark):
+    cards = [card("K1"), card("K1", card_type="é😀", utilization_rate=None, current_balance=-1)]
+    assert control_figures(frame(spark, CARDS, cards), CARDS).first() == (2, 1, 1, 19 + 13, 499)
+
+
 def test_a_mart_survives_export_and_repeated_loads(spark, awkward_mart, tmp_path, output_dir):
     export_extracts(awkward_mart, str(tmp_path))
     first = mart_csv_load(spark, str(tmp_path), output_dir)
