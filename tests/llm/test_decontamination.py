@@ -15,6 +15,7 @@ from tellermart.llm.fm_index import SEPARATOR, FmIndex
 from tests.llm.support import ODD_TEXTS, by_id, documents, lower, prose, with_clashing_columns
 
 SYMBOLS = st.lists(st.integers(1, 4), max_size=70)
+PHRASES = st.lists(st.integers(1, 4), min_size=1, max_size=4)
 
 
 def benchmark(spark, items):
@@ -42,7 +43,7 @@ def expected(texts, items):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(SYMBOLS, min_size=1, max_size=5), st.lists(st.integers(1, 4), min_size=1, max_size=4))
+@given(st.lists(SYMBOLS, min_size=1, max_size=5), PHRASES)
 def test_the_index_locates_every_occurrence(texts, phrase):
     text = [symbol for document in texts for symbol in [*document, SEPARATOR]]
     index = FmIndex(np.array(text), sample_rate=5)

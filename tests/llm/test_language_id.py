@@ -23,7 +23,8 @@ def corpus(spark, seeds, length=30, noise=0):
 
 def accuracy_and_confidence(rows, model):
     judged = predict_languages(rows, model).join(rows, "doc_id")
-    return judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.avg("score")).first()
+    is_right = (F.col("lang") == F.col("lang_pred")).cast("int")
+    return judged.agg(F.avg(is_right), F.avg("score")).first()
 
 
 @pytest.fixture(scope="module")

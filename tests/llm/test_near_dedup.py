@@ -48,8 +48,8 @@ def texts():
     sharing = [f"{passage} {prose(number, draw.randint(5, 40))}" for number in range(70)]
     story = prose("story", 400).split()
     chain = [" ".join(story[start : start + 100]) for start in range(0, 300, 6)]
-    at_the_limit = [prose("limit", 104), prose("limit", 89), prose("other", 104), prose("other", 88)]
-    result = [*ODD_TEXTS, *ODD_TEXTS, "ONE", *variants, *sharing, *chain, *at_the_limit]
+    on_the_edge = [prose("limit", 104), prose("limit", 89), prose("other", 104), prose("other", 88)]
+    result = [*ODD_TEXTS, *ODD_TEXTS, "ONE", *variants, *sharing, *chain, *on_the_edge]
     result += [long, with_word_changed(long, 59_990), *[prose("copy", 30)] * 100]
     draw.shuffle(result)
     return result

@@ -79,7 +79,8 @@ def test_repeated_rows_rows_without_an_id_and_no_rows(spark):
 
 
 def test_rules_are_evaluated_once_without_python_or_a_shuffle(spark):
-    plan = plan_of(quality.evaluate_rules(spark.range(3).selectExpr("id doc_id", "string(id) text")))
+    rows = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
+    plan = plan_of(quality.evaluate_rules(rows))
     assert "Exchange" not in plan and "Python" not in plan and "Arrow" not in plan
     assert plan.count("array_remove") == 1
 

@@ -1,4 +1,4 @@
-"""Round trips through web archives. Pages, and the damage to archives, are made up for the tests."""
+"""Round trips through web archives. The pages and the damaged archives are made up for the tests."""
 
 import gzip
 import hashlib
@@ -59,8 +59,9 @@ def test_payloads_come_back_whole_from_chunks_with_running_digests(spark, output
 def test_equal_payloads_of_a_hundred_bytes_revisit_the_smallest_id(spark, output_dir):
     large, small = "é" * 50, "x" * 99
     rows = [(page_id, None, large) for page_id in (9, 3, 5)] + [(1, "", small), (2, "", small)]
-    records = by_id(page_records(read_chunks(write_archives(pages(spark, rows), output_dir))), "page_id")
-    assert {n: row.refers_to for n, row in records.items()} == {9: 3, 5: 3} | dict.fromkeys([1, 2, 3])
+    archives = write_archives(pages(spark, rows), output_dir)
+    records = by_id(page_records(read_chunks(archives)), "page_id")
+    assert [records[page_id].refers_to for page_id in sorted(records)] == [None, None, None, 3, 3]
     revisit = records[9]
     assert (revisit.record_type, revisit.payload_bytes) == ("revisit", 100)
     assert (revisit.payload_digest, revisit.url) == (digest(large.encode()), "about:blank")
@@ -84,7 +85,8 @@ def test_repeated_rows_pages_without_an_id_and_no_pages(spark, output_dir):
 
 def test_archives_of_other_writers_are_read(spark, tmp_path):
     chunks = chunks_of_file(spark, tmp_path / "plain file.warc", FOREIGN_ARCHIVE)
-    assert [(x.record_type, x.data) for x in chunks] == [("warcinfo", b"hello"), ("response", b"body")]
+    found = [(chunk.record_type, chunk.data) for chunk in chunks]
+    assert found == [("warcinfo", b"hello"), ("response", b"body")]
     assert chunks[0].fields["note"] == "folded over lines"
 
 
