@@ -35,7 +35,12 @@ from tellermart.llm.tables import texts_of
 from tellermart.sources.scratch import materialize
 
 _REQUESTS = f"{BLOCKS}, doc_ids array<long>"
-_PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+_SCORES = ", ".join(["doc_id long", *(f"{name} {kind}" for name, kind in _SUMS.items())])
+_ANSWERS = ", ".join(
+    ["home int", "doc_id array<long>", *(f"{name} array<{kind}>" for name, kind in _SUMS.items())]
+)
+_ANSWERS_PER_POST = 500_000
 
 
 @dataclass(frozen=True)
@@ -150,15 +155,16 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     shape, routes = tree.shape, tree.shape.routes
     requests = texts_of(documents).mapInArrow(partial(_request_slices, shape), _REQUESTS)
     copies = tree.counts.mapInArrow(partial(_copy_to_lanes, routes), BLOCKS)
-    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
     return (
         requests.unionByName(copies, allowMissingColumns=True)
         .withColumn("is_request", F.isnotnull("doc_ids"))
         .repartitionById(routes.n_lanes, F.col("lane").cast("int"))
         .sortWithinPartitions("lane", "is_request")
-        .mapInArrow(partial(_score_lanes, shape), _PARTIAL_SCORES)
+        .mapInArrow(partial(_score_lanes, shape), _ANSWERS)
+        .repartitionById(routes.n_shards, "home")
+        .mapInArrow(_add_answers, _SCORES)
         .groupBy("doc_id")
-        .agg(*sums)
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
     )
 
@@ -226,8 +232,7 @@ def _request_slices(shape: Shape, batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in text_slices(batches):
         tokens = Tokens.of(batch["text"])
         states = longest_retained[shape.contexts.longest(tokens)]
-        ids = batch["doc_id"].fill_null(0).to_numpy().view(np.uint64)
-        salts = scramble(ids).view(np.int64)[tokens.texts]
+        salts = _id_hashes(batch["doc_id"])[tokens.texts]
         rows, senders = [], []
         for destination, part in shape.routes.deal(tokens, states, salts):
             texts, text_of = np.unique(tokens.texts[part], return_inverse=True)
@@ -246,6 +251,19 @@ def _copy_to_lanes(routes: Routes, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _score_lanes(shape: Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer a lane's requests, and post the documents' partial sums in a row per destination."""
+    waiting, n_waiting = [], 0
+    for answer in _answers(shape, batches):
+        waiting.append(answer)
+        n_waiting += answer.num_rows
+        if n_waiting >= _ANSWERS_PER_POST:
+            yield _by_home(pa.concat_batches(waiting), shape.routes.n_shards)
+            waiting, n_waiting = [], 0
+    if waiting:
+        yield _by_home(pa.concat_batches(waiting), shape.routes.n_shards)
+
+
+def _answers(shape: Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, rows in sorted_groups(batches, "lane"):
         counts = ShardCounts([], shape.contexts)
         for is_request, same_kind in groupby(rows, itemgetter("is_request")):
@@ -268,3 +286,22 @@ def _answer(shape: Shape, counts: ShardCounts, request: dict) -> pa.RecordBatch:
             "score": np.bincount(text, np.log10(by_depth[-1])),
         }
     )
+
+
+def _by_home(answers: pa.RecordBatch, n_homes: int) -> pa.RecordBatch:
+    homes = ((_id_hashes(answers["doc_id"]) >> 32) % n_homes).astype(np.int32)
+    order = np.argsort(homes, kind="stable")
+    bounds = run_bounds(homes[order])
+    lists = [list_array(column.take(order), bounds) for column in answers.columns]
+    return pa.record_batch([homes[order[bounds[:-1]]], *lists], ["home", *answers.schema.names])
+
+
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = pa.table({name: batch[name].flatten() for name in ("doc_id", *_SUMS)})
+        sums = parts.group_by("doc_id", use_threads=False).aggregate([(x, "sum") for x in _SUMS])
+        yield from sums.rename_columns({f"{name}_sum": name for name in _SUMS}).to_batches()
+
+
+def _id_hashes(doc_ids: pa.Array) -> np.ndarray:
+    return scramble(doc_ids.fill_null(0).to_numpy().view(np.uint64)).view(np.int64)
