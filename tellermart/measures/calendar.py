@@ -29,9 +29,9 @@ class Period(Enum):
     TRAILING_QUARTER = auto()
 
 
-def years_of(rows: DataFrame, day: str) -> list[Span]:
-    """The whole years that have a row, and the first year of each gap, which looks back at one."""
-    years = {year for [year] in rows.select(F.year(day)).dropna().distinct().collect()}
+def whole_years(rows: DataFrame) -> list[Span]:
+    """The years in a column, and the first year of each gap, which looks back at one of them."""
+    years = {year for [year] in rows.dropna().distinct().collect()}
     years |= {year + 1 for year in years if year < max(years)}
     return [(date(year, 1, 1), date(year, 12, 31)) for year in sorted(years)]
 

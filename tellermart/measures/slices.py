@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellermart import policy
+from tellermart.cleaning.layout import MONTH_COLUMN
 from tellermart.mart import Mart
 from tellermart.measures import calendar
 from tellermart.measures.calendar import CALENDAR, Period, Span
@@ -82,7 +83,12 @@ class Slice:
     def _spans(self) -> list[Span]:
         if self.calendar_span:
             return [self.calendar_span]
-        return calendar.years_of(self.mart.as_stored().transactions, "transaction_date")
+        loads = self.mart.as_stored().transactions
+        if not self.mart.is_stored_by_month:
+            return calendar.whole_years(loads.select(F.year("transaction_date")))
+        # The names of the partitions tell the years without any column being read.
+        months = loads.select(MONTH_COLUMN).distinct()
+        return calendar.whole_years(months.select(F.year(F.to_date(MONTH_COLUMN))))
 
     def _small(self, days: DataFrame) -> DataFrame:
         count = sum((last - first).days + 1 for first, last in self._spans)
