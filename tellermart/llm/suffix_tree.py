@@ -48,8 +48,8 @@ class TreeSettings:
     """Which contexts are retained, and how their distributions are smoothed.
 
     ``min_divergence`` is in nats per token. ``strength`` is the number of tokens at which a context
-    begins to outweigh its parent. ``tokens_per_shard`` affects only the cost; raise it for large
-    corpora, whose counts grow more slowly than their tokens.
+    begins to outweigh its parent. The number of shards affects only the cost. It can stop growing
+    with the corpus, because the distinct counts grow much more slowly than the tokens.
     """
 
     max_depth: int = 3
@@ -59,6 +59,7 @@ class TreeSettings:
     discount: float = 0.9
     strength: float = 50.0
     tokens_per_shard: int = 3_000_000
+    max_shards: int = 20_000
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,8 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
         texts, settings.max_depth, settings.min_share, settings.min_count
     )
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    routes = Routes(contexts, n_tokens, max(ceil(n_tokens / settings.tokens_per_shard), cores))
+    n_shards = min(max(ceil(n_tokens / settings.tokens_per_shard), cores), settings.max_shards)
+    routes = Routes(contexts, n_tokens, n_shards)
     counts = materialize(
         texts.mapInArrow(partial(_count_slices, contexts, routes), BLOCKS)
         .repartitionById(routes.n_lanes, F.col("lane").cast("int"))
