@@ -4,6 +4,8 @@ Everything here is a built-in Spark expression. Only hashes and line numbers are
 the texts meet the numbers of their dropped lines in a single join.
 """
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,10 @@ def dedup_lines(
     batch_of = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     hashed = line_hashes(documents, min_key_length).withColumn("batch", batch_of)
     lines = store.replace("lines", hashed, partition_by="batch")
-    index = LineIndex(store.child("index"))
-    for batch in range(batches):
-        index.add(str(batch), lines.where(F.col("batch") == batch))
-    return drop_lines(documents, lines, index.common_lines(min_documents))
+    with closing(LineIndex(store.child("index"))) as index:
+        for batch in range(batches):
+            index.add(str(batch), lines.where(F.col("batch") == batch))
+        return drop_lines(documents, lines, index.common_lines(min_documents))
 
 
 def line_hashes(documents: DataFrame, min_key_length: int = MIN_KEY_LENGTH) -> DataFrame:

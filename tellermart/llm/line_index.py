@@ -22,7 +22,7 @@ FAN_IN = 3
 
 # Sightings of lines that an earlier batch had already put in a run.
 _REPEATS = "later_sightings"
-_RUN_COLUMNS = "line_hash binary, n_documents bigint, keeper bigint"
+_COLUMNS = "line_hash binary, n_documents bigint, keeper bigint"
 
 
 class Run(NamedTuple):
@@ -76,7 +76,7 @@ class LineIndex:
 
     def common_lines(self, min_documents: int) -> DataFrame:
         """``line_hash`` and ``keeper``, the largest id, of lines in so many documents or more."""
-        none = self._spark.createDataFrame([], _RUN_COLUMNS).limit(0)
+        none = self._spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_COLUMNS}>>")))
         repeats = self._store.read(_REPEATS) if _REPEATS in self._store.tables else none
         later = self._bucketed(_totals(repeats)).toDF("line_hash", "n_later", "later_keeper")
         parts = [
@@ -92,12 +92,20 @@ class LineIndex:
         """A run's rows, read through the catalog so that Spark knows how they are bucketed."""
         location = self._location(run).replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {run.name} ({_RUN_COLUMNS}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {run.name} ({_COLUMNS}) USING parquet "
             f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self._buckets} BUCKETS "
             f"LOCATION '{location}'"
         )
         return self._spark.table(run.name)
 
+    def close(self) -> None:
+        """Take the runs out of the session's catalog. Their files, and so the index, stay."""
+        self._unregister(self.runs)
+
+    def _unregister(self, runs: list[Run]) -> None:
+        for run in runs:
+            self._spark.sql(f"DROP TABLE IF EXISTS {run.name}")
+
     def _absent_from(self, sightings: DataFrame, run: Run) -> DataFrame:
         return sightings.join(self.read_run(run).hint("merge"), "line_hash", "left_anti")
 
@@ -110,8 +118,7 @@ class LineIndex:
         if level == 0:
             commit.replace(_REPEATS, _totals(commit.read(_REPEATS)))
         merged = self._write_run(level + 1, self._bucketed(_union(map(self.read_run, full))))
-        for run in full:
-            self._spark.sql(f"DROP TABLE {run.name}")
+        self._unregister(full)
         return self._compact([*runs[: -len(full)], merged], commit)
 
     def _write_run(self, level: int, rows: DataFrame) -> Run:

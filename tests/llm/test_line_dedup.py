@@ -70,8 +70,8 @@ def test_an_index_grows_batch_by_batch_across_stops_and_compactions(spark, texts
     assert levels == [[1], [1], [1, 0], [2]]
 
     index = add(4)
-    for run in index.runs:
-        spark.sql(f"DROP TABLE {run.name}")
+    index.close()
+    assert not any(spark.catalog.tableExists(run.name) for run in index.runs)
     everything = documents(spark, texts)
     lines = line_hashes(everything)
     assert results(drop_lines(everything, lines, index.common_lines(3))) == expected(texts)
