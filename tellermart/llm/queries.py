@@ -9,11 +9,11 @@ from tellermart.llm.line_dedup import dedup_lines
 from tellermart.llm.near_dedup import Similarity, group_near_duplicates
 from tellermart.llm.packing import pack_documents
 from tellermart.llm.quality_rules import BASE_POLICY, apply_policy, record_ledger
+from tellermart.llm.quotations import build_conversations, link_quotations
 from tellermart.llm.suffix_tree import fit_suffix_tree, score_texts
 from tellermart.llm.tables import in_fold, read_corpus_table
 from tellermart.llm.toxicity import fit_toxicity_model, score_toxicity
 from tellermart.llm.warc import page_records, read_chunks, write_archives
-from tellermart.sources.scratch import scratch_folder
 from tellermart.sources.store import open_output
 
 TOXIC_FROM = 0.7
@@ -68,7 +68,7 @@ def line_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, and report for each what reading the archives back finds."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    archives = write_archives(pages, output_dir or scratch_folder(spark))
+    archives = write_archives(pages, open_output(spark, output_dir))
     return page_records(read_chunks(archives)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
@@ -80,6 +80,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(documents, Similarity(percent=NEAR_DUPLICATE_PERCENT))
 
 
+def threaded_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations in reply order and without quotes, as messages and as chat texts."""
+    return build_conversations(link_quotations(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents"))

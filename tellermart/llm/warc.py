@@ -17,7 +17,7 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,7 +25,9 @@ from tellermart.llm.warc_format import head, read_records, write_record
 from tellermart.operators.joins import lookup
 from tellermart.sources.files import Folder
 from tellermart.sources.scratch import materialize
+from tellermart.sources.store import TableStore
 
+ARCHIVES_TABLE = "archives"
 CHUNK_BYTES = 64 << 10
 ARCHIVE_BYTES = 256 << 20
 MIN_REVISIT_BYTES = 100
@@ -52,17 +54,17 @@ _CHUNKS = pa.schema(
 
 def write_archives(
     pages: DataFrame,
-    folder: str,
+    store: TableStore,
     crawled_at: datetime = UNKNOWN_TIME,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     archive_bytes: int = ARCHIVE_BYTES,
     compression_level: int = 3,
 ) -> DataFrame:
-    """Write a record for each ``page_id``, ``url`` and ``html``, and return the list of archives.
+    """Write a record for each ``page_id``, ``url`` and ``html``, and return the new archives.
 
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the smallest id is a
-    response and the others revisit it. Only the archives in the list count: a task that was lost
-    may have left others in the folder.
+    response and the others revisit it. The archives are added to the store's table ``archives``.
+    Only those count: a task that was lost may have left other files beside them.
 
     Null html is an empty payload, and a null url is ``about:blank``. A repeated row is written
     again, and a page without an id is always a response. Other columns are ignored. No pages give
@@ -75,11 +77,20 @@ def write_archives(
         payload.alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
     revisits = _revisits(digested.where(F.octet_length("payload") >= min_revisit_bytes))
-    destination = Folder(pages.sparkSession, folder).uri
+    destination = Folder(store.spark, f"{store.location}/warc").uri
     date = crawled_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     task = partial(_write_partition, destination, date, archive_bytes, compression_level)
     records = digested.join(revisits, ["page_id", "digest"], "left")
-    return materialize(records.mapInArrow(task, "archive string, n_records long, n_bytes long"))
+    written = records.mapInArrow(task, "archive string, n_records long, n_bytes long")
+    with store.commit() as commit:
+        return commit.append(ARCHIVES_TABLE, written)
+
+
+def find_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``archive`` URIs of all WARC files under a folder. No file is opened."""
+    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
+    files = spark.read.load(folder, "binaryFile", **options)
+    return files.select(F.col("_metadata.file_path").alias("archive"))
 
 
 def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

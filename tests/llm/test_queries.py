@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellermart.llm import queries, statements
+from tellermart.llm.__main__ import main
 from tellermart.llm.tables import read_corpus_table
 from tests.llm import test_near_dedup
 from tests.llm.support import by_id
@@ -64,3 +65,13 @@ def test_packing_wastes_hardly_any_room(spark, sample_dir):
     pieces = queries.packed_pieces(spark, sample_dir)
     tokens, sequences = pieces.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
     assert 0.995 < tokens / (2048 * sequences) <= 1
+
+
+def test_the_command_line_writes_conversations_without_quotes_in_turn_order(
+    spark, sample_dir, output_dir
+):
+    main(["threaded_conversations", sample_dir, output_dir])
+    built = spark.read.parquet(output_dir).select("conv_id", F.inline("messages"))
+    messages = read_corpus_table(spark, sample_dir, "conversations")
+    assert_same_rows(built.select(*messages.columns), messages)
+    assert built.where(F.col("position") != F.col("turn")).isEmpty()

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from tellermart.llm.warc import page_records, read_chunks, write_archives
+from tellermart.llm.warc import find_archives, page_records, read_chunks, write_archives
 from tellermart.llm.warc_format import read_records, write_record
 from tests.llm.support import ODD_TEXTS, by_id, prose, with_clashing_columns
 
@@ -33,15 +33,15 @@ def digest(payload):
 
 def chunks_of_file(spark, path, content):
     path.write_bytes(content)
-    return read_chunks(spark.createDataFrame([(path.as_uri(),)], "archive string")).collect()
+    return read_chunks(find_archives(spark, str(path.parent))).collect()
 
 
-def test_payloads_come_back_whole_from_chunks_with_running_digests(spark, output_dir):
+def test_payloads_come_back_whole_from_chunks_with_running_digests(spark, store):
     like_a_record = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
     htmls = [*ODD_TEXTS, like_a_record, "é" * 1_000, prose(1, 60_000)]
     rows = [(n, f"http://example.org/ü {n}\r\nWARC-Type: x", html) for n, html in enumerate(htmls)]
     source = with_clashing_columns(pages(spark, rows)).coalesce(1)
-    archives = write_archives(source, output_dir, archive_bytes=1_000)
+    archives = write_archives(source, store, archive_bytes=1_000)
     chunks = read_chunks(archives, chunk_bytes=1_000).orderBy("chunk_no").collect()
 
     payloads, restored = {}, {}
@@ -56,17 +56,17 @@ def test_payloads_come_back_whole_from_chunks_with_running_digests(spark, output
     assert archives.count() > 2
 
 
-def test_equal_payloads_of_a_hundred_bytes_revisit_the_smallest_id(spark, output_dir):
+def test_equal_payloads_of_a_hundred_bytes_revisit_the_smallest_id(spark, store):
     large, small = "é" * 50, "x" * 99
     rows = [(page_id, None, large) for page_id in (9, 3, 5)] + [(1, "", small), (2, "", small)]
-    archives = write_archives(pages(spark, rows), output_dir)
+    archives = write_archives(pages(spark, rows), store)
     records = by_id(page_records(read_chunks(archives)), "page_id")
     assert [records[page_id].refers_to for page_id in sorted(records)] == [None, None, None, 3, 3]
     revisit = records[9]
     assert (revisit.record_type, revisit.payload_bytes) == ("revisit", 100)
     assert (revisit.payload_digest, revisit.url) == (digest(large.encode()), "about:blank")
 
-    members, rest = [], b"".join(path.read_bytes() for path in Path(output_dir).iterdir())
+    members, rest = [], b"".join(map(Path.read_bytes, Path(store.location).rglob("*.warc.gz")))
     while rest:
         member = zlib.decompressobj(wbits=31)
         members.append(member.decompress(rest))
@@ -75,12 +75,12 @@ def test_equal_payloads_of_a_hundred_bytes_revisit_the_smallest_id(spark, output
     assert sum(large.encode() in member for member in members) == 1
 
 
-def test_repeated_rows_pages_without_an_id_and_no_pages(spark, output_dir):
+def test_repeated_rows_pages_without_an_id_and_no_pages(spark, store):
     rows = [(page_id, "u", "x" * 200) for page_id in (1, 1, 2, 2, None)]
-    records = page_records(read_chunks(write_archives(pages(spark, rows), output_dir))).collect()
+    records = page_records(read_chunks(write_archives(pages(spark, rows), store))).collect()
     found = Counter((row.page_id, row.refers_to) for row in records)
     assert found == {(1, None): 2, (2, 1): 2, (None, None): 1}
-    assert page_records(read_chunks(write_archives(pages(spark, []), output_dir))).count() == 0
+    assert page_records(read_chunks(write_archives(pages(spark, []), store))).count() == 0
 
 
 def test_archives_of_other_writers_are_read(spark, tmp_path):
