@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tellermart.llm.arrays import text_slices
+from tellermart.operators.dedup import first_per_key
 from tellermart.operators.joins import lookup
 from tellermart.operators.ordering import with_position
 from tellermart.sources.scratch import materialize
@@ -30,7 +31,7 @@ _QUOTE = pa.struct({"passage": pa.int64(), "level": pa.int32(), "length": pa.int
 _PARSED = pa.schema(
     {"body": pa.string(), "written": pa.list_(pa.int64()), "quotes": pa.list_(_QUOTE)}
 )
-_MESSAGE = ("conversation", "place")
+_MESSAGE = ["conversation", "place"]
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -46,15 +47,18 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     different messages of one turn are ordered by their hashes. Other columns are ignored, and no
     messages give no rows.
     """
-    parsed = materialize(_parse(messages).dropDuplicates(list(_MESSAGE)))
+    parsed = materialize(_parse(messages))
     parents = materialize(_parents(parsed))
     threaded = (
-        parsed.join(parents.join(_roots(parents), list(_MESSAGE)), list(_MESSAGE), "left")
+        parsed.select(*_MESSAGE)
+        .distinct()
+        .join(parents.join(_roots(parents), _MESSAGE), _MESSAGE, "left")
         .withColumns({"root": F.coalesce("root", "place"), "depth": F.zeroifnull("depth")})
-        .withColumn("quote_levels", F.zeroifnull(F.array_max("quotes.level")))
-        .drop("written", "quotes")
     )
-    return with_position(threaded, ["root", "depth", "place"], ["conversation"]).select(
+    placed = with_position(threaded, ["root", "depth", "place"], ["conversation"])
+    bodies = parsed.withColumn("quote_levels", F.zeroifnull(F.array_max("quotes.level")))
+    ordered = first_per_key(bodies, _MESSAGE, ["turn"]).join(placed, _MESSAGE)
+    return ordered.select(
         "conv_id",
         F.col("rows_before").alias("position"),
         "turn",
