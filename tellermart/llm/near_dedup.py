@@ -6,6 +6,7 @@ only a spanning forest of links comes back; no list of candidate pairs is ever m
 
 1. Each candidate is compared within one tile only: around the smallest id in any of its buckets.
    That joins up nearly every real group, however large, at a cost in proportion to its size.
+   If the smallest id was an outsider and the tiles stayed apart, a second deal mixes them.
 2. Buckets that still span several groups are settled exactly: the documents outside the bucket's
    largest group are compared with all its other members.
 """
@@ -24,10 +25,11 @@ from tellermart.llm.arrays import bounds_of, list_array, sorted_groups, text_sli
 from tellermart.llm.components import smallest_reachable
 from tellermart.llm.minhash import CirculantMinHash, shingle_sets, similar_groups
 from tellermart.llm.tables import texts_of
-from tellermart.operators.joins import lookup
+from tellermart.operators.joins import lookup, prefilter
 from tellermart.sources.scratch import materialize
 
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
+_SLICE_BYTES = 1 << 20
 _HASH_BYTES = 8
 # A document takes one seat in a tile for every so many shingles.
 _SHINGLES_PER_SEAT = 1024
@@ -97,23 +99,29 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 def _link(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all confirmed links between members of a bucket."""
     candidates = materialize(members.groupBy("node", "seats").agg(F.min("anchor").alias("case")))
-    involved = texts.join(candidates, F.col("doc_id") == F.col("node"), "left_semi")
+    involved = prefilter(texts, candidates.select(F.col("node").alias("doc_id")), "doc_id")
     sets = materialize(
         involved.mapInArrow(partial(_full_sets, similarity), "node long, shingles binary")
     )
+    compare = partial(_compare, sets=sets, similarity=similarity)
+
+    components = smallest_reachable(compare(_around_anchors(candidates), deal=0))
+    cases = _unsettled_cases(members, components)
+    if not _crowded(cases, similarity).isEmpty():
+        components = smallest_reachable(components.union(compare(_around_anchors(cases), deal=1)))
+        cases = _without_loners(_unsettled_cases(members, components), sets, similarity)
+    if cases.isEmpty():
+        return components
+    return smallest_reachable(components.union(compare(cases, deal=2)))
+
 
-    followers = candidates.where(F.col("node") != F.col("case"))
+def _around_anchors(cases: DataFrame) -> DataFrame:
+    """The cases with only the document that each is named after as a probe."""
+    followers = cases.where(F.col("node") != F.col("case")).select("node", "seats", "case")
     anchors = followers.select(F.col("case").alias("node"), F.lit(1).alias("seats"), "case")
-    around_anchors = followers.withColumn("probe", F.lit(False)).union(
+    return followers.withColumn("probe", F.lit(False)).union(
         anchors.distinct().withColumn("probe", F.lit(True))
     )
-    components = smallest_reachable(_compare(around_anchors, sets, similarity))
-
-    unsettled = _unsettled_cases(members, components)
-    if unsettled.isEmpty():
-        return components
-    late_links = _compare(_without_loners(unsettled, sets, similarity), sets, similarity)
-    return smallest_reachable(components.union(late_links))
 
 
 def _unsettled_cases(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -140,43 +148,53 @@ def _unsettled_cases(members: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
+def _crowded(cases: DataFrame, similarity: Similarity) -> DataFrame:
+    """The cases whose probes fill several tiles. Only these take more than linear time."""
+    return _tile_counts(cases, similarity).where(F.col("probe_tiles") > 1)
+
+
 def _without_loners(cases: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Take from crowded cases the documents with too many shingles of their own to have a link.
 
-    Comparing takes quadratic time only where the probes fill several tiles. That happens when many
-    different documents share a passage, and nearly all of these are such loners.
+    Shingles that only one of two documents has are in their union and not in their intersection.
+    That rules out nearly all of many different documents that merely share a passage.
     """
-    crowded = _tile_counts(cases, similarity).where(F.col("probe_tiles") > 1)
-    if crowded.isEmpty():
-        return cases
+    crowded = _crowded(cases, similarity)
     crowd = lookup(cases, crowded, "case", how="left_semi")
+    crowd_sets = sets.join(crowd.select("node").distinct(), "node", "left_semi")
+    measured = materialize(crowd.join(_own_shingles(crowd_sets), "node", "left").fillna(0))
+    fewest = measured.groupBy("case").agg(F.min("own").alias("fewest"))
+    size, own = F.col("size"), F.col("own")
+    may_link = 100 * (size - own) >= similarity.percent * (size + F.col("fewest"))
+    hopeful = lookup(measured, fewest, "case").where(may_link).select(*cases.columns)
+    return materialize(hopeful.unionByName(lookup(cases, crowded, "case", how="left_anti")))
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """The ``size`` of each set that has shingles which no other has, and their number, ``own``."""
     size = (F.octet_length("shingles") / _HASH_BYTES).cast("int")
     hashes = F.transform(
         F.sequence(F.lit(0), size - 1),
-        lambda i: F.substring("shingles", i * _HASH_BYTES + 1, F.lit(_HASH_BYTES)),
+        lambda i: F.xxhash64(F.substring("shingles", i * _HASH_BYTES + 1, F.lit(_HASH_BYTES))),
     )
-    loners = (
-        sets.join(crowd.select("node").distinct(), "node", "left_semi")
-        .select("node", size.alias("size"), F.explode(hashes).alias("shingle"))
+    return (
+        sets.select("node", size.alias("size"), F.explode(hashes).alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("n"))
         .where(F.col("n") == 1)
         .groupBy("node", "size")
-        .count()
-        .where(100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size"))
+        .agg(F.count("*").alias("own"))
     )
-    uncrowded = lookup(cases, crowded, "case", how="left_anti")
-    return materialize(crowd.join(loners, "node", "left_anti").unionByName(uncrowded))
 
 
-def _compare(cases: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare(cases: DataFrame, sets: DataFrame, similarity: Similarity, deal: int) -> DataFrame:
     """Confirmed links that connect each probe to every similar document of its case.
 
     A case's probes and its other documents are dealt to separate tiles. Each tile of probes meets
     each other tile once, and a task compares the documents of two tiles at a time.
     """
     probe, probe_tiles, other_tiles = F.col("probe"), F.col("probe_tiles"), F.col("other_tiles")
-    draw = F.abs(F.hash("node").cast("long"))
+    draw = F.abs(F.hash("node", F.lit(deal)).cast("long"))
     tile = F.when(probe, draw % probe_tiles).otherwise(probe_tiles + draw % other_tiles)
     partners = F.sequence(F.lit(0), probe_tiles + F.when(probe, other_tiles).otherwise(0) - 1)
     meetings = (
@@ -217,7 +235,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     minhash = CirculantMinHash(similarity.bands, similarity.rows, similarity.seed)
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SLICE_BYTES):
         sets = list(shingle_sets(batch["text"], similarity.shingle_words))
         bounds = bounds_of(np.full(len(sets), similarity.bands))
         yield pa.record_batch(
@@ -233,7 +251,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _full_sets(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SLICE_BYTES):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         yield pa.record_batch({"node": batch["doc_id"], "shingles": [x.tobytes() for x in sets]})
 

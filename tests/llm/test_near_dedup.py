@@ -61,6 +61,14 @@ def test_groups_are_those_of_all_pairs_whatever_the_tile_size(spark, texts, simi
     assert by_id(groups) == expected(texts, similarity.percent)
 
 
+def test_tiles_of_a_group_join_up_although_its_smallest_neighbour_is_an_outsider(spark):
+    base = prose("base", 200)
+    outsider = with_word_changed(base, *range(10, 200, 40))
+    texts = [outsider, *(with_word_changed(base, place, tag="v") for place in range(20, 120))]
+    groups = by_id(group_near_duplicates(documents(spark, texts), Similarity(tile_seats=8)))
+    assert [groups[number].component_id for number in range(101)] == [0] + [1] * 100
+
+
 def test_repeated_rows_rows_without_an_id_and_no_rows(spark):
     text = prose(1, 30)
     rows = [(2, text), (2, text), (1, text), (None, text), (None, None)]
