@@ -5,6 +5,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tellermart.llm.arrays import binary_array, bounds_of, bytes_of, ranges
@@ -13,16 +14,16 @@ from tellermart.llm.words import SPACE
 MAX_REMEMBERED_WORDS = 500_000
 
 _WORDS_PER_CALL = 256
+_LINE_FEED = ord("\n")
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_STARTS_NO_SPACE = np.array([b > SPACE and b not in _WIDE_SPACE_LEADS for b in range(256)])
 
 
 class Encoder:
     """Gives texts the ids that the tokenizer gives them, without added special tokens.
 
-    A byte-level BPE never merges across a space that precedes a word. With such a tokenizer, texts
-    are cut at these spaces and each distinct word is encoded once, which is several times faster.
+    A byte-level BPE never merges the space or line feed before a word with what precedes it. With
+    such a tokenizer, texts are cut there and each distinct word is encoded once, which is faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -33,6 +34,10 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        # White space before an added token is split as it is at the end of a text.
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._starts_word = np.arange(256) > SPACE
+        self._starts_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in added)]] = False
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,32 +47,48 @@ class Encoder:
         if len(self._words) > MAX_REMEMBERED_WORDS:
             self._forget()
         content, text_bounds = bytes_of(texts)
-        is_cut = _spaces_before_words(content)
+        is_cut = self._spaces_before_words(content, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        n_known = len(self._words)
-        words = pa.concat_arrays([self._words, binary_array(content, cuts)]).dictionary_encode()
-        self._learn(words.dictionary[n_known:])
-        self._words = words.dictionary
-        word = words.indices.to_numpy()[n_known:]
+        words = binary_array(content, cuts).dictionary_encode()
+        word = self._remember(words.dictionary)[words.indices.to_numpy()]
         lengths = self._lengths[word]
         ids = self._ids[ranges(self._starts[word], lengths)]
         return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
+    def _spaces_before_words(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each byte and the end, whether it is a space or line feed before a word."""
+        found = np.zeros(len(content) + 1, bool)
+        spaces = np.flatnonzero((content[:-1] == SPACE) | (content[:-1] == _LINE_FEED))
+        found[spaces] = self._starts_word[content[spaces + 1]]
+        found[bounds - 1] = False
+        return found
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = np.empty(0, np.int32)
         self._starts = self._lengths = np.empty(0, np.int64)
 
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The numbers of some distinct words. The hash table is built on them, the smaller side."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        is_new = numbers < 0
+        numbers[is_new] = len(self._words) + np.arange(is_new.sum())
+        self._learn(words.filter(is_new))
+        return numbers
+
     def _learn(self, words: pa.Array) -> None:
         content, bounds = bytes_of(words)
-        joinable = _spaces_before_words(content)[bounds[:-1]] & (np.diff(bounds) > 1)
+        joinable = self._spaces_before_words(content, bounds)[bounds[:-1]]
         starts, lengths = np.empty((2, len(words)), np.int64)
         for chosen, encode in (joinable, self._encode_joined), (~joinable, self._encode_each):
             ids, id_bounds = encode(words.filter(chosen))
             starts[chosen], lengths[chosen] = len(self._ids) + id_bounds[:-1], np.diff(id_bounds)
             self._ids = np.concatenate([self._ids, ids])
+        self._words = pa.concat_arrays([self._words, words])
         self._starts = np.concatenate([self._starts, starts])
         self._lengths = np.concatenate([self._lengths, lengths])
 
@@ -85,14 +106,6 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.int32), bounds_of([len(x) for x in ids])
 
 
-def _spaces_before_words(content: np.ndarray) -> np.ndarray:
-    """For each byte and the end, whether it is a space that no white space follows."""
-    found = np.zeros(len(content) + 1, bool)
-    spaces = np.flatnonzero(content[:-1] == SPACE)
-    found[spaces] = _STARTS_NO_SPACE[content[spaces + 1]]
-    return found
-
-
 def _cuts_at_spaces(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     affixes = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")

@@ -4,6 +4,7 @@ import os
 import zlib
 from collections import Counter
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -65,6 +66,12 @@ def test_encoding_word_by_word_gives_the_tokenizer_s_ids(texts):
     assert encoded(texts) == list(map(ids_of, texts))
 
 
+def test_all_short_mixes_of_white_space_words_and_added_tokens_are_encoded_alike():
+    parts = [" ", "\n", "\xa0", "a", ".", "<|endoftext|>"]
+    texts = ["".join(mix) for size in range(6) for mix in product(parts, repeat=size)]
+    assert encoded(texts) == list(map(ids_of, texts))
+
+
 def test_forgetting_words_and_other_tokenizers_change_no_ids(monkeypatch):
     monkeypatch.setattr(token_ids, "MAX_REMEMBERED_WORDS", 5)
     texts = [prose(1, 700), *filter(None, ODD_TEXTS)]
