@@ -29,7 +29,7 @@ SHARD_BYTES = 2 << 20
 MAX_BLOCK_BYTES = 8 << 20
 
 _MARKS = "array<struct<word: bigint, byte: bigint>>"
-_OCCURRENCES = f"doc_id long, n_words long, starts {_MARKS}, ends {_MARKS}, item_ids array<string>"
+_OCCURRENCES = f"n_words long, starts {_MARKS}, ends {_MARKS}, item_ids array<string>"
 
 
 class _Phrases(NamedTuple):
@@ -46,6 +46,7 @@ class _Phrases(NamedTuple):
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
+    *carried: Column,
     window: int = WINDOW_WORDS,
     contaminated_percent: int = CONTAMINATED_PERCENT,
     shard_bytes: int = SHARD_BYTES,
@@ -56,7 +57,7 @@ def find_contamination(
     Words are runs of ASCII letters, digits and characters beyond ASCII; the case of A to Z doesn't
     matter. Returns ``doc_id``, ``n_words``, ``n_hit`` (words in any occurrence), the sorted
     ``item_ids``, the merged ``spans`` for :func:`cut_spans`, and ``contaminated``: whether the
-    words that are hit make up ``contaminated_percent`` or more.
+    words that are hit make up ``contaminated_percent`` or more. ``carried`` columns come along.
 
     The benchmark is sent to the tasks in blocks of ``max_block_bytes`` plus at most one item. Each
     block costs a pass over the documents.
@@ -66,12 +67,12 @@ def find_contamination(
     an id count once; an item without an id hits words but isn't listed. Other columns are ignored.
     No documents give no rows, and an empty benchmark hits nothing.
     """
-    texts = texts_of(documents)
+    texts = texts_of(documents, *carried)
     blocks = _benchmark_blocks(benchmark, max_block_bytes)
 
     def search(rows: DataFrame, block: DataFrame) -> DataFrame:
         task = partial(_search_shards, _phrases(block.toArrow(), window), shard_bytes)
-        return rows.mapInArrow(task, _OCCURRENCES)
+        return rows.mapInArrow(task, f"{rows.drop('text').schema.toDDL()}, {_OCCURRENCES}")
 
     found = search(texts, blocks[0]) if len(blocks) == 1 else _search_all(texts, blocks, search)
     merged = found.withColumn("spans", _merged_spans(F.col("starts"), F.col("ends")))
@@ -80,7 +81,7 @@ def find_contamination(
     )
     is_enough = 100 * F.col("n_hit") >= contaminated_percent * F.col("n_words")
     return merged.select(
-        "doc_id",
+        *texts.drop("text").columns,
         "n_words",
         n_hit.alias("n_hit"),
         F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
@@ -115,14 +116,14 @@ def _search_all(
 ) -> DataFrame:
     """Search block by block, and gather what was found in each row under a number of its own."""
     numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
-    rows = numbered.select(F.col("row").alias("doc_id"), "text")
+    rows = numbered.select("row", "text")
     passes = [materialize(search(rows, block)) for block in blocks]
     lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "ends", "item_ids")]
     return (
         reduce(lambda found, more: found.union(more), passes)
-        .groupBy(F.col("doc_id").alias("row"), "n_words")
+        .groupBy("row", "n_words")
         .agg(*lists)
-        .join(numbered.select("row", "doc_id"), "row")
+        .join(numbered.drop("text"), "row")
     )
 
 
@@ -182,7 +183,7 @@ def _search_shards(
         holder, item = _texts_and_items(text, match, match_of_phrase, phrases.items[found])
         yield pa.record_batch(
             {
-                "doc_id": shard["doc_id"],
+                **{name: shard[name] for name in shard.schema.names if name != "text"},
                 "n_words": words.counts,
                 "starts": list_array(_marks(words, text, first_words, side=0), bounds),
                 "ends": list_array(_marks(words, text, last_words, side=1), bounds),

@@ -69,18 +69,19 @@ PROSE_POLICY = Policy(3, (*MARKUP_POLICY.rules, "short_words", "long_words", "fe
 POLICIES = (BASE_POLICY, MARKUP_POLICY, PROSE_POLICY)
 
 
-def evaluate_rules(documents: DataFrame) -> DataFrame:
-    """The ledger: ``doc_id``, the measurements and ``failed_rules`` for every row.
+def evaluate_rules(documents: DataFrame, *carried: Column) -> DataFrame:
+    """The ledger: ``doc_id``, the ``carried`` columns, the measurements and ``failed_rules``.
 
     Words are runs of characters between ASCII white space. Lines count only if they have a word.
     ``n_repeat_words`` counts the words inside five-word windows that occur more than once.
 
     A null or empty text measures zero throughout and has too few words. Texts of any length are
-    measured whole. Repeated rows and rows without an id are measured like any other, columns other
-    than ``doc_id`` and ``text`` are ignored, and no documents give an empty ledger.
+    measured whole. Repeated rows and rows without an id are measured like any other, other columns
+    are ignored, and no documents give an empty ledger.
     """
     # Behind a generator, the optimizer can't copy the measurements into each rule that uses them.
-    measured = texts_of(documents).select("doc_id", F.inline(F.array(_measure(F.col("text")))))
+    measurements = F.inline(F.array(_measure(F.col("text"))))
+    measured = texts_of(documents, *carried).select("*", measurements).drop("text")
     bits = [F.when(fails(), mask_of(name)).otherwise(0) for name, fails in RULES.items()]
     return measured.withColumn("failed_rules", sum(bits).cast("long"))
 
