@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, all the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given, extra ones included. Rows that share a
-``doc_id`` are one document and go or stay together. No documents give no rows at every stage.
+All but the last return the columns that they were given, extra ones included. Repeated rows go or
+stay together, and rows without an id are judged like others. No documents give no rows.
 
     spark-submit --py-files tellermart.zip corpus_pipeline.py <data folder> <output folder>
 """
@@ -17,15 +17,15 @@ from tellermart.llm.decontamination import find_contamination
 from tellermart.llm.line_dedup import dedup_lines
 from tellermart.llm.near_dedup import group_near_duplicates
 from tellermart.llm.packing import pack_documents
-from tellermart.llm.quality_rules import apply_policy, record_ledger
+from tellermart.llm.quality_rules import apply_policy, evaluate_rules
 from tellermart.llm.tables import read_corpus_table, without
 from tellermart.sources.store import open_output
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality policy. Null and empty texts don't."""
-    ledger = record_ledger(docs, open_output(spark, None))
-    return without(docs, apply_policy(ledger).where(~F.col("kept")))
+    ledger = evaluate_rules(docs, F.struct("*").alias("document"))
+    return apply_policy(ledger).where("kept").select("document.*")
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in which benchmark passages make up less than a twentieth of the words."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return without(docs, find_contamination(docs, benchmark).where("contaminated"))
+    judged = find_contamination(docs, benchmark, F.struct("*").alias("document"))
+    return judged.where(~F.col("contaminated")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
