@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
+_EARLY_LIMIT = 1_000
+_SALTS = 1_000
 
 
 def top_per_key(
@@ -16,7 +18,12 @@ def top_per_key(
 
     For a count up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark applies the limit
     before the shuffle too, so even a key with most of the rows sends only a few from each task.
+    A larger count is first applied to salted parts of each key, to the same end.
     """
+    if count > _EARLY_LIMIT:
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
+        in_part = F.row_number().over(Window.partitionBy(*keys, salt).orderBy(*order))
+        rows = rows.withColumn(place, in_part).where(F.col(place) <= count)
     numbering = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(place, numbering).where(F.col(place) <= count)
 

@@ -74,7 +74,7 @@ def starting_centres(points: DataFrame, k: int, starts: int, seed: int) -> np.nd
     random = np.random.default_rng(seed)
     seeds = np.empty((starts, 0, len(points.columns)))
     for number in range(k):
-        tickets = random.integers(2**64, (starts, CANDIDATES if number else 1), np.uint64)
+        tickets = random.integers(0, 2**64, (starts, CANDIDATES if number else 1), np.uint64)
         candidates = _draw(points, seeds, tickets)
         if not candidates.size:
             break

@@ -16,7 +16,7 @@ from tellermart.kpis.customers import segment_summary
 from tellermart.kpis.weighting import Weighting
 from tellermart.mart import Stage
 from tellermart.measures.model import Between
-from tellermart.operators.dedup import first_loads
+from tellermart.operators.dedup import first_loads, top_per_key
 from tellermart.operators.joins import lookup, lookup_category, prefilter
 from tellermart.quality.exceptions import transactions_without_customer
 from tellermart.session import run_concurrently
@@ -83,6 +83,13 @@ def test_copies_and_busy_customers_are_cut_down_before_each_shuffle(spark, awkwa
     assert [step.endswith("Partial") for step in below_shuffles] == [True, True]
 
 
+def test_a_long_top_list_of_a_hot_key_is_found_in_salted_parts(spark):
+    facts = spark.range(50_000).withColumn("owner", F.floor(F.col("id") / 49_999))
+    top = top_per_key(facts, ["owner"], [F.desc("id")], 1_500, "place")
+    assert plan_of(top).count("Exchange hashpartitioning") == 2
+    assert sorted(row.id for row in top.collect()) == list(range(48_499, 50_000))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_lookup_in_a_deduplicated_table_splits_a_hot_key(spark, configure, how):
     configure(
