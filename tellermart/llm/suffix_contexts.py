@@ -5,7 +5,7 @@ task however large the corpus is.
 """
 
 from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -63,8 +63,10 @@ class Contexts:
         self.hashes = np.append(0, rows["context"].to_numpy()).view(np.uint64)
         self.least_counts = np.append(0, rows["surplus"].to_numpy())
         parents = np.append(0, rows["parent"].to_numpy()).view(np.uint64)
-        self.parents = pd.Index(self.hashes).get_indexer(parents)
+        self._index = pd.Index(self.hashes)
+        self.parents = self._index.get_indexer(parents)
         self.max_depth = int(self.depths[-1])
+        self.paths = self._paths()
 
     def __len__(self) -> int:
         return len(self.depths)
@@ -79,8 +81,7 @@ class Contexts:
             states[deeper] = found[found >= 0]
         return states
 
-    @cached_property
-    def paths(self) -> list[np.ndarray]:
+    def _paths(self) -> list[np.ndarray]:
         """For each length from 1, each context's suffix of that length, or else the root."""
         paths, suffix = [], np.arange(len(self))
         for depth in range(self.max_depth, 0, -1):
@@ -88,10 +89,6 @@ class Contexts:
             paths.insert(0, np.where(self.depths >= depth, suffix, ROOT))
         return paths
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.hashes)
-
 
 def find_candidates(
     texts: DataFrame, max_depth: int, min_share: float, min_count: int

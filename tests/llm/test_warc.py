@@ -1,4 +1,4 @@
-"""Round trips through web archives. The pages and the damaged archives are made up for the tests."""
+"""Round trips through web archives. Pages and damaged archives are made up for the tests."""
 
 import gzip
 import hashlib
