@@ -18,8 +18,12 @@ def cluster_sums(points: np.ndarray, runs: Sequence[np.ndarray]) -> np.ndarray:
     terms = np.column_stack([np.ones(points.shape[1]), np.square(points).sum(axis=0), *points])
     sums = []
     for centres in runs:
-        nearest = squared_distances(points, centres).argmin(axis=0)
-        sums.append((nearest == np.arange(len(centres))[:, None]).astype(float) @ terms)
+        # A point's own squared norm is the same for every centre, and so can be left out.
+        remoteness = np.square(centres).sum(axis=1)[:, None] - 2 * centres @ points
+        is_nearest = remoteness == remoteness.min(axis=0)
+        for later in range(1, len(centres)):
+            is_nearest[later] &= ~is_nearest[:later].any(axis=0)
+        sums.append(is_nearest.astype(float) @ terms)
     return np.vstack(sums)
 
 

@@ -26,6 +26,8 @@ MAX_ITERATIONS = 300
 TOLERANCE = 2e-5
 # A centre's squared move that is no more than the rounding error of a sum.
 _NO_MOVE = 1e-24
+# The sums of no more partitions than this are fetched as they are, which saves each pass a shuffle.
+_FEW_PARTITIONS = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -144,8 +146,9 @@ def _sum_over_blocks(points: DataFrame, measure: Callable[[np.ndarray], np.ndarr
         yield pa.record_batch({"slot": np.arange(sums.size), "value": sums})
 
     partial_sums = points.mapInArrow(sum_partition, "slot bigint, value double")
-    slots = partial_sums.groupBy("slot").sum("value").collect()
-    return np.array([value for _, value in sorted(slots)])
+    if points.rdd.getNumPartitions() > _FEW_PARTITIONS:
+        partial_sums = partial_sums.groupBy("slot").sum("value")
+    return np.bincount(*partial_sums.toArrow().columns)
 
 
 def _draw(points: DataFrame, seeds: np.ndarray, tickets: np.ndarray) -> np.ndarray:
