@@ -15,11 +15,12 @@ from tellermart.cleaning import corrections
 from tellermart.cleaning.layout import MONTH_COLUMN
 from tellermart.functions.dates import month_label
 from tellermart.operators.dedup import first_loads
-from tellermart.operators.joins import prefilter
+from tellermart.operators.joins import lookup, prefilter
 from tellermart.sources import schemas
 from tellermart.sources.files import Folder
 from tellermart.sources.parquet import entry_name, read_table
 from tellermart.sources.schemas import Table
+from tellermart.sources.scratch import materialize
 from tellermart.sources.store import TableStore
 
 
@@ -124,6 +125,19 @@ class Mart:
             rows = prefilter(rows, self.readers[table]().where(condition), table.key)
         return rows.where(condition)
 
+    def transactions_of(self, customers: DataFrame) -> DataFrame:
+        """The transactions of the distinct ``customer_id`` values of a table that is cheap to read.
+
+        Only transactions that name one of them in some load are deduplicated.
+        """
+        table, key = schemas.TRANSACTIONS, "customer_id"
+        if Stage.DEDUPLICATED in self._pending_steps(table):
+            named = prefilter(self.readers[table](), customers, key).select(table.key)
+            suspects = prefilter(self[table], materialize(named), table.key)
+        else:
+            suspects = prefilter(self[table], customers, key)
+        return lookup(suspects, customers, key, how="left_semi").select(*suspects.columns)
+
     @property
     def is_stored_by_month(self) -> bool:
         """Whether the stored transactions have the month that a clean mart partitions them by."""

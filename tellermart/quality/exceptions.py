@@ -6,8 +6,8 @@ from pyspark.sql.types import StringType
 
 from tellermart import policy
 from tellermart.functions import derivations, rules
-from tellermart.mart import Mart, Stage
-from tellermart.operators.joins import lookup, prefilter, sparse_lookup
+from tellermart.mart import Mart
+from tellermart.operators.joins import lookup, sparse_lookup
 from tellermart.operators.reshape import stack, stack_named
 from tellermart.sources import schemas
 from tellermart.sources.schemas import Table
@@ -44,19 +44,11 @@ def loans_without_active_customer(mart: Mart) -> DataFrame:
 
 
 def transactions_without_customer(mart: Mart) -> DataFrame:
-    """Transactions whose customer is unknown.
-
-    Only transactions that name an unknown customer in some load are deduplicated.
-    """
+    """Transactions whose customer is unknown."""
     mart = mart.deduplicated()
     known = mart.select(schemas.CUSTOMERS, "customer_id")
-    loads = mart.as_stored().transactions.select("transaction_id", "customer_id")
-    named = loads.select("customer_id").distinct()
-    unknown = materialize(named.join(known, "customer_id", "left_anti"))
-    suspects = prefilter(loads, unknown, "customer_id")
-    if mart.stored_stage < Stage.DEDUPLICATED:
-        suspects = prefilter(mart.transactions, materialize(suspects), "transaction_id")
-    orphans = lookup(suspects, unknown, "customer_id", how="left_semi")
+    named = mart.as_stored().transactions.select("customer_id").distinct()
+    orphans = mart.transactions_of(materialize(named.join(known, "customer_id", "left_anti")))
     rule = F.lit("transaction_missing_customer")
     return _broken_links(orphans, rule, "transaction_id", "customer_id")
 

@@ -17,6 +17,7 @@ from tellermart.operators.joins import lookup
 from tellermart.operators.reshape import stack_named
 from tellermart.sources import schemas
 from tellermart.sources.schemas import Table
+from tellermart.sources.scratch import materialize
 
 RECENT_TRANSACTIONS = 10
 
@@ -60,12 +61,17 @@ def account_review(mart: Mart, customer_id: str, as_of: date) -> dict[str, DataF
 
 def account_reviews(mart: Mart, chosen: DataFrame, as_of: date) -> dict[str, DataFrame]:
     """The five sections for all customers whose ``customer_id`` is in ``chosen``."""
-    ids, corrected = chosen.select("customer_id"), mart.corrected()
-    sections = _sections(mart.cleaned().customers, lambda table: corrected[table], as_of)
-    return {
-        name: lookup(rows, ids, "customer_id", how="left_semi").select(*rows.columns)
-        for name, rows in sections.items()
-    }
+    ids, corrected = materialize(chosen.select("customer_id").distinct()), mart.corrected()
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        return lookup(rows, ids, "customer_id", how="left_semi").select(*rows.columns)
+
+    def records(table: Table) -> DataFrame:
+        if table is schemas.TRANSACTIONS:
+            return corrected.transactions_of(ids)
+        return theirs(corrected[table])
+
+    return _sections(theirs(mart.cleaned().customers), records, as_of)
 
 
 def in_reading_order(sections: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
