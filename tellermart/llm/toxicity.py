@@ -1,9 +1,9 @@
 """Toxicity as the likelihood ratio of two interpolated Kneser-Ney models, toxic and ordinary.
 
 Both models are built on the Kneser-Ney counts of the two classes together. An expression's count is
-divided between them as its documents are, if that differs significantly from what its context and
-its shorter suffix predict. Rare and neutral expressions back off to that shared prediction, so
-chance differences between the classes don't add up to a score.
+divided between them as its documents are, as far as that differs significantly from what its
+context and its shorter suffix predict. Rare and neutral expressions back off to that shared
+prediction, so chance differences between the classes don't add up to a score.
 
 Tokens are pieces of words, so that inflected and compounded insults share their first token.
 """
@@ -34,16 +34,16 @@ _GRAMS = "size long, gram long, suffix long, context long, count long, ordinary
 class ToxicitySettings:
     """How the models are fitted, on at most ``sample_documents`` and ``sample_bytes`` per class.
 
-    An expression needs ``min_documents`` for an entry of its own, and a G statistic of
-    ``min_evidence`` for a division of its own; 15 is reached by chance once in ten thousand.
+    A token needs ``min_documents`` for an entry of its own, and a longer expression one more. At a
+    G statistic of ``even_evidence``, its own division counts as much as that of its backoff.
     A score is the posterior for a text of ``nominal_tokens`` with the same mean likelihood ratio.
     """
 
     order: int = 3
     piece_characters: int = 5
     discount: float = 0.75
-    min_documents: int = 3
-    min_evidence: float = 15.0
+    min_documents: int = 2
+    even_evidence: float = 12.0
     nominal_tokens: int = 300
     sample_documents: int = 10_000
     sample_bytes: int = 8_000_000
@@ -176,7 +176,8 @@ def _shared_counts(sample: DataFrame, settings: ToxicitySettings) -> pd.DataFram
     lower = grams.where(~is_highest).drop("count").join(preceded, "gram")
     counted = grams.where(is_highest).unionByName(lower)
     totals = counted.groupBy("context").agg(F.sum("count").alias("total"))
-    common = counted.where(F.col("ordinary") + F.col("toxic") >= settings.min_documents)
+    needed = settings.min_documents + (F.col("size") > 1).cast("int")
+    common = counted.where(F.col("ordinary") + F.col("toxic") >= needed)
     return lookup(common, totals, "context").toArrow().to_pandas().sort_values(["size", "gram"])
 
 
@@ -190,13 +191,15 @@ def _estimate(
     shares = np.repeat(overall[:, None] / overall.sum(), len(index), axis=1)
     probabilities, backoffs = np.full_like(shares, unknown), np.ones_like(shares)
     contexts = np.zeros(len(index), int)
+    has_both_classes = overall.min() > 1
+    even_evidence = settings.even_evidence if has_both_classes else np.inf
 
     for _, level in counts.groupby("size"):
         gram, suffix, context = (index.get_indexer(level[x]) for x in ("gram", "suffix", "context"))
         holders = level[["ordinary", "toxic"]].to_numpy().T
         contexts[gram] = context
         expected = shares[:, context] * shares[:, suffix] / shares[:, contexts[suffix]]
-        shares[:, gram] = _division(holders, expected / expected.sum(axis=0), settings.min_evidence)
+        shares[:, gram] = _division(holders, _normalised(expected), even_evidence)
         discounted = level["count"].to_numpy() - settings.discount
         handed_down = level["total"].to_numpy() - np.bincount(context, discounted)[context]
         for share, probability, backoff in zip(shares, probabilities, backoffs):
@@ -208,11 +211,16 @@ def _estimate(
     return ToxicityModel(settings, grams, probabilities, backoffs, unknown, prior_log_odds)
 
 
-def _division(holders: np.ndarray, backoff: np.ndarray, min_evidence: float) -> np.ndarray:
-    """The classes' shares of the documents, where a G-test tells them from the backoff's."""
+def _division(holders: np.ndarray, backoff: np.ndarray, even_evidence: float) -> np.ndarray:
+    """Between the backoff's shares and the documents', by how well a G-test tells them apart."""
     n_holders = holders.sum(axis=0)
     evidence = 2 * (holders * np.log(np.maximum(holders, 1) / (n_holders * backoff))).sum(axis=0)
-    return np.where(evidence >= min_evidence, (holders + backoff) / (n_holders + 1), backoff)
+    trust = 1 / (1 + np.exp((even_evidence - evidence) / 2))
+    return _normalised((holders + backoff) ** trust * backoff ** (1 - trust))
+
+
+def _normalised(shares: np.ndarray) -> np.ndarray:
+    return shares / shares.sum(axis=0)
 
 
 def _mean_log_likelihoods(
