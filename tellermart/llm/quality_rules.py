@@ -20,6 +20,8 @@ LEDGER = "quality_ledger"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 
+_START_BITS = 30
+
 
 def _over(part: str, percent: int, whole: str) -> Column:
     return 100 * F.col(part) > percent * F.col(whole)
@@ -161,28 +163,36 @@ def _measure(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+    """Sort the windows by a hash, and compare as text only those that share theirs."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + shift] for shift in range(REPEAT_WINDOW)]
+
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start)
 
-    def covered_by_repeats(phrases: Column) -> Column:
-        has_repeat = F.size(F.array_distinct(phrases)) < F.size(phrases)
-        return F.when(has_repeat, let(_starts_of_repeats(phrases), _covered_words)).otherwise(0)
+    def phrase_and_start(packed: Column) -> Column:
+        start = packed.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered_by_repeats)).otherwise(0)
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hash_and_start)
+    suspects = _not_unique(hashed, lambda packed: F.shiftright(packed, _START_BITS))
+    repeats = _not_unique(F.transform(suspects, phrase_and_start), lambda one: one["phrase"])
+    covered = let(F.sort_array(repeats["start"]), _covered_words)
+    return F.when(F.size(words) > REPEAT_WINDOW, covered).otherwise(0)
 
 
-def _starts_of_repeats(phrases: Column) -> Column:
-    """The positions, in order, of the phrases that have an equal neighbour once sorted."""
+def _not_unique(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of an array whose ``key``, the part that they sort by first, another has too."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
         return F.filter(
             ordered,
-            lambda this, i: (this["phrase"] == F.get(ordered, i - 1)["phrase"])
-            | (this["phrase"] == F.get(ordered, i + 1)["phrase"]),
+            lambda this, i: (key(this) == key(F.get(ordered, i - 1)))
+            | (key(this) == key(F.get(ordered, i + 1))),
         )
 
-    placed = F.transform(phrases, lambda text, i: F.struct(text.alias("phrase"), i.alias("start")))
-    return F.sort_array(let(F.sort_array(placed), with_equal_neighbour)["start"])
+    return let(F.sort_array(values), with_equal_neighbour)
 
 
 def _covered_words(starts: Column) -> Column:
