@@ -25,7 +25,7 @@ from tellermart.llm.arrays import bounds_of, list_array, sorted_groups, text_sli
 from tellermart.llm.components import smallest_reachable
 from tellermart.llm.minhash import CirculantMinHash, shingle_sets, similar_groups
 from tellermart.llm.tables import texts_of
-from tellermart.operators.joins import lookup, prefilter
+from tellermart.operators.joins import lookup, prefilter, sparse_lookup
 from tellermart.sources.scratch import materialize
 
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
@@ -88,12 +88,12 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """The members of the buckets that have several, each with the bucket's smallest as anchor."""
     entries = originals.select("node", "seats", F.explode("buckets").alias("bucket"))
-    shared = (
+    shared = materialize(
         entries.groupBy("bucket")
         .agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    return materialize(lookup(entries, shared.drop("size"), "bucket"))
+    return materialize(sparse_lookup(shared.drop("size"), entries, "bucket"))
 
 
 def _link(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
