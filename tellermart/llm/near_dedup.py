@@ -85,6 +85,26 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     )
 
 
+def keep_one_per_group(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The documents that :func:`group_near_duplicates` keeps, with all their columns.
+
+    Of rows with the same id and text, one stays. The ids to take out are written first, so that
+    Spark knows their size and shuffles the texts only if they are many.
+    """
+    exceptions = materialize(
+        group_near_duplicates(documents, similarity)
+        .groupBy("doc_id")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+        .where(~F.col("kept") | (F.col("n_rows") > 1))
+    )
+    same_id = documents["doc_id"].eqNullSafe(exceptions["doc_id"])
+    ordinary = documents.join(exceptions, same_id, "left_anti")
+    if exceptions.where("kept").isEmpty():
+        return ordinary
+    repeated = documents.join(exceptions.where("kept"), same_id, "left_semi")
+    return ordinary.union(repeated.dropDuplicates(["doc_id", "text"]))
+
+
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """The members of the buckets that have several, each with the bucket's smallest as anchor."""
     entries = originals.select("node", "seats", F.explode("buckets").alias("bucket"))
