@@ -9,7 +9,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tellermart.llm.arrays import extend_hash, owners, run_bounds, scramble
 from tellermart.llm.words import split_words
 
-_DIMENSION_BITS = 18
 _SHINGLES_PER_STEP = 512
 _COLUMNS_PER_STEP = 2048
 
@@ -41,18 +40,19 @@ class CirculantMinHash:
     permutation, shifted circularly by k places.
     """
 
-    def __init__(self, bands: int, rows: int, seed: int) -> None:
+    def __init__(self, bands: int, rows: int, dimension_bits: int, seed: int) -> None:
         random = np.random.RandomState(seed)
         self._shape = (bands, rows)
-        self.initial = random.permutation(1 << _DIMENSION_BITS)
-        self.circulant = random.permutation(1 << _DIMENSION_BITS).astype(np.uint32)
+        self._dropped_bits = 64 - dimension_bits
+        self.initial = random.permutation(1 << dimension_bits).astype(np.uint32)
+        self.circulant = random.permutation(1 << dimension_bits).astype(np.uint32)
         # The values of an index under all shifts lie side by side, so one read fetches them.
         wrapped = np.concatenate([self.circulant, self.circulant[: bands * rows - 1]])
         self._under_all_shifts = sliding_window_view(wrapped, bands * rows)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """A set's ``bands * rows`` coordinates. Two sets agree in each by their Jaccard index."""
-        indices = self.initial[shingles >> (64 - _DIMENSION_BITS)]
+        indices = self.initial[shingles >> self._dropped_bits]
         smallest = np.full(self._under_all_shifts.shape[1], len(self.circulant), np.uint32)
         for start in range(0, len(indices), _SHINGLES_PER_STEP):
             values = self._under_all_shifts[indices[start : start + _SHINGLES_PER_STEP]]

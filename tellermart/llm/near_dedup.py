@@ -41,6 +41,8 @@ class Similarity:
 
     A pair with Jaccard index J is never compared with probability ``(1 - J**rows) ** bands``. With
     the defaults that is 5e-6 at J = 0.8 and 6e-9 at 0.85. ``tile_seats`` affects only the cost.
+    So does ``dimension_bits``: texts with nearly two to its power of shingles look alike until they
+    are compared.
     """
 
     percent: int = 80
@@ -48,6 +50,7 @@ class Similarity:
     bands: int = 40
     rows: int = 6
     tile_seats: int = 512
+    dimension_bits: int = 20
     seed: int = 0
 
 
@@ -123,16 +126,16 @@ def _link(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
     sets = materialize(
         involved.mapInArrow(partial(_full_sets, similarity), "node long, shingles binary")
     )
-    compare = partial(_compare, sets=sets, similarity=similarity)
-
-    components = smallest_reachable(compare(_around_anchors(candidates), deal=0))
+    links = _compare(_around_anchors(candidates), sets, similarity, deal=0)
+    components = smallest_reachable(links)
     cases = _unsettled_cases(members, components)
     if not _crowded(cases, similarity).isEmpty():
-        components = smallest_reachable(components.union(compare(_around_anchors(cases), deal=1)))
+        links = _compare(_around_anchors(cases), sets, similarity, deal=1)
+        components = smallest_reachable(components.union(links))
         cases = _without_loners(_unsettled_cases(members, components), sets, similarity)
     if cases.isEmpty():
         return components
-    return smallest_reachable(components.union(compare(cases, deal=2)))
+    return smallest_reachable(components.union(_compare(cases, sets, similarity, deal=2)))
 
 
 def _around_anchors(cases: DataFrame) -> DataFrame:
@@ -254,7 +257,9 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    minhash = CirculantMinHash(similarity.bands, similarity.rows, similarity.seed)
+    minhash = CirculantMinHash(
+        similarity.bands, similarity.rows, similarity.dimension_bits, similarity.seed
+    )
     for batch in text_slices(batches, _SLICE_BYTES):
         sets = list(shingle_sets(batch["text"], similarity.shingle_words))
         bounds = bounds_of(np.full(len(sets), similarity.bands))

@@ -82,7 +82,7 @@ def test_repeated_rows_rows_without_an_id_and_no_rows(spark):
 
 
 def test_each_coordinate_is_a_minimum_under_the_shifted_permutation():
-    minhash = CirculantMinHash(bands=4, rows=3, seed=1)
+    minhash = CirculantMinHash(bands=4, rows=3, dimension_bits=18, seed=1)
     [shingles] = shingle_sets(pa.array([prose(1, 2_000)]), 5)
     indices = minhash.initial[shingles // (2**64 // len(minhash.initial))]
     by_definition = [np.roll(minhash.circulant, -shift)[indices].min() for shift in range(12)]
@@ -90,7 +90,7 @@ def test_each_coordinate_is_a_minimum_under_the_shifted_permutation():
 
 
 def test_signatures_agree_by_the_jaccard_index():
-    minhash = CirculantMinHash(bands=500, rows=4, seed=1)
+    minhash = CirculantMinHash(bands=500, rows=4, dimension_bits=18, seed=1)
     whole, part = shingle_sets(pa.array([prose(1, 504), prose(1, 304)]), 5)
     agreement = np.mean(minhash.signature(whole) == minhash.signature(part))
     assert agreement == pytest.approx(0.6, abs=0.04)
