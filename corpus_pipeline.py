@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, all the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given, extra ones included. Repeated rows go or
-stay together, and rows without an id are judged like others. No documents give no rows.
+All but the last return the columns that they were given, extra ones included. Repeated rows are
+judged alike until the third stage leaves one of them. Rows without an id are never near duplicates,
+and are otherwise judged like others. No documents give no rows.
 
     spark-submit --py-files tellermart.zip corpus_pipeline.py <data folder> <output folder>
 """
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from tellermart import build_session
 from tellermart.llm.decontamination import find_contamination
 from tellermart.llm.line_dedup import dedup_lines
-from tellermart.llm.near_dedup import group_near_duplicates
+from tellermart.llm.near_dedup import keep_one_per_group
 from tellermart.llm.packing import pack_documents
 from tellermart.llm.quality_rules import apply_policy, evaluate_rules
-from tellermart.llm.tables import read_corpus_table, without
+from tellermart.llm.tables import read_corpus_table
 from tellermart.sources.store import open_output
 
 
@@ -41,7 +42,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, the smallest id. Texts without words are in no group."""
-    return without(docs, group_near_duplicates(docs).where(~F.col("kept")))
+    return keep_one_per_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
