@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellermart.sources.scratch import materialize
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
@@ -20,13 +18,3 @@ def texts_of(documents: DataFrame, *others: Column | str) -> DataFrame:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` puts a document in a fold. Without an id it is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
-
-
-def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` isn't among the ``rejected``.
-
-    Rows that share an id go or stay together, and so do rows without an id. The ids are written
-    out first, so that Spark knows their size and shuffles the texts only if they are many.
-    """
-    ids = materialize(rejected.select("doc_id"))
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")

@@ -49,7 +49,7 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, data_dir, outp
     columns = spark.read.parquet(f"{data_dir}/documents.parquet").dtypes
     assert all(rows.dtypes == columns for rows in stages)
 
-    kept = by_id(stages[-1].distinct())
+    kept = by_id(stages[-1])
     assert [kept[doc_id].text for doc_id in (4, 6, 9)] == [prose(4, 12), TEXTS[6], TEXTS[9]]
     assert all(row.n_chars == len(row.text) and row.kept_text == "extra" for row in kept.values())
     assert len(list(Path(output_dir, "quality_rules").rglob("_SUCCESS"))) == 1
