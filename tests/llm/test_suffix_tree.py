@@ -74,8 +74,9 @@ def story(seed, sentences=12):
     return " ".join(draw.choice([*phrases, prose(draw.random(), 1)]) for _ in range(sentences))
 
 
-@pytest.mark.parametrize("settings", [SETTINGS, replace(SETTINGS, tokens_per_shard=2_000)])
-def test_scores_match_a_plain_tree_however_it_is_sharded(spark, settings):
+@pytest.mark.parametrize("shards", [4, 23])
+def test_scores_match_a_plain_tree_however_it_is_sharded(spark, shards):
+    settings = replace(SETTINGS, tokens_per_shard=1, max_shards=shards)
     training = [*ODD_TEXTS, *map(story, range(80)), story("long", 15_000)]
     texts = [*training, story("new"), prose("unseen", 20)]
     tree = fit_suffix_tree(with_clashing_columns(documents(spark, training)), settings)
