@@ -9,13 +9,13 @@ Tokens are pieces of words, so that inflected and compounded insults share their
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellermart.llm.arrays import extend_hash, owners, ranges, run_bounds, scramble, text_slices
@@ -26,6 +26,9 @@ from tellermart.operators.joins import lookup
 from tellermart.sources.scratch import materialize
 
 _SLICE_BYTES = 1 << 20
+_CALIBRATION_ONE_IN = 4
+_SHIFTS = np.linspace(-6, 6, 241)
+_SHIFT_DEVIATION = 2.0
 _NOTHING, _START = np.uint64(0), np.uint64(1)
 _GRAMS = "size long, gram long, suffix long, context long, count long, ordinary long, toxic long"
 
@@ -54,7 +57,7 @@ class ToxicityModel:
     """Both models in backoff form, with a row per class: ordinary, then toxic.
 
     ``grams`` holds hashes, beginning with that of the empty context. ``unknown`` is the probability
-    that the empty context's backoff weight is multiplied with.
+    that the empty context's backoff weight is multiplied with. ``shift`` calibrates the log-odds.
     """
 
     settings: ToxicitySettings
@@ -63,6 +66,7 @@ class ToxicityModel:
     backoffs: np.ndarray
     unknown: float
     prior_log_odds: float
+    shift: float = 0.0
 
 
 def fit_toxicity_model(
@@ -87,8 +91,14 @@ def fit_toxicity_model(
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
     sample = bounded_sample(distinct_texts, "toxic", F.octet_length("text"), settings.sample_bytes)
-    prior_log_odds = np.log((n_marked.get(1, 0) + 1) / (n_marked.get(0, 0) + 1))
-    return _estimate(_shared_counts(sample, settings), settings, float(prior_log_odds))
+    prior_log_odds = float(np.log((n_marked.get(1, 0) + 1) / (n_marked.get(0, 0) + 1)))
+
+    def fitted_to(rows: DataFrame) -> ToxicityModel:
+        return _estimate(_shared_counts(rows, settings), settings, prior_log_odds)
+
+    set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
+    shift = _best_shift(sample.where(set_aside), fitted_to(sample.where(~set_aside)))
+    return replace(fitted_to(sample), shift=shift)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -99,10 +109,30 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     an id each get their result. Other columns are ignored, and no documents give no rows.
     """
     schema = "doc_id long, n_tokens long, ordinary_likelihood double, toxic_likelihood double"
-    ratio = F.col("toxic_likelihood") - F.col("ordinary_likelihood")
-    log_odds = model.prior_log_odds + model.settings.nominal_tokens * ratio
     scored = texts_of(documents).mapInArrow(partial(_mean_log_likelihoods, model), schema)
-    return scored.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    return scored.withColumn("score", 1 / (1 + F.exp(-_log_odds(model))))
+
+
+def _log_odds(model: ToxicityModel) -> Column:
+    ratio = F.col("toxic_likelihood") - F.col("ordinary_likelihood")
+    evidence = model.shift + model.settings.nominal_tokens * ratio
+    return model.prior_log_odds + F.when(F.col("n_tokens") > 0, evidence).otherwise(0)
+
+
+def _best_shift(unseen: DataFrame, model: ToxicityModel) -> float:
+    """The shift with the least cross-entropy on unseen documents, drawn to 0 if they are few.
+
+    New toxic texts have insults that the model lacks, so their ratios are lower than it expects.
+    """
+    scored = score_toxicity(unseen, model).join(unseen.drop("text"), "doc_id")
+    odds, marks = map(np.asarray, scored.select(_log_odds(model), "toxic").toArrow().columns)
+    if len(set(marks)) < 2:
+        return 0.0
+    # The sample is bounded by class, so its classes are weighted back to their true shares.
+    shares = _normalised(np.exp([0, model.prior_log_odds]))
+    weights = (shares * len(marks) / np.bincount(marks))[marks]
+    losses = np.logaddexp(0, (1 - 2 * marks) * (odds + _SHIFTS[:, None])) @ weights
+    return float(_SHIFTS[np.argmin(losses + (_SHIFTS / _SHIFT_DEVIATION) ** 2 / 2)])
 
 
 def _ngrams(texts: pa.Array, settings: ToxicitySettings) -> tuple[np.ndarray, list[np.ndarray]]:
