@@ -129,10 +129,12 @@ def _link(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataF
     links = _compare(_around_anchors(candidates), sets, similarity, deal=0)
     components = smallest_reachable(links)
     cases = _unsettled_cases(members, components)
-    if not _crowded(cases, similarity).isEmpty():
+    if not _crowded(cases.where("has_link"), similarity).isEmpty():
         links = _compare(_around_anchors(cases), sets, similarity, deal=1)
         components = smallest_reachable(components.union(links))
-        cases = _without_loners(_unsettled_cases(members, components), sets, similarity)
+        cases = _unsettled_cases(members, components)
+    if not _crowded(cases, similarity).isEmpty():
+        cases = _without_loners(cases, sets, similarity)
     if cases.isEmpty():
         return components
     return smallest_reachable(components.union(_compare(cases, sets, similarity, deal=2)))
@@ -156,7 +158,7 @@ def _unsettled_cases(members: DataFrame, components: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     roots = sizes.select(F.col("component").alias("node"), "component", "size")
     sized = lookup(components, sizes, "component").unionByName(roots)
-    labelled = materialize(_with_component(members.drop("anchor"), sized))
+    labelled = _with_component(members.drop("anchor"), sized)
     mixed = (
         labelled.groupBy("bucket")
         .agg(
@@ -166,9 +168,8 @@ def _unsettled_cases(members: DataFrame, components: DataFrame) -> DataFrame:
         .where("is_mixed")
     )
     probe = (F.col("component") != F.col("case")).alias("probe")
-    return materialize(
-        lookup(labelled, mixed, "bucket").select("node", "seats", "case", probe).distinct()
-    )
+    columns = ["node", "seats", "case", probe, F.isnotnull("size").alias("has_link")]
+    return materialize(lookup(labelled, mixed, "bucket").select(*columns).distinct())
 
 
 def _crowded(cases: DataFrame, similarity: Similarity) -> DataFrame:
