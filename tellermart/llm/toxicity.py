@@ -11,14 +11,24 @@ Tokens are pieces of words, so that inflected and compounded insults share their
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellermart.llm.arrays import extend_hash, owners, ranges, run_bounds, scramble, text_slices
+from tellermart.llm.arrays import (
+    extend_hash,
+    list_array,
+    owners,
+    ranges,
+    run_bounds,
+    scramble,
+    text_slices,
+)
 from tellermart.llm.sampling import bounded_sample
 from tellermart.llm.tables import texts_of
 from tellermart.llm.words import SPACE, fold_characters
@@ -30,7 +40,11 @@ _CALIBRATION_ONE_IN = 4
 _SHIFTS = np.linspace(-6, 6, 241)
 _SHIFT_DEVIATION = 2.0
 _NOTHING, _START = np.uint64(0), np.uint64(1)
-_GRAMS = "size long, gram long, suffix long, context long, count long, ordinary long, toxic long"
+# One pass counts for two fits: to the whole sample, and to the part that calibration doesn't see.
+_FITS = ("whole", "part")
+_COUNTS = [f"{fit}_count" for fit in _FITS]
+_TALLIES = [*_COUNTS, *(f"{fit}_{kind}" for fit in _FITS for kind in ("ordinary", "toxic"))]
+_GRAMS = ", ".join(["tokens array<long>", *(f"{name} long" for name in _TALLIES)])
 
 
 @dataclass(frozen=True)
@@ -92,13 +106,12 @@ def fit_toxicity_model(
     )
     sample = bounded_sample(distinct_texts, "toxic", F.octet_length("text"), settings.sample_bytes)
     prior_log_odds = float(np.log((n_marked.get(1, 0) + 1) / (n_marked.get(0, 0) + 1)))
-
-    def fitted_to(rows: DataFrame) -> ToxicityModel:
-        return _estimate(_shared_counts(rows, settings), settings, prior_log_odds)
-
     set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
-    shift = _best_shift(sample.where(set_aside), fitted_to(sample.where(~set_aside)))
-    return replace(fitted_to(sample), shift=shift)
+    counts = _shared_counts(sample.withColumn("in_part", ~set_aside), settings)
+    whole, part = (
+        _estimate(_entries(counts, fit, settings), settings, prior_log_odds) for fit in _FITS
+    )
+    return replace(whole, shift=_best_shift(sample.where(set_aside), part))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -135,8 +148,8 @@ def _best_shift(unseen: DataFrame, model: ToxicityModel) -> float:
     return float(_SHIFTS[np.argmin(losses + (_SHIFTS / _SHIFT_DEVIATION) ** 2 / 2)])
 
 
-def _ngrams(texts: pa.Array, settings: ToxicitySettings) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each token's text and, for each size from 0, the hash of the n-gram that ends with it.
+def _windows(texts: pa.Array, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's text, and a column with the token and those before it, the latest first.
 
     Each text begins with a start token, which is only ever a context.
     """
@@ -155,41 +168,47 @@ def _ngrams(texts: pa.Array, settings: ToxicitySettings) -> tuple[np.ndarray, li
     first_pieces = np.searchsorted(starts, bounds)
     tokens = np.insert(scramble(pieces), first_pieces[:-1], _START)
     is_start = tokens == _START
-    grams = [np.full(len(tokens), _NOTHING)]
-    for _ in range(settings.order):
-        grams.append(extend_hash(grams[-1], tokens))
-        tokens = np.where(is_start, _START, np.roll(tokens, 1))
-    return owners(np.diff(first_pieces) + 1), grams
+    windows = [tokens]
+    for _ in range(1, settings.order):
+        windows.append(np.where(is_start, _START, np.roll(windows[-1], 1)))
+    return owners(np.diff(first_pieces) + 1), np.stack(windows)
+
+
+def _gram_hashes(windows: np.ndarray) -> list[np.ndarray]:
+    """For each size from 0, the hashes of the n-grams that the windows end with."""
+    return list(accumulate(windows, extend_hash, initial=np.full(windows.shape[1], _NOTHING)))
 
 
 def _count_slices(
     settings: ToxicitySettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each slice's distinct n-grams. They travel as sorted tokens, which unlike hashes compress."""
     for batch in text_slices(batches, _SLICE_BYTES):
-        text, grams = _ngrams(batch["text"], settings)
-        is_toxic = batch["toxic"].to_numpy()[text]
-        tokens = np.flatnonzero(grams[1] != _START)
-        for size in range(1, settings.order + 1):
-            gram, shorter = grams[size].view(np.int64), grams[size - 1].view(np.int64)
-            order = tokens[np.argsort(gram[tokens], kind="stable")]
-            runs = run_bounds(gram[order])
-            is_new_holder = np.diff(text[order], prepend=-1) != 0
-            is_new_holder[runs[:-1]] = True
-            first = order[runs[:-1]]
-            yield pa.record_batch(
-                {
-                    "size": np.full(len(first), size),
-                    "gram": gram[first],
-                    "suffix": shorter[first],
-                    "context": shorter[first - 1],
-                    "count": np.diff(runs),
-                    "ordinary": np.add.reduceat(is_new_holder * (1 - is_toxic[order]), runs[:-1]),
-                    "toxic": np.add.reduceat(is_new_holder * is_toxic[order], runs[:-1]),
-                }
-            )
-
-
-def _shared_counts(sample: DataFrame, settings: ToxicitySettings) -> pd.DataFrame:
+        text, windows = _windows(batch["text"], settings)
+        is_token = windows[0] != _START
+        text, windows = text[is_token], windows[:, is_token]
+        for size, gram in enumerate(_gram_hashes(windows)[1:], 1):
+            order = np.lexsort(windows[:size][::-1])
+            starts = run_bounds(gram[order])[:-1]
+            tokens = windows[:size, order[starts]].T.ravel().view(np.int64)
+            lists = list_array(tokens, size * np.arange(len(starts) + 1))
+            yield pa.record_batch({"tokens": lists, **_tally(batch, text[order], starts)})
+
+
+def _tally(batch: pa.RecordBatch, text: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """The occurrences, and documents by class, of n-grams whose texts ascend from ``starts``."""
+    is_toxic, in_part = (np.asarray(batch[name], bool)[text] for name in ("toxic", "in_part"))
+    is_new_holder = np.diff(text, prepend=-1) != 0
+    is_new_holder[starts] = True
+    flags = {}
+    for fit, is_seen in zip(_FITS, (np.ones_like(in_part), in_part)):
+        flags[f"{fit}_count"] = is_seen
+        flags[f"{fit}_ordinary"] = is_seen & is_new_holder & ~is_toxic
+        flags[f"{fit}_toxic"] = is_seen & is_new_holder & is_toxic
+    return {name: np.add.reduceat(flags[name], starts, dtype=np.int64) for name in _TALLIES}
+
+
+def _shared_counts(sample: DataFrame, settings: ToxicitySettings) -> pa.Table:
     """The n-grams in enough documents, with their Kneser-Ney counts and their contexts' totals.
 
     Below the highest order, the count is the number of distinct tokens that precede the n-gram.
@@ -198,17 +217,43 @@ def _shared_counts(sample: DataFrame, settings: ToxicitySettings) -> pd.DataFram
     grams = materialize(
         sample.repartition(cores)
         .mapInArrow(partial(_count_slices, settings), _GRAMS)
-        .groupBy("size", "gram", "suffix", "context")
-        .agg(*(F.sum(name).alias(name) for name in ("count", "ordinary", "toxic")))
+        .groupBy("tokens")
+        .agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    )
+    size = F.size("tokens")
+    suffix, context = F.slice("tokens", 1, size - 1), F.slice("tokens", 2, size - 1)
+    highest = grams.where(size == settings.order)
+    preceded = (
+        grams.where(size > 1)
+        .groupBy(suffix.alias("tokens"))
+        .agg(*(F.count_if(F.col(name) > 0).alias(name) for name in _COUNTS))
+    )
+    totals = (
+        preceded.union(highest.select(*preceded.columns))
+        .groupBy(context.alias("context"))
+        .agg(*(F.sum(f"{fit}_count").alias(f"{fit}_total") for fit in _FITS))
     )
-    is_highest = F.col("size") == settings.order
-    preceded = grams.groupBy(F.col("suffix").alias("gram")).count()
-    lower = grams.where(~is_highest).drop("count").join(preceded, "gram")
-    counted = grams.where(is_highest).unionByName(lower)
-    totals = counted.groupBy("context").agg(F.sum("count").alias("total"))
-    needed = settings.min_documents + (F.col("size") > 1).cast("int")
-    common = counted.where(F.col("ordinary") + F.col("toxic") >= needed)
-    return lookup(common, totals, "context").toArrow().to_pandas().sort_values(["size", "gram"])
+    lower = grams.where(size < settings.order).drop(*_COUNTS).join(preceded, "tokens")
+    needed = settings.min_documents + (size > 1).cast("int")
+    is_common = F.col("whole_ordinary") + F.col("whole_toxic") >= needed
+    common = highest.unionByName(lower).where(is_common).withColumn("context", context)
+    return lookup(common, totals, "context").drop("context").toArrow()
+
+
+def _entries(counts: pa.Table, fit: str, settings: ToxicitySettings) -> pd.DataFrame:
+    """The counts of one fit, with the hashes of each n-gram, its suffix and its context."""
+    levels = []
+    for size in range(1, settings.order + 1):
+        rows = counts.filter(pc.equal(pc.list_value_length(counts["tokens"]), size))
+        windows = pc.list_flatten(rows["tokens"]).to_numpy().view(np.uint64).reshape(-1, size).T
+        parts = {"gram": windows, "suffix": windows[:-1], "context": windows[1:]}
+        level = pd.DataFrame(
+            {name: _gram_hashes(part)[-1].view(np.int64) for name, part in parts.items()}
+            | {x: rows[f"{fit}_{x}"].to_numpy() for x in ("count", "ordinary", "toxic", "total")}
+        )
+        is_common = level["ordinary"] + level["toxic"] >= settings.min_documents + (size > 1)
+        levels.append(level[is_common].assign(size=size).sort_values("gram"))
+    return pd.concat(levels)
 
 
 def _estimate(
@@ -261,7 +306,8 @@ def _mean_log_likelihoods(
     log_probabilities = np.pad(np.log(model.probabilities), ((0, 0), (0, 1)))
     log_backoffs = np.pad(np.log(model.backoffs), ((0, 0), (0, 1)))
     for batch in text_slices(batches, _SLICE_BYTES):
-        text, grams = _ngrams(batch["text"], model.settings)
+        text, windows = _windows(batch["text"], model.settings)
+        grams = _gram_hashes(windows)
         found = [np.zeros_like(text), *map(index.get_indexer, grams[1:])]
         is_token = grams[1] != _START
         n_tokens = np.bincount(text) - 1
