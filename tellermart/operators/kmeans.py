@@ -24,6 +24,9 @@ CANDIDATES = 4
 MAX_ITERATIONS = 300
 # A run has settled when moving its centres would lower its inertia by less than this share.
 TOLERANCE = 2e-5
+# How far a centre goes in a search, as a multiple of the way to its mean. Any stride under 2 lowers
+# the error, and a long one crosses the flat stretches of a search in fewer passes.
+SEARCH_STRIDE = 1.8
 # A centre's squared move that is no more than the rounding error of a sum.
 _NO_MOVE = 1e-24
 # The sums of no more partitions than this are fetched as they are, which saves each pass a shuffle.
@@ -60,7 +63,8 @@ def best_clusterings(
     """
     ks = sorted(ks)
     seeds = starting_centres(points, ks[-1], starts, seed)
-    runs = refine(points, [centres[:k] for k in ks for centres in seeds if k <= len(centres)])
+    every_start = [centres[:k] for k in ks for centres in seeds if k <= len(centres)]
+    runs = refine(points, every_start, stride=SEARCH_STRIDE)
     best: dict[int, Clustering] = {}
     for run in sorted(runs, key=lambda run: (not run.sizes.all(), run.inertia)):
         best.setdefault(len(run.centres), run)
@@ -90,15 +94,24 @@ def refine(
     starts: Sequence[np.ndarray],
     max_iterations: int = MAX_ITERATIONS,
     tolerance: float = TOLERANCE,
+    stride: float = 1.0,
 ) -> list[Clustering]:
-    """Run Lloyd's algorithm from each set of centres. Runs drop out as they settle."""
+    """Run Lloyd's algorithm from each set of centres. Runs drop out as they settle.
+
+    With a ``stride`` above 1, centres overshoot their means while the clusters change in size.
+    """
     runs: dict[int, Clustering] = {}
     moving = dict(enumerate(starts))
     for _ in range(max_iterations):
         if not moving:
             break
-        runs.update(zip(moving, _assign(points, list(moving.values()))))
-        moving = {at: runs[at].means for at in moving if not runs[at].has_settled(tolerance)}
+        latest = dict(zip(moving, _assign(points, list(moving.values()))))
+        moving = {
+            at: _next_centres(run, runs.get(at, run), stride)
+            for at, run in latest.items()
+            if not run.has_settled(tolerance)
+        }
+        runs.update(latest)
     return list(runs.values())
 
 
@@ -127,6 +140,12 @@ def nearest_centre(features: Sequence[str], centres: Iterable[tuple[int, np.ndar
     return F.array_min(F.array(*(candidate(*centre) for centre in centres)))
 
 
+def _next_centres(run: Clustering, before: Clustering, stride: float) -> np.ndarray:
+    if np.array_equal(run.sizes, before.sizes):
+        return run.means
+    return run.means + (stride - 1) * (run.means - run.centres)
+
+
 def _assign(points: DataFrame, runs: Sequence[np.ndarray]) -> list[Clustering]:
     flat = _sum_over_blocks(points, lambda block: centroids.cluster_sums(block, runs))
     ends = np.cumsum([len(centres) for centres in runs])

@@ -83,9 +83,9 @@ def test_the_sweep_is_as_good_as_independent_runs(spark, sample_dir):
 def test_every_start_is_fitted_to_all_points(spark, sample_dir, monkeypatch, query, starts):
     refine, seeds, runs = kmeans.refine, [], []
 
-    def watched(points, centres):
+    def watched(points, centres, **options):
         seeds.extend(centres)
-        runs.extend(refine(points, centres))
+        runs.extend(refine(points, centres, **options))
         return runs
 
     monkeypatch.setattr(kmeans, "refine", watched)
@@ -96,6 +96,16 @@ def test_every_start_is_fitted_to_all_points(spark, sample_dir, monkeypatch, que
     assert distances(points, np.vstack(seeds)).min(axis=0) == pytest.approx(0)
 
 
+def test_a_long_stride_gets_further_in_as_many_passes_and_ends_at_the_means(spark):
+    points = np.random.default_rng(5).uniform(size=(400, 1))
+    frame = spark.createDataFrame(points.tolist(), "x double").coalesce(1)
+    start = [np.array([[0.0], [0.02], [0.04], [0.06]])]
+    [plain], [long] = (kmeans.refine(frame, start, 6, stride=x) for x in (1, kmeans.SEARCH_STRIDE))
+    assert long.inertia < plain.inertia
+    [settled] = kmeans.refine(frame, start, tolerance=0, stride=kmeans.SEARCH_STRIDE)
+    assert settled.centres == pytest.approx(settled.means)
+
+
 def test_starting_centres_do_not_depend_on_the_partitions(spark):
     points = np.random.default_rng(3).normal(size=(500, 2))
     frame = spark.createDataFrame(points.tolist(), "x double, y double")
