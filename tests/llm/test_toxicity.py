@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from math import exp
+from math import exp, log
 
 import pytest
 
@@ -62,6 +62,44 @@ def test_each_class_has_a_distribution_over_the_next_token(spark):
         assert sum(exp(3 * row[column] - 2 * context[column]) for row in longer) == pytest.approx(1)
 
 
+def kneser_ney_mean(training, text, order, discount):
+    """A text's mean log-likelihood under interpolated Kneser-Ney, straight from the definition."""
+
+    def windows(line):
+        tokens = ["^"] * (order - 1) + line.split()
+        return [tuple(tokens[at : at + order]) for at in range(len(tokens) - order + 1)]
+
+    counts = {order: Counter(gram for line in training for gram in windows(line))}
+    for size in range(order - 1, 0, -1):
+        counts[size] = Counter(gram[1:] for gram in counts[size + 1])
+
+    def probability(gram):
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        level = counts[len(gram)]
+        followers = [count for other, count in level.items() if other[:-1] == gram[:-1]]
+        if not followers:
+            return probability(gram[1:])
+        handed_down = discount * len(followers) * probability(gram[1:])
+        return (max(level[gram] - discount, 0) + handed_down) / sum(followers)
+
+    return sum(log(probability(gram)) for gram in windows(text)) / len(text.split())
+
+
+@pytest.mark.parametrize("order", [1, 3])
+def test_classes_with_the_same_words_both_get_the_plain_kneser_ney_model(spark, order):
+    draw = random.Random(4)
+    lines = [" ".join(draw.choices("abcdefg", k=12)) for _ in range(10)]
+    texts = [line + ending for line in lines for ending in ("", ".", "!", "?")]
+    marks = labels(spark, ((n, n % 2) for n in range(len(texts))))
+    settings = ToxicitySettings(order=order)
+    neutral = fit_toxicity_model(documents(spark, texts), marks, settings)
+    unseen = f"{lines[0]} new a a g"
+    [row] = score_toxicity(documents(spark, [unseen]), neutral).collect()
+    expected = kneser_ney_mean(lines * 4, unseen, order, settings.discount)
+    assert [row.ordinary_likelihood, row.toxic_likelihood] == pytest.approx([expected] * 2)
+
+
 def test_texts_without_words_score_the_prior(spark, model):
     assert scores(spark, model, [None, "", "?!"]) == pytest.approx([102 / 406] * 3)
 
