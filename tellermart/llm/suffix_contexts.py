@@ -1,7 +1,7 @@
-"""The contexts that a suffix tree may use: those with a minimum share of the corpus.
+"""Tokens, and the trunk of a suffix tree: the contexts that are too frequent for a single shard.
 
-No more than ``1 / min_share`` contexts of each length can have that share, so they fit in every
-task however large the corpus is.
+They have a minimum share of the corpus, so they fit in every task. Being in the trunk decides only
+where a context is counted, not whether it is tested or retained.
 """
 
 from collections.abc import Iterator
@@ -21,6 +21,8 @@ from tellermart.sources.scratch import materialize
 ROOT = 0
 # The token after a text's last word. It also fills the context before the first word.
 END = np.uint64(1)
+# Stands for a word that is too far back to matter. No context of a text holds it.
+BLANK = np.uint64(0)
 
 # The part of the minimum share that a context needs within a slice to be reported from there.
 _REPORTED_PART = 0.75
@@ -44,14 +46,22 @@ class Tokens(NamedTuple):
         symbols = np.append(words.vocabulary_hashes(), END)
         return cls(ids, symbols, owners(counts), ranges(np.zeros_like(counts), counts))
 
-    def contexts(self, max_depth: int) -> Iterator[np.ndarray]:
+    def windows(self, max_depth: int) -> np.ndarray:
+        """A row with the ids of the tokens, and one for each step back from them."""
+        end, steps = len(self.symbols) - 1, range(max_depth + 1)
+        return np.stack([np.where(self.positions >= x, np.roll(self.ids, x), end) for x in steps])
+
+    def contexts(self, max_depth: int) -> np.ndarray:
         """For each length from 1, the hash of that many tokens before each token."""
-        stream = self.symbols[self.ids]
-        context = np.zeros_like(stream)
-        for depth in range(1, max_depth + 1):
-            token = np.where(self.positions >= depth, np.roll(stream, depth), END)
-            context = extend_hash(context, token)
-            yield context
+        return context_hashes(self.symbols[self.windows(max_depth)[1:]])
+
+
+def context_hashes(history: np.ndarray) -> np.ndarray:
+    """A row of hashes for each length of context, from a row of symbols for each step back."""
+    contexts = history.copy()
+    for row in range(1, len(history)):
+        contexts[row] = extend_hash(contexts[row - 1], history[row])
+    return contexts
 
 
 class Contexts:
@@ -71,11 +81,11 @@ class Contexts:
     def __len__(self) -> int:
         return len(self.depths)
 
-    def longest(self, tokens: Tokens) -> np.ndarray:
+    def longest(self, contexts: np.ndarray) -> np.ndarray:
         """For each token, the number of the longest context that ends just before it."""
-        states = np.full(len(tokens.ids), ROOT)
+        states = np.full(contexts.shape[1], ROOT)
         deeper = np.arange(len(states))
-        for context in tokens.contexts(self.max_depth):
+        for context in contexts[: self.max_depth]:
             found = self._index.get_indexer(context[deeper])
             deeper = deeper[found >= 0]
             states[deeper] = found[found >= 0]

@@ -1,6 +1,6 @@
-"""Counts of the symbols that follow each context, sharded by symbol.
+"""Counts of the symbols that follow each context of the trunk, sharded by symbol.
 
-A shard has all that is known about its symbols, in every context, so it can work out their
+A shard has all that is known about its symbols in these contexts, so it can work out their
 probabilities alone. Counts travel as compressed blocks, one per slice of texts and destination,
 which takes a few bytes per token where rows would take tens.
 """
@@ -10,10 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import zstandard
 
 from tellermart.llm.arrays import bounds_of, owners, run_bounds, scramble
-from tellermart.llm.suffix_contexts import ROOT, Contexts, Tokens
+from tellermart.llm.suffix_blocks import by_destination, pack_arrays, unpack_arrays
+from tellermart.llm.suffix_contexts import ROOT, Contexts
 
 BLOCKS = "shard long, lane long, block binary"
 
@@ -29,23 +29,17 @@ class Entries(NamedTuple):
     values: np.ndarray
 
     def pack(self) -> bytes:
-        """Compress entries that are grouped by symbol, with the numbers' high bytes together."""
+        """Compress entries that are grouped by symbol."""
         runs = run_bounds(self.ids)
-        numbers = np.concatenate([np.diff(runs), self.states, self.values])
-        width = np.min_scalar_type(numbers.max()).itemsize
-        planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-        parts = (np.array([len(runs) - 1, width], "<u8"), self.symbols[self.ids[runs[:-1]]], planes)
-        return zstandard.compress(b"".join(part.tobytes() for part in parts), 1)
+        symbols = self.symbols[self.ids[runs[:-1]]]
+        return pack_arrays(symbols, np.diff(runs), self.states, self.values)
 
     @classmethod
     def unpack(cls, block: bytes) -> "Entries":
         """The inverse of :meth:`pack`, with only the symbols that occur."""
-        content = zstandard.decompress(block)
-        n_symbols, width = np.frombuffer(content, "<u8", 2).tolist()
-        head = np.frombuffer(content, "<u8", 2 + n_symbols)
-        planes = np.frombuffer(content, np.uint8, offset=head.nbytes).reshape(width, -1)
-        numbers = planes.T.copy().view(f"<u{width}").ravel().astype(np.int64)
-        return cls(head[2:], owners(numbers[:n_symbols]), *numbers[n_symbols:].reshape(2, -1))
+        symbols, *numbers = unpack_arrays(block)
+        runs, states, values = (array.view(np.int64) for array in numbers)
+        return cls(symbols, owners(runs), states, values)
 
 
 class Routes:
@@ -58,25 +52,23 @@ class Routes:
     def __init__(self, contexts: Contexts, n_tokens: int, n_shards: int) -> None:
         self.n_shards = n_shards
         is_symbol = contexts.depths == 1
-        shards = self._shard_of(contexts.hashes[is_symbol])
+        shards = self.shard_of(contexts.hashes[is_symbol])
         load = np.bincount(shards, contexts.least_counts[is_symbol], n_shards)
         self.lanes = 1 + (load * n_shards / max(n_tokens, 1)).astype(np.int64)
         self.first_lanes = bounds_of(self.lanes)
         self.n_lanes = int(self.first_lanes[-1])
 
     def deal(
-        self, tokens: Tokens, states: np.ndarray, salts: np.ndarray
+        self, symbols: np.ndarray, ids: np.ndarray, salts: np.ndarray
     ) -> Iterator[tuple[dict, np.ndarray]]:
-        """Each destination with the positions of its tokens, sorted by symbol and context."""
-        shards = self._shard_of(tokens.symbols)[tokens.ids]
-        lanes = self.first_lanes[shards] + salts % self.lanes[shards]
-        sizes = (self.n_lanes, len(tokens.symbols), states.max() + 1)
-        order = np.argsort(np.ravel_multi_index((lanes, tokens.ids, states), sizes))
-        for part in np.split(order, run_bounds(lanes[order])[1:-1]):
-            yield {"shard": shards[part[0]], "lane": lanes[part[0]]}, part
-
-    def _shard_of(self, symbols: np.ndarray) -> np.ndarray:
-        return (scramble(symbols) % np.uint64(self.n_shards)).astype(np.int64)
+        """Each destination with the positions of its entries, in the order that they have."""
+        shards = self.shard_of(symbols)[ids]
+        for lane, part in by_destination(self.first_lanes[shards] + salts % self.lanes[shards]):
+            yield {"shard": shards[part[0]], "lane": lane}, part
+
+    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The shard of each symbol, context or document with one of these hashes."""
+        return (scramble(hashes) % np.uint64(self.n_shards)).astype(np.int64)
 
 
 def add_up(blocks: Iterable[bytes], n_contexts: int) -> Entries:

@@ -1,16 +1,18 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-A context is retained if it is frequent and its next-symbol distribution diverges from that of its
-parent. A token is scored in the longest retained context before it. Each distribution is smoothed
-by discounting towards the parent's, and the root's by adding one to every count.
-
-The tree's shape is bounded and goes to every task. Its distributions cover the whole vocabulary,
-grow with the corpus, and stay on the cluster: tokens are sent to the shard that knows their symbol.
+A context is retained if it occurs ``min_count`` times and its next-symbol distribution diverges
+from that of its parent. A token is scored in the longest retained context before it. Each
+distribution is smoothed by discounting towards the parent's, and the root's by adding one to every
+count.
+
+The most frequent contexts, the trunk, go to every task, and their counts are sharded by symbol. All
+others lie in branches, in a table that is sharded by context hash and grows with the corpus. A
+token is sent to the shard of its branch, and there meets the probability that the trunk gives it.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, islice, product
 from math import ceil
 from operator import itemgetter
@@ -23,24 +25,53 @@ from pyspark.sql import functions as F
 from tellermart.llm.arrays import (
     bounds_of,
     list_array,
+    owners,
     run_bounds,
     scramble,
     sorted_groups,
     text_slices,
 )
-from tellermart.llm.suffix_contexts import ROOT, Contexts, Tokens, find_candidates
+from tellermart.llm.suffix_blocks import Lexicon, by_destination, pack_arrays, unpack_arrays
+from tellermart.llm.suffix_branches import (
+    BRANCHES,
+    BranchCounts,
+    Inherited,
+    Occurrences,
+    Sieve,
+    grow_branches,
+    in_lots,
+)
+from tellermart.llm.suffix_contexts import (
+    BLANK,
+    ROOT,
+    Contexts,
+    Tokens,
+    context_hashes,
+    find_candidates,
+)
 from tellermart.llm.suffix_counts import BLOCKS, Entries, Routes, ShardCounts, add_up
 from tellermart.llm.sums import sum_arrays
 from tellermart.llm.tables import texts_of
 from tellermart.sources.scratch import materialize
 
-_REQUESTS = f"{BLOCKS}, doc_ids array<long>"
+_SHARD_BLOCKS = "shard long, block binary"
 _SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 _SCORES = ", ".join(["doc_id long", *(f"{name} {kind}" for name, kind in _SUMS.items())])
 _ANSWERS = ", ".join(
     ["home int", "doc_id array<long>", *(f"{name} array<{kind}>" for name, kind in _SUMS.items())]
 )
 _ANSWERS_PER_POST = 500_000
+_LEXICON_WORDS = 500_000
+_TURNS = 2
+# A context that would fill this part of a shard by itself belongs in the trunk.
+_TRUNK_PART = 0.25
+# A step's shuffles are freed once it is stored, and a task takes in its shard piece by piece.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(7 << 20),
+}
+# The kinds of blocks, in the order in which a task needs them.
+_COUNTS, _INHERITED, _TOKENS = range(3)
 
 
 @dataclass(frozen=True)
@@ -48,8 +79,9 @@ class TreeSettings:
     """Which contexts are retained, and how their distributions are smoothed.
 
     ``min_divergence`` is in nats per token. ``strength`` is the number of tokens at which a context
-    begins to outweigh its parent. The number of shards affects only the cost. It can stop growing
-    with the corpus, because the distinct counts grow much more slowly than the tokens.
+    begins to outweigh its parent. ``min_share``, the part of the corpus that a context needs to be
+    sent to every task, and the number of shards affect only the cost. While fitting, a task holds
+    the tokens of one shard.
     """
 
     max_depth: int = 3
@@ -61,10 +93,24 @@ class TreeSettings:
     tokens_per_shard: int = 3_000_000
     max_shards: int = 20_000
 
+    def smooth(
+        self,
+        counts: np.ndarray,
+        totals: np.ndarray,
+        n_followers: np.ndarray,
+        in_parent: np.ndarray,
+        left_out: int = 0,
+    ) -> np.ndarray:
+        """The probability of symbols in contexts, without ``left_out`` of their occurrences."""
+        counts = counts - left_out
+        handed_down = self.strength + self.discount * (n_followers - left_out * (counts == 0))
+        mass = np.maximum(counts - self.discount, 0) + handed_down * in_parent
+        return mass / (totals - left_out + self.strength)
+
 
 @dataclass(frozen=True)
 class Shape:
-    """All that tasks need of a tree besides the counts of their own shard."""
+    """All that tasks need of a tree besides their own shard. ``contexts`` is the trunk."""
 
     settings: TreeSettings
     contexts: Contexts
@@ -73,6 +119,11 @@ class Shape:
     n_followers: np.ndarray
     retained: np.ndarray
 
+    def at_root(self, symbol_counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+        """The probability of symbols with these counts, whatever comes before them."""
+        everything = self.totals[ROOT] - left_out + self.n_followers[ROOT] + 1
+        return (symbol_counts - left_out + 1) / everything
+
     def probabilities(
         self, counts: ShardCounts, ids: np.ndarray, states: np.ndarray, left_out: int = 0
     ) -> Iterator[np.ndarray]:
@@ -80,16 +131,12 @@ class Shape:
 
         With ``left_out`` = 1 they are what they would be without that one occurrence.
         """
-        discount, strength = self.settings.discount, self.settings.strength
-        everything = self.totals[ROOT] - left_out + self.n_followers[ROOT] + 1
-        probability = (counts.symbol_counts[ids] - left_out + 1) / everything
+        probability = self.at_root(counts.symbol_counts[ids], left_out)
         yield probability
         for depth, suffixes in enumerate(self.contexts.paths, 1):
             suffix = suffixes[states]
-            count = counts.count(depth, ids, suffix) - left_out
-            handed_down = strength + discount * (self.n_followers[suffix] - left_out * (count == 0))
-            mass = np.maximum(count - discount, 0) + handed_down * probability
-            smoothed = mass / (self.totals[suffix] - left_out + strength)
+            seen = counts.count(depth, ids, suffix), self.totals[suffix], self.n_followers[suffix]
+            smoothed = self.settings.smooth(*seen, probability, left_out)
             probability = np.where(suffix == ROOT, probability, smoothed)
             yield probability
 
@@ -101,12 +148,57 @@ class Shape:
         return states
 
 
+@dataclass(frozen=True)
+class Dispatch:
+    """Where tokens are sent, and how they are spelled on the way."""
+
+    max_depth: int
+    trunk: Contexts
+    routes: Routes
+    lexicon: Lexicon = Lexicon()
+    sieve: Sieve = Sieve()
+
+    @property
+    def n_places(self) -> int:
+        """The number of places. A place is a stem and a shard, numbered together."""
+        return len(self.trunk) * self.routes.n_shards
+
+    def locate(self, tokens: Tokens, doc_ids: pa.Array) -> tuple[np.ndarray, ...]:
+        """Each token's stem, how many words before it may matter, and its shard.
+
+        A token that needs no branch can go anywhere, and goes by its document.
+        """
+        contexts = tokens.contexts(self.max_depth)
+        stems = self.trunk.longest(contexts)
+        stem_depths = self.trunk.depths[stems]
+        reach, keys = stem_depths.copy(), _id_hashes(doc_ids).view(np.uint64)[tokens.texts]
+        for shorter, hashes in enumerate(contexts):
+            at = np.flatnonzero(reach == shorter)
+            at = at[self.sieve.passes(hashes[at])]
+            reach[at] += 1
+            tops = at[stem_depths[at] == shorter]
+            keys[tops] = hashes[tops]
+        return stems, reach, self.routes.shard_of(keys)
+
+    def receive(
+        self, window: list[np.ndarray], inherited: Inherited
+    ) -> tuple[np.ndarray, Occurrences]:
+        """The symbols of tokens that have reached their shard, and where in the tree they occur."""
+        words = self.lexicon.restore(np.stack(window))
+        contexts = context_hashes(words[1:])
+        stems = self.trunk.longest(contexts)
+        stem_depths = self.trunk.depths[stems].astype(np.min_scalar_type(self.max_depth))
+        return words[0], Occurrences(contexts, stem_depths, inherited.find(words[0], stems))
+
+
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree: its shape, and its counts as a table in the shared folder."""
+    """A fitted tree. The trunk's counts and the branches are tables in the shared folder."""
 
     shape: Shape
+    dispatch: Dispatch
     counts: DataFrame
+    branches: DataFrame
 
     @property
     def train_tokens(self) -> int:
@@ -121,28 +213,41 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
     end after each text. They are told apart by 64-bit hashes.
     """
     texts = texts_of(documents)
-    contexts, n_tokens = find_candidates(
-        texts, settings.max_depth, settings.min_share, settings.min_count
-    )
+    crowd = max(settings.min_count, ceil(_TRUNK_PART * settings.tokens_per_shard))
+    contexts, n_tokens = find_candidates(texts, settings.max_depth, settings.min_share, crowd)
     cores = documents.sparkSession.sparkContext.defaultParallelism
     n_shards = min(max(ceil(n_tokens / settings.tokens_per_shard), cores), settings.max_shards)
     routes = Routes(contexts, n_tokens, n_shards)
-    counts = materialize(
-        texts.mapInArrow(partial(_count_slices, contexts, routes), BLOCKS)
-        .repartitionById(routes.n_lanes, F.col("lane").cast("int"))
-        .sortWithinPartitions("lane")
-        .mapInArrow(partial(_count_lanes, len(contexts)), BLOCKS)
+    dispatch = Dispatch(settings.max_depth, contexts, routes)
+    slices = texts.mapInArrow(partial(_count_slices, dispatch), BLOCKS)
+    lanes = _store(
+        _gather({_TOKENS: slices}, "lane", routes.n_lanes).mapInArrow(
+            partial(_count_lanes, dispatch), f"{BLOCKS}, by_place binary"
+        )
     )
+    counts = lanes.drop("by_place")
     shards = counts.repartitionById(routes.n_shards, F.col("shard").cast("int"))
     totals, n_followers = _sum_over_shards(shards, contexts, partial(_followers, contexts), 2)
-    is_frequent = totals >= max(settings.min_share * n_tokens, settings.min_count)
+    is_frequent = totals >= settings.min_count
     shape = Shape(settings, contexts, routes, totals, n_followers, is_frequent)
+    dispatch = replace(dispatch, lexicon=_lexicon(shards, dispatch))
+
+    requests = lanes.select("shard", "lane", F.col("by_place").alias("block"))
+    parts = {
+        _INHERITED: _inherit(requests, counts, shape, dispatch, left_out=1),
+        _TOKENS: texts.mapInArrow(partial(_training_slices, dispatch), _SHARD_BLOCKS),
+    }
+    grow = partial(_grow_shards, settings, dispatch)
+    branches = _store(_gather(parts, "shard", n_shards).mapInArrow(grow, BRANCHES))
 
     [gains] = _sum_over_shards(shards, contexts, partial(_gains, shape), 1)
     retained = is_frequent & (gains >= settings.min_divergence * totals)
+    [stems] = branches.select(F.explode("stems")).distinct().toArrow().columns
+    retained[stems.to_numpy()] = True
     for _ in range(contexts.max_depth):
         retained[contexts.parents[retained]] = True
-    return SuffixTree(replace(shape, retained=retained), counts)
+    dispatch = replace(dispatch, sieve=Sieve.of(branches))
+    return SuffixTree(replace(shape, retained=retained), dispatch, counts, branches)
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -153,17 +258,29 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
 
     A null or empty text is one end token. Rows that share an id, and rows without one, are scored
     as the parts of one document. Other columns are ignored, and no documents give no rows.
+
+    The scores are computed at once, into scratch tables. The documents take turns by the hash of
+    their id, so that the disks hold the shuffled tokens of only one turn at a time.
     """
-    shape, routes = tree.shape, tree.shape.routes
-    requests = texts_of(documents).mapInArrow(partial(_request_slices, shape), _REQUESTS)
-    copies = tree.counts.mapInArrow(partial(_copy_to_lanes, routes), BLOCKS)
+    texts, turn = texts_of(documents), F.pmod(F.xxhash64("doc_id"), _TURNS)
+    scores = [_store(_scores(texts.where(turn == number), tree)) for number in range(_TURNS)]
+    return reduce(DataFrame.unionByName, scores)
+
+
+def _scores(texts: DataFrame, tree: SuffixTree) -> DataFrame:
+    shape, dispatch = tree.shape, tree.dispatch
+    requests = texts.mapInArrow(partial(_count_slices, dispatch), BLOCKS)
+    parts = {
+        _COUNTS: tree.branches.drop("stems"),
+        _INHERITED: _inherit(requests, tree.counts, shape, dispatch),
+        _TOKENS: texts.mapInArrow(
+            partial(_scoring_slices, dispatch), f"{_SHARD_BLOCKS}, doc_ids array<long>"
+        ),
+    }
     return (
-        requests.unionByName(copies, allowMissingColumns=True)
-        .withColumn("is_request", F.isnotnull("doc_ids"))
-        .repartitionById(routes.n_lanes, F.col("lane").cast("int"))
-        .sortWithinPartitions("lane", "is_request")
-        .mapInArrow(partial(_score_lanes, shape), _ANSWERS)
-        .repartitionById(routes.n_shards, "home")
+        _gather(parts, "shard", shape.routes.n_shards)
+        .mapInArrow(partial(_score_shards, shape, dispatch), _ANSWERS)
+        .repartitionById(shape.routes.n_shards, "home")
         .mapInArrow(_add_answers, _SCORES)
         .groupBy("doc_id")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
@@ -171,26 +288,65 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     )
 
 
+def _gather(parts: dict[int, DataFrame], key: str, n_tasks: int) -> DataFrame:
+    """Bring the blocks with the same ``key`` to one task, kind after kind."""
+    marked = [rows.withColumn("kind", F.lit(kind)) for kind, rows in parts.items()]
+    blocks = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), marked)
+    return blocks.repartitionById(n_tasks, F.col(key).cast("int")).sortWithinPartitions(key, "kind")
+
+
+def _store(rows: DataFrame) -> DataFrame:
+    """Materialize rows, with those of the step settings that the session doesn't set itself."""
+    session = rows.sparkSession.conf
+    missing = [name for name in _STEP_SETTINGS if session.get(name, None) is None]
+    for name in missing:
+        session.set(name, _STEP_SETTINGS[name])
+    try:
+        return materialize(rows)
+    finally:
+        for name in missing:
+            session.unset(name)
+
+
 def _count_slices(
-    contexts: Contexts, routes: Routes, batches: Iterator[pa.RecordBatch]
+    dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """How often each symbol occurs in each place, which also tells what the shards will inherit."""
     for batch in text_slices(batches):
         tokens = Tokens.of(batch["text"])
-        states = contexts.longest(tokens)
-        pairs = tokens.ids * np.int64(len(contexts)) + states
-        rows = []
-        for destination, part in routes.deal(tokens, states, salts=states):
-            runs = run_bounds(pairs[part])
-            first = part[runs[:-1]]
-            entries = Entries(tokens.symbols, tokens.ids[first], states[first], np.diff(runs))
+        stems, _, shards = dispatch.locate(tokens, batch["doc_id"])
+        keys = tokens.ids * np.int64(dispatch.n_places) + stems * dispatch.routes.n_shards + shards
+        keys, counts = np.unique(keys, return_counts=True)
+        ids, places = np.divmod(keys, dispatch.n_places)
+        codes, rows = dispatch.lexicon.shorten(tokens.symbols), []
+        for destination, part in dispatch.routes.deal(tokens.symbols, ids, salts=places):
+            entries = Entries(codes, ids[part], places[part], counts[part])
             rows.append(destination | {"block": entries.pack()})
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _count_lanes(n_contexts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_lanes(dispatch: Dispatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (shard, lane), rows in sorted_groups(batches, "shard", "lane"):
-        entries = add_up((row["block"] for row in rows), n_contexts)
-        yield pa.record_batch({"shard": [shard], "lane": [lane], "block": [entries.pack()]})
+        by_place = add_up((row["block"] for row in rows), dispatch.n_places)
+        by_stem = by_place._replace(states=by_place.states // dispatch.routes.n_shards)
+        block = add_up([by_stem.pack()], len(dispatch.trunk)).pack()
+        row = {"shard": shard, "lane": lane, "block": block, "by_place": by_place.pack()}
+        yield pa.RecordBatch.from_pylist([row])
+
+
+def _lexicon(shards: DataFrame, dispatch: Dispatch) -> Lexicon:
+    """A lexicon of the commonest symbols of each shard."""
+    quota = ceil(_LEXICON_WORDS / dispatch.routes.n_shards)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in sorted_groups(batches, "shard"):
+            entries = add_up((row["block"] for row in rows), len(dispatch.trunk))
+            counts = np.bincount(entries.ids, entries.values)
+            top = np.argsort(-counts)[:quota]
+            yield pa.record_batch({"symbol": entries.symbols[top].view(np.int64), "n": counts[top]})
+
+    words = shards.sortWithinPartitions("shard").mapInArrow(task, "symbol long, n double").toArrow()
+    return Lexicon(words.sort_by([("n", "descending")])["symbol"].to_numpy().view(np.uint64))
 
 
 def _sum_over_shards(
@@ -229,33 +385,104 @@ def _gains(shape: Shape, counts: ShardCounts) -> np.ndarray:
     return gains
 
 
-def _request_slices(shape: Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _inherit(
+    requests: DataFrame, counts: DataFrame, shape: Shape, dispatch: Dispatch, left_out: int = 0
+) -> DataFrame:
+    """For each shard, the trunk's probabilities of the symbols that were counted in its places."""
+    copies = counts.mapInArrow(partial(_copy_to_lanes, shape.routes), BLOCKS)
+    lanes = _gather({_COUNTS: copies, _TOKENS: requests}, "lane", shape.routes.n_lanes)
+    return lanes.mapInArrow(partial(_hand_down, shape, dispatch, left_out), _SHARD_BLOCKS)
+
+
+def _copy_to_lanes(routes: Routes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard, rows in sorted_groups(batches, "shard"):
+        for row, lane in product(rows, range(*routes.first_lanes[shard : shard + 2])):
+            yield pa.RecordBatch.from_pylist([row | {"lane": lane}])
+
+
+def _hand_down(
+    shape: Shape, dispatch: Dispatch, left_out: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     longest_retained = shape.longest_retained()
+    for _, rows in sorted_groups(batches, "lane"):
+        counts = ShardCounts([], shape.contexts)
+        for kind, same_kind in groupby(rows, itemgetter("kind")):
+            blocks = (row["block"] for row in same_kind)
+            if kind == _COUNTS:
+                counts = ShardCounts(blocks, shape.contexts)
+                continue
+            codes, positions, places, _ = add_up(blocks, dispatch.n_places)
+            ids = counts.find(dispatch.lexicon.restore(codes))[positions]
+            stems, shards = np.divmod(places, shape.routes.n_shards)
+            *_, probabilities = shape.probabilities(counts, ids, longest_retained[stems], left_out)
+            seen = counts.symbol_counts[ids].astype(np.int64)
+            columns = codes[positions], stems, seen, probabilities
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"shard": shard, "block": pack_arrays(*(column[part] for column in columns))}
+                    for shard, part in by_destination(shards)
+                ]
+            )
+
+
+def _training_slices(
+    dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send every token that lies in a branch to its shard, with the words before it."""
+    for batch in text_slices(batches):
+        tokens = Tokens.of(batch["text"])
+        stems, reach, shards = dispatch.locate(tokens, batch["doc_id"])
+        at = np.flatnonzero(reach > dispatch.trunk.depths[stems])
+        codes, ids = dispatch.lexicon.shorten(tokens.symbols), tokens.windows(dispatch.max_depth)
+        rows = [
+            {"shard": shard, "block": pack_arrays(*codes[ids.take(at[part], 1)])}
+            for shard, part in by_destination(shards[at])
+        ]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def _grow_shards(
+    settings: TreeSettings, dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rules = settings.smooth, settings.min_count, settings.min_divergence
+    for shard, rows in sorted_groups(batches, "shard"):
+        inherited = Inherited([], dispatch.lexicon)
+        for kind, same_kind in groupby(rows, itemgetter("kind")):
+            blocks = (row["block"] for row in same_kind)
+            if kind == _INHERITED:
+                inherited = Inherited(blocks, dispatch.lexicon)
+                continue
+            for lot in in_lots(dispatch.receive(unpack_arrays(x), inherited)[1] for x in blocks):
+                yield pa.record_batch({"shard": [shard]} | grow_branches(lot, inherited, *rules))
+
+
+def _scoring_slices(
+    dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send every token to its shard, with its document and the words before it that may matter."""
+    steps_back = np.arange(dispatch.max_depth + 1)[:, None]
     for batch in text_slices(batches):
         tokens = Tokens.of(batch["text"])
-        states = longest_retained[shape.contexts.longest(tokens)]
-        salts = _id_hashes(batch["doc_id"])[tokens.texts]
+        _, reach, shards = dispatch.locate(tokens, batch["doc_id"])
+        codes, ids = dispatch.lexicon.shorten(tokens.symbols), tokens.windows(dispatch.max_depth)
         rows, senders = [], []
-        for destination, part in shape.routes.deal(tokens, states, salts):
-            texts, text_of = np.unique(tokens.texts[part], return_inverse=True)
-            entries = Entries(tokens.symbols, tokens.ids[part], states[part], text_of)
-            rows.append(destination | {"block": entries.pack()})
-            senders.append(texts)
+        for shard, part in by_destination(shards):
+            window = np.where(steps_back <= reach[part], codes[ids.take(part, 1)], BLANK)
+            runs = run_bounds(tokens.texts[part])
+            rows.append({"shard": shard, "block": pack_arrays(np.diff(runs), *window)})
+            senders.append(tokens.texts[part[runs[:-1]]])
         doc_ids = batch["doc_id"].take(np.concatenate(senders))
         lists = list_array(doc_ids, bounds_of([len(texts) for texts in senders]))
         yield pa.RecordBatch.from_pylist(rows).append_column("doc_ids", lists)
 
 
-def _copy_to_lanes(routes: Routes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard, rows in sorted_groups(batches, "shard"):
-        for row, lane in product(rows, range(*routes.first_lanes[shard : shard + 2])):
-            yield pa.RecordBatch.from_pylist([row | {"lane": lane}])
-
-
-def _score_lanes(shape: Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer a lane's requests, and post the documents' partial sums in a row per destination."""
+def _score_shards(
+    shape: Shape, dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Score a shard's tokens, and post the documents' partial sums in a row per destination."""
     waiting, n_waiting = [], 0
-    for answer in _answers(shape, batches):
+    for answer in _answers(shape, dispatch, batches):
         waiting.append(answer)
         n_waiting += answer.num_rows
         if n_waiting >= _ANSWERS_PER_POST:
@@ -265,27 +492,36 @@ def _score_lanes(shape: Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield _by_home(pa.concat_batches(waiting), shape.routes.n_shards)
 
 
-def _answers(shape: Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, rows in sorted_groups(batches, "lane"):
-        counts = ShardCounts([], shape.contexts)
-        for is_request, same_kind in groupby(rows, itemgetter("is_request")):
-            if is_request:
-                yield from (_answer(shape, counts, request) for request in same_kind)
+def _answers(
+    shape: Shape, dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    lexicon = dispatch.lexicon
+    for _, rows in sorted_groups(batches, "shard"):
+        branches, inherited = BranchCounts([], lexicon), Inherited([], lexicon)
+        for kind, same_kind in groupby(rows, itemgetter("kind")):
+            if kind == _COUNTS:
+                branches = BranchCounts(same_kind, lexicon)
+            elif kind == _INHERITED:
+                inherited = Inherited((row["block"] for row in same_kind), lexicon)
             else:
-                counts = ShardCounts((row["block"] for row in same_kind), shape.contexts)
+                yield from (_answer(shape, dispatch, branches, inherited, x) for x in same_kind)
 
 
-def _answer(shape: Shape, counts: ShardCounts, request: dict) -> pa.RecordBatch:
-    symbols, positions, states, text = Entries.unpack(request["block"])
-    ids = counts.find(symbols)[positions]
-    by_depth = list(shape.probabilities(counts, ids, states))
+def _answer(
+    shape: Shape, dispatch: Dispatch, branches: BranchCounts, inherited: Inherited, request: dict
+) -> pa.RecordBatch:
+    lengths, *window = unpack_arrays(request["block"])
+    text = owners(lengths.view(np.int64))
+    symbols, (contexts, _, pairs) = dispatch.receive(window, inherited)
+    seen, in_trunk = inherited.symbol_counts[pairs], inherited.probabilities[pairs]
+    probabilities = branches.refine(in_trunk, symbols, contexts, shape.settings.smooth)
     return pa.record_batch(
         {
             "doc_id": pa.array(request["doc_ids"], pa.int64()),
             "n_tokens": np.bincount(text),
-            "n_known": np.bincount(text, ids >= 0).astype(np.int64),
-            "base_score": np.bincount(text, np.log10(by_depth[0])),
-            "score": np.bincount(text, np.log10(by_depth[-1])),
+            "n_known": np.bincount(text, seen > 0).astype(np.int64),
+            "base_score": np.bincount(text, np.log10(shape.at_root(seen))),
+            "score": np.bincount(text, np.log10(probabilities)),
         }
     )
 

@@ -28,8 +28,7 @@ class PlainTree:
             for start in range(len(history) + 1):
                 self.followers[history[start:]][token] += 1
         self.totals = {context: counts.total() for context, counts in self.followers.items()}
-        needed = max(settings.min_share * self.totals[()], settings.min_count)
-        frequent = [context for context, n in self.totals.items() if context and n >= needed]
+        frequent = [x for x, n in self.totals.items() if x and n >= settings.min_count]
         divergent = [x for x in frequent if self.divergence(x) >= settings.min_divergence]
         self.retained = {(), *(x[start:] for x in divergent for start in range(len(x)))}
 
@@ -74,6 +73,10 @@ def story(seed, sentences=12):
     return " ".join(draw.choice([*phrases, prose(draw.random(), 1)]) for _ in range(sentences))
 
 
+def n_retained(tree):
+    return tree.shape.retained.sum() + sum(len(row.contexts) for row in tree.branches.collect())
+
+
 @pytest.mark.parametrize("shards", [4, 23])
 def test_scores_match_a_plain_tree_however_it_is_sharded(spark, shards):
     settings = replace(SETTINGS, tokens_per_shard=1, max_shards=shards)
@@ -84,7 +87,8 @@ def test_scores_match_a_plain_tree_however_it_is_sharded(spark, shards):
 
     plain = PlainTree(training, settings)
     assert {len(context) for context in plain.retained} == {0, 1, 2, 3}
-    assert tree.shape.retained.sum() == len(plain.retained) < len(tree.shape.contexts)
+    assert n_retained(tree) == len(plain.retained)
+    assert tree.shape.retained.sum() < len(tree.shape.contexts)
     assert tree.shape.routes.lanes.max() > 1
     assert tree.train_tokens == plain.totals[()]
     for doc_id, text in enumerate(texts):
@@ -93,6 +97,23 @@ def test_scores_match_a_plain_tree_however_it_is_sharded(spark, shards):
     assert held_out.score > held_out.base_score
 
 
+@pytest.mark.parametrize("min_share", [0.01, 0.1, 1.0])
+def test_a_rare_phrase_is_learned_however_small_its_share(spark, min_share):
+    settings = replace(SETTINGS, min_share=min_share, tokens_per_shard=1, max_shards=5)
+    phrases = ["old grey heron waits", "young grey heron flies", "feed the cat twice"]
+    training = [*map(story, range(200)), *phrases * settings.min_count, *["too seldom"] * 2]
+    texts = [*training, "old grey heron flies", "a grey heron unseen", story("new")]
+    tree = fit_suffix_tree(documents(spark, training), settings)
+    scores = by_id(score_texts(documents(spark, texts), tree))
+
+    plain, rare = PlainTree(training, settings), ("old", "grey", "heron")
+    assert rare in plain.retained and ("too",) not in plain.retained
+    assert plain.totals[rare] < min_share * tree.train_tokens / 10
+    for doc_id, text in enumerate(texts):
+        assert scores[doc_id][1:5] == pytest.approx(plain.score(text), rel=1e-9)
+    assert n_retained(tree) == len(plain.retained)
+
+
 def test_the_probabilities_of_all_next_symbols_add_up_to_one():
     plain = PlainTree(map(story, range(30)), SETTINGS)
     for context in plain.retained:
