@@ -64,6 +64,16 @@ def prefilter(
     return rows.where(F.col(key).isin(F.broadcast(keys.toDF("_wanted"))))
 
 
+def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without shuffling them, into those whose key may be wanted and all the others.
+
+    Null counts as a key. This counts ``wanted`` right away, so it should be cheap to read.
+    """
+    keys = wanted.select(key)
+    may_be_wanted = _passes_bloom_filter(key, keys, max(keys.count(), 1))
+    return rows.where(may_be_wanted), rows.where(~may_be_wanted)
+
+
 def sparse_lookup(facts: DataFrame, large: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """:func:`lookup` in a table much larger than the facts, such as flags in transactions."""
     return lookup(facts, prefilter(large, facts, key), key, how=how)

@@ -12,6 +12,7 @@ from tellermart.functions.aggregates import money_total, total
 from tellermart.functions.dates import timestamp_literal
 from tellermart.mart import Mart, Stage
 from tellermart.operators.ordering import with_file_position, with_position
+from tellermart.operators.repeats import count_repeats
 from tellermart.operators.reshape import stack_named
 from tellermart.session import run_concurrently
 from tellermart.sources import schemas
@@ -85,9 +86,11 @@ def control_figures(rows: DataFrame, table: Table) -> DataFrame:
     texts = [name for name, kind in table.columns.items() if isinstance(kind, StringType)]
     nulls = sum(F.col(name).isNull().cast("int") for name in table.columns)
     characters = sum(F.coalesce(F.char_length(name), F.lit(0)) for name in texts)
+    repeats = count_repeats(rows, table.key).dropna(subset=table.key)
+    surplus = repeats.agg(total(F.col("copies") - 1)).scalar()
     return rows.agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(table.key).alias("distinct_ids"),
+        (F.count(table.key) - surplus).alias("distinct_ids"),
         total(nulls).alias("null_cells"),
         total(characters).alias("text_chars"),
         money_total(CONTROL_COLUMNS[table]).alias("control_total"),

@@ -19,6 +19,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+# A file whose fields may hold line breaks is read by a single task, so files are kept small.
+ROWS_PER_FILE = 100_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -44,10 +47,9 @@ AS_WRITTEN = Lines()
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder of CSV files."""
-    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        path, lineSep="\n"
-    )
+    """Write rows to a new folder of CSV files, each with at most ``ROWS_PER_FILE`` of them."""
+    writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path, lineSep="\n")
 
 
 def read_csv(

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tellermart import Mart, TableStore, build_session
+from tellermart.operators import repeats
 from tests.support.awkward import awkward_bank
 from tests.support.rows import write_tables
 
@@ -76,3 +77,9 @@ def configure(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Makes a few hundred rows count as a table that needs several tasks."""
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 200)

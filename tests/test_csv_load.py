@@ -115,3 +115,16 @@ def test_a_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_p
     branches = read_extract(spark, str(path), BRANCHES, lines=Lines(break_in_fields=False))
     assert branches.rdd.getNumPartitions() > 5
     assert_same_rows(branches, read_extract(spark, str(path), BRANCHES))
+
+
+def test_a_large_table_is_exported_as_files_that_many_tasks_can_share(spark, tmp_path):
+    original = spark.range(200_001, numPartitions=1).selectExpr("id", "'a\\nb' AS text")
+    write_csv(original, str(tmp_path / "large"))
+    files = [str(path) for path in (tmp_path / "large").glob("*.csv")]
+    sizes = [read_csv(spark, path, original.schema).toArrow().num_rows for path in files]
+    assert sorted(sizes) == [1, 100_000, 100_000]
+
+
+def test_distinct_ids_of_a_large_table_leave_out_repeats_and_nulls(spark, small_tasks):
+    cards = [card(key) for key in [*map(str, range(300)), *["7"] * 250, "8", None, None]]
+    assert control_figures(frame(spark, CARDS, cards), CARDS).first()[:2] == (553, 300)
