@@ -1,16 +1,28 @@
 """How the mart's tables are laid out in storage."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tellermart.operators.repeats import tasks_for
 
 MONTH_COLUMN = "txn_month"
 
 
-def by_month_and_customer(transactions: DataFrame) -> DataFrame:
+def by_month_and_customer(transactions: DataFrame, loaded: DataFrame) -> DataFrame:
     """Arrange cleaned transactions for a write that is partitioned by ``MONTH_COLUMN``.
 
     Rebalancing gives a month as many files as its size calls for. Sorted by customer, the files'
     statistics let a look-up of one customer skip most of them.
+
+    Rebalancing can't divide what one task sends, which in a table in date order is a whole month.
+    So months are first cut into shares, by their size in ``loaded``, the table before cleaning.
     """
-    return transactions.hint("rebalance", MONTH_COLUMN).sortWithinPartitions(
-        MONTH_COLUMN, "customer_id"
+    months = loaded.groupBy(F.trunc("transaction_date", "month")).count()
+    shares = tasks_for(months.agg(F.max("count")).first()[0] or 0)
+    share = F.pmod(F.xxhash64("transaction_id"), F.lit(shares))
+    return (
+        transactions.withColumn("_share", share)
+        .hint("rebalance", MONTH_COLUMN, "_share")
+        .drop("_share")
+        .sortWithinPartitions(MONTH_COLUMN, "customer_id")
     )

@@ -28,7 +28,8 @@ def clean_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each transaction once, with its channel filled, an outlier mark and its month."""
-    transactions = by_month_and_customer(Mart.open(spark, data_dir).cleaned().transactions)
+    mart = Mart.open(spark, data_dir)
+    transactions = by_month_and_customer(mart.cleaned().transactions, mart.transactions)
     return open_output(spark, output_dir).replace(TRANSACTIONS.name, transactions, MONTH_COLUMN)
 
 

@@ -7,8 +7,9 @@ from tellermart.functions import rules
 from tellermart.functions.aggregates import total, weighted_mean
 from tellermart.functions.ratio import Ratio
 from tellermart.kpis.weighting import Weighting
-from tellermart.mart import Mart
-from tellermart.operators.joins import prefilter
+from tellermart.mart import Mart, Stage
+from tellermart.operators.joins import prefilter, split_by_keys
+from tellermart.operators.reshape import stack
 
 _WIDE_MONEY = "decimal(38,2)"
 
@@ -22,16 +23,13 @@ def state_heatmap(mart: Mart, weighting: Weighting) -> DataFrame:
         F.sum("outstanding_balance").alias("balance"),
         total("outstanding_balance", rules.is_npl()).alias("non_performing"),
     )
-    transactions = mart.transactions
-    if weighting is Weighting.ONCE:
-        transactions = prefilter(transactions, mart.flags, "transaction_id")
 
     per_loan, per_flag = weighting.repeats("entries"), weighting.repeats("loans")
     per_customer = per_loan * per_flag
     npl = Ratio(total(F.col("non_performing") * per_loan), F.sum(F.col("balance") * per_loan))
     return (
         active.join(borrowing, "customer_id", "left")
-        .join(_activity(transactions, mart.flags), "customer_id", "left")
+        .join(_activity(mart, weighting), "customer_id", "left")
         .groupBy("state", "region")
         .agg(
             F.count("*").alias("total_customers"),
@@ -47,13 +45,20 @@ def state_heatmap(mart: Mart, weighting: Weighting) -> DataFrame:
     )
 
 
-def _activity(transactions: DataFrame, flags: DataFrame) -> DataFrame:
+def _activity(mart: Mart, weighting: Weighting) -> DataFrame:
     """Per customer: flags, their loss, and entries, which are flags or unflagged transactions."""
-    per_transaction = flags.groupBy("transaction_id").agg(
+    key = "transaction_id"
+    transactions, unflagged = mart.transactions.select(key, "customer_id"), []
+    if weighting is Weighting.ONCE:
+        transactions = prefilter(transactions, mart.flags, key)
+    elif mart.stored_stage >= Stage.DEDUPLICATED:
+        # There is no deduplication whose shuffle the join could share.
+        transactions, *unflagged = split_by_keys(transactions, mart.flags, key)
+    per_transaction = mart.flags.groupBy(key).agg(
         F.count("*").alias("flags"), F.sum("loss_amount").alias("loss")
     )
     return (
-        transactions.join(per_transaction, "transaction_id", "left")
+        stack([transactions.join(per_transaction, key, "left"), *unflagged])
         .groupBy("customer_id")
         .agg(
             F.sum(F.coalesce("flags", F.lit(1))).alias("entries"),

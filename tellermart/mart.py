@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tellermart.cleaning import corrections
 from tellermart.cleaning.layout import MONTH_COLUMN
 from tellermart.functions.dates import month_label
-from tellermart.operators.dedup import first_loads
+from tellermart.operators.dedup import all_first_loads, first_loads
 from tellermart.operators.joins import lookup, prefilter
 from tellermart.sources import schemas
 from tellermart.sources.files import Folder
@@ -115,6 +115,19 @@ class Mart:
         )
         return first_loads(narrow, table.key, "_loaded_at").where("_wanted").select(*wanted)
 
+    def whole(self, table: Table) -> DataFrame:
+        """The rows of ``mart[table]``, for a job that writes all of them.
+
+        Ids are counted right away, so that records that were loaded once need no shuffle.
+        """
+        steps = self._pending_steps(table)
+        if Stage.DEDUPLICATED in steps:
+            steps[Stage.DEDUPLICATED] = partial(all_first_loads, key=table.key)
+        rows = self.readers[table]()
+        for step in steps.values():
+            rows = step(rows)
+        return rows
+
     def find(self, table: Table, condition: Column) -> DataFrame:
         """The records that meet a rare condition on columns that preparation doesn't change.
 

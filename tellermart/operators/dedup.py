@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
+from tellermart.operators import repeats
+from tellermart.operators.joins import split_by_keys
+from tellermart.operators.reshape import stack
+from tellermart.sources.scratch import materialize
+
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 _EARLY_LIMIT = 1_000
 _SALTS = 1_000
@@ -45,6 +50,34 @@ def first_loads(rows: DataFrame, key: str, loaded_at: str = "created_at") -> Dat
     return rows.groupBy(key).agg(*earliest).select(*rows.columns)
 
 
+def all_first_loads(rows: DataFrame, key: str) -> DataFrame:
+    """:func:`first_loads` for a job that needs every column of every record of a stored table.
+
+    It counts the keys right away. Then only records that were loaded again are shuffled and sorted.
+    """
+    single, others = split_repeats(rows, key)
+    return stack([single, *(first_loads(part, key) for part in others)])
+
+
+def split_repeats(
+    rows: DataFrame, key: str, repeated: DataFrame | None = None
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Rows known to be alone with their key, and the others as :func:`deal_by_key` parts them.
+
+    The rows are read several times and must be the same each time. ``repeated`` may give the keys
+    that occur more than once, with their ``copies``. Otherwise they are counted, unless the rows
+    are few enough for one task to group them all.
+    """
+    if repeated is None:
+        if repeats.tasks_for(rows.count()) == 1:
+            return rows.limit(0), [rows]
+        repeated = materialize(repeats.count_repeats(rows, key))
+    others, single = split_by_keys(rows, repeated, key)
+    row_count = repeated.agg(F.sum("copies")).first()[0] or 0
+    hot = repeated.where(F.col("copies") > repeats.ROWS_PER_TASK)
+    return single, repeats.deal_by_key(others, key, row_count, hot)
+
+
 def latest_versions(updates: DataFrame, *keys: str) -> DataFrame:
     """The last change at the source; of two with the same time, the one that arrived later."""
     return first_per_key(updates, keys, [F.desc("updated_at"), F.desc("created_at")])

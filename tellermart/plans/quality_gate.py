@@ -49,11 +49,12 @@ def _write_tables(commit: Commit, cleaned: Mart, new_transactions: DataFrame | N
 
     def write(table: Table) -> None:
         if table is not TRANSACTIONS:
-            commit.replace(table.name, cleaned[table])
+            commit.replace(table.name, cleaned.whole(table))
         elif new_transactions is None:
-            commit.replace(table.name, by_month_and_customer(cleaned[table]), MONTH_COLUMN)
+            arranged = by_month_and_customer(cleaned.whole(table), cleaned.as_stored()[table])
+            commit.replace(table.name, arranged, MONTH_COLUMN)
         else:
-            added = by_month_and_customer(correct(table, new_transactions))
+            added = by_month_and_customer(correct(table, new_transactions), new_transactions)
             commit.append(table.name, added, MONTH_COLUMN)
 
     tables = [table for table in MART_TABLES if table in cleaned]

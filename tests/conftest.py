@@ -7,7 +7,9 @@ import pytest
 
 from tellermart import Mart, TableStore, build_session
 from tellermart.operators import repeats
+from tellermart.sources.store import Commit
 from tests.support.awkward import awkward_bank
+from tests.support.plans import plan_of
 from tests.support.rows import write_tables
 
 
@@ -83,3 +85,16 @@ def configure(spark):
 def small_tasks(monkeypatch):
     """Makes a few hundred rows count as a table that needs several tasks."""
     monkeypatch.setattr(repeats, "ROWS_PER_TASK", 200)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of the latest write to each table, by the table's name."""
+    plans, replace = {}, Commit.replace
+
+    def recording(commit, name, rows, *args, **options):
+        plans[name] = plan_of(rows)
+        return replace(commit, name, rows, *args, **options)
+
+    monkeypatch.setattr(Commit, "replace", recording)
+    return plans

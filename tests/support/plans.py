@@ -1,5 +1,6 @@
 """Looking at the plan that Spark chose for a query."""
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -19,3 +20,9 @@ def is_cut_before_shuffle(query: DataFrame, scan: str) -> bool:
     [place] = [at for at, step in enumerate(steps) if "FileScan" in step and scan in step]
     above = [step for step in steps[:place] if "Exchange" in step or "BroadcastHashJoin" in step]
     return "BroadcastHashJoin" in above[-1]
+
+
+def shuffles_only_suspects(plan: str, key: str) -> bool:
+    """Whether a plan shuffles by ``key``, and only rows that a semi join picked from their scan."""
+    below = re.findall(rf"Exchange hashpartitioning\({key}#(.*?)FileScan", plan, re.DOTALL)
+    return bool(below) and all("LeftSemi" in steps for steps in below)

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tellermart import Mart, defaults
 from tellermart.catalog import named_queries, package_queries
+from tellermart.cleaning.layout import MONTH_COLUMN, by_month_and_customer
 from tellermart.dashboards import pages
 from tellermart.feeds import transaction_merge
 from tellermart.feeds.extract_lines import judge_lines
 from tellermart.kpis.customers import segment_summary
+from tellermart.kpis.geography import state_heatmap
 from tellermart.kpis.weighting import Weighting
 from tellermart.mart import Stage
 from tellermart.measures.model import Between
-from tellermart.operators.dedup import first_loads, top_per_key
+from tellermart.operators.dedup import all_first_loads, first_loads, top_per_key
 from tellermart.operators.joins import lookup, lookup_category, prefilter
 from tellermart.quality.exceptions import transactions_without_customer
 from tellermart.session import run_concurrently
@@ -236,3 +238,33 @@ def test_results_do_not_depend_on_session_settings(spark, awkward_dir, configure
         }
     )
     assert_same_rows(named_queries()[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "again", [[], ["1", "2", "2", None, *["3"] * 250], [*map(str, range(300))]]
+)
+def test_first_loads_are_the_same_if_only_repeats_are_shuffled(spark, small_tasks, again):
+    first = [(key, None if key == "1" else 1, "first") for key in [None, *map(str, range(300))]]
+    reloads = [(key, 2, "reload") for key in again]
+    loads = spark.createDataFrame(reloads + first, "id string, created_at int, version string")
+    kept = all_first_loads(loads, "id")
+    assert Counter(map(tuple, kept.collect())) == Counter(first)
+
+
+def test_a_large_month_from_one_split_is_sorted_by_several_tasks(spark, small_tasks, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    month = [rows.transaction(f"T{at}") for at in range(2_000)]
+    loaded = rows.frame(spark, TRANSACTIONS, month).coalesce(1)
+    cleaned = Mart.of({TRANSACTIONS: loaded}, Stage.DEDUPLICATED).cleaned().transactions
+    tasks = by_month_and_customer(cleaned, loaded).groupBy(MONTH_COLUMN, F.spark_partition_id())
+    sizes = [row["count"] for row in tasks.count().collect()]
+    assert sum(sizes) == 2_000 and max(sizes) < 1_000
+
+
+def test_the_state_map_joins_only_flagged_transactions_of_a_clean_mart(awkward_mart):
+    cleaned = awkward_mart.cleaned()
+    tables = (CUSTOMERS, LOANS, TRANSACTIONS, FLAGS)
+    stored = {table: materialize(cleaned[table]) for table in tables}
+    heatmap = state_heatmap(Mart.of(stored, Stage.CLEANED), Weighting.PAIRED)
+    assert "LeftSemi" in plan_of(heatmap) and "LeftAnti" in plan_of(heatmap)
+    assert_same_rows(heatmap, state_heatmap(awkward_mart, Weighting.PAIRED))
