@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from tellermart.operators.joins import lookup
 from tellermart.operators.reshape import add_up
 
 
@@ -14,11 +15,15 @@ def totals_by_customer_attributes(
 
     The facts are added up per customer before the join. A customer with a third of all facts
     thus reaches it as a handful of rows, and the work on the rest is spread over the scan.
+
+    Sums per customer and month, or another column of the facts, would be nearly as many as the
+    facts and need a shuffle of their own. Such facts are joined first, with hot customers split.
     """
     own = [name for name in by if name in facts.columns]
     borrowed = [name for name in by if name not in own]
-    per_customer = facts.groupBy("customer_id", *own).agg(
-        *(aggregate.alias(name) for name, aggregate in totals.items())
-    )
-    described = per_customer.join(customers.select("customer_id", *borrowed), "customer_id")
+    attributes = customers.select("customer_id", *borrowed)
+    sums = [aggregate.alias(name) for name, aggregate in totals.items()]
+    if own:
+        return add_up(lookup(facts, attributes, "customer_id").groupBy(*by).agg(*sums), *by)
+    described = facts.groupBy("customer_id").agg(*sums).join(attributes, "customer_id")
     return add_up(described.drop("customer_id"), *by)

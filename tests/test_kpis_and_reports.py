@@ -11,11 +11,13 @@ from tellermart.functions import ratings
 from tellermart.functions.ratio import Ratio
 from tellermart.kpis import financial, geography, operations
 from tellermart.kpis.weighting import Weighting
+from tellermart.operators.rollup import totals_by_customer_attributes
 from tellermart.reports import queries as reports
 from tellermart.reports.customers import account_review, account_reviews
 from tellermart.sources.schemas import CUSTOMERS, FLAGS, LOANS, PERFORMANCE, TRANSACTIONS
 from tests.support import rows
 from tests.support.comparison import assert_same_rows, values
+from tests.support.plans import plan_of
 
 
 @pytest.mark.parametrize(
@@ -117,3 +119,13 @@ def test_a_written_review_has_five_sections_and_no_names(spark, awkward_dir, out
     assert sizes == dict(overview.groupBy("section").count().collect())
     assert (len(sizes), sizes["transaction"]) == (5, 10)
     assert not {"first_name", "last_name"} & set(store.read("customer").columns)
+
+
+def test_monthly_totals_by_region_shuffle_the_facts_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = spark.range(30).selectExpr("id % 3 AS customer_id", "id % 2 AS month")
+    customers = spark.range(2).selectExpr("id AS customer_id", "'South' AS region")
+    totals = totals_by_customer_attributes(facts, customers, ["region", "month"], n=F.count("*"))
+    steps = plan_of(totals).splitlines()
+    assert len([step for step in steps if "Exchange" in step and "customer_id" in step]) == 2
+    assert values(totals, "month", "n") == {0: 10, 1: 10}
