@@ -1,7 +1,8 @@
 """The few file operations that Spark has no API for, on any file system it can reach."""
 
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -73,5 +74,15 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return self.path(name)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a new name that is removed when the block ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        try:
+            yield self.path(name)
+        finally:
+            self._files.delete(self._entry(name), True)
+
     def _entry(self, name: str) -> JavaObject:
         return self._path_type(self._root, name)

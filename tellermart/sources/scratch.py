@@ -19,10 +19,17 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table, and return that table."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame, location: str) -> Iterator[DataFrame]:
+    """Keep rows as a table for the length of a block, in a new hidden folder under ``location``.
+
+    Unlike a cache, the table is compressed and read by column even where it has nested fields.
+    """
+    with Folder(rows.sparkSession, location).temporary("_staged") as folder:
+        yield _write_and_read(rows, folder)
 
 
 @contextmanager
@@ -35,6 +42,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:

@@ -18,6 +18,9 @@ from tellermart.sources.schemas import Table
 from tellermart.sources.store import TableStore
 from tellermart.streaming.runner import read_landing
 
+# A span of time lies in few of a stored table's splits. Small files let all tasks share it.
+ROWS_PER_FILE = 250_000
+
 
 def backfill(
     landing: TableStore,
@@ -59,6 +62,7 @@ def _deliver(rows: DataFrame, landing: TableStore, table: Table, name: str) -> b
     if folder.has(name):
         return False
     hidden = f"_draft-{uuid4().hex}"
-    rows.select(*table.columns).write.parquet(folder.path(hidden))
+    writer = rows.select(*table.columns).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.parquet(folder.path(hidden))
     folder.rename(hidden, name)
     return True

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tellermart.functions.dates import timestamp_literal
 from tellermart.operators.joins import sparse_lookup
 from tellermart.sources.schemas import TRANSACTIONS
-from tellermart.sources.scratch import cached
+from tellermart.sources.scratch import staged
 from tellermart.sources.store import Commit, TableStore
 from tellermart.streaming import runner
 from tellermart.streaming.first_arrivals import first_arrivals, with_tallies
@@ -43,10 +43,10 @@ def start_flag_matching(
 
     def on_batch(batch: DataFrame, commit: Commit) -> None:
         is_flag = F.col("flag").isNotNull()
-        with cached(batch):
-            arrivals = first_arrivals(batch.where(~is_flag), key)
+        with staged(batch, store.location) as rows:
+            arrivals = first_arrivals(rows.where(~is_flag), key)
             new_transactions = commit.append(TRANSACTIONS_TABLE, arrivals)
-            new_flags = commit.append(FLAGS_TABLE, batch.where(is_flag).select("flag.*"))
+            new_flags = commit.append(FLAGS_TABLE, rows.where(is_flag).select("flag.*"))
         in_reach = _in_reach(new_flags, days)
         commit.expire(TRANSACTIONS_TABLE, in_reach)
         matches = _match(new_flags, commit.read(TRANSACTIONS_TABLE).where(in_reach), days)
