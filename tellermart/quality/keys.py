@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tellermart.functions.aggregates import total
 from tellermart.mart import Mart
+from tellermart.operators.dedup import split_repeats
 from tellermart.operators.joins import prefilter
 from tellermart.operators.reshape import stack, stack_named
 from tellermart.sources import schemas
@@ -55,20 +56,22 @@ def key_counts(mart: Mart) -> DataFrame:
 def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     """Keys that occur more than once, with the number of different versions among their rows.
 
-    Rows are compared by a fingerprint of their content, so only that and the key are shuffled.
+    The keys are counted first, right away. Rows of repeated ones are then compared by a fingerprint
+    of their content, so only that and the key are shuffled.
     """
     content = [F.col(name) for name in table.columns if name not in schemas.AUDIT_COLUMNS]
     # The hash skips nulls, so it has to be told where they stand.
     fingerprint = F.xxhash64(*content, *(value.isNull() for value in content))
     key_value = F.concat_ws("/", *NATURAL_KEYS.get(table, [table.key]))
-    return (
-        rows.groupBy(key_value.alias("key_value"))
-        .agg(
+    versions = rows.select(key_value.alias("key_value"), fingerprint.alias("fingerprint"))
+    _, suspects = split_repeats(versions, "key_value")
+    return stack(
+        part.groupBy("key_value").agg(
             F.count("*").alias("duplicate_count"),
-            F.count_distinct(fingerprint).alias("version_count"),
+            F.count_distinct("fingerprint").alias("version_count"),
         )
-        .where(F.col("duplicate_count") > 1)
-    )
+        for part in suspects
+    ).where(F.col("duplicate_count") > 1)
 
 
 def duplicate_keys(mart: Mart) -> DataFrame:
