@@ -42,7 +42,8 @@ def merge_files(
         customers = mart.select(CUSTOMERS, "customer_id")
     if TRANSACTIONS.name not in store.tables:
         no_file = F.lit(None).cast("string").alias("file_name")
-        store.replace(TRANSACTIONS.name, mart.transactions.select(*TRANSACTIONS.columns, no_file))
+        opening = mart.whole(TRANSACTIONS).select(*TRANSACTIONS.columns, no_file)
+        store.replace(TRANSACTIONS.name, opening)
     if LEDGER_TABLE in store.tables:
         done = store.read(LEDGER_TABLE).select(*_DELIVERY)
         lines = lookup(lines, done, *_DELIVERY, how="left_anti").select(*lines.columns)
