@@ -20,7 +20,7 @@ def clean_customers(
     run_time: datetime = defaults.CLEANING_TIME,
 ) -> DataFrame:
     """Write the customer master with one row per customer, gaps filled and ages capped."""
-    customers = Mart.open(spark, data_dir).cleaned(run_time).customers
+    customers = Mart.open(spark, data_dir).cleaned(run_time).whole(CUSTOMERS)
     return open_output(spark, output_dir).replace(CUSTOMERS.name, customers)
 
 
@@ -29,7 +29,7 @@ def clean_transactions(
 ) -> DataFrame:
     """Write each transaction once, with its channel filled, an outlier mark and its month."""
     mart = Mart.open(spark, data_dir)
-    transactions = by_month_and_customer(mart.cleaned().transactions, mart.transactions)
+    transactions = by_month_and_customer(mart.cleaned().whole(TRANSACTIONS), mart.transactions)
     return open_output(spark, output_dir).replace(TRANSACTIONS.name, transactions, MONTH_COLUMN)
 
 
@@ -40,7 +40,7 @@ def clean_loans(
     run_time: datetime = defaults.CLEANING_TIME,
 ) -> DataFrame:
     """Write each loan once, with missing rates filled and negative balances corrected."""
-    loans = Mart.open(spark, data_dir).cleaned(run_time).loans
+    loans = Mart.open(spark, data_dir).cleaned(run_time).whole(LOANS)
     return open_output(spark, output_dir).replace(LOANS.name, loans)
 
 
@@ -48,7 +48,7 @@ def clean_credit_cards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each card once, with a mark on those over their limit."""
-    cards = Mart.open(spark, data_dir).cleaned().cards
+    cards = Mart.open(spark, data_dir).cleaned().whole(CARDS)
     return open_output(spark, output_dir).replace(CARDS.name, cards)
 
 

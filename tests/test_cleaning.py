@@ -10,9 +10,10 @@ import pytest
 from tellermart import Mart
 from tellermart.cleaning import faults, queries
 from tellermart.cleaning.masking import NAME_COLUMNS, mask_names
-from tellermart.sources.schemas import CUSTOMERS, RELOADED_TABLES
+from tellermart.sources.schemas import CUSTOMERS, RELOADED_TABLES, TRANSACTIONS
 from tests.support import rows
 from tests.support.comparison import assert_same_rows, records, values
+from tests.support.plans import shuffles_only_suspects
 
 RUN_TIME = datetime(2026, 5, 1, 6)
 
@@ -83,3 +84,17 @@ def test_injected_faults_depend_on_the_seed_but_not_the_layout(awkward_mart):
     customers = awkward_mart.deduplicated().customers
     assert_same_rows(damaged(customers.repartition(7), 1), damaged(customers, 1))
     assert set(damaged(customers, 2).collect()) != set(damaged(customers, 1).collect())
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [(queries.clean_transactions, TRANSACTIONS), (queries.clean_customers, CUSTOMERS)],
+)
+def test_cleaning_a_large_table_sorts_only_reloads_by_id(
+    spark, tmp_path, small_tasks, written_plans, query, table
+):
+    record = rows.transaction if table is TRANSACTIONS else rows.customer
+    loads = [record("7", created_at="2036-01-01"), *(record(str(at)) for at in range(300))]
+    data_dir = rows.write_tables(tmp_path, {table: loads})
+    assert_same_rows(query(spark, data_dir), Mart.open(spark, data_dir).cleaned()[table])
+    assert shuffles_only_suspects(written_plans[table.name], table.key)
