@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellermart.operators.dedup import split_repeats
+from tellermart.operators.reshape import stack
+
 
 def with_tallies(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The stream's rows, each weighing -1, and for each repeated id in a batch its count so far.
@@ -26,11 +29,14 @@ def with_tallies(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFra
 def first_arrivals(batch: DataFrame, key: str) -> DataFrame:
     """From a micro-batch of :func:`with_tallies`, the earliest row of each id that is new.
 
-    An id's weights add up to more than zero only if some of its rows came in an earlier batch.
+    An id without a tally has had just one row, which needs no shuffle. The weights of any other add
+    up to more than zero only if some of its rows came in an earlier batch. The batch is read
+    several times, so it should be ``staged``.
     """
-    return (
-        batch.groupBy(key)
-        .agg(F.min("record").alias("record"), F.sum("weight").alias("balance"))
-        .where(F.col("balance") <= 0)
-        .select(key, "record.*")
+    tallies = batch.where(F.col("weight") > 0).select(key, F.col("weight").alias("copies"))
+    single, others = split_repeats(batch, key, tallies)
+    earliest = stack(
+        part.groupBy(key).agg(F.min("record").alias("record"), F.sum("weight").alias("balance"))
+        for part in others
     )
+    return stack([single, earliest.where(F.col("balance") <= 0)]).select(key, "record.*")

@@ -9,6 +9,7 @@ from tellermart.feeds.running_totals import accumulate
 from tellermart.functions import rules
 from tellermart.functions.ratio import Ratio
 from tellermart.sources.schemas import TRANSACTIONS
+from tellermart.sources.scratch import staged
 from tellermart.sources.store import Commit, TableStore
 from tellermart.streaming import runner
 from tellermart.streaming.first_arrivals import first_arrivals, with_tallies
@@ -24,15 +25,13 @@ def start_fraud_rate_alerts(
     key = TRANSACTIONS.key
 
     def on_batch(batch: DataFrame, commit: Commit) -> None:
-        increments = (
-            first_arrivals(batch, key)
-            .groupBy("transaction_date")
-            .agg(
+        with staged(batch, store.location) as rows:
+            arrivals = first_arrivals(rows, key)
+            increments = arrivals.groupBy("transaction_date").agg(
                 F.count_if(rules.is_marked_fraud()).alias("flagged_txns"),
                 F.count_if(rules.is_completed()).alias("completed_txns"),
             )
-        )
-        days = accumulate(commit, COUNTS_TABLE, increments, "transaction_date")
+            days = accumulate(commit, COUNTS_TABLE, increments, "transaction_date")
         rate = Ratio.of("flagged_txns", "completed_txns").or_zero()
         over_limit = days.where(~rate.at_most(policy.FRAUD_RATE_LIMIT))
         commit.replace(ALERTS_TABLE, over_limit.withColumn("fraud_rate", rate.value()))

@@ -9,6 +9,7 @@ from tellermart.feeds.running_totals import accumulate
 from tellermart.functions import rules
 from tellermart.functions.aggregates import money_total
 from tellermart.sources.schemas import TRANSACTIONS
+from tellermart.sources.scratch import staged
 from tellermart.sources.store import Commit, TableStore
 from tellermart.streaming import runner
 from tellermart.streaming.first_arrivals import first_arrivals, with_tallies
@@ -23,8 +24,9 @@ def start_ingest(
     key = TRANSACTIONS.key
 
     def on_batch(batch: DataFrame, commit: Commit) -> None:
-        arrivals = first_arrivals(batch, key).select(*TRANSACTIONS.columns)
-        written = commit.append(TRANSACTIONS.name, correct(TRANSACTIONS, arrivals))
+        with staged(batch, store.location) as rows:
+            arrivals = first_arrivals(rows, key).select(*TRANSACTIONS.columns)
+            written = commit.append(TRANSACTIONS.name, correct(TRANSACTIONS, arrivals))
         accumulate(commit, TOTALS_TABLE, _channel_totals(written), "transaction_date", "channel")
 
     content = [name for name in TRANSACTIONS.columns if name not in (key, "created_at")]

@@ -9,7 +9,7 @@ from tellermart.analytics.velocity import bursts, daily_activity, on_new_account
 from tellermart.functions.dates import month_label, months_from
 from tellermart.operators.reshape import add_up
 from tellermart.sources.schemas import TRANSACTIONS
-from tellermart.sources.scratch import cached
+from tellermart.sources.scratch import cached, staged
 from tellermart.sources.store import Commit, TableStore
 from tellermart.streaming import runner
 from tellermart.streaming.first_arrivals import first_arrivals, with_tallies
@@ -44,7 +44,10 @@ def start_velocity_alerts(
     key = TRANSACTIONS.key
 
     def on_batch(batch: DataFrame, commit: Commit) -> None:
-        with cached(daily_activity(first_arrivals(batch, key))) as activity:
+        with (
+            staged(batch, store.location) as rows,
+            cached(daily_activity(first_arrivals(rows, key))) as activity,
+        ):
             cohorts = _cohorts_new_during(activity)
             is_touched = F.col(COHORT).isin(cohorts)
             early = on_new_accounts(activity, openings.where(is_touched))
