@@ -12,6 +12,8 @@ SLICE_BYTES = 4 << 20
 # What a row adds to a slice besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 
+_INSERTED_AT_ONCE = 1 << 16
+
 # The multipliers of the SplitMix64 generator.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
@@ -82,6 +84,22 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in ascending order, and the position that each of them had."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    marked = keys << bits | np.arange(len(keys))
+    marked.sort()
+    return marked >> bits, marked & ((1 << bits) - 1)
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A fixed pseudo-random permutation of the unsigned 64-bit integers."""
     values = (values ^ (values >> 30)) * _MIX_FIRST
@@ -92,3 +110,39 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def extend_hash(sequence: np.ndarray, element: np.ndarray) -> np.ndarray:
     """The hash of a sequence with one more element, from the hashes of both."""
     return (sequence ^ (sequence >> 29)) * _GOLDEN_RATIO + element
+
+
+class HashIndex:
+    """The positions of distinct 64-bit hashes, in a fraction of the memory of a pandas index."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = hashes
+        self._bits = (2 * len(hashes) + 1).bit_length()
+        self._slots = np.full(1 << self._bits, -1, np.int32)
+        for first in range(0, len(hashes), _INSERTED_AT_ONCE):
+            self._insert(np.arange(first, min(first + _INSERTED_AT_ONCE, len(hashes))))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The position of each hash, or -1."""
+        found = self._slots[self._slot_of(hashes, 0)].astype(np.intp)
+        if not len(self.hashes):
+            return found
+        at, attempt = np.flatnonzero((found >= 0) & (self.hashes[found] != hashes)), 1
+        while len(at):
+            wanted = hashes[at]
+            found[at] = holders = self._slots[self._slot_of(wanted, attempt)]
+            at, attempt = at[(holders >= 0) & (self.hashes[holders] != wanted)], attempt + 1
+        return found
+
+    def _insert(self, waiting: np.ndarray) -> None:
+        attempt = 0
+        while len(waiting):
+            slots = self._slot_of(self.hashes[waiting], attempt)
+            holders = self._slots[slots]
+            self._slots[slots] = np.where(holders < 0, waiting, holders)
+            waiting, attempt = waiting[self._slots[slots] != waiting], attempt + 1
+
+    def _slot_of(self, hashes: np.ndarray, attempt: int) -> np.ndarray:
+        """Steps of 1, 2, 3 and so on reach every slot, and more than half of the slots are free."""
+        homes = (hashes * _GOLDEN_RATIO >> 64 - self._bits).view(np.int64)
+        return (homes + attempt * (attempt + 1) // 2) & (len(self._slots) - 1)

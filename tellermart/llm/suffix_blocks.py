@@ -4,10 +4,9 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import zstandard
 
-from tellermart.llm.arrays import run_bounds
+from tellermart.llm.arrays import HashIndex, narrowed, run_bounds
 from tellermart.llm.suffix_contexts import BLANK, END
 
 _PLANES = 3
@@ -18,17 +17,17 @@ class Lexicon:
     """Small numbers for common words, the commonest first. Any other word travels as its hash."""
 
     def __init__(self, symbols: np.ndarray = np.empty(0, np.uint64)) -> None:
-        self._symbols = pd.Index(np.concatenate([[BLANK, END], symbols[symbols > END]]))
+        self._index = HashIndex(np.concatenate([[BLANK, END], symbols[symbols > END]]))
 
     def shorten(self, symbols: np.ndarray) -> np.ndarray:
         """The number of each symbol that has one, and otherwise the symbol."""
-        found = self._symbols.get_indexer(symbols)
-        return np.where(found >= 0, found.astype(np.uint64), symbols)
+        found = self._index.find(symbols)
+        return np.where(found >= 0, found.view(np.uint64), symbols)
 
     def restore(self, codes: np.ndarray) -> np.ndarray:
         """The inverse of :meth:`shorten`."""
-        listed = self._symbols.to_numpy().take(codes.view(np.int64), mode="clip")
-        return np.where(codes < len(self._symbols), listed, codes)
+        listed = self._index.hashes
+        return np.where(codes < len(listed), listed.take(codes.view(np.int64), mode="clip"), codes)
 
 
 def pack_arrays(*arrays: np.ndarray) -> bytes:
@@ -38,7 +37,8 @@ def pack_arrays(*arrays: np.ndarray) -> bytes:
         values = array.view(np.uint64)
         is_large = values >= _LARGE
         small = np.where(is_large, 0, values + 1).astype("<u4")
-        parts += [*small.view(np.uint8).reshape(-1, 4).T[:_PLANES], values[is_large]]
+        planes = ((small >> 8 * place).astype(np.uint8) for place in range(_PLANES))
+        parts += [*planes, values[is_large]]
     stream, packed = zstandard.ZstdCompressor(1).compressobj(sum(x.nbytes for x in parts)), []
     for part in parts:
         # A block of its own gives each part the entropy code that suits it.
@@ -66,7 +66,7 @@ def unpack_arrays(block: bytes) -> list[np.ndarray]:
 
 def by_destination(destinations: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each destination that occurs, with its positions in ascending order."""
-    narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
+    narrow = narrowed(destinations)
     order = np.argsort(narrow, kind="stable")
     for start, stop in pairwise(run_bounds(narrow[order])):
         yield int(narrow[order[start]]), order[start:stop]

@@ -14,7 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellermart.llm.arrays import bounds_of, extend_hash, list_array, owners, scramble
+from tellermart.llm.arrays import (
+    HashIndex,
+    bounds_of,
+    extend_hash,
+    list_array,
+    narrowed,
+    owners,
+    run_bounds,
+    scramble,
+    sort_with_order,
+)
 from tellermart.llm.suffix_blocks import Lexicon, by_destination, pack_arrays, unpack_arrays
 
 BRANCHES = "shard long, contexts array<long>, stems array<long>, block binary"
@@ -52,18 +62,22 @@ class Inherited:
     """For the pairs of a symbol and a stem that reach a shard, the symbol's probability there."""
 
     def __init__(self, blocks: Iterable[bytes], lexicon: Lexicon) -> None:
-        codes, stems, counts, probabilities = _unpack_all(blocks, 4)
-        self.codes, self.stems = codes, stems.view(np.int64)
-        self.symbol_counts = counts.view(np.int64)
+        def columns(block: bytes) -> tuple[np.ndarray, ...]:
+            codes, stems, counts, probabilities = unpack_arrays(block)
+            pairs = extend_hash(lexicon.restore(codes), stems)
+            return pairs, probabilities, *map(narrowed, (codes, stems, counts))
+
+        pairs, probabilities, *numbers = _end_to_end(map(columns, blocks), 5)
+        self.codes, self.stems, self.symbol_counts = numbers
         self.probabilities = probabilities.view(np.float64)
-        self._pairs = pd.Index(extend_hash(lexicon.restore(codes), stems))
+        self._pairs = HashIndex(pairs)
 
     def find(self, symbols: np.ndarray, stems: np.ndarray) -> np.ndarray:
         """The numbers of some pairs."""
-        pairs = self._pairs.get_indexer(extend_hash(symbols, stems.view(np.uint64)))
+        pairs = self._pairs.find(extend_hash(symbols, stems.view(np.uint64)))
         if (pairs < 0).any():
             raise ValueError("the documents changed between two reads; write them to a table first")
-        return pairs
+        return pairs.astype(np.int32)
 
 
 class Occurrences(NamedTuple):
@@ -78,16 +92,19 @@ class BranchCounts:
     """The retained contexts of a shard, and how often each symbol follows them."""
 
     def __init__(self, rows: Iterable[dict], lexicon: Lexicon) -> None:
-        rows = list(rows)
-        hashes = np.array([context for row in rows for context in row["contexts"]], np.int64)
-        n_followers, codes, counts = _unpack_all((row["block"] for row in rows), 3)
-        self._contexts = pd.Index(hashes.view(np.uint64))
-        self._n_followers = n_followers.view(np.int64)
-        nodes = owners(self._n_followers)
-        self._totals = np.bincount(nodes, counts.view(np.int64))
-        self._followers = pd.Index(extend_hash(lexicon.restore(codes), nodes.view(np.uint64)))
+        def columns(row: dict) -> tuple[np.ndarray, ...]:
+            hashes = np.array(row["contexts"], np.int64).view(np.uint64)
+            n_followers, codes, counts = unpack_arrays(row["block"])
+            n_followers, counts = n_followers.view(np.int64), counts.view(np.int64)
+            nodes = owners(n_followers)
+            followers = extend_hash(hashes[nodes], lexicon.restore(codes))
+            return hashes, followers, n_followers, np.bincount(nodes, counts), narrowed(counts)
+
+        hashes, followers, *figures = _end_to_end(map(columns, rows), 5)
+        self._contexts, self._followers = pd.Index(hashes), HashIndex(followers)
+        self._n_followers, self._totals, counts = figures
         # A last element 0 answers the lookups that find nothing.
-        self._counts = np.append(counts.view(np.int64), 0)
+        self._counts = np.pad(counts, (0, 1))
 
     def refine(
         self, inherited: np.ndarray, symbols: np.ndarray, contexts: np.ndarray, smooth: Smoothing
@@ -98,8 +115,9 @@ class BranchCounts:
             found = self._contexts.get_indexer(hashes)
             at = np.flatnonzero(found >= 0)
             nodes = found[at]
-            follower = self._followers.get_indexer(extend_hash(symbols[at], nodes.view(np.uint64)))
-            figures = self._counts[follower], self._totals[nodes], self._n_followers[nodes]
+            follower = self._followers.find(extend_hash(hashes[at], symbols[at]))
+            counts = self._counts[follower].astype(np.int64)
+            figures = counts, self._totals[nodes], self._n_followers[nodes]
             probability[at] = smooth(*figures, probability[at])
         return probability
 
@@ -133,25 +151,26 @@ def grow_branches(
         totals = np.bincount(nodes)
         is_frequent[at] = enough = totals[nodes] >= min_count
         at, nodes = at[enough], nodes[enough]
-        keys, key_of, counts = np.unique(
-            nodes * n_pairs + tokens.pairs[at], return_inverse=True, return_counts=True
-        )
-        n_followers = np.bincount(keys // n_pairs, minlength=len(hashes))
-        own = smooth(counts[key_of], totals[nodes], n_followers[nodes], probability[at], 1)
-        gains = np.bincount(nodes, np.log(own / probability[at]), len(hashes))
-        probability[at] = own
+        keys, order = sort_with_order(nodes * n_pairs + tokens.pairs[at])
+        at, nodes, runs = at[order], nodes[order], run_bounds(keys)
+        firsts, counts = runs[:-1], np.diff(runs)
+        owner, in_parent = nodes[firsts], probability[at[firsts]]
+        n_followers = np.bincount(owner, minlength=len(hashes))
+        own = smooth(counts, totals[owner], n_followers[owner], in_parent, 1)
+        gains = np.bincount(owner, counts * np.log(own / in_parent), len(hashes))
+        probability[at] = np.repeat(own, counts)
         diverges = (totals >= min_count) & (gains >= min_divergence * totals)
-        levels.append((at, nodes, diverges, hashes, n_followers, keys, counts))
+        levels.append((at, nodes, diverges, hashes, n_followers, keys[firsts], counts))
 
     is_covered, kept = np.zeros(len(probability), bool), []
     for at, nodes, retained, hashes, n_followers, keys, counts in reversed(levels):
         retained[nodes[is_covered[at]]] = True
         is_covered[at] = retained[nodes]
         follows = retained[keys // n_pairs]
-        codes = inherited.codes[keys[follows] % n_pairs]
+        codes = inherited.codes[keys[follows] % n_pairs].astype(np.uint64)
         kept.append((hashes[retained], n_followers[retained], codes, counts[follows]))
     hashes, *followers = map(np.concatenate, zip(*kept))
-    stems = pd.unique(inherited.stems[tokens.pairs[is_covered]])
+    stems = pd.unique(inherited.stems[tokens.pairs[is_covered]]).astype(np.int64)
     return {
         "contexts": list_array(hashes.view(np.int64), bounds_of([len(hashes)])),
         "stems": list_array(stems, bounds_of([len(stems)])),
@@ -159,6 +178,7 @@ def grow_branches(
     }
 
 
-def _unpack_all(blocks: Iterable[bytes], width: int) -> Iterator[np.ndarray]:
-    nothing = [np.empty(0, np.uint64)] * width
-    return map(np.concatenate, zip(nothing, *map(unpack_arrays, blocks)))
+def _end_to_end(parts: Iterable[tuple[np.ndarray, ...]], width: int) -> list[np.ndarray]:
+    """Join the parts column by column, letting go of each column's pieces once it is joined."""
+    columns = list(zip(*parts)) or [[np.empty(0, np.uint64)]] * width
+    return [np.concatenate(columns.pop(0)) for _ in range(width)]

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellermart.llm.arrays import extend_hash, owners, ranges, run_bounds, text_slices
-from tellermart.llm.words import split_words
-from tellermart.sources.scratch import materialize
+from tellermart.llm.arrays import extend_hash, owners, run_bounds, text_slices
+from tellermart.llm.suffix_steps import store_step
+from tellermart.llm.words import hash_words
 
 ROOT = 0
 # The token after a text's last word. It also fills the context before the first word.
@@ -27,33 +27,40 @@ BLANK = np.uint64(0)
 # The part of the minimum share that a context needs within a slice to be reported from there.
 _REPORTED_PART = 0.75
 _SURPLUSES = "depth long, context long, parent long, surplus double"
+# A slice is worked through in pieces of this size, so that the working arrays stay small.
+_PIECE_BYTES = 1 << 17
 
 
 class Tokens(NamedTuple):
-    """The tokens of a slice of texts: positions in ``symbols``, and the text that each is in."""
+    """Some texts' tokens: their ``symbols``, the row that each is in, and each text's first one."""
 
-    ids: np.ndarray
     symbols: np.ndarray
     texts: np.ndarray
-    positions: np.ndarray
+    firsts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Tokens":
-        """Each text's words, as 64-bit hashes, and then an end."""
-        words = split_words(texts)
-        counts = words.counts + 1
-        ids = np.insert(words.ids, words.text_bounds[1:], len(words.vocabulary))
-        symbols = np.append(words.vocabulary_hashes(), END)
-        return cls(ids, symbols, owners(counts), ranges(np.zeros_like(counts), counts))
+    def in_pieces(cls, batch: pa.RecordBatch) -> Iterator["Tokens"]:
+        """Each text's words, as 64-bit hashes, and then an end. A piece holds whole texts."""
+        first_row = 0
+        for piece in text_slices([batch], _PIECE_BYTES):
+            words, bounds = hash_words(piece["text"])
+            texts = first_row + owners(np.diff(bounds) + 1)
+            firsts = bounds[:-1] + np.arange(piece.num_rows)
+            yield cls(np.insert(words, bounds[1:], END), texts, firsts)
+            first_row += piece.num_rows
 
     def windows(self, max_depth: int) -> np.ndarray:
-        """A row with the ids of the tokens, and one for each step back from them."""
-        end, steps = len(self.symbols) - 1, range(max_depth + 1)
-        return np.stack([np.where(self.positions >= x, np.roll(self.ids, x), end) for x in steps])
+        """A row with the symbols of the tokens, and one for each step back from them."""
+        rows = np.empty((max_depth + 1, len(self.symbols)), np.uint64)
+        rows[0] = self.symbols
+        for step in range(max_depth):
+            rows[step + 1, 1:] = rows[step, :-1]
+            rows[step + 1, self.firsts] = END
+        return rows
 
     def contexts(self, max_depth: int) -> np.ndarray:
         """For each length from 1, the hash of that many tokens before each token."""
-        return context_hashes(self.symbols[self.windows(max_depth)[1:]])
+        return context_hashes(self.windows(max_depth)[1:])
 
 
 def context_hashes(history: np.ndarray) -> np.ndarray:
@@ -110,7 +117,7 @@ def find_candidates(
     ``4 / min_share`` contexts of each length can reach. Rare contexts are never shuffled.
     """
     task = partial(_surpluses, max_depth, _REPORTED_PART * min_share)
-    totals = materialize(
+    totals = store_step(
         texts.mapInArrow(task, _SURPLUSES)
         .groupBy("depth", "context", "parent")
         .agg(F.sum("surplus").alias("surplus"))
@@ -125,22 +132,28 @@ def _surpluses(
     max_depth: int, share: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        tokens = Tokens.of(batch["text"])
-        size = float(len(tokens.ids))
+        by_depth = np.hstack([tokens.contexts(max_depth) for tokens in Tokens.in_pieces(batch)])
+        by_depth, size = by_depth.view(np.int64), float(by_depth.shape[1])
         yield pa.record_batch({"depth": [0], "context": [0], "parent": [0], "surplus": [size]})
-        parents = np.zeros(len(tokens.ids), np.int64)
-        for depth, hashes in enumerate(tokens.contexts(max_depth), 1):
-            contexts = hashes.view(np.int64)
-            order = np.argsort(contexts)
-            runs = run_bounds(contexts[order])
+        at = np.arange(by_depth.shape[1])
+        parents = np.zeros_like(at)
+        for depth, hashes in enumerate(by_depth, 1):
+            contexts = hashes[at]
+            in_order = np.sort(contexts)
+            runs = run_bounds(in_order)
             surplus = np.diff(runs) - share * size
-            example = order[runs[:-1][surplus > 0]]
+            reported = in_order[runs[:-1][surplus > 0]]
+            found = pd.Index(reported).get_indexer(contexts)
+            # No context occurs more often than its parent, so only these tokens go deeper.
+            members = np.flatnonzero(found >= 0)
+            parent = np.empty_like(reported)
+            parent[found[members]] = parents[members]
             yield pa.record_batch(
                 {
-                    "depth": np.full(len(example), depth),
-                    "context": contexts[example],
-                    "parent": parents[example],
+                    "depth": np.full(len(reported), depth),
+                    "context": reported,
+                    "parent": parent,
                     "surplus": surplus[surplus > 0],
                 }
             )
-            parents = contexts
+            at, parents = at[members], contexts[members]

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from tellermart.llm.arrays import bounds_of, owners, run_bounds, scramble
+from tellermart.llm.arrays import bounds_of, owners, run_bounds, scramble, sort_with_order
 from tellermart.llm.suffix_blocks import by_destination, pack_arrays, unpack_arrays
 from tellermart.llm.suffix_contexts import ROOT, Contexts
 
@@ -63,12 +63,14 @@ class Routes:
     ) -> Iterator[tuple[dict, np.ndarray]]:
         """Each destination with the positions of its entries, in the order that they have."""
         shards = self.shard_of(symbols)[ids]
-        for lane, part in by_destination(self.first_lanes[shards] + salts % self.lanes[shards]):
+        lanes, split = self.first_lanes[shards], np.flatnonzero((self.lanes > 1)[shards])
+        lanes[split] += salts[split] % self.lanes[shards[split]]
+        for lane, part in by_destination(lanes):
             yield {"shard": shards[part[0]], "lane": lane}, part
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """The shard of each symbol, context or document with one of these hashes."""
-        return (scramble(hashes) % np.uint64(self.n_shards)).astype(np.int64)
+        return ((scramble(hashes) >> 32) * np.uint64(self.n_shards) >> 32).view(np.int64)
 
 
 def add_up(blocks: Iterable[bytes], n_contexts: int) -> Entries:
@@ -115,7 +117,7 @@ class ShardCounts:
 
 
 def _merged(parts: list[Entries], n_contexts: int) -> Entries:
-    symbols, ids = np.unique(np.concatenate([part.symbols for part in parts]), return_inverse=True)
+    ids, symbols = pd.factorize(np.concatenate([part.symbols for part in parts]), sort=True)
     firsts = bounds_of([len(part.symbols) for part in parts])
     keys = [ids[first + part.ids] * n_contexts + part.states for first, part in zip(firsts, parts)]
     keys, sums = _sum_by_key(np.concatenate(keys), np.concatenate([part.values for part in parts]))
@@ -123,6 +125,6 @@ def _merged(parts: list[Entries], n_contexts: int) -> Entries:
 
 
 def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    starts = run_bounds(keys[order])[:-1]
-    return keys[order[starts]], np.add.reduceat(values[order], starts)
+    keys, order = sort_with_order(keys)
+    bounds = run_bounds(keys)
+    return keys[bounds[:-1]], np.diff(bounds_of(values[order])[bounds])

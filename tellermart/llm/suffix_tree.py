@@ -18,6 +18,7 @@ from math import ceil
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from tellermart.llm.arrays import (
     bounds_of,
     list_array,
+    narrowed,
     owners,
     run_bounds,
     scramble,
@@ -50,9 +52,9 @@ from tellermart.llm.suffix_contexts import (
     find_candidates,
 )
 from tellermart.llm.suffix_counts import BLOCKS, Entries, Routes, ShardCounts, add_up
+from tellermart.llm.suffix_steps import release_memory, store_step
 from tellermart.llm.sums import sum_arrays
 from tellermart.llm.tables import texts_of
-from tellermart.sources.scratch import materialize
 
 _SHARD_BLOCKS = "shard long, block binary"
 _SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
@@ -65,11 +67,6 @@ _LEXICON_WORDS = 500_000
 _TURNS = 2
 # A context that would fill this part of a shard by itself belongs in the trunk.
 _TRUNK_PART = 0.25
-# A step's shuffles are freed once it is stored, and a task takes in its shard piece by piece.
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(7 << 20),
-}
 # The kinds of blocks, in the order in which a task needs them.
 _COUNTS, _INHERITED, _TOKENS = range(3)
 
@@ -163,22 +160,28 @@ class Dispatch:
         """The number of places. A place is a stem and a shard, numbered together."""
         return len(self.trunk) * self.routes.n_shards
 
-    def locate(self, tokens: Tokens, doc_ids: pa.Array) -> tuple[np.ndarray, ...]:
-        """Each token's stem, how many words before it may matter, and its shard.
+    def locate(self, batch: pa.RecordBatch) -> Iterator[tuple[Tokens, *tuple[np.ndarray, ...]]]:
+        """Pieces of tokens, with each one's stem, how many words before it may matter, and shard.
 
         A token that needs no branch can go anywhere, and goes by its document.
         """
-        contexts = tokens.contexts(self.max_depth)
-        stems = self.trunk.longest(contexts)
-        stem_depths = self.trunk.depths[stems]
-        reach, keys = stem_depths.copy(), _id_hashes(doc_ids).view(np.uint64)[tokens.texts]
-        for shorter, hashes in enumerate(contexts):
-            at = np.flatnonzero(reach == shorter)
-            at = at[self.sieve.passes(hashes[at])]
-            reach[at] += 1
-            tops = at[stem_depths[at] == shorter]
-            keys[tops] = hashes[tops]
-        return stems, reach, self.routes.shard_of(keys)
+        id_hashes = _id_hashes(batch["doc_id"]).view(np.uint64)
+        for tokens in Tokens.in_pieces(batch):
+            contexts = tokens.contexts(self.max_depth)
+            stems = self.trunk.longest(contexts)
+            stem_depths = self.trunk.depths[stems]
+            reach, keys = stem_depths.copy(), id_hashes[tokens.texts]
+            for shorter, hashes in enumerate(contexts):
+                at = np.flatnonzero(reach == shorter)
+                at = at[self.sieve.passes(hashes[at])]
+                reach[at] = shorter + 1
+                tops = at[stem_depths[at] == shorter]
+                keys[tops] = hashes[tops]
+            yield tokens, stems, reach, self.routes.shard_of(keys)
+
+    def spell(self, tokens: Tokens) -> np.ndarray:
+        """The windows of tokens, in the lexicon's numbers."""
+        return tokens._replace(symbols=self.lexicon.shorten(tokens.symbols)).windows(self.max_depth)
 
     def receive(
         self, window: list[np.ndarray], inherited: Inherited
@@ -220,7 +223,7 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
     routes = Routes(contexts, n_tokens, n_shards)
     dispatch = Dispatch(settings.max_depth, contexts, routes)
     slices = texts.mapInArrow(partial(_count_slices, dispatch), BLOCKS)
-    lanes = _store(
+    lanes = store_step(
         _gather({_TOKENS: slices}, "lane", routes.n_lanes).mapInArrow(
             partial(_count_lanes, dispatch), f"{BLOCKS}, by_place binary"
         )
@@ -238,7 +241,7 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
         _TOKENS: texts.mapInArrow(partial(_training_slices, dispatch), _SHARD_BLOCKS),
     }
     grow = partial(_grow_shards, settings, dispatch)
-    branches = _store(_gather(parts, "shard", n_shards).mapInArrow(grow, BRANCHES))
+    branches = store_step(_gather(parts, "shard", n_shards).mapInArrow(grow, BRANCHES))
 
     [gains] = _sum_over_shards(shards, contexts, partial(_gains, shape), 1)
     retained = is_frequent & (gains >= settings.min_divergence * totals)
@@ -263,7 +266,7 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     their id, so that the disks hold the shuffled tokens of only one turn at a time.
     """
     texts, turn = texts_of(documents), F.pmod(F.xxhash64("doc_id"), _TURNS)
-    scores = [_store(_scores(texts.where(turn == number), tree)) for number in range(_TURNS)]
+    scores = [store_step(_scores(texts.where(turn == number), tree)) for number in range(_TURNS)]
     return reduce(DataFrame.unionByName, scores)
 
 
@@ -295,34 +298,27 @@ def _gather(parts: dict[int, DataFrame], key: str, n_tasks: int) -> DataFrame:
     return blocks.repartitionById(n_tasks, F.col(key).cast("int")).sortWithinPartitions(key, "kind")
 
 
-def _store(rows: DataFrame) -> DataFrame:
-    """Materialize rows, with those of the step settings that the session doesn't set itself."""
-    session = rows.sparkSession.conf
-    missing = [name for name in _STEP_SETTINGS if session.get(name, None) is None]
-    for name in missing:
-        session.set(name, _STEP_SETTINGS[name])
-    try:
-        return materialize(rows)
-    finally:
-        for name in missing:
-            session.unset(name)
-
-
 def _count_slices(
     dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """How often each symbol occurs in each place, which also tells what the shards will inherit."""
-    for batch in text_slices(batches):
-        tokens = Tokens.of(batch["text"])
-        stems, _, shards = dispatch.locate(tokens, batch["doc_id"])
-        keys = tokens.ids * np.int64(dispatch.n_places) + stems * dispatch.routes.n_shards + shards
-        keys, counts = np.unique(keys, return_counts=True)
-        ids, places = np.divmod(keys, dispatch.n_places)
-        codes, rows = dispatch.lexicon.shorten(tokens.symbols), []
-        for destination, part in dispatch.routes.deal(tokens.symbols, ids, salts=places):
-            entries = Entries(codes, ids[part], places[part], counts[part])
-            rows.append(destination | {"block": entries.pack()})
-        yield pa.RecordBatch.from_pylist(rows)
+    return map(partial(_count_slice, dispatch), text_slices(batches))
+
+
+def _count_slice(dispatch: Dispatch, batch: pa.RecordBatch) -> pa.RecordBatch:
+    symbols, places = [], []
+    for tokens, stems, _, shards in dispatch.locate(batch):
+        symbols.append(tokens.symbols)
+        places.append(stems * dispatch.routes.n_shards + shards)
+    ids, symbols = pd.factorize(np.concatenate(symbols))
+    keys, counts = np.unique(ids * dispatch.n_places + np.concatenate(places), return_counts=True)
+    ids = keys // dispatch.n_places
+    places = keys - ids * dispatch.n_places
+    codes, rows = dispatch.lexicon.shorten(symbols), []
+    for destination, part in dispatch.routes.deal(symbols, ids, salts=places):
+        entries = Entries(codes, ids[part], places[part], counts[part])
+        rows.append(destination | {"block": entries.pack()})
+    return pa.RecordBatch.from_pylist(rows)
 
 
 def _count_lanes(dispatch: Dispatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -430,13 +426,15 @@ def _training_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Send every token that lies in a branch to its shard, with the words before it."""
     for batch in text_slices(batches):
-        tokens = Tokens.of(batch["text"])
-        stems, reach, shards = dispatch.locate(tokens, batch["doc_id"])
-        at = np.flatnonzero(reach > dispatch.trunk.depths[stems])
-        codes, ids = dispatch.lexicon.shorten(tokens.symbols), tokens.windows(dispatch.max_depth)
+        windows, destinations = [], []
+        for tokens, stems, reach, shards in dispatch.locate(batch):
+            at = np.flatnonzero(reach > dispatch.trunk.depths[stems])
+            windows.append(narrowed(dispatch.spell(tokens).take(at, 1)))
+            destinations.append(narrowed(shards[at]))
+        windows = np.hstack(windows)
         rows = [
-            {"shard": shard, "block": pack_arrays(*codes[ids.take(at[part], 1)])}
-            for shard, part in by_destination(shards[at])
+            {"shard": shard, "block": pack_arrays(*windows.take(part, 1).astype(np.uint64))}
+            for shard, part in by_destination(np.concatenate(destinations))
         ]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
@@ -455,6 +453,7 @@ def _grow_shards(
                 continue
             for lot in in_lots(dispatch.receive(unpack_arrays(x), inherited)[1] for x in blocks):
                 yield pa.record_batch({"shard": [shard]} | grow_branches(lot, inherited, *rules))
+    release_memory()
 
 
 def _scoring_slices(
@@ -463,17 +462,19 @@ def _scoring_slices(
     """Send every token to its shard, with its document and the words before it that may matter."""
     steps_back = np.arange(dispatch.max_depth + 1)[:, None]
     for batch in text_slices(batches):
-        tokens = Tokens.of(batch["text"])
-        _, reach, shards = dispatch.locate(tokens, batch["doc_id"])
-        codes, ids = dispatch.lexicon.shorten(tokens.symbols), tokens.windows(dispatch.max_depth)
+        windows, texts, destinations = [], [], []
+        for tokens, _, reach, shards in dispatch.locate(batch):
+            windows.append(narrowed(np.where(steps_back <= reach, dispatch.spell(tokens), BLANK)))
+            texts.append(narrowed(tokens.texts))
+            destinations.append(narrowed(shards))
+        windows, texts = np.hstack(windows), np.concatenate(texts)
         rows, senders = [], []
-        for shard, part in by_destination(shards):
-            window = np.where(steps_back <= reach[part], codes[ids.take(part, 1)], BLANK)
-            runs = run_bounds(tokens.texts[part])
+        for shard, part in by_destination(np.concatenate(destinations)):
+            window, runs = windows.take(part, 1).astype(np.uint64), run_bounds(texts[part])
             rows.append({"shard": shard, "block": pack_arrays(np.diff(runs), *window)})
-            senders.append(tokens.texts[part[runs[:-1]]])
+            senders.append(texts[part[runs[:-1]]])
         doc_ids = batch["doc_id"].take(np.concatenate(senders))
-        lists = list_array(doc_ids, bounds_of([len(texts) for texts in senders]))
+        lists = list_array(doc_ids, bounds_of(list(map(len, senders))))
         yield pa.RecordBatch.from_pylist(rows).append_column("doc_ids", lists)
 
 
@@ -513,7 +514,8 @@ def _answer(
     lengths, *window = unpack_arrays(request["block"])
     text = owners(lengths.view(np.int64))
     symbols, (contexts, _, pairs) = dispatch.receive(window, inherited)
-    seen, in_trunk = inherited.symbol_counts[pairs], inherited.probabilities[pairs]
+    seen = inherited.symbol_counts[pairs].astype(np.int64)
+    in_trunk = inherited.probabilities[pairs]
     probabilities = branches.refine(in_trunk, symbols, contexts, shape.settings.smooth)
     return pa.record_batch(
         {

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tellermart.llm.arrays import binary_array, bounds_of, bytes_of
+from tellermart.llm.arrays import binary_array, bounds_of, bytes_of, ranges, scramble
 from tellermart.llm.expressions import WHITE_SPACE
 
 # For each byte, whether it belongs to a word.
@@ -48,6 +48,29 @@ def split_words(texts: pa.Array, word_bytes: bytes = NON_SPACE) -> Words:
     return Words(words.indices.to_numpy(), words.dictionary, text_bounds, spans, bounds[:-1])
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of :func:`split_words` as 64-bit hashes, and the bounds of each text in them.
+
+    No vocabulary is built. A word's hash is the sum over its stretches of eight bytes, each hashed
+    with its distance from the word's end.
+    """
+    content, bounds = bytes_of(_followed_by_space(pc.ascii_lower(texts)))
+    padded = content.tobytes() + b" " * 8
+    in_word = np.frombuffer(padded.translate(NON_SPACE), bool)
+    starts, stops = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    eight_bytes_from = np.ndarray(len(content), "<u8", padded, strides=1)
+
+    def hashed(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        left = (ends - firsts).view(np.uint64)
+        return scramble(scramble(eight_bytes_from[firsts] << 64 - 8 * np.minimum(left, 8)) + left)
+
+    hashes, long = hashed(starts, stops), np.flatnonzero(stops - starts > 8)
+    n_more = (stops[long] - starts[long] - 1) // 8
+    words, skipped = np.repeat(long, n_more), 8 * ranges(np.ones_like(n_more), n_more)
+    np.add.at(hashes, words, hashed(starts[words] + skipped, stops[words]))
+    return hashes, np.searchsorted(starts, bounds)
+
+
 def fold_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of texts end to end, and the bounds of each text in them.
 

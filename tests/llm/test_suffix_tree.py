@@ -1,12 +1,15 @@
 """The sharded suffix tree against one that is built from dictionaries."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 from math import log, log10
 
+import pyarrow as pa
 import pytest
 
+from tellermart.llm import suffix_tree
 from tellermart.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 from tests.llm.support import (
     ODD_TEXTS,
@@ -132,3 +135,19 @@ def test_empty_tables(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert tuple(score_texts(documents(spark, ["a b"]), tree).first()) == (0, 3, 0, 0, 0, 1)
     assert score_texts(documents(spark, []), tree).count() == 0
+
+
+def test_sending_a_slice_of_texts_takes_little_memory_per_token(spark):
+    texts = [story(seed, 150) for seed in range(100)] * 10
+    all_in_branches = TreeSettings(min_share=1.0, tokens_per_shard=1, max_shards=16)
+    tree = fit_suffix_tree(documents(spark, texts), all_in_branches)
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    senders = suffix_tree._count_slices, suffix_tree._training_slices, suffix_tree._scoring_slices
+    for send in senders:
+        tracemalloc.start()
+        try:
+            assert sum(blocks.num_rows for blocks in send(tree.dispatch, [batch]))
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert peak < 80 * tree.train_tokens
