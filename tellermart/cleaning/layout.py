@@ -1,28 +1,49 @@
 """How the mart's tables are laid out in storage."""
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellermart.functions.dates import month_label
 from tellermart.operators.repeats import tasks_for
 
 MONTH_COLUMN = "txn_month"
 
+# A sort of whole cleaned transactions counts each as this many rows of a task.
+_SORT_WEIGHT = 2
+_SHARES_PER_TASK = 2
+
 
 def by_month_and_customer(transactions: DataFrame, loaded: DataFrame) -> DataFrame:
     """Arrange cleaned transactions for a write that is partitioned by ``MONTH_COLUMN``.
 
-    Rebalancing gives a month as many files as its size calls for. Sorted by customer, the files'
-    statistics let a look-up of one customer skip most of them.
+    A month gets as many files as its size calls for. Sorted by customer, the files' statistics let
+    a look-up of one customer skip most of them.
 
-    Rebalancing can't divide what one task sends, which in a table in date order is a whole month.
-    So months are first cut into shares, by their size in ``loaded``, the table before cleaning.
+    Months are cut into shares by their rows in ``loaded``, the table before cleaning, laid end to
+    end and dealt out evenly. Unlike rebalancing, which goes by compressed bytes, this bounds the
+    rows that a task sorts.
     """
-    months = loaded.groupBy(F.trunc("transaction_date", "month")).count()
-    shares = tasks_for(months.agg(F.max("count")).first()[0] or 0)
-    share = F.pmod(F.xxhash64("transaction_id"), F.lit(shares))
+    months = loaded.groupBy(month_label("transaction_date").alias("_month")).count().toArrow()
+    months = months.sort_by("_month").rename_columns(["_month", "_size"])
+    sizes = months["_size"].to_pylist()
+    *firsts, row_count = accumulate(sizes, initial=0)
+    shares = [tasks_for(size * _SORT_WEIGHT * _SHARES_PER_TASK) for size in sizes]
+    months = months.append_column("_first", pa.array(firsts, pa.int64()))
+    months = months.append_column("_shares", pa.array(shares, pa.int64()))
+
+    spark = transactions.sparkSession
+    tasks = max(tasks_for(row_count * _SORT_WEIGHT), spark.sparkContext.defaultParallelism)
+    share = F.pmod(F.xxhash64("transaction_id"), F.col("_shares"))
+    place = F.col("_first") + F.col("_size") * share / F.col("_shares")
+    in_month = F.col(MONTH_COLUMN).eqNullSafe(F.col("_month"))
     return (
-        transactions.withColumn("_share", share)
-        .hint("rebalance", MONTH_COLUMN, "_share")
-        .drop("_share")
+        transactions.join(F.broadcast(spark.createDataFrame(months)), in_month, "left")
+        .withColumn("_task", (place * tasks / max(row_count, 1)).cast("int"))
+        .drop(*months.column_names)
+        .repartitionById(tasks, "_task")
+        .drop("_task")
         .sortWithinPartitions(MONTH_COLUMN, "customer_id")
     )

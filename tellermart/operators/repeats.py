@@ -25,15 +25,24 @@ def tasks_for(row_count: int) -> int:
 def count_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Each key that occurs more than once, null included, with its number of ``copies``.
 
-    The rows should be cheap to read. A sample finds the hot keys; it has no bearing on the result.
+    The rows should be cheap to read.
     """
-    keys, row_count = rows.select(key), rows.count()
-    parts = [keys]
-    if tasks_for(row_count) > 1:
-        sample = keys.sample(min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0), seed=0)
-        hot = materialize(_copies(sample, key, at_least=_HOT_IN_SAMPLE))
-        parts = deal_by_key(keys, key, row_count, hot)
-    return stack(_copies(part, key, at_least=2) for part in parts)
+    keys = rows.select(key)
+    return stack(_copies(part, key, at_least=2) for part in deal_if_large(keys, key, keys))
+
+
+def deal_if_large(rows: DataFrame, key: str, stored: DataFrame) -> list[DataFrame]:
+    """The rows as :func:`deal_by_key` parts them, unless one task can group them all.
+
+    ``stored`` has about the same keys and is cheap to read. It is counted right away, and a sample
+    of it finds the hot keys. Neither has a bearing on the result.
+    """
+    row_count = stored.count()
+    if tasks_for(row_count) == 1:
+        return [rows]
+    sample = stored.select(key).sample(min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0), seed=0)
+    hot = materialize(_copies(sample, key, at_least=_HOT_IN_SAMPLE))
+    return deal_by_key(rows, key, row_count, hot)
 
 
 def deal_by_key(rows: DataFrame, key: str, row_count: int, hot: DataFrame) -> list[DataFrame]:

@@ -7,7 +7,8 @@ from tellermart import policy
 from tellermart.functions import rules
 from tellermart.functions.aggregates import total
 from tellermart.mart import Mart
-from tellermart.operators.reshape import stack_named
+from tellermart.operators.repeats import deal_if_large
+from tellermart.operators.reshape import stack, stack_named
 from tellermart.sources import schemas
 
 
@@ -39,18 +40,27 @@ def _counts(**conditions: Column) -> list[Column]:
 
 
 def _transaction_metrics(cleaned: Mart) -> DataFrame:
-    """Count per customer first, so that the same scan finds the orphans."""
-    per_customer = cleaned.transactions.groupBy("customer_id").agg(
-        *_counts(
-            unknown_channel=F.col("channel") == policy.UNKNOWN_CHANNEL,
-            outlier_amount=rules.is_outlier_amount(),
-            fraud_flagged=rules.is_marked_fraud(),
-        )
+    """Count per customer first, so that the same scan finds the orphans.
+
+    Customers are grouped along with their transactions, in tasks whose number follows the rows.
+    """
+    key, stored = "customer_id", cleaned.as_stored()
+    marks = {
+        "total_rows": F.lit(True),
+        "unknown_channel": F.col("channel") == policy.UNKNOWN_CHANNEL,
+        "outlier_amount": rules.is_outlier_amount(),
+        "fraud_flagged": rules.is_marked_fraud(),
+    }
+    marked = cleaned.transactions.withColumns(marks).select(key, *marks)
+    customers = cleaned.customers.select(key, F.col(key).isNotNull().alias("known"))
+    stored_keys = stack([stored.transactions.select(key), stored.customers.select(key)])
+    per_customer = stack(
+        part.groupBy(key).agg(*(F.count_if(name).alias(name) for name in [*marks, "known"]))
+        for part in deal_if_large(stack([marked, customers]), key, stored_keys)
     )
-    known = cleaned.customers.select("customer_id", F.lit(True).alias("known"))
-    return per_customer.join(known, "customer_id", "left").agg(
-        *(total(name).alias(name) for name in per_customer.columns[1:]),
-        total("total_rows", F.col("known").isNull()).alias("orphan_customer"),
+    return per_customer.agg(
+        *(total(name).alias(name) for name in marks),
+        total("total_rows", F.col("known") == 0).alias("orphan_customer"),
     )
 
 

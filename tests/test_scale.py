@@ -18,9 +18,11 @@ from tellermart.kpis.geography import state_heatmap
 from tellermart.kpis.weighting import Weighting
 from tellermart.mart import Stage
 from tellermart.measures.model import Between
+from tellermart.operators import repeats
 from tellermart.operators.dedup import all_first_loads, first_loads, top_per_key
 from tellermart.operators.joins import lookup, lookup_category, prefilter
 from tellermart.quality.exceptions import transactions_without_customer
+from tellermart.quality.scorecard import quality_scorecard
 from tellermart.session import run_concurrently
 from tellermart.sources.schemas import CARDS, CUSTOMERS, FLAGS, LOANS, TRANSACTIONS
 from tellermart.sources.scratch import materialize
@@ -261,6 +263,42 @@ def test_a_large_month_from_one_split_is_sorted_by_several_tasks(spark, small_ta
     assert sum(sizes) == 2_000 and max(sizes) < 1_000
 
 
+def test_months_that_compress_well_are_not_sorted_by_one_task(spark, small_tasks):
+    day = F.when(F.col("id") > 9, F.make_date(F.lit(2025), F.col("id") % 12 + 1, F.lit(1)))
+    loaded = spark.range(2_000).select("id", F.col("id") % 7, day)
+    loaded = loaded.toDF("transaction_id", "customer_id", "transaction_date")
+    cleaned = loaded.withColumn(MONTH_COLUMN, F.date_format("transaction_date", "yyyy-MM"))
+    arranged = by_month_and_customer(cleaned, loaded)
+    sizes = [row["count"] for row in arranged.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= repeats.ROWS_PER_TASK
+    assert_same_rows(arranged, cleaned)
+
+
+def test_the_scorecard_deals_out_a_large_table_before_counting_per_customer(spark, small_tasks):
+    def scorecard(owners):
+        loads = [rows.transaction(f"T{at}", customer_id=x) for at, x in enumerate(owners)]
+        tables = {
+            TRANSACTIONS: loads,
+            CUSTOMERS: [rows.customer(x) for x in [None, *(f"C{at}" for at in range(250))]],
+            LOANS: [rows.loan()],
+            CARDS: [rows.card()],
+        }
+        frames = {table: materialize(rows.frame(spark, table, x)) for table, x in tables.items()}
+        mart = Mart.of(frames, Stage.CLEANED)
+        return quality_scorecard(mart, mart).where(F.col("table_name") == TRANSACTIONS.name)
+
+    def totals(sheet):
+        counts = {row.metric: row.row_count for row in sheet.collect()}
+        return counts["total_rows"], counts["orphan_customer"]
+
+    owners = [None, *(f"C{at}" for at in range(300))]
+    even = scorecard(owners)
+    shuffles = re.findall(r"hashpartitioning\(customer_id#\d+, \d+\), (\w+)", plan_of(even))
+    assert set(shuffles) == {"REPARTITION_BY_NUM"}
+    assert totals(even) == (301, 51)
+    assert totals(scorecard(owners + ["C0", "C299", None] * 300)) == (1_201, 651)
+
+
 def test_the_state_map_joins_only_flagged_transactions_of_a_clean_mart(awkward_mart):
     cleaned = awkward_mart.cleaned()
     tables = (CUSTOMERS, LOANS, TRANSACTIONS, FLAGS)
