@@ -13,6 +13,8 @@ SLICE_BYTES = 4 << 20
 ROW_BYTES = 64
 
 _INSERTED_AT_ONCE = 1 << 16
+# A small index is kept nearly empty, so that most searches end at their first slot.
+_MIN_SLOT_BITS = 13
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -117,21 +119,22 @@ class HashIndex:
 
     def __init__(self, hashes: np.ndarray) -> None:
         self.hashes = hashes
-        self._bits = (2 * len(hashes) + 1).bit_length()
+        self._bits = max((2 * len(hashes) + 1).bit_length(), _MIN_SLOT_BITS)
         self._slots = np.full(1 << self._bits, -1, np.int32)
         for first in range(0, len(hashes), _INSERTED_AT_ONCE):
             self._insert(np.arange(first, min(first + _INSERTED_AT_ONCE, len(hashes))))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The position of each hash, or -1."""
-        found = self._slots[self._slot_of(hashes, 0)].astype(np.intp)
+        found = self._slots.take(self._slot_of(hashes, 0)).astype(np.intp)
         if not len(self.hashes):
             return found
-        at, attempt = np.flatnonzero((found >= 0) & (self.hashes[found] != hashes)), 1
+        at, attempt = np.flatnonzero((found >= 0) & (self.hashes.take(found) != hashes)), 1
         while len(at):
-            wanted = hashes[at]
-            found[at] = holders = self._slots[self._slot_of(wanted, attempt)]
-            at, attempt = at[(holders >= 0) & (self.hashes[holders] != wanted)], attempt + 1
+            wanted = hashes.take(at)
+            found[at] = holders = self._slots.take(self._slot_of(wanted, attempt))
+            at = at.compress((holders >= 0) & (self.hashes.take(holders) != wanted))
+            attempt += 1
         return found
 
     def _insert(self, waiting: np.ndarray) -> None:
@@ -145,4 +148,4 @@ class HashIndex:
     def _slot_of(self, hashes: np.ndarray, attempt: int) -> np.ndarray:
         """Steps of 1, 2, 3 and so on reach every slot, and more than half of the slots are free."""
         homes = (hashes * _GOLDEN_RATIO >> 64 - self._bits).view(np.int64)
-        return (homes + attempt * (attempt + 1) // 2) & (len(self._slots) - 1)
+        return (homes + attempt * (attempt + 1) // 2) & (len(self._slots) - 1) if attempt else homes

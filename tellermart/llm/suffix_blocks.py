@@ -1,6 +1,6 @@
 """Compact blocks of numbers and words, in which the parts of a suffix tree cross the cluster."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -9,36 +9,54 @@ import zstandard
 from tellermart.llm.arrays import HashIndex, narrowed, run_bounds
 from tellermart.llm.suffix_contexts import BLANK, END
 
-_PLANES = 3
-_LARGE = (1 << 8 * _PLANES) - 1
+_LARGE = (1 << 24) - 1
 
 
 class Lexicon:
-    """Small numbers for common words, the commonest first. Any other word travels as its hash."""
+    """Small numbers for common words, the commonest first. Any other word travels as its hash.
 
-    def __init__(self, symbols: np.ndarray = np.empty(0, np.uint64)) -> None:
+    ``counts`` has, by its number, how often each listed word occurs in the training texts.
+    """
+
+    def __init__(
+        self, symbols: np.ndarray = np.empty(0, np.uint64), counts: np.ndarray = np.empty(0)
+    ) -> None:
         self._index = HashIndex(np.concatenate([[BLANK, END], symbols[symbols > END]]))
+        self.counts = narrowed(np.append([0, 0], counts[symbols > END]).astype(np.int64))
+
+    def __len__(self) -> int:
+        return len(self.counts)
+
+    def lists(self, codes: np.ndarray) -> np.ndarray:
+        """Whether each code is the number of a listed word."""
+        return (codes > END) & (codes < len(self))
 
     def shorten(self, symbols: np.ndarray) -> np.ndarray:
         """The number of each symbol that has one, and otherwise the symbol."""
         found = self._index.find(symbols)
-        return np.where(found >= 0, found.view(np.uint64), symbols)
+        codes, others = found.view(np.uint64), np.flatnonzero(found < 0)
+        codes[others] = symbols[others]
+        return codes
 
     def restore(self, codes: np.ndarray) -> np.ndarray:
         """The inverse of :meth:`shorten`."""
-        listed = self._index.hashes
-        return np.where(codes < len(listed), listed.take(codes.view(np.int64), mode="clip"), codes)
+        symbols = self._index.hashes.take(codes.view(np.int64), mode="clip")
+        others = np.flatnonzero(codes >= len(self))
+        symbols[others] = codes[others]
+        return symbols
 
 
 def pack_arrays(*arrays: np.ndarray) -> bytes:
     """Compress arrays of 64-bit values, with the high bytes of small numbers together."""
-    parts = [np.array([len(arrays), *map(len, arrays)], "<u8")]
+    head, parts = [len(arrays)], []
     for array in arrays:
         values = array.view(np.uint64)
-        is_large = values >= _LARGE
-        small = np.where(is_large, 0, values + 1).astype("<u4")
-        planes = ((small >> 8 * place).astype(np.uint8) for place in range(_PLANES))
-        parts += [*planes, values[is_large]]
+        small, large = values.astype(np.uint32) + 1, np.flatnonzero(values >= _LARGE)
+        small[large] = 0
+        shifts = range(0, int(small.max(initial=0)).bit_length(), 8)
+        head += [len(values), len(shifts)]
+        parts += [*((small >> shift).astype(np.uint8) for shift in reversed(shifts)), values[large]]
+    parts.insert(0, np.array(head, "<u8"))
     stream, packed = zstandard.ZstdCompressor(1).compressobj(sum(x.nbytes for x in parts)), []
     for part in parts:
         # A block of its own gives each part the entropy code that suits it.
@@ -51,19 +69,40 @@ def pack_arrays(*arrays: np.ndarray) -> bytes:
 def unpack_arrays(block: bytes) -> list[np.ndarray]:
     """The inverse of :func:`pack_arrays`, with the values' bits as unsigned integers."""
     content = zstandard.decompress(block)
-    head = np.frombuffer(content, "<u8", 1 + int.from_bytes(content[:8], "little"))
+    head = np.frombuffer(content, "<u8", 1 + 2 * int.from_bytes(content[:8], "little"))
     arrays, offset = [], head.nbytes
-    for length in head[1:].tolist():
-        planes = np.frombuffer(content, np.uint8, _PLANES * length, offset).reshape(_PLANES, length)
-        small = sum(plane.astype(np.uint32) << 8 * place for place, plane in enumerate(planes))
-        at = np.flatnonzero(small == 0)
-        values = small.astype(np.uint64) - 1
-        values[at] = np.frombuffer(content, "<u8", len(at), offset + planes.nbytes)
+    for length, n_planes in head[1:].reshape(-1, 2).tolist():
+        small = np.zeros(length, np.uint32)
+        for _ in range(n_planes):
+            small <<= 8
+            small |= np.frombuffer(content, np.uint8, length, offset)
+            offset += length
+        values, large = np.subtract(small, 1, dtype=np.uint64), np.flatnonzero(small == 0)
+        values[large] = np.frombuffer(content, "<u8", len(large), offset)
         arrays.append(values)
-        offset += planes.nbytes + 8 * len(at)
+        offset += 8 * len(large)
     return arrays
 
 
+def unpack_in_bulk(blocks: Iterable[bytes], min_values: int) -> Iterator[list[np.ndarray]]:
+    """The arrays of like blocks, joined until the longest has ``min_values`` or the blocks end."""
+    waiting, n_waiting = [], 0
+    for block in blocks:
+        waiting.append(unpack_arrays(block))
+        n_waiting += max(map(len, waiting[-1]))
+        if n_waiting >= min_values:
+            yield end_to_end(waiting, len(waiting[0]))
+            waiting, n_waiting = [], 0
+    if waiting:
+        yield end_to_end(waiting, len(waiting[0]))
+
+
+def end_to_end(parts: Iterable[Sequence[np.ndarray]], width: int) -> list[np.ndarray]:
+    """Join the parts column by column, letting go of each column's pieces once it is joined."""
+    columns = list(zip(*parts)) or [[np.empty(0, np.uint64)]] * width
+    return [np.concatenate(columns.pop(0)) for _ in range(width)]
+
+
 def by_destination(destinations: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each destination that occurs, with its positions in ascending order."""
     narrow = narrowed(destinations)

@@ -3,9 +3,13 @@
 A branch is a context whose parent, its stem, is in the trunk, with all the longer contexts that end
 in it. One shard sees every occurrence of a branch, so it counts, tests and scores it alone. All it
 needs from elsewhere is the probability that each token inherits from the stem.
+
+The followers of a context are stored as the gaps between their ascending numbers. That takes little
+room, and they can be searched without an index.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +24,18 @@ from tellermart.llm.arrays import (
     extend_hash,
     list_array,
     narrowed,
-    owners,
     run_bounds,
     scramble,
     sort_with_order,
 )
-from tellermart.llm.suffix_blocks import Lexicon, by_destination, pack_arrays, unpack_arrays
+from tellermart.llm.suffix_blocks import (
+    Lexicon,
+    by_destination,
+    end_to_end,
+    pack_arrays,
+    unpack_arrays,
+)
+from tellermart.llm.suffix_contexts import ROOT
 
 BRANCHES = "shard long, contexts array<long>, stems array<long>, block binary"
 
@@ -37,9 +47,12 @@ Smoothing = Callable[..., np.ndarray]
 
 
 class Sieve(NamedTuple):
-    """A bitmap that lets all retained contexts through. Others that pass only cost a lookup."""
+    """A bitmap that lets all retained contexts through. Others that pass only cost a lookup.
 
-    cells: np.ndarray = ~np.zeros(1, np.uint64)
+    Until the branches are grown it has no cells, and lets everything through.
+    """
+
+    cells: np.ndarray | None = None
 
     @classmethod
     def of(cls, branches: DataFrame) -> "Sieve":
@@ -52,73 +65,124 @@ class Sieve(NamedTuple):
         cells[filled.to_numpy()] = bits.to_numpy()
         return cls(cells.view(np.uint64))
 
+    def reach(self, contexts: np.ndarray, stem_depths: np.ndarray) -> np.ndarray:
+        """For each token, the length of the longest context that may be retained."""
+        reach = stem_depths.astype(np.min_scalar_type(len(contexts)))
+        if self.cells is None:
+            return np.full_like(reach, len(contexts))
+        for shorter, hashes in enumerate(contexts):
+            at = np.flatnonzero(reach == shorter)
+            reach[at] = self.passes(hashes.take(at)).astype(reach.dtype) + shorter
+        return reach
+
     def passes(self, contexts: np.ndarray) -> np.ndarray:
         """Whether each context may be retained."""
-        cells = self.cells[((contexts >> 6) & (len(self.cells) - 1)).view(np.int64)]
-        return (cells >> (contexts & 63) & 1).astype(bool)
+        octets = self.cells.astype("<u8", copy=False).view(np.uint8)
+        marks = octets.take(((contexts >> 3) & (len(octets) - 1)).view(np.int64))
+        return (marks >> (contexts.astype(np.uint8) & 7) & 1).view(bool)
+
+
+class Occurrences(NamedTuple):
+    """Tokens in a shard: their contexts, a row per length, their stem's depth and their pair."""
+
+    contexts: np.ndarray
+    stem_depths: np.ndarray
+    pairs: np.ndarray
+
+
+def branch_of(contexts: np.ndarray, stem_depths: np.ndarray) -> np.ndarray:
+    """For each token that has a context outside the trunk, the hash of the shortest one."""
+    tops, at = np.zeros(len(stem_depths), np.uint64), slice(None)
+    for depth, hashes in enumerate(contexts, 1):
+        tops[at] = hashes[at]
+        at = np.flatnonzero(stem_depths == depth)
+    return tops
+
+
+def beyond_lexicon(codes: np.ndarray, stems: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+    """The positions of the pairs whose probability doesn't follow from the lexicon's counts."""
+    return np.flatnonzero((stems != ROOT) | ~lexicon.lists(codes))
 
 
 class Inherited:
-    """For the pairs of a symbol and a stem that reach a shard, the symbol's probability there."""
+    """For the pairs of a symbol and a stem that reach a shard, the symbol's probability there.
 
-    def __init__(self, blocks: Iterable[bytes], lexicon: Lexicon) -> None:
+    The lexicon's words at the root come first, under their own numbers. Blocks bring all others.
+    """
+
+    def __init__(self, blocks: Iterable[bytes], lexicon: Lexicon, at_root: np.ndarray) -> None:
         def columns(block: bytes) -> tuple[np.ndarray, ...]:
             codes, stems, counts, probabilities = unpack_arrays(block)
-            pairs = extend_hash(lexicon.restore(codes), stems)
-            return pairs, probabilities, *map(narrowed, (codes, stems, counts))
+            return codes, narrowed(stems), narrowed(counts), probabilities.view(np.float64)
 
-        pairs, probabilities, *numbers = _end_to_end(map(columns, blocks), 5)
-        self.codes, self.stems, self.symbol_counts = numbers
-        self.probabilities = probabilities.view(np.float64)
-        self._pairs = HashIndex(pairs)
+        size, self._lexicon = len(lexicon), lexicon
+        listed = np.arange(size, dtype=np.uint64), np.full(size, ROOT, np.uint8), lexicon.counts
+        parts = chain([(*listed, at_root)], map(columns, blocks))
+        self._codes, self.stems, self.symbol_counts, self.probabilities = end_to_end(parts, 4)
+        self._pairs = HashIndex(self._hashes(self._codes[size:], self.stems[size:]))
 
-    def find(self, symbols: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    def find(self, codes: np.ndarray, stems: np.ndarray) -> np.ndarray:
         """The numbers of some pairs."""
-        pairs = self._pairs.find(extend_hash(symbols, stems.view(np.uint64)))
-        if (pairs < 0).any():
+        pairs, at = codes.astype(np.int32), beyond_lexicon(codes, stems, self._lexicon)
+        found = self._pairs.find(self._hashes(codes[at], stems[at]))
+        if (found < 0).any():
             raise ValueError("the documents changed between two reads; write them to a table first")
-        return pairs.astype(np.int32)
+        pairs[at] = len(self._lexicon) + found
+        return pairs
 
+    def followers(self, tokens: Occurrences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens' codes, the positions of those without a number, and keys for these.
 
-class Occurrences(NamedTuple):
-    """Tokens in a shard: their contexts, a row per length, their stem's depth and their pair."""
+        A key stands for one symbol in one branch.
+        """
+        codes = self._codes.take(tokens.pairs)
+        at = np.flatnonzero(codes >= len(self._lexicon))
+        branches = branch_of(tokens.contexts.take(at, 1), tokens.stem_depths[at])
+        return codes.view(np.int64), at, extend_hash(branches, codes[at])
 
-    contexts: np.ndarray
-    stem_depths: np.ndarray
-    pairs: np.ndarray
+    def _hashes(self, codes: np.ndarray, stems: np.ndarray) -> np.ndarray:
+        return extend_hash(self._lexicon.restore(codes), stems.astype(np.uint64))
 
 
 class BranchCounts:
     """The retained contexts of a shard, and how often each symbol follows them."""
 
-    def __init__(self, rows: Iterable[dict], lexicon: Lexicon) -> None:
-        def columns(row: dict) -> tuple[np.ndarray, ...]:
-            hashes = np.array(row["contexts"], np.int64).view(np.uint64)
-            n_followers, codes, counts = unpack_arrays(row["block"])
-            n_followers, counts = n_followers.view(np.int64), counts.view(np.int64)
-            nodes = owners(n_followers)
-            followers = extend_hash(hashes[nodes], lexicon.restore(codes))
-            return hashes, followers, n_followers, np.bincount(nodes, counts), narrowed(counts)
-
-        hashes, followers, *figures = _end_to_end(map(columns, rows), 5)
-        self._contexts, self._followers = pd.Index(hashes), HashIndex(followers)
-        self._n_followers, self._totals, counts = figures
-        # A last element 0 answers the lookups that find nothing.
-        self._counts = np.pad(counts, (0, 1))
+    def __init__(self, blocks: Iterable[bytes], lexicon: Lexicon) -> None:
+        def columns(block: bytes) -> tuple[np.ndarray, ...]:
+            rare_keys, hashes, *figures = unpack_arrays(block)
+            rare_numbers = len(lexicon) + np.arange(len(rare_keys))
+            return rare_keys, hashes, *map(narrowed, (rare_numbers, *figures))
+
+        rare_keys, hashes, rare_numbers, *sizes, gaps, counts = end_to_end(map(columns, blocks), 7)
+        self._contexts, self._rare = HashIndex(hashes), HashIndex(rare_keys)
+        self._totals, self._n_followers = (size.astype(np.int64) for size in sizes)
+        self._bits = (len(lexicon) + len(rare_keys)).bit_length()
+        # A follower's key is its context's position and then its own number. The first key is 0.
+        self._keys = bounds_of(gaps)
+        before = self._keys[bounds_of(self._n_followers)[:-1]]
+        offsets = (np.arange(len(hashes)) << self._bits) - before
+        self._keys[1:] += np.repeat(offsets, self._n_followers)
+        # An added element 0 answers the lookups that find nothing.
+        self._rare_numbers, self._counts = np.pad(rare_numbers, (0, 1)), np.pad(counts, (1, 0))
 
     def refine(
-        self, inherited: np.ndarray, symbols: np.ndarray, contexts: np.ndarray, smooth: Smoothing
+        self, tokens: Occurrences, reach: np.ndarray, inherited: Inherited, smooth: Smoothing
     ) -> np.ndarray:
-        """Each symbol's probability in its longest retained context, given that in the trunk."""
-        probability = inherited.copy()
-        for hashes in contexts:
-            found = self._contexts.get_indexer(hashes)
-            at = np.flatnonzero(found >= 0)
-            nodes = found[at]
-            follower = self._followers.find(extend_hash(hashes[at], symbols[at]))
-            counts = self._counts[follower].astype(np.int64)
-            figures = counts, self._totals[nodes], self._n_followers[nodes]
-            probability[at] = smooth(*figures, probability[at])
+        """Each token's probability in its longest retained context, which is within its reach."""
+        probability = inherited.probabilities.take(tokens.pairs)
+        numbers, rare, rare_keys = inherited.followers(tokens)
+        numbers[rare] = self._rare_numbers[self._rare.find(rare_keys)]
+        for depth, hashes in enumerate(tokens.contexts, 1):
+            at = np.flatnonzero((tokens.stem_depths < depth) & (reach >= depth))
+            nodes = self._contexts.find(hashes.take(at))
+            hits = np.flatnonzero(nodes >= 0)
+            at = at.take(hits)
+            keys, order = sort_with_order(nodes.take(hits) << self._bits | numbers.take(at))
+            at, nodes = at.take(order), keys >> self._bits
+            nearest = np.searchsorted(self._keys, keys, "right") - 1
+            counts = self._counts.take(nearest) * (self._keys.take(nearest) == keys)
+            sizes = self._totals.take(nodes), self._n_followers.take(nodes)
+            probability[at] = smooth(counts.astype(np.int64), *sizes, probability.take(at))
         return probability
 
 
@@ -126,8 +190,8 @@ def in_lots(blocks: Iterable[Occurrences]) -> Iterator[Occurrences]:
     """A shard's tokens, regrouped so that each lot holds whole branches."""
     lots = {}
     for block in blocks:
-        tops = block.contexts[block.stem_depths, np.arange(len(block.pairs))]
-        for lot, part in by_destination((scramble(tops) >> 32) % _LOTS):
+        tops = branch_of(block.contexts, block.stem_depths)
+        for lot, part in by_destination((scramble(tops) & 0xFFFF) * _LOTS >> 16):
             lots.setdefault(lot, []).append([field.take(part, -1) for field in block])
     while lots:
         yield Occurrences(*(np.concatenate(field, -1) for field in zip(*lots.popitem()[1])))
@@ -136,49 +200,63 @@ def in_lots(blocks: Iterable[Occurrences]) -> Iterator[Occurrences]:
 def grow_branches(
     tokens: Occurrences,
     inherited: Inherited,
+    lexicon: Lexicon,
     smooth: Smoothing,
     min_count: int,
     min_divergence: float,
 ) -> dict[str, pa.Array]:
     """Test every context that occurs ``min_count`` times, and put the retained ones in one row."""
-    n_pairs = len(inherited.codes)
-    probability = inherited.probabilities[tokens.pairs]
-    is_frequent = np.ones(len(probability), bool)
-    levels = []
-    for depth, contexts in enumerate(tokens.contexts, 1):
-        at = np.flatnonzero(is_frequent & (tokens.stem_depths < depth))
-        nodes, hashes = pd.factorize(contexts[at])
-        totals = np.bincount(nodes)
-        is_frequent[at] = enough = totals[nodes] >= min_count
-        at, nodes = at[enough], nodes[enough]
-        keys, order = sort_with_order(nodes * n_pairs + tokens.pairs[at])
-        at, nodes, runs = at[order], nodes[order], run_bounds(keys)
-        firsts, counts = runs[:-1], np.diff(runs)
-        owner, in_parent = nodes[firsts], probability[at[firsts]]
-        n_followers = np.bincount(owner, minlength=len(hashes))
-        own = smooth(counts, totals[owner], n_followers[owner], in_parent, 1)
-        gains = np.bincount(owner, counts * np.log(own / in_parent), len(hashes))
+    probability = inherited.probabilities.take(tokens.pairs)
+    numbers, rare, rare_keys = inherited.followers(tokens)
+    positions, rare_keys = pd.factorize(rare_keys)
+    numbers[rare] = len(lexicon) + positions
+    bits = (len(lexicon) + len(rare_keys)).bit_length()
+    reach, levels = tokens.stem_depths.astype(np.min_scalar_type(len(tokens.contexts))), []
+    for shorter, contexts in enumerate(tokens.contexts):
+        at = np.flatnonzero(reach == shorter)
+        frequent, nodes, totals = _frequent(contexts.take(at), min_count)
+        at = at.take(frequent)
+        reach[at] = shorter + 1
+        keys, order = sort_with_order(nodes << bits | numbers.take(at))
+        at, runs = at.take(order), run_bounds(keys)
+        keys, counts = keys.take(runs[:-1]), np.diff(runs)
+        in_parent, bounds = probability.take(at.take(runs[:-1])), run_bounds(keys >> bits)
+        firsts, n_followers = bounds[:-1], np.diff(bounds)
+        sizes = np.repeat(totals, n_followers), np.repeat(n_followers, n_followers)
+        own = smooth(counts, *sizes, in_parent, 1)
+        gains = np.add.reduceat(counts * np.log(own / in_parent), firsts)
         probability[at] = np.repeat(own, counts)
-        diverges = (totals >= min_count) & (gains >= min_divergence * totals)
-        levels.append((at, nodes, diverges, hashes, n_followers, keys[firsts], counts))
-
-    is_covered, kept = np.zeros(len(probability), bool), []
-    for at, nodes, retained, hashes, n_followers, keys, counts in reversed(levels):
-        retained[nodes[is_covered[at]]] = True
-        is_covered[at] = retained[nodes]
-        follows = retained[keys // n_pairs]
-        codes = inherited.codes[keys[follows] % n_pairs].astype(np.uint64)
-        kept.append((hashes[retained], n_followers[retained], codes, counts[follows]))
-    hashes, *followers = map(np.concatenate, zip(*kept))
-    stems = pd.unique(inherited.stems[tokens.pairs[is_covered]]).astype(np.int64)
+        gaps = np.diff(keys, prepend=0)
+        gaps[firsts] = keys[firsts] & (1 << bits) - 1
+        diverges = gains >= min_divergence * totals
+        levels.append((contexts, at[runs[firsts]], diverges, totals, n_followers, gaps, counts))
+
+    # One token of each context, its witness, tells the context's parent and stem.
+    covered, kept = np.empty(0, np.intp), []
+    for contexts, witnesses, retained, totals, n_followers, gaps, counts in reversed(levels):
+        hashes = contexts[witnesses]
+        retained |= np.isin(hashes, contexts[covered], kind="sort")
+        covered, follows = np.append(covered, witnesses[retained]), np.repeat(retained, n_followers)
+        nodes = hashes[retained], totals[retained], n_followers[retained]
+        kept.append((*nodes, gaps[follows], counts[follows]))
+    hashes, *figures = map(np.concatenate, zip(*kept))
+    stems = pd.unique(inherited.stems[tokens.pairs[covered]]).astype(np.int64)
     return {
         "contexts": list_array(hashes.view(np.int64), bounds_of([len(hashes)])),
         "stems": list_array(stems, bounds_of([len(stems)])),
-        "block": pa.array([pack_arrays(*followers)]),
+        "block": pa.array([pack_arrays(rare_keys, hashes, *figures)]),
     }
 
 
-def _end_to_end(parts: Iterable[tuple[np.ndarray, ...]], width: int) -> list[np.ndarray]:
-    """Join the parts column by column, letting go of each column's pieces once it is joined."""
-    columns = list(zip(*parts)) or [[np.empty(0, np.uint64)]] * width
-    return [np.concatenate(columns.pop(0)) for _ in range(width)]
+def _frequent(hashes: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the hashes that occur ``min_count`` times are, their numbers, and each number's count.
+
+    No hash occurs more often than its last bits do, which rules out most before they are numbered.
+    """
+    cells = (hashes & (1 << (len(hashes) // 4).bit_length()) - 1).view(np.int64)
+    at = np.flatnonzero((np.bincount(cells) >= min_count).take(cells))
+    ids, _ = pd.factorize(hashes.take(at), size_hint=len(at) // 8)
+    totals = np.bincount(ids)
+    enough = totals >= min_count
+    hits = np.flatnonzero(enough.take(ids))
+    return at.take(hits), (np.cumsum(enough) - 1).take(ids.take(hits)), totals[enough]

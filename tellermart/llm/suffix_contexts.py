@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellermart.llm.arrays import extend_hash, owners, run_bounds, text_slices
+from tellermart.llm.arrays import HashIndex, extend_hash, narrowed, owners, run_bounds, text_slices
 from tellermart.llm.suffix_steps import store_step
 from tellermart.llm.words import hash_words
 
@@ -49,26 +49,21 @@ class Tokens(NamedTuple):
             yield cls(np.insert(words, bounds[1:], END), texts, firsts)
             first_row += piece.num_rows
 
-    def windows(self, max_depth: int) -> np.ndarray:
-        """A row with the symbols of the tokens, and one for each step back from them."""
-        rows = np.empty((max_depth + 1, len(self.symbols)), np.uint64)
-        rows[0] = self.symbols
-        for step in range(max_depth):
-            rows[step + 1, 1:] = rows[step, :-1]
-            rows[step + 1, self.firsts] = END
-        return rows
-
     def contexts(self, max_depth: int) -> np.ndarray:
         """For each length from 1, the hash of that many tokens before each token."""
-        return context_hashes(self.windows(max_depth)[1:])
+        history, later = np.empty((max_depth, len(self.symbols)), np.uint64), self.symbols
+        for row in history:
+            row[1:] = later[:-1]
+            row[self.firsts] = END
+            later = row
+        return into_contexts(history)
 
 
-def context_hashes(history: np.ndarray) -> np.ndarray:
-    """A row of hashes for each length of context, from a row of symbols for each step back."""
-    contexts = history.copy()
+def into_contexts(history: np.ndarray) -> np.ndarray:
+    """Turn a row of symbols for each step back into a row of hashes for each length, in place."""
     for row in range(1, len(history)):
-        contexts[row] = extend_hash(contexts[row - 1], history[row])
-    return contexts
+        history[row] = extend_hash(history[row - 1], history[row])
+    return history
 
 
 class Contexts:
@@ -76,12 +71,12 @@ class Contexts:
 
     def __init__(self, rows: pa.Table) -> None:
         rows = rows.sort_by([("depth", "ascending"), ("context", "ascending")])
-        self.depths = np.append(0, rows["depth"].to_numpy())
+        self.depths = narrowed(np.append(0, rows["depth"].to_numpy()))
         self.hashes = np.append(0, rows["context"].to_numpy()).view(np.uint64)
         self.least_counts = np.append(0, rows["surplus"].to_numpy())
         parents = np.append(0, rows["parent"].to_numpy()).view(np.uint64)
-        self._index = pd.Index(self.hashes)
-        self.parents = self._index.get_indexer(parents)
+        self._index = HashIndex(self.hashes)
+        self.parents = self._index.find(parents)
         self.max_depth = int(self.depths[-1])
         self.paths = self._paths()
 
@@ -93,9 +88,10 @@ class Contexts:
         states = np.full(contexts.shape[1], ROOT)
         deeper = np.arange(len(states))
         for context in contexts[: self.max_depth]:
-            found = self._index.get_indexer(context[deeper])
-            deeper = deeper[found >= 0]
-            states[deeper] = found[found >= 0]
+            found = self._index.find(context.take(deeper))
+            hits = np.flatnonzero(found >= 0)
+            deeper = deeper[hits]
+            states[deeper] = found[hits]
         return states
 
     def _paths(self) -> list[np.ndarray]:

@@ -10,7 +10,7 @@ others lie in branches, in a table that is sharded by context hash and grows wit
 token is sent to the shard of its branch, and there meets the probability that the trunk gives it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import groupby, islice, product
@@ -27,29 +27,37 @@ from tellermart.llm.arrays import (
     bounds_of,
     list_array,
     narrowed,
-    owners,
     run_bounds,
     scramble,
     sorted_groups,
     text_slices,
 )
-from tellermart.llm.suffix_blocks import Lexicon, by_destination, pack_arrays, unpack_arrays
+from tellermart.llm.suffix_blocks import (
+    Lexicon,
+    by_destination,
+    end_to_end,
+    pack_arrays,
+    unpack_in_bulk,
+)
 from tellermart.llm.suffix_branches import (
     BRANCHES,
     BranchCounts,
     Inherited,
     Occurrences,
     Sieve,
+    beyond_lexicon,
+    branch_of,
     grow_branches,
     in_lots,
 )
 from tellermart.llm.suffix_contexts import (
     BLANK,
+    END,
     ROOT,
     Contexts,
     Tokens,
-    context_hashes,
     find_candidates,
+    into_contexts,
 )
 from tellermart.llm.suffix_counts import BLOCKS, Entries, Routes, ShardCounts, add_up
 from tellermart.llm.suffix_steps import release_memory, store_step
@@ -64,6 +72,7 @@ _ANSWERS = ", ".join(
 )
 _ANSWERS_PER_POST = 500_000
 _LEXICON_WORDS = 500_000
+_TOKENS_AT_ONCE = 1 << 16
 _TURNS = 2
 # A context that would fill this part of a shard by itself belongs in the trunk.
 _TRUNK_PART = 0.25
@@ -121,6 +130,10 @@ class Shape:
         everything = self.totals[ROOT] - left_out + self.n_followers[ROOT] + 1
         return (symbol_counts - left_out + 1) / everything
 
+    def inherited(self, blocks: Iterable[bytes], lexicon: Lexicon, left_out: int = 0) -> Inherited:
+        """What a shard's tokens inherit: from the lexicon, and from the blocks handed down."""
+        return Inherited(blocks, lexicon, self.at_root(lexicon.counts.astype(float), left_out))
+
     def probabilities(
         self, counts: ShardCounts, ids: np.ndarray, states: np.ndarray, left_out: int = 0
     ) -> Iterator[np.ndarray]:
@@ -160,38 +173,33 @@ class Dispatch:
         """The number of places. A place is a stem and a shard, numbered together."""
         return len(self.trunk) * self.routes.n_shards
 
-    def locate(self, batch: pa.RecordBatch) -> Iterator[tuple[Tokens, *tuple[np.ndarray, ...]]]:
-        """Pieces of tokens, with each one's stem, how many words before it may matter, and shard.
+    def locate(
+        self, batch: pa.RecordBatch, only_requests: bool = False
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """In pieces, each token's symbol, row, stem, reach (words that may matter) and shard.
 
-        A token that needs no branch can go anywhere, and goes by its document.
+        A token that needs no branch can go anywhere, and goes by its document. ``only_requests``
+        leaves out the tokens whose probability in the trunk follows from the lexicon.
         """
         id_hashes = _id_hashes(batch["doc_id"]).view(np.uint64)
         for tokens in Tokens.in_pieces(batch):
-            contexts = tokens.contexts(self.max_depth)
+            symbols, texts, contexts = tokens.symbols, tokens.texts, tokens.contexts(self.max_depth)
             stems = self.trunk.longest(contexts)
-            stem_depths = self.trunk.depths[stems]
-            reach, keys = stem_depths.copy(), id_hashes[tokens.texts]
-            for shorter, hashes in enumerate(contexts):
-                at = np.flatnonzero(reach == shorter)
-                at = at[self.sieve.passes(hashes[at])]
-                reach[at] = shorter + 1
-                tops = at[stem_depths[at] == shorter]
-                keys[tops] = hashes[tops]
-            yield tokens, stems, reach, self.routes.shard_of(keys)
-
-    def spell(self, tokens: Tokens) -> np.ndarray:
-        """The windows of tokens, in the lexicon's numbers."""
-        return tokens._replace(symbols=self.lexicon.shorten(tokens.symbols)).windows(self.max_depth)
-
-    def receive(
-        self, window: list[np.ndarray], inherited: Inherited
-    ) -> tuple[np.ndarray, Occurrences]:
-        """The symbols of tokens that have reached their shard, and where in the tree they occur."""
-        words = self.lexicon.restore(np.stack(window))
-        contexts = context_hashes(words[1:])
+            if only_requests:
+                at = beyond_lexicon(self.lexicon.shorten(symbols), stems, self.lexicon)
+                symbols, texts, stems = symbols[at], texts[at], stems[at]
+                contexts = contexts.take(at, 1)
+            stem_depths = self.trunk.depths.take(stems)
+            reach, keys = self.sieve.reach(contexts, stem_depths), branch_of(contexts, stem_depths)
+            free = np.flatnonzero(reach == stem_depths)
+            keys[free] = id_hashes[texts[free]]
+            yield symbols, texts, stems, reach, self.routes.shard_of(keys)
+
+    def receive(self, codes: np.ndarray, history: np.ndarray, inherited: Inherited) -> Occurrences:
+        """Where in the tree the tokens occur that have reached their shard. Uses up ``history``."""
+        contexts = into_contexts(history)
         stems = self.trunk.longest(contexts)
-        stem_depths = self.trunk.depths[stems].astype(np.min_scalar_type(self.max_depth))
-        return words[0], Occurrences(contexts, stem_depths, inherited.find(words[0], stems))
+        return Occurrences(contexts, self.trunk.depths.take(stems), inherited.find(codes, stems))
 
 
 @dataclass(frozen=True)
@@ -240,7 +248,7 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
         _INHERITED: _inherit(requests, counts, shape, dispatch, left_out=1),
         _TOKENS: texts.mapInArrow(partial(_training_slices, dispatch), _SHARD_BLOCKS),
     }
-    grow = partial(_grow_shards, settings, dispatch)
+    grow = partial(_grow_shards, shape, dispatch)
     branches = store_step(_gather(parts, "shard", n_shards).mapInArrow(grow, BRANCHES))
 
     [gains] = _sum_over_shards(shards, contexts, partial(_gains, shape), 1)
@@ -272,13 +280,11 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
 
 def _scores(texts: DataFrame, tree: SuffixTree) -> DataFrame:
     shape, dispatch = tree.shape, tree.dispatch
-    requests = texts.mapInArrow(partial(_count_slices, dispatch), BLOCKS)
+    requests = texts.mapInArrow(partial(_request_slices, dispatch), BLOCKS)
     parts = {
-        _COUNTS: tree.branches.drop("stems"),
+        _COUNTS: tree.branches.select("shard", "block"),
         _INHERITED: _inherit(requests, tree.counts, shape, dispatch),
-        _TOKENS: texts.mapInArrow(
-            partial(_scoring_slices, dispatch), f"{_SHARD_BLOCKS}, doc_ids array<long>"
-        ),
+        _TOKENS: texts.mapInArrow(partial(_scoring_slices, dispatch), _SHARD_BLOCKS),
     }
     return (
         _gather(parts, "shard", shape.routes.n_shards)
@@ -302,16 +308,24 @@ def _count_slices(
     dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """How often each symbol occurs in each place, which also tells what the shards will inherit."""
-    return map(partial(_count_slice, dispatch), text_slices(batches))
+    return (_count_places(dispatch, dispatch.locate(batch)) for batch in text_slices(batches))
+
 
+def _request_slices(
+    dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The symbols and places for which the lexicon can't tell what the shards will inherit."""
+    for batch in text_slices(batches):
+        yield _count_places(dispatch, dispatch.locate(batch, only_requests=True))
 
-def _count_slice(dispatch: Dispatch, batch: pa.RecordBatch) -> pa.RecordBatch:
-    symbols, places = [], []
-    for tokens, stems, _, shards in dispatch.locate(batch):
-        symbols.append(tokens.symbols)
-        places.append(stems * dispatch.routes.n_shards + shards)
-    ids, symbols = pd.factorize(np.concatenate(symbols))
-    keys, counts = np.unique(ids * dispatch.n_places + np.concatenate(places), return_counts=True)
+
+def _count_places(dispatch: Dispatch, pieces: Iterable[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Count located tokens by symbol and place, into a block for each lane."""
+    n_shards = dispatch.routes.n_shards
+    placed = ((symbols, stems * n_shards + shards) for symbols, _, stems, _, shards in pieces)
+    symbols, places = end_to_end(placed, 2)
+    ids, symbols = pd.factorize(symbols, size_hint=len(symbols) // 4)
+    keys, counts = np.unique(ids * dispatch.n_places + places, return_counts=True)
     ids = keys // dispatch.n_places
     places = keys - ids * dispatch.n_places
     codes, rows = dispatch.lexicon.shorten(symbols), []
@@ -342,7 +356,8 @@ def _lexicon(shards: DataFrame, dispatch: Dispatch) -> Lexicon:
             yield pa.record_batch({"symbol": entries.symbols[top].view(np.int64), "n": counts[top]})
 
     words = shards.sortWithinPartitions("shard").mapInArrow(task, "symbol long, n double").toArrow()
-    return Lexicon(words.sort_by([("n", "descending")])["symbol"].to_numpy().view(np.uint64))
+    symbols, counts = words.sort_by([("n", "descending")]).columns
+    return Lexicon(symbols.to_numpy().view(np.uint64), counts.to_numpy())
 
 
 def _sum_over_shards(
@@ -408,50 +423,76 @@ def _hand_down(
                 counts = ShardCounts(blocks, shape.contexts)
                 continue
             codes, positions, places, _ = add_up(blocks, dispatch.n_places)
-            ids = counts.find(dispatch.lexicon.restore(codes))[positions]
-            stems, shards = np.divmod(places, shape.routes.n_shards)
+            symbols = dispatch.lexicon.restore(codes)
+            codes = dispatch.lexicon.shorten(symbols).take(positions)
+            stems = places // shape.routes.n_shards
+            at = beyond_lexicon(codes, stems, dispatch.lexicon)
+            ids, stems = counts.find(symbols)[positions[at]], stems[at]
             *_, probabilities = shape.probabilities(counts, ids, longest_retained[stems], left_out)
-            seen = counts.symbol_counts[ids].astype(np.int64)
-            columns = codes[positions], stems, seen, probabilities
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"shard": shard, "block": pack_arrays(*(column[part] for column in columns))}
-                    for shard, part in by_destination(shards)
-                ]
+            columns = codes[at], stems, counts.symbol_counts[ids].astype(np.int64), probabilities
+            yield from _addressed(
+                (shard, [column[part] for column in columns])
+                for shard, part in by_destination(places[at] - stems * shape.routes.n_shards)
             )
 
 
+def _addressed(parcels: Iterable[tuple[int, list[np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+    """A batch with a block of each shard's arrays, if there are any."""
+    rows = [{"shard": shard, "block": pack_arrays(*arrays)} for shard, arrays in parcels]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _steps_back(codes: np.ndarray, texts: np.ndarray, max_depth: int) -> list[np.ndarray]:
+    """For each step back from 0, a view of the codes with ``max_depth`` ends before each text.
+
+    A token's position in all of them is its own plus ``max_depth`` times the number of its text.
+    """
+    padded = np.insert(codes, np.repeat(run_bounds(texts)[:-1], max_depth), END)
+    return [padded[max_depth - step :] for step in range(max_depth + 1)]
+
+
 def _training_slices(
     dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send every token that lies in a branch to its shard, with the words before it."""
+    depth, nowhere = dispatch.max_depth, dispatch.routes.n_shards
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        for symbols, texts, stems, _, shards in dispatch.locate(batch):
+            shards[dispatch.trunk.depths.take(stems) == depth] = nowhere
+            yield dispatch.lexicon.shorten(symbols), narrowed(texts), narrowed(shards)
+
+    def parcels(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
+        codes, texts, shards = end_to_end(pieces(batch), 3)
+        steps = _steps_back(codes, texts, depth)
+        for shard, part in by_destination(shards):
+            if shard != nowhere:
+                at = part + depth * texts.take(part).astype(np.intp)
+                yield shard, [words.take(at) for words in steps]
+
     for batch in text_slices(batches):
-        windows, destinations = [], []
-        for tokens, stems, reach, shards in dispatch.locate(batch):
-            at = np.flatnonzero(reach > dispatch.trunk.depths[stems])
-            windows.append(narrowed(dispatch.spell(tokens).take(at, 1)))
-            destinations.append(narrowed(shards[at]))
-        windows = np.hstack(windows)
-        rows = [
-            {"shard": shard, "block": pack_arrays(*windows.take(part, 1).astype(np.uint64))}
-            for shard, part in by_destination(np.concatenate(destinations))
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+        yield from _addressed(parcels(batch))
 
 
 def _grow_shards(
-    settings: TreeSettings, dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
+    shape: Shape, dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rules = settings.smooth, settings.min_count, settings.min_divergence
+    settings, lexicon = shape.settings, dispatch.lexicon
+    rules = lexicon, settings.smooth, settings.min_count, settings.min_divergence
     for shard, rows in sorted_groups(batches, "shard"):
-        inherited = Inherited([], dispatch.lexicon)
+        handed_down = []
         for kind, same_kind in groupby(rows, itemgetter("kind")):
             blocks = (row["block"] for row in same_kind)
             if kind == _INHERITED:
-                inherited = Inherited(blocks, dispatch.lexicon)
+                handed_down = list(blocks)
                 continue
-            for lot in in_lots(dispatch.receive(unpack_arrays(x), inherited)[1] for x in blocks):
+            inherited = shape.inherited(handed_down, lexicon, left_out=1)
+            tokens = (
+                dispatch.receive(codes, np.stack([*map(lexicon.restore, before)]), inherited)
+                for codes, *before in unpack_in_bulk(blocks, _TOKENS_AT_ONCE // 4)
+            )
+            for lot in in_lots(tokens):
                 yield pa.record_batch({"shard": [shard]} | grow_branches(lot, inherited, *rules))
     release_memory()
 
@@ -460,22 +501,25 @@ def _scoring_slices(
     dispatch: Dispatch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send every token to its shard, with its document and the words before it that may matter."""
-    steps_back = np.arange(dispatch.max_depth + 1)[:, None]
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        for symbols, texts, _, reach, shards in dispatch.locate(batch):
+            yield dispatch.lexicon.shorten(symbols), reach, narrowed(texts), narrowed(shards)
+
+    def parcels(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
+        codes, reaches, texts, shards = end_to_end(pieces(batch), 4)
+        codes, *history = _steps_back(codes, texts, dispatch.max_depth)
+        doc_ids = batch["doc_id"].fill_null(0).to_numpy()
+        lacks_id = batch["doc_id"].is_null().cast(pa.int64()).to_numpy()
+        for shard, part in by_destination(shards):
+            reach, text = reaches.take(part), texts.take(part)
+            at, runs = part + dispatch.max_depth * text.astype(np.intp), run_bounds(text)
+            before = [words.take(at.compress(reach > step)) for step, words in enumerate(history)]
+            senders = doc_ids[text[runs[:-1]]], lacks_id[text[runs[:-1]]], np.diff(runs)
+            yield shard, [*senders, reach.astype(np.uint64), codes.take(at), *before]
+
     for batch in text_slices(batches):
-        windows, texts, destinations = [], [], []
-        for tokens, _, reach, shards in dispatch.locate(batch):
-            windows.append(narrowed(np.where(steps_back <= reach, dispatch.spell(tokens), BLANK)))
-            texts.append(narrowed(tokens.texts))
-            destinations.append(narrowed(shards))
-        windows, texts = np.hstack(windows), np.concatenate(texts)
-        rows, senders = [], []
-        for shard, part in by_destination(np.concatenate(destinations)):
-            window, runs = windows.take(part, 1).astype(np.uint64), run_bounds(texts[part])
-            rows.append({"shard": shard, "block": pack_arrays(np.diff(runs), *window)})
-            senders.append(texts[part[runs[:-1]]])
-        doc_ids = batch["doc_id"].take(np.concatenate(senders))
-        lists = list_array(doc_ids, bounds_of(list(map(len, senders))))
-        yield pa.RecordBatch.from_pylist(rows).append_column("doc_ids", lists)
+        yield from _addressed(parcels(batch))
 
 
 def _score_shards(
@@ -498,32 +542,37 @@ def _answers(
 ) -> Iterator[pa.RecordBatch]:
     lexicon = dispatch.lexicon
     for _, rows in sorted_groups(batches, "shard"):
-        branches, inherited = BranchCounts([], lexicon), Inherited([], lexicon)
+        branches, handed_down = BranchCounts([], lexicon), []
         for kind, same_kind in groupby(rows, itemgetter("kind")):
+            blocks = (row["block"] for row in same_kind)
             if kind == _COUNTS:
-                branches = BranchCounts(same_kind, lexicon)
+                branches = BranchCounts(blocks, lexicon)
             elif kind == _INHERITED:
-                inherited = Inherited((row["block"] for row in same_kind), lexicon)
+                handed_down = list(blocks)
             else:
-                yield from (_answer(shape, dispatch, branches, inherited, x) for x in same_kind)
+                inherited = shape.inherited(handed_down, lexicon)
+                for request in unpack_in_bulk(blocks, _TOKENS_AT_ONCE):
+                    yield _answer(shape, dispatch, branches, inherited, request)
 
 
 def _answer(
-    shape: Shape, dispatch: Dispatch, branches: BranchCounts, inherited: Inherited, request: dict
+    shape: Shape, dispatch: Dispatch, branches: BranchCounts, inherited: Inherited, request: list
 ) -> pa.RecordBatch:
-    lengths, *window = unpack_arrays(request["block"])
-    text = owners(lengths.view(np.int64))
-    symbols, (contexts, _, pairs) = dispatch.receive(window, inherited)
-    seen = inherited.symbol_counts[pairs].astype(np.int64)
-    in_trunk = inherited.probabilities[pairs]
-    probabilities = branches.refine(in_trunk, symbols, contexts, shape.settings.smooth)
+    doc_ids, lacks_id, lengths, reach, codes, *before = request
+    reach, history = narrowed(reach), np.full((len(before), len(codes)), BLANK)
+    for step, words in enumerate(before):
+        history[step][np.flatnonzero(reach > step)] = dispatch.lexicon.restore(words)
+    tokens = dispatch.receive(codes, history, inherited)
+    seen = inherited.symbol_counts.take(tokens.pairs).astype(float)
+    probabilities = branches.refine(tokens, reach, inherited, shape.settings.smooth)
+    firsts = bounds_of(lengths.view(np.int64))[:-1]
     return pa.record_batch(
         {
-            "doc_id": pa.array(request["doc_ids"], pa.int64()),
-            "n_tokens": np.bincount(text),
-            "n_known": np.bincount(text, seen > 0).astype(np.int64),
-            "base_score": np.bincount(text, np.log10(shape.at_root(seen))),
-            "score": np.bincount(text, np.log10(probabilities)),
+            "doc_id": pa.array(doc_ids.view(np.int64), mask=lacks_id.astype(bool)),
+            "n_tokens": lengths.view(np.int64),
+            "n_known": np.add.reduceat(seen > 0, firsts, dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10(shape.at_root(seen)), firsts),
+            "score": np.add.reduceat(np.log10(probabilities), firsts),
         }
     )
 

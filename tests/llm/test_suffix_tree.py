@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tellermart.llm import suffix_tree
+from tellermart.llm.suffix_counts import add_up
 from tellermart.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 from tests.llm.support import (
     ODD_TEXTS,
@@ -117,6 +118,42 @@ def test_a_rare_phrase_is_learned_however_small_its_share(spark, min_share):
     assert n_retained(tree) == len(plain.retained)
 
 
+@pytest.mark.parametrize(("max_depth", "min_share"), [(0, 0.02), (1, 0.02), (3, 0.02), (3, 1.0)])
+def test_words_outside_the_lexicon_are_scored_alike(spark, monkeypatch, max_depth, min_share):
+    monkeypatch.setattr(suffix_tree, "_LEXICON_WORDS", 6)
+    settings = replace(
+        SETTINGS, max_depth=max_depth, min_share=min_share, tokens_per_shard=1, max_shards=3
+    )
+    training = [*ODD_TEXTS, *map(story, range(200))]
+    texts = dict(enumerate(training)) | {-(1 << 63): story("new"), 1 << 40: prose("unseen", 20)}
+    tree = fit_suffix_tree(documents(spark, training), settings)
+    scores = by_id(score_texts(documents(spark, list(texts.items())), tree))
+
+    plain = PlainTree(training, settings)
+    for doc_id, text in texts.items():
+        assert scores[doc_id][1:5] == pytest.approx(plain.score(text), rel=1e-9)
+
+
+def test_branches_take_under_two_bytes_per_follower(spark):
+    # Made up for the test: each of 20 words is followed by 1,000 words of its own.
+    texts = [" ".join(f"w{x} w{x}.{y}" for y in range(1000)) for x in range(20)] * 2
+    settings = replace(SETTINGS, min_share=1.0)
+    tree, plain = fit_suffix_tree(documents(spark, texts), settings), PlainTree(texts, settings)
+
+    n_followers = sum(len(plain.followers[context]) for context in plain.retained if context)
+    assert n_followers >= 20_000 and n_retained(tree) == len(plain.retained)
+    assert sum(len(row.block) for row in tree.branches.collect()) < 2 * n_followers
+
+
+def test_common_words_are_scored_without_asking_for_their_counts(spark):
+    text = " ".join(f"w{number}" for number in range(5000))
+    tree = fit_suffix_tree(documents(spark, [text]))
+    batch = pa.record_batch({"doc_id": [0], "text": [f"{text} unseen"]})
+    [requests] = suffix_tree._request_slices(tree.dispatch, [batch])
+    asked = add_up(requests["block"].to_pylist(), tree.dispatch.n_places)
+    assert asked.values.sum() == len(["unseen", "the end"])
+
+
 def test_the_probabilities_of_all_next_symbols_add_up_to_one():
     plain = PlainTree(map(story, range(30)), SETTINGS)
     for context in plain.retained:
